@@ -1,0 +1,36 @@
+"""The self-join behind sparse matrix products, cut into tiles so that no group burdens one task."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from nearbite.operators.joins import skew_join
+from nearbite.workspace import task_count
+
+TILE_SIDE = 256
+
+
+def tiled_pairs(cells: DataFrame, group: str, member: str, tile_side: int = TILE_SIDE) -> DataFrame:
+    """Each unordered pair of cells that share a ``group``, once, to be aggregated in the same stage.
+
+    ``member`` is unique within a group. All columns but ``group`` come twice, with ``_a`` and ``_b`` appended. A group
+    is hashed into strips of about ``tile_side`` members, and each pair of strips is a join key of its own.
+    """
+    strips = cells.groupBy(group).agg(F.ceil(F.count("*") / tile_side).alias("_strips")).where("_strips > 1")
+    in_strips = (
+        skew_join(cells, strips, group, "left")
+        .fillna({"_strips": 1})
+        .withColumn("_strip", F.pmod(F.xxhash64(member), "_strips"))
+    )
+    tile = [group, "_first_strip", "_second_strip"]
+
+    def half(suffix: str, first_strip: str, second_strip: str) -> DataFrame:
+        columns = (f"{name} AS {name}_{suffix}" for name in cells.columns if name != group)
+        tiles = in_strips.selectExpr(group, *columns, f"{first_strip} AS {tile[1]}", f"{second_strip} AS {tile[2]}")
+        return tiles.repartition(task_count(cells.sparkSession), *tile)
+
+    first = half("a", "_strip", "explode(sequence(_strip, _strips - 1))")
+    second = half("b", "explode(sequence(0L, _strip))", "_strip")
+    pairs = first.join(second.hint("merge"), tile)
+    return pairs.where(f"_first_strip < _second_strip OR {member}_a < {member}_b").drop(*tile)
