@@ -29,7 +29,8 @@ class Location:
 
     @property
     def parent(self) -> Location:
-        return Location(self.spark, self.path.rstrip("/").rpartition("/")[0])
+        folder, separator, _ = self.path.rstrip("/").rpartition("/")
+        return Location(self.spark, folder + separator or ".")
 
     def exists(self) -> bool:
         return self._file_system.exists(self._hadoop_path)
@@ -41,6 +42,12 @@ class Location:
         matches = self._file_system.globStatus((self / pattern)._hadoop_path) or []
         return [Location(self.spark, match.getPath().toString()) for match in matches]
 
+    def signature(self) -> list:
+        """What changes when files here are added or rewritten: their number and size, and the time of the change."""
+        summary = self._file_system.getContentSummary(self._hadoop_path)
+        changed_at = self._file_system.getFileStatus(self._hadoop_path).getModificationTime()
+        return [self.path, summary.getFileCount(), summary.getLength(), changed_at]
+
     def read_json(self) -> dict:
         stream = self._file_system.open(self._hadoop_path)
         try:
@@ -59,15 +66,15 @@ class Location:
         pending.move_to(self.vacated())
 
     def move_to(self, target: Location) -> None:
+        if not target.parent.exists():
+            self._file_system.mkdirs(target.parent._hadoop_path)
         if not self._file_system.rename(self._hadoop_path, target._hadoop_path):
             raise OSError(f"cannot move {self.path} to {target.path}")
 
     def vacated(self) -> Location:
         """Free this path for new content. What was there is kept in ``_superseded``, which Spark's readers skip."""
         if self.exists():
-            attic = self.parent / SUPERSEDED / f"{datetime.now(timezone.utc):%Y%m%dT%H%M%S.%f}"
-            self._file_system.mkdirs(attic._hadoop_path)
-            self.move_to(attic / self.name)
+            self.move_to(self.parent / SUPERSEDED / f"{datetime.now(timezone.utc):%Y%m%dT%H%M%S.%f}" / self.name)
         return self
 
     @cached_property
@@ -82,8 +89,8 @@ class Location:
 class ScratchLocation(Location):
     """A folder under a random name that this process chose, and the only kind that the library ever removes."""
 
-    def __init__(self, parent: Location):
-        super().__init__(parent.spark, (parent / uuid.uuid4().hex).path)
+    def __init__(self, parent: Location, prefix: str = ""):
+        super().__init__(parent.spark, (parent / f"{prefix}{uuid.uuid4().hex}").path)
 
     def remove(self) -> None:
         self._file_system.delete(self._hadoop_path, True)

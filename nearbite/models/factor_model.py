@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -48,13 +48,13 @@ class FactorModel:
             version.tables(**self.tables())
             version.figures.update(settings=self.settings and asdict(self.settings), **figures)
 
-    def tables(self) -> dict[str, DataFrame]:
-        """The four tables that a model is stored and handed over as."""
+    def tables(self, *extras: str) -> dict[str, DataFrame]:
+        """The four tables that a model is stored and handed over as, each with the further columns ``extras``."""
         tables = {}
         for side, vectors in self.sides().items():
             features = F.col("features").cast("array<float>")
-            tables[f"saved_{side}_keys"] = vectors.select(f"{side}_idx", f"{side}_id")
-            tables[f"saved_{side}_factors"] = vectors.select(f"{side}_idx", features)
+            tables[f"saved_{side}_keys"] = vectors.select(f"{side}_idx", f"{side}_id", *extras)
+            tables[f"saved_{side}_factors"] = vectors.select(f"{side}_idx", features, *extras)
         return tables
 
     def sides(self) -> dict[str, DataFrame]:
@@ -68,16 +68,18 @@ class FactorModel:
         """The model of only those businesses whose ``business_id`` is in ``wanted``."""
         return replace(self, businesses=look_up(self.businesses, wanted.select("business_id")))
 
-    def score(self, pairs: DataFrame, name: str = "prediction") -> DataFrame:
-        """Add the score of each row's ``user_id`` and ``business_id``; null if the model lacks either."""
-        scored = pairs
-        for side, vectors in self.sides().items():
-            scored = skew_join(scored, vectors.selectExpr(f"{side}_id", f"features AS _{side}"), f"{side}_id", "left")
-        return scored.select(*pairs.columns, dot("_user", "_business", self.rank).alias(name))
+    def score(
+        self, pairs: DataFrame, name: str = "prediction", details: Mapping[str, DataFrame] | None = None
+    ) -> DataFrame:
+        """Add the score of each row's ``user_id`` and ``business_id``; null if the model lacks either.
+
+        ``details`` has for each side a row per id of ``pairs``. Its columns are added by the same joins.
+        """
+        return self._scored(pairs, name, "left", details)
 
     def predict(self, pairs: DataFrame) -> DataFrame:
         """The rows of ``pairs`` that the model can score, with their ``prediction``."""
-        return self.score(pairs).where("prediction IS NOT NULL")
+        return self._scored(pairs, "prediction", "inner", None)
 
     def recommend(self, k: int, *, exclude: DataFrame | None = None, with_codes: bool = False) -> DataFrame:
         """Each user's ``k`` best businesses as ``user_id``, ``rank``, ``business_id`` and ``score``.
@@ -91,6 +93,16 @@ class FactorModel:
         """Each business's ``k`` best users as ``business_id``, ``rank``, ``user_id`` and ``score``."""
         return top_matches(as_vectors(self.businesses, "business"), as_vectors(self.users, "user"), DotProduct(), k)
 
+    def _scored(self, pairs: DataFrame, name: str, how: str, details: Mapping[str, DataFrame] | None) -> DataFrame:
+        scored = pairs
+        for side, vectors in self.sides().items():
+            vectors = vectors.selectExpr(f"{side}_id", f"features AS _{side}")
+            if details:
+                vectors = details[side].join(vectors, f"{side}_id", "left")
+            scored = skew_join(scored, vectors, f"{side}_id", how)
+        added = [column for column in scored.columns if column not in (*pairs.columns, "_user", "_business")]
+        return scored.select(*pairs.columns, *added, dot("_user", "_business", self.rank).alias(name))
+
 
 def as_vectors(rows: DataFrame, side: str, with_codes: bool = False) -> DataFrame:
     """One side of a model in the form that :func:`top_matches` takes."""

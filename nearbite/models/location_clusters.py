@@ -6,6 +6,7 @@ import math
 from dataclasses import dataclass
 
 from pyspark.ml.clustering import KMeans
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -39,7 +40,7 @@ def cluster_locations(places: DataFrame, k: int, seed: int, tolerance: float, ma
     assigned, centres = _assign(points, [[0.0, 0.0, 1.0]]), [[0.0, 0.0, 1.0]]
     if measured["n_points"]:
         if k > 1:
-            fitted = KMeans(k=k, seed=seed, maxIter=max_iter, featuresCol="point").fit(points)
+            fitted = KMeans(k=k, seed=seed, maxIter=max_iter).fit(points.select(array_to_vector("point").alias("features")))
             centres = [_direction(centre.tolist()) for centre in fitted.clusterCenters()]
         for _ in range(max(max_iter, 1)):
             assigned, centres = _regroup(points, centres, k)

@@ -8,6 +8,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from nearbite.functions.geo import is_valid_point
 from nearbite.operators.joins import skew_join
 from nearbite.operators.spatial import Circle, Point, join_circles, within
 
@@ -44,6 +45,12 @@ def restaurant_ids(businesses: DataFrame, category: str = RESTAURANTS) -> DataFr
     return businesses.where(has_category(category)).select("business_id").distinct()
 
 
+def restaurant_points(businesses: DataFrame, category: str = RESTAURANTS) -> DataFrame:
+    """The id and point of each business in ``category`` whose point is valid, once however often it is listed."""
+    located = businesses.where(has_category(category) & is_valid_point())
+    return located.select("business_id", "latitude", "longitude").distinct()
+
+
 def restaurant_reviews(reviews: DataFrame, businesses: DataFrame, category: str = RESTAURANTS) -> DataFrame:
     """The reviews of businesses in ``category``. A business that is listed twice multiplies nothing."""
     return skew_join(reviews, restaurant_ids(businesses, category), "business_id", "left_semi")

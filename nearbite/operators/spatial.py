@@ -45,9 +45,12 @@ class Circle(Point):
     radius_km: float
 
 
-def with_distance(rows: DataFrame, origin: Point, *, spherical: bool = False) -> DataFrame:
+def with_distance(
+    rows: DataFrame, origin: Point, *, spherical: bool = False, exact_up_to_km: float = math.inf
+) -> DataFrame:
     """Add ``distance_km`` from ``origin`` to each row's point, on the ellipsoid or a sphere; null if it is invalid."""
-    distance = great_circle_km("_origin", "_point") if spherical else geodesic_km("_origin", "_point")
+    ends = ("_origin", "_point")
+    distance = great_circle_km(*ends) if spherical else geodesic_km(*ends, exact_up_to_km=exact_up_to_km)
     placed = _with_positions(rows, origin, spherical)
     return placed.withColumn("distance_km", F.when(is_valid_point(), distance)).drop("_origin", "_point")
 

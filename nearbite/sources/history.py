@@ -9,7 +9,7 @@ from __future__ import annotations
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from nearbite.operators.ranking import latest_per_key
@@ -25,9 +25,10 @@ class History:
     def __getitem__(self, number: int) -> Output:
         return self.folder / f"v{number:06d}"
 
-    def finished(self) -> list[int]:
-        """The numbers of the versions that were written to their end, in order."""
-        return sorted(int(report.parent.name[1:]) for report in self.folder.location.glob(f"v[0-9]*/{REPORT}"))
+    def finished(self, holding: str = REPORT) -> list[int]:
+        """In order, the numbers of the versions that were written to their end and have the entry ``holding``."""
+        found = (self.folder.location.glob(f"v[0-9]*/{entry}") for entry in {REPORT, holding})
+        return sorted(set.intersection(*({int(entry.parent.name[1:]) for entry in entries} for entries in found)))
 
     def latest(self) -> Output | None:
         numbers = self.finished()
@@ -44,14 +45,11 @@ class History:
         yield version
         version.report()
 
-    def paths(self, entry: str, numbers: Sequence[int] | None = None) -> list[str]:
-        """The path of ``entry`` in each of the given versions, by default in all that are finished."""
-        return [(self[number].location / entry).path for number in (self.finished() if numbers is None else numbers)]
-
-    def read_all(self, name: str, schema: str | None = None) -> DataFrame:
-        """The table ``name`` of all finished versions together. With a ``schema``, there need not be any yet."""
-        reader = self.folder.spark.read
-        return (reader.schema(schema) if schema else reader).parquet(*self.paths(f"{name}.parquet"))
+    def read_all(self, name: str, schema: str, file_format: str = "parquet") -> DataFrame:
+        """The table ``name`` of all finished versions together. There need not be any yet."""
+        entry = f"{name}.{file_format}"
+        paths = [(self[number].location / entry).path for number in self.finished(entry)]
+        return self.folder.spark.read.schema(schema).load(paths, file_format)
 
 
 class KeyedTable:
@@ -75,41 +73,41 @@ class KeyedTable:
 
     def read(self, schema_if_new: str | None = None) -> DataFrame:
         """The current rows. A table that was never written reads as empty if its schema is given."""
-        numbers = self.history.finished()
-        if numbers:
-            return self._merged(self._since_full_copy(numbers)).drop("_version")
+        if paths := self._live_paths():
+            return self._merged(paths).drop("_version")
         if schema_if_new is None:
             raise FileNotFoundError(f"no table has been stored in {self.history.folder.location.path}")
-        return self.history.folder.spark.createDataFrame([], schema_if_new)
+        return self.history.read_all("rows", schema_if_new)
+
+    def starting_from(self, rows: DataFrame) -> DataFrame:
+        """The current rows. A table that was never written is first filled with ``rows``."""
+        return self.read() if self.exists() else self.upsert(rows)
 
-    def upsert(self, rows: DataFrame, number: int | None = None, **measures: Column) -> DataFrame:
-        """Store ``rows``, which hold each key once, and return them as stored.
+    def upsert(self, rows: DataFrame, number: int | None = None, **alongside: DataFrame) -> DataFrame:
+        """Store ``rows``, which hold each key once, as the next version or as ``number``. Returns them as stored.
 
-        A stream passes its batch id as ``number``, so that a batch that runs again takes the place of its first try.
+        The tables ``alongside``, such as a ledger of the inputs used, become visible at the same moment.
         """
         number = self.history.next_number() if number is None else number
-        live = self._since_full_copy([earlier for earlier in self.history.finished() if earlier < number])
         with self.history.writing(number) as version:
-            stored = version.table("rows", rows.withColumn("_version", F.lit(number).cast("bigint")), **measures)
-            if len(live) > self.max_upserts:
-                version.table("full_copy", self._merged([*live, number]))
+            stored, *_ = version.tables(rows=rows.withColumn("_version", F.expr(f"{number}L")), **alongside)
+            if len(live := self._live_paths()) > self.max_upserts:
+                version.table("full_copy", self._merged([*live, (version.location / "rows.parquet").path]))
         return stored.drop("_version")
 
-    def _since_full_copy(self, numbers: list[int]) -> list[int]:
-        for place in range(len(numbers) - 1, 0, -1):
-            if self._has_full_copy(numbers[place]):
-                return numbers[place:]
-        return numbers
-
-    def _has_full_copy(self, number: int) -> bool:
-        return (self.history[number].location / "full_copy.parquet").exists()
+    def _live_paths(self) -> list[str]:
+        """The newest full copy and the upserts since."""
+        copies = self.history.finished("full_copy.parquet")[-1:]
+        upserts = [number for number in self.history.finished() if number > max(copies, default=-1)]
+        entries = [(number, "full_copy") for number in copies] + [(number, "rows") for number in upserts]
+        return [(self.history[number].location / f"{name}.parquet").path for number, name in entries]
 
-    def _merged(self, numbers: list[int]) -> DataFrame:
-        first, *later = numbers
-        base = self.history[first].read("full_copy" if self._has_full_copy(first) else "rows")
+    def _merged(self, paths: list[str]) -> DataFrame:
+        first, *later = paths
+        base = self.history.folder.spark.read.parquet(first)
         if not later:
             return base
-        changes = base.sparkSession.read.schema(base.schema).parquet(*self.history.paths("rows.parquet", later))
+        changes = base.sparkSession.read.schema(base.schema).parquet(*later)
         contested = base.join(changes, self.keys, "left_semi").unionByName(changes)
         untouched = base.join(changes, self.keys, "left_anti")
         return untouched.unionByName(latest_per_key(contested, self.keys, self.recency)).select(*base.columns)

@@ -2,18 +2,18 @@
 
 from __future__ import annotations
 
+import json
 import logging
 import os
-import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from nearbite.location import Location
+from nearbite.location import Location, ScratchLocation
 from nearbite.sources.csv_files import write_csv
-from nearbite.workspace import concurrently, observing, shared_folder
+from nearbite.workspace import concurrently, observing, scratch_folder
 
 REPORT = "report.json"
 
@@ -32,25 +32,47 @@ class Output:
 
     def __init__(self, spark: SparkSession, folder: Folder = None):
         self.spark = spark
-        if folder is None:
-            self.location = shared_folder(spark) / "runs" / uuid.uuid4().hex
-        else:
-            self.location = Location(spark, os.fspath(folder))
+        self.location = Location(spark, scratch_folder(spark).path if folder is None else os.fspath(folder))
         self.row_counts: dict[str, int] = {}
         self.figures: dict[str, Any] = {}
 
     def __truediv__(self, name: str) -> Output:
         return Output(self.spark, (self.location / name).path)
 
-    def table(self, name: str, rows: DataFrame, partition_by: Sequence[str] = (), **measures: Column) -> DataFrame:
+    def table(self, name: str, rows: DataFrame, **measures: Column) -> DataFrame:
         """Write a Parquet table and return it as stored. The aggregate ``measures`` go into the report."""
-        path = self._write(name, "parquet", rows, lambda t, to: t.write.parquet(to, partitionBy=partition_by), measures)
-        return self.spark.read.schema(rows.schema).parquet(path).select(*rows.columns)
+        path = self._write(name, "parquet", rows, lambda table, to: table.write.parquet(to), measures)
+        return self.spark.read.schema(rows.schema).parquet(path)
 
     def tables(self, **tables: DataFrame) -> list[DataFrame]:
         """Write several Parquet tables side by side, and return them as stored."""
         return concurrently(self.spark, lambda name: self.table(name, tables[name]), tables)
 
+    def sift(self, rows: DataFrame, condition: str, passed: str, failed: str, **measures: Column) -> DataFrame:
+        """In one pass, write the rows that meet ``condition`` as the table ``passed`` and the rest as ``failed``.
+
+        Returns both tables together, as stored.
+        """
+        targets = {name: self.location / f"{name}.parquet" for name in (passed, failed)}
+        routed = rows.withColumn("table", F.when(F.expr(condition), passed).otherwise(failed))
+        counts = counts_by("table", list(targets))
+        _, measured = observing(routed, lambda table: write_apart(table, "table", targets), **counts, **measures)
+        self.row_counts.update({name: measured.pop(count) for name, count in zip(targets, counts)})
+        self.figures.update(measured)
+        return self.spark.read.schema(rows.schema).parquet(*(target.path for target in targets.values()))
+
+    def partitions(self, name: str, rows: DataFrame, column: str, replaced: Sequence = ()) -> DataFrame:
+        """Write a Parquet table with a folder for each value of ``column``, and return all of it as stored.
+
+        If values are given as ``replaced``, the folders of all others stay as an earlier run left them.
+        """
+        table = self.location / f"{name}.parquet"
+        for folder in [table / f"{column}={value}" for value in replaced] or [table]:
+            folder.vacated()
+        _, measured = observing(rows, lambda t: t.write.parquet(table.path, "append", column), row_count=F.count("*"))
+        self.row_counts[name] = measured["row_count"]
+        return self.spark.read.schema(rows.schema).parquet(table.path).select(*rows.columns)
+
     def csv(self, **tables: DataFrame) -> list[str]:
         """Write each table as a folder of UTF-8 CSV files with a header, and return the folders."""
         return concurrently(self.spark, lambda name: self._write(name, "csv", tables[name], write_csv, {}), tables)
@@ -76,6 +98,15 @@ class Output:
     def read_report(self) -> dict[str, Any]:
         return (self.location / REPORT).read_json()
 
+    def resumed(self, name: str, **made_from: Any) -> Output:
+        """The subfolder ``name`` as an earlier run left it, or empty if that was ``made_from`` anything else."""
+        folder = self / name
+        note, wanted = folder.location / "made_from.json", json.loads(json.dumps(made_from, default=repr))
+        if not (note.exists() and note.read_json() == wanted):
+            folder.location.vacated()
+            note.write_json(wanted)
+        return folder
+
     def _write(
         self, name: str, suffix: str, rows: DataFrame, write: Callable[[DataFrame, str], None], measures: dict
     ) -> str:
@@ -86,6 +117,22 @@ class Output:
         return path
 
 
+def write_apart(rows: DataFrame, column: str, targets: Mapping[Any, Location]) -> None:
+    """In one pass, write the rows with each value of ``column`` as a Parquet table at that value's target."""
+    pending = ScratchLocation(next(iter(targets.values())).parent, prefix="_pending-")
+    try:
+        rows.write.parquet(pending.path, partitionBy=column)
+        for value, target in targets.items():
+            if (part := pending / f"{column}={value}").exists():
+                part.move_to(target.vacated())
+            else:
+                rows.sparkSession.createDataFrame([], rows.drop(column).schema).limit(0).write.parquet(
+                    target.vacated().path
+                )
+    finally:
+        pending.remove()
+
+
 def counts_by(column: str, values: Sequence[str]) -> dict[str, Column]:
     """Measures that count the rows with each of ``values`` in ``column``, named ``n_<value>``."""
-    return {f"n_{value}": F.count_if(F.col(column) == value) for value in values}
+    return {f"n_{value}": F.expr(f"count_if(`{column}` = '{value}')") for value in values}

@@ -27,6 +27,12 @@ def lists_as_text(ranked: DataFrame, owner: Sequence[str], item: str = "business
     return nest_lists(ranked, owner, item).withColumn("recommendations", F.to_json("recommendations"))
 
 
+def parse_coded_lists(texts: DataFrame) -> DataFrame:
+    """Turn the text of lists of ``business_idx`` back into the arrays of :func:`nest_lists`."""
+    entries = F.from_json("recommendations", "array<struct<business_idx: bigint, score: double>>", {"mode": "FAILFAST"})
+    return texts.withColumn("recommendations", entries)
+
+
 def score_documents(ranked: DataFrame, owner: Sequence[str]) -> DataFrame:
     """One row per ``owner`` with ``recommendations``: a map from business id to score.
 

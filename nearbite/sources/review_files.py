@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from nearbite.functions.csv_text import field_text, parse_as, split_fields, split_records
 from nearbite.functions.planning import once
 from nearbite.sources.csv_records import type_records
+from nearbite.sources.outputs import Output, counts_by
 from nearbite.sources.schemas import REVIEW
 
 STATUSES = ("ok", "malformed", "missing_id", "bad_value")
@@ -19,7 +20,7 @@ _INFERRED_TYPES = ("int", "double", "date")
 def parse_review_files(files: DataFrame) -> DataFrame:
     """One row per record after the header, with the file's other columns, ``record_no`` and ``status``.
 
-    A record that is ``ok`` has the typed review, with columns found by header name; any other has its ``rejected_text``.
+    A record that is ``ok`` has the typed review, with columns found by header name. Any other has ``rejected_text``.
     """
     places = {f"{name}_place": F.expr(f"int(array_position(header, '{name}')) - 1") for name in REVIEW}
     layouts = _with_header(files).withColumns({"n_fields": F.array_size("header"), **places}).drop("header")
@@ -29,6 +30,12 @@ def parse_review_files(files: DataFrame) -> DataFrame:
     return typed.drop("n_fields", *places)
 
 
+def store_records(files: DataFrame, folder: Output) -> DataFrame:
+    """Parse ``files`` into the tables ``reviews`` and ``quarantine`` of ``folder``. Returns all records as stored."""
+    counts = counts_by("status", STATUSES)
+    return folder.sift(parse_review_files(files), "status = 'ok'", "reviews", "quarantine", **counts)
+
+
 def sound_records(parsed: DataFrame) -> DataFrame:
     """The typed reviews, each with the file and position that it came from."""
     return parsed.where("status = 'ok'").drop("status", "rejected_text", "source")

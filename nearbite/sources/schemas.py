@@ -29,6 +29,8 @@ RATING = {"business_id": "string", "user_id": "string", "stars": "int"}
 
 CODED_RATING = {"business_idx": "bigint", "user_idx": "bigint", "stars": "int"}
 
+CODED_LIST = {"user_idx": "bigint", "recommendations": "string"}
+
 SCHEMAS = {
     "businesses": BUSINESS,
     "reviews": REVIEW,

@@ -2,41 +2,54 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from nearbite.functions.json_values import identifier_at, integer_at, parse_document
 from nearbite.functions.planning import once
-from nearbite.workspace import materialize, session_settings
+from nearbite.workspace import materialize, session_settings, task_count
 
 # Of several submitted ratings for one user and business, the one that is greatest in these columns is the newest.
 RECENCY = ("sent_at", "submission_id", "entry_no")
 
+# JSON allows a key to be repeated; its last value counts.
+JSON_SETTINGS = {"spark.sql.variant.allowDuplicateKeys": "true"}
+
 _IS_USABLE = "business_id IS NOT NULL AND stars IS NOT NULL"
 
 
-class Submissions:
-    """A table of submissions, parsed once. A submission that was delivered several times counts once.
+def parse_payloads(submissions: DataFrame) -> DataFrame:
+    """Add ``is_well_formed``, ``user_id`` and the array ``entries``, to a table or a stream.
 
     A payload is well-formed if it is a JSON object with a ``reviews`` array and a ``user_id`` that is a string or a
-    whole number.
+    whole number. Only the others keep their ``payload``. Run the result under :data:`JSON_SETTINGS`.
     """
+    document = F.col("document")
+    entries = F.transform(F.try_variant_get(document, "$.reviews", "array<variant>"), _entry)
+    return (
+        submissions.withColumn("document", once(parse_document(F.col("payload"))))
+        .withColumns({"user_id": identifier_at(document, "$.user_id"), "entries": entries})
+        .withColumn("is_well_formed", F.expr("user_id IS NOT NULL AND entries IS NOT NULL"))
+        .withColumn("payload", F.expr("if(is_well_formed, NULL, payload)"))
+        .drop("document")
+    )
 
-    def __init__(self, submissions: DataFrame):
-        document = F.col("document")
-        entries = F.transform(F.try_variant_get(document, "$.reviews", "array<variant>"), _entry)
-        parsed = (
-            submissions.groupBy("submission_id", "sent_at", "payload")
-            .agg(F.min("source" if "source" in submissions.columns else F.lit("")).alias("source"))
-            .withColumn("document", once(parse_document(F.col("payload"))))
-            .withColumns({"user_id": identifier_at(document, "$.user_id"), "entries": entries})
-            .withColumn("is_well_formed", F.expr("user_id IS NOT NULL AND entries IS NOT NULL"))
-            .withColumn("payload", F.expr("if(is_well_formed, NULL, payload)"))
-            .drop("document")
-        )
-        # JSON allows a key to be repeated; its last value counts.
-        with session_settings(submissions.sparkSession, {"spark.sql.variant.allowDuplicateKeys": "true"}):
-            self.parsed = materialize(parsed)
+
+@dataclass(frozen=True)
+class Submissions:
+    """Views of the result of :func:`parse_payloads`."""
+
+    parsed: DataFrame
+
+    @classmethod
+    def parse(cls, submissions: DataFrame) -> Submissions:
+        """Parse a table once for all views. A submission that was delivered several times counts once."""
+        spark = submissions.sparkSession
+        deliveries = submissions.repartition(task_count(spark), "submission_id").dropDuplicates(["submission_id"])
+        with session_settings(spark, JSON_SETTINGS):
+            return cls(materialize(parse_payloads(deliveries)))
 
     def well_formed(self) -> DataFrame:
         """``submission_id``, ``sent_at``, ``user_id`` and the array ``entries``, which may be empty."""
@@ -44,7 +57,7 @@ class Submissions:
 
     def malformed(self) -> DataFrame:
         """The submissions to quarantine, with their payloads."""
-        return self.parsed.where("NOT is_well_formed").select("submission_id", "sent_at", "source", "payload")
+        return self.parsed.where("NOT is_well_formed").drop("is_well_formed", "user_id", "entries")
 
     def entries(self) -> DataFrame:
         """One row per entry, numbered from 1 by ``entry_no``. A business or stars that cannot be read are null."""

@@ -55,6 +55,11 @@ def locate(spark: SparkSession, data: Data, name: str) -> Location:
     raise FileNotFoundError(f"no table {name} in {inputs.folder or 'the given paths'}")
 
 
+def signatures(spark: SparkSession, data: Data, *names: str) -> list[list]:
+    """What tells a later run whether the tables ``names`` are still the same."""
+    return [locate(spark, data, name).signature() for name in names]
+
+
 def read_table(spark: SparkSession, data: Data, name: str) -> DataFrame:
     """Read the declared columns of one input table. Fails if the table or one of its columns is missing."""
     location = locate(spark, data, name)

@@ -6,6 +6,7 @@ import tempfile
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from typing import Any, TypeVar
 from weakref import WeakKeyDictionary
 
@@ -17,7 +18,7 @@ from nearbite.location import Location, ScratchLocation
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
-_scratch_folders: set[ScratchLocation] = set()
+_scope: ContextVar[list[ScratchLocation]] = ContextVar("scratch_scope")
 _folder_of: WeakKeyDictionary[DataFrame, ScratchLocation] = WeakKeyDictionary()
 
 
@@ -34,14 +35,33 @@ def shared_folder(spark: SparkSession) -> Location:
     return Location(spark, folder) / "nearbite"
 
 
+def scratch_folder(spark: SparkSession) -> ScratchLocation:
+    """A fresh folder in the shared folder. It lasts to the end of the enclosing :func:`scratch_scope`, if any."""
+    folder = ScratchLocation(shared_folder(spark))
+    _scope.get([]).append(folder)
+    return folder
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the scratch folders made within a block at its end. Results that read them must be used up by then."""
+    folders: list[ScratchLocation] = []
+    token = _scope.set(folders)
+    try:
+        yield
+    finally:
+        _scope.reset(token)
+        for folder in folders:
+            folder.remove()
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into a scratch table in the shared folder, and read that.
 
     This cuts the lineage in a way that survives the loss of executors. Unlike a checkpoint, a table also tells
     the optimizer its true size, so the estimates of an iterative job do not compound.
     """
-    folder = ScratchLocation(shared_folder(rows.sparkSession) / "scratch")
-    _scratch_folders.add(folder)
+    folder = scratch_folder(rows.sparkSession)
     rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(folder.path)
     table = rows.sparkSession.read.schema(rows.schema).parquet(folder.path)
     _folder_of[table] = folder
@@ -64,14 +84,12 @@ def discard(*tables: DataFrame | None) -> None:
     """Remove the files of tables that :func:`materialize` returned. Any other DataFrame is left alone."""
     for table in tables:
         if table is not None and (folder := _folder_of.pop(table, None)):
-            _scratch_folders.discard(folder)
             folder.remove()
 
 
-def discard_all() -> None:
-    """Remove every scratch table of this process. Call it once the results of its jobs are no longer read."""
-    while _scratch_folders:
-        _scratch_folders.pop().remove()
+def broadcast_limit(spark: SparkSession) -> int:
+    """How many bytes the session allows a broadcast to have; negative if it allows none."""
+    return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
 
 
 def task_count(spark: SparkSession) -> int:
@@ -79,16 +97,27 @@ def task_count(spark: SparkSession) -> int:
     return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
+def spread_out(rows: DataFrame) -> DataFrame:
+    """Share out the rows of a scan before costly work on each, unless it has enough files to keep all cores busy."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows if len(rows.inputFiles()) >= cores else rows.repartition(cores, rows.columns[0])
+
+
 def concurrently(spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
-    """Run one independent Spark action per item side by side, under the caller's job group and tags."""
+    """Run one independent Spark action per item side by side, under the caller's job group, tags and scratch scope."""
     items = list(items)
     if len(items) <= 1:
         return [action(item) for item in items]
     with ThreadPoolExecutor() as pool:
-        runs = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
+        runs = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action), item) for item in items]
         return [run.result() for run in runs]
 
 
+def side_by_side(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
+    """:func:`concurrently` for actions that differ."""
+    return concurrently(spark, lambda action: action(), actions)
+
+
 @contextmanager
 def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply ``settings`` for the length of a block, except those that the session's owner has chosen."""
