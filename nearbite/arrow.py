@@ -1,8 +1,8 @@
-"""Moving vectors between Arrow batches and NumPy inside tasks."""
+"""Handling Arrow batches inside tasks."""
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -20,13 +20,19 @@ def from_matrix(matrix: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(np.arange(n_rows + 1, dtype=np.int32) * width, matrix.ravel())
 
 
-def gather(batches: Iterable[pa.RecordBatch], n_rows: int) -> Iterator[pa.Table]:
-    """Join consecutive batches into non-empty tables of about ``n_rows`` rows."""
-    waiting: list[pa.RecordBatch] = []
+def starts_group(rows: pa.RecordBatch, keys: Sequence[str]) -> np.ndarray:
+    """Which of some sorted rows differ from the row before in their ``keys``, which are never null."""
+    differences = [np.asarray(pc.not_equal(rows[key][1:], rows[key][:-1])) for key in keys]
+    return np.append(True, np.any(differences, axis=0))
+
+
+def whole_groups(batches: Iterable[pa.RecordBatch], keys: Sequence[str]) -> Iterator[pa.RecordBatch]:
+    """Cut sorted batches anew, so that rows with equal ``keys`` are in the same batch. Groups must be bounded."""
+    held_back: list[pa.RecordBatch] = []
     for batch in filter(len, batches):
-        waiting.append(batch)
-        if sum(map(len, waiting)) >= n_rows:
-            yield pa.Table.from_batches(waiting)
-            waiting = []
-    if waiting:
-        yield pa.Table.from_batches(waiting)
+        rows = pa.concat_batches([*held_back, batch])
+        last_start = np.flatnonzero(starts_group(rows, keys))[-1]
+        if last_start:
+            yield rows[:last_start]
+        held_back = [rows[last_start:]]
+    yield from held_back

@@ -56,7 +56,7 @@ def great_circle_km(a: str, b: str) -> Column:
 
 
 def geodesic_km(a: str, b: str, *, exact_up_to_km: float = math.inf) -> Column:
-    """The length of the shortest path on the ellipsoid between two positions, to within centimetres.
+    """The length of the shortest path on the ellipsoid between two positions, to within a centimetre.
 
     A radius filter passes its radius as ``exact_up_to_km``. For everyday radii that leaves out the iterative branch,
     and the expression stays inside whole-stage code generation.
@@ -87,16 +87,18 @@ def _short_line(a: str, b: str) -> str:
     chord = f"({gap} - {_sql(ECCENTRICITY_SQUARED)} * pow({a}[2] - {b}[2], 2))"
     normals = " + ".join(f"sqrt(1 + {_sql(SECOND_ECCENTRICITY_SQUARED)} * pow({end}[2], 2))" for end in (a, b))
     bend = f"pow({gap} / ({normals}), 2) / greatest({chord}, 1e-300D)"
-    return f"{_sql(EQUATORIAL_RADIUS_KM)} * sqrt({chord}) * (1 + {bend} / 6)"
+    # An arc is asin(x) / x times its chord, where x * x is the bend. This power agrees with that up to x ** 4.
+    return f"{_sql(EQUATORIAL_RADIUS_KM)} * sqrt({chord}) * pow(1 - 11D / 15 * {bend}, -5D / 22)"
 
 
 def _long_line(a: str, b: str) -> str:
     """Vincenty's inverse solution (1975), with bisection for nearly opposite points, where his iteration stalls."""
     f = _sql(FLATTENING)
     c = f"({f} / 16 * (4 + {f} * (4 - 3 * path.cos2_azimuth)))"
+    ripple = "arc.cosine * (2 * pow(path.middle, 2) - pow(path.cos2_azimuth, 2))"
     implied_turn = (
         f"ends.turn + (1 - {c} * path.cos2_azimuth) * {f} * path.sin_azimuth"
-        f" * (path.angle + {c} * arc.sine * path.middle)"
+        f" * (path.angle + {c} * arc.sine * (path.middle + {c} * {ripple}))"
     )
     iterated = f"""aggregate(
         sequence(1, {_FIXED_POINT_STEPS}), ends.turn, (turn, step) -> {_along_arc("turn", implied_turn)})"""
@@ -112,8 +114,8 @@ def _long_line(a: str, b: str) -> str:
     lag = f"({_sql(SECOND_ECCENTRICITY_SQUARED / 4)} * (1 - {u2} / 2 + 37 * pow({u2}, 2) / 128))"
     length = (
         f"{_sql(POLAR_RADIUS_KM)} * (1 + {u2} / 4 - 3 * pow({u2}, 2) / 64 + 5 * pow({u2}, 3) / 256)"
-        f" * (path.angle - {lag} * arc.sine"
-        f" * (path.middle + {lag} / 4 * arc.cosine * (2 * pow(path.middle, 2) - pow(path.cos2_azimuth, 2))))"
+        f" * (path.angle - {lag} * arc.sine * (path.middle + {lag} / 4 * ({ripple} - {lag} / 6 * path.middle"
+        " * (4 * pow(arc.sine, 2) - 3) * (4 * pow(path.middle, 2) - 3 * pow(path.cos2_azimuth, 2)))))"
     )
     nudge = _sql(OPPOSITE_NUDGE)
     return _let(

@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from nearbite.models.training import HOT_RATINGS, CodedRatings
 from nearbite.operators.encoding import as_entities
-from nearbite.operators.joins import skew_join
+from nearbite.operators.joins import skew_join, stack
 from nearbite.workspace import discard, materialize, materialize_measured
 
 
-def fit_biases(ratings: DataFrame, damping: float, tolerance: float = 1e-8) -> DataFrame:
+def fit_biases(
+    ratings: DataFrame, damping: float, tolerance: float = 3e-7, hot_ratings: int = HOT_RATINGS
+) -> DataFrame:
     """The biases that minimise the squared error plus ``damping`` times their own squares.
 
     Returns ``side``, ``entity_id``, ``n_ratings`` and ``adjusted_stars``, the mean plus the bias.
@@ -21,31 +24,28 @@ def fit_biases(ratings: DataFrame, damping: float, tolerance: float = 1e-8) -> D
     """
     if not damping > 0:
         raise ValueError("the biases are unique only with a positive damping")
-    pairs = ratings.groupBy("user_id", "business_id").agg(F.count("*").alias("n"), F.sum("stars").alias("stars"))
-    pairs, overall = materialize_measured(pairs, mean=F.expr("zeroifnull(try_divide(sum(stars), sum(n)))"))
+    coded = CodedRatings.of(ratings, hot_ratings)
+    rows, overall = materialize_measured(coded.rows, mean=F.expr("zeroifnull(avg(stars))"))
     mean, damping = f"{overall['mean']!r}D", f"{float(damping)!r}D"
-    pairs = pairs.withColumn("excess", F.expr(f"stars - n * {mean}"))
 
-    def user_biases(businesses: DataFrame | None, unexplained: str) -> DataFrame:
-        rated = pairs if businesses is None else skew_join(pairs, businesses, "business_id")
-        bias = F.expr(f"sum({unexplained}) / (sum(n) + {damping})")
-        return rated.groupBy("user_id").agg(bias.alias("user_bias"), F.sum("n").alias("n_ratings"))
+    def left_by_users(rated: DataFrame, value: str, name: str) -> DataFrame:
+        """For each business, the sum of ``value`` over its ratings, less what their users' biases take up."""
+        rated = rated.selectExpr("user_idx", "business_idx", "user_shards", f"{value} AS value")
+        whole_user = Window.partitionBy("user_idx")
+        totals = {"total": F.sum("value"), "n": F.count("*")}
+        summed = rated.where("user_shards = 1").withColumns({key: agg.over(whole_user) for key, agg in totals.items()})
+        if "user" in coded.hot_sides:
+            hot = rated.where("user_shards > 1")
+            sums = hot.groupBy("user_idx").agg(*(agg.alias(key) for key, agg in totals.items()))
+            summed = summed.union(skew_join(hot, sums, "user_idx"))
+        left = F.expr(f"sum(value - total / (n + {damping})) AS {name}")
+        return summed.groupBy("business_idx").agg(left, F.expr(f"count(*) + {damping} AS weight"))
 
-    def per_business(users: DataFrame, **sums: str) -> DataFrame:
-        rated = skew_join(pairs, users.select("user_id", "user_bias"), "user_id")
-        return rated.groupBy("business_id").agg(*(F.expr(total).alias(name) for name, total in sums.items()))
-
-    state, stored = (
-        materialize(
-            per_business(user_biases(None, "excess"), n_ratings="sum(n)", residual="sum(excess - n * user_bias)")
-            .withColumn("weight", F.expr(f"n_ratings + {damping}"))
-            .selectExpr("*", "0D AS bias", "residual / weight AS direction")
-        ),
-        None,
-    )
+    state = left_by_users(rows, f"stars - {mean}", "residual")
+    state = stored = materialize(state.selectExpr("business_idx", "0D bias", "residual", "residual / weight direction"))
     while True:
-        absorbed = per_business(user_biases(state, "n * direction"), absorbed="sum(n * user_bias)")
-        stepped = state.join(absorbed, "business_id").withColumn("effect", F.expr("weight * direction - absorbed"))
+        passed_on = left_by_users(skew_join(rows, state, "business_idx"), "direction", "passed_on")
+        stepped = state.join(passed_on, "business_idx").selectExpr("*", f"passed_on + {damping} * direction AS effect")
         earlier = stored
         stored, sums = materialize_measured(
             stepped,
@@ -56,20 +56,25 @@ def fit_biases(ratings: DataFrame, damping: float, tolerance: float = 1e-8) -> D
             effect=F.expr("sum(effect * effect / weight)"),
         )
         discard(earlier)
-        if sums["largest_move"] <= tolerance:
-            break
-        step = sums["residual"] / sums["curvature"]
-        carry = max(0.0, 1 - step * (2 * sums["cross"] - step * sums["effect"]) / sums["residual"])
+        step = sums["residual"] / sums["curvature"] if sums["curvature"] else 0.0
+        carry = max(0.0, 1 - step * (2 * sums["cross"] - step * sums["effect"]) / sums["residual"]) if step else 0.0
         state = stored.selectExpr(
-            "business_id",
-            "n_ratings",
-            "weight",
+            "business_idx",
             f"bias + {step!r}D * direction AS bias",
             f"residual - {step!r}D * effect AS residual",
             f"(residual - {step!r}D * effect) / weight + {carry!r}D * direction AS direction",
         )
+        if sums["largest_move"] <= tolerance:
+            break
 
-    users = user_biases(stored.select("business_id", "bias"), "excess - n * bias")
-    return as_entities(users, "user", "n_ratings", f"{mean} + user_bias AS adjusted_stars").union(
-        as_entities(stored, "business", "n_ratings", f"{mean} + bias AS adjusted_stars")
+    users = skew_join(rows, state, "business_idx").groupBy("user_idx")
+    users = users.agg(F.expr(f"sum(stars - {mean} - bias) / (count(*) + {damping}) AS bias"))
+    return stack(
+        as_entities(
+            coded.dictionaries.of(side, "n_rows").join(biases, f"{side}_idx"),
+            side,
+            "n_rows AS n_ratings",
+            f"{mean} + bias AS adjusted_stars",
+        )
+        for side, biases in (("user", users), ("business", state))
     )

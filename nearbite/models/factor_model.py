@@ -16,7 +16,8 @@ from nearbite.operators.joins import skew_join, stack
 from nearbite.operators.search import DotProduct, top_matches
 from nearbite.sources.history import History
 from nearbite.sources.outputs import Output
-from nearbite.sources.tables import Data, Inputs, read_tables
+from nearbite.sources.tables import Data, Inputs, locate, read_tables
+from nearbite.workspace import materialize_measured
 
 
 class IncompleteModelError(ValueError):
@@ -89,6 +90,23 @@ class FactorModel:
         users, businesses = (as_vectors(self.sides()[side], side, with_codes) for side in SIDES)
         return top_matches(users, businesses, DotProduct(), k, exclude=exclude)
 
+    def shortlisted(self, k: int, hit_share: float, n_sampled: int = 100_000) -> FactorModel:
+        """The model of only those businesses that fill about ``hit_share`` of the places in all users' top ``k``.
+
+        They are the businesses in the exact lists of a random sample of users. The share of those places that went to
+        a business with no other tells how often a further user would want one outside (Good 1953). The sample grows
+        until that share is small enough.
+        """
+        n_users = self.users.count()
+        while n_sampled < n_users:
+            sample = replace(self, users=self.users.sample(n_sampled / n_users, seed=0))
+            listed = sample.recommend(k).groupBy("business_id").count()
+            listed, measured = materialize_measured(listed, missed=F.expr("try_divide(count_if(count = 1), sum(count))"))
+            if measured["missed"] is not None and measured["missed"] <= 1 - hit_share:
+                return self.for_businesses(listed)
+            n_sampled *= 4
+        return self
+
     def audience(self, k: int) -> DataFrame:
         """Each business's ``k`` best users as ``business_id``, ``rank``, ``user_id`` and ``score``."""
         return top_matches(as_vectors(self.businesses, "business"), as_vectors(self.users, "user"), DotProduct(), k)
@@ -113,7 +131,7 @@ def load_vectors(spark: SparkSession, source: Data, sides: Sequence[str]) -> tup
     """For each of ``sides``, the ids that have both a saved key and saved features; and the model's rank."""
     source, _ = _newest(spark, source)
     try:
-        tables = read_tables(spark, source, *(f"saved_{side}_{part}" for side in sides for part in ("keys", "factors")))
+        tables = read_tables(spark, source, *_table_names(sides))
     except FileNotFoundError as error:
         raise IncompleteModelError(f"the model is incomplete: {error}") from error
     keys, factors = tables[0::2], tables[1::2]
@@ -124,6 +142,16 @@ def load_vectors(spark: SparkSession, source: Data, sides: Sequence[str]) -> tup
     return [ids.join(vectors, f"{side}_idx") for side, ids, vectors in zip(sides, keys, factors)], longest or 1
 
 
+def model_paths(spark: SparkSession, folder: str) -> dict[str, str]:
+    """The paths of the four tables of the model in ``folder``, to use with other data in :class:`Inputs`."""
+    source, _ = _newest(spark, folder)
+    return {name: locate(spark, source, name).path for name in _table_names(SIDES)}
+
+
+def _table_names(sides: Sequence[str]) -> list[str]:
+    return [f"saved_{side}_{part}" for side in sides for part in ("keys", "factors")]
+
+
 def _newest(spark: SparkSession, source: Data) -> tuple[Data, AlsSettings | None]:
     """The newest finished version in ``source`` with its settings, or ``source`` itself if it holds no versions."""
     version = None if isinstance(source, Inputs) else History(Output(spark, os.fspath(source))).latest()

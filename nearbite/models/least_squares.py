@@ -6,7 +6,7 @@ vectors, folds in new users, and solves for ids that are too hot for one task.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -14,7 +14,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from nearbite.arrow import from_matrix, to_matrix
+from nearbite.arrow import from_matrix, starts_group, to_matrix
 from nearbite.models.settings import AlsSettings
 
 # Keys, each with one row of sums: the upper triangle of the Gram matrix, the right-hand side and the number of ratings.
@@ -38,20 +38,20 @@ def solve_vectors(
     key_type = observations.schema[key].dataType.simpleString()
     observations = observations.select(key, "stars", "features")
 
-    def terms(batches: Iterable[pa.RecordBatch]) -> _Sums:
-        return ((batch[key], _terms(batch, settings)) for batch in filter(len, batches))
+    def terms(batch: pa.RecordBatch) -> np.ndarray:
+        return to_matrix(batch["sums"]).T if "sums" in batch.column_names else _terms(batch, settings)
 
     def sum_up(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for keys, sums in _sum_runs(terms(batches)):
+        for keys, sums in _sum_by_key(batches, key, terms):
             yield pa.record_batch({key: keys, "sums": from_matrix(sums)})
 
     def solve(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts = ((batch[key], to_matrix(batch["sums"])) for batch in filter(len, batches)) if hot else terms(batches)
-        for keys, sums in _sum_runs(parts):
+        for keys, sums in _sum_by_key(batches, key, terms):
             yield pa.record_batch({key: keys, **_solve(sums, settings, background)})
 
     if hot:
-        observations = observations.sortWithinPartitions(key).mapInArrow(sum_up, f"{key} {key_type}, sums array<double>")
+        partial_sums = f"{key} {key_type}, sums array<double>"
+        observations = observations.sortWithinPartitions(key).mapInArrow(sum_up, partial_sums)
     solved = f"{key} {key_type}, features array<double>, n_ratings bigint, explained double"
     return observations.repartition(key).sortWithinPartitions(key).mapInArrow(solve, solved)
 
@@ -64,21 +64,22 @@ def gram_matrix(vectors: DataFrame, rank: int) -> np.ndarray:
 
 
 def _terms(observations: pa.RecordBatch, settings: AlsSettings) -> np.ndarray:
-    vectors, stars = to_matrix(observations["features"]), np.asarray(observations["stars"], dtype=np.float64)[:, None]
-    rows, columns = np.triu_indices(settings.rank)
-    products = vectors[:, rows] * vectors[:, columns]
-    if not settings.implicit:
-        return np.hstack([products, stars * vectors, np.ones_like(stars)])
-    confidence, is_positive = settings.alpha * np.abs(stars), stars > 0
-    return np.hstack([confidence * products, is_positive * (1 + confidence) * vectors, is_positive])
-
-
-def _sum_runs(parts: _Sums) -> _Sums:
-    """Add up the rows of equal keys. Keys come sorted, and the last run of one part may go on in the next."""
+    """One column of sums per observation."""
+    vectors = np.ascontiguousarray(to_matrix(observations["features"]).T)
+    stars = np.asarray(observations["stars"], dtype=np.float64)
+    weighted, target, counts = vectors, stars, np.ones_like(stars)
+    if settings.implicit:
+        confidence, counts = settings.alpha * np.abs(stars), stars > 0
+        weighted, target = confidence * vectors, counts * (1 + confidence)
+    return np.vstack([*(weighted[row] * vectors[row:] for row in range(settings.rank)), target * vectors, counts])
+
+
+def _sum_by_key(batches: Iterable[pa.RecordBatch], key: str, terms: Callable[[pa.RecordBatch], np.ndarray]) -> _Sums:
+    """Add up the terms of equal keys. Keys come sorted, and the last one of a batch may go on in the next."""
     open_key = open_sums = None
-    for keys, rows in parts:
-        starts = np.flatnonzero(np.append(True, np.asarray(pc.not_equal(keys[1:], keys[:-1]))))
-        keys, sums = keys.take(starts), np.add.reduceat(rows, starts)
+    for batch in filter(len, batches):
+        starts = np.flatnonzero(starts_group(batch, [key]))
+        keys, sums = batch[key].take(starts), np.add.reduceat(terms(batch), starts, axis=1).T
         if open_key is not None and open_key.equals(keys[:1]):
             sums[0] += open_sums[0]
         elif open_key is not None:

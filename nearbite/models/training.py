@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame
@@ -49,7 +49,11 @@ class CodedRatings:
             codes = dictionaries.of(side, f"ceil(n_rows / {hot_ratings}) AS {side}_shards")
             rows = skew_join(rows, codes, f"{side}_id").drop(f"{side}_id")
         hot_sides = frozenset(side for side in SIDES if dictionaries.most_rows[side] > hot_ratings)
-        return cls(materialize(rows), dictionaries, hot_sides)
+        return cls(rows, dictionaries, hot_sides)
+
+    def stored(self) -> CodedRatings:
+        """The same, for reading more than once."""
+        return replace(self, rows=materialize(self.rows))
 
     @property
     def count(self) -> int:
@@ -64,15 +68,17 @@ class CodedRatings:
         """
         if self.count == 0:
             return self._random_start(settings)
-        n_in_mllib = settings.max_iter - bool(self.hot_sides)
-        if max(self.dictionaries.sizes.values()) > _MLLIB_MAX_IDS:
-            n_in_mllib = 0
+        n_in_mllib = self.iterations_in_mllib(settings)
         factors = self._fit_in_mllib(settings, n_in_mllib) if n_in_mllib else self._random_start(settings)
         for _ in range(settings.max_iter - n_in_mllib):
             earlier, factors = factors, self.iterate(factors, settings)
             discard(*earlier.values())
         return factors
 
+    def iterations_in_mllib(self, settings: AlsSettings) -> int:
+        has_too_many_ids = max(self.dictionaries.sizes.values()) > _MLLIB_MAX_IDS
+        return 0 if has_too_many_ids else settings.max_iter - bool(self.hot_sides)
+
     def iterate(self, factors: Factors, settings: AlsSettings) -> Factors:
         """One more iteration, in MLlib's order: businesses first, then users."""
         businesses = materialize(self.solve("business", factors["user"], settings))
@@ -141,6 +147,8 @@ class CodedRatings:
 def fit(ratings: DataFrame, settings: AlsSettings, hot_ratings: int = HOT_RATINGS) -> FactorModel:
     """Train a model on every row of ``ratings``; a repeated rating is another observation."""
     coded = CodedRatings.of(ratings, hot_ratings)
+    if coded.iterations_in_mllib(settings) < settings.max_iter:
+        coded = coded.stored()
     return coded.as_model(coded.factorise(settings), settings)
 
 

@@ -1,9 +1,9 @@
 """Each business's nearest neighbours among the columns of a sparse user by business matrix, exactly.
 
-The product of the matrix with itself is taken in two parts. Ordinary users contribute through a tiled self-join that is
-summed up before it is shuffled. The few prolific users would contribute more terms than all others together, so their
-businesses are never paired: their rows form one short dense vector per business instead. That vector completes the
-sums of the pairs that ordinary users connect, and the top-k join finds the best of the pairs that they do not.
+The product of the matrix with itself is taken in two parts. Ordinary users contribute through a sparse product. The
+few prolific users would contribute more terms than all others together, so their businesses are never paired: their
+rows form one short dense vector per business instead. That vector completes the sums of the pairs that ordinary users
+connect, and the top-k join finds the best of the pairs that they do not.
 """
 
 from __future__ import annotations
@@ -14,97 +14,106 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from nearbite.functions.vectors import dot
-from nearbite.operators.encoding import build_dictionaries
+from nearbite.operators.hot_keys import hot_keys
 from nearbite.operators.joins import skew_join
-from nearbite.operators.pairing import tiled_pairs
-from nearbite.operators.ranking import top_per_group
+from nearbite.operators.numbering import number_rows
+from nearbite.operators.ranking import latest_per_key
 from nearbite.operators.search import SharedDotProduct, top_matches
-from nearbite.workspace import materialize
+from nearbite.operators.sparse_product import best_products, sparse_product
+from nearbite.workspace import materialize, side_by_side
 
 
 @dataclass(frozen=True)
 class ProlificUsers:
-    """Which users are multiplied densely: at most ``limit``, each with more than ``min_cells`` businesses."""
+    """Which users are multiplied densely: at most ``limit``, each with more than about ``min_cells`` businesses."""
 
-    min_cells: int = 2_000
+    min_cells: int = 5_000
     limit: int = 64
 
+    def among(self, cells: DataFrame) -> list[str]:
+        heaviest = hot_keys(cells, "user_id", self.min_cells).orderBy(F.desc("n_rows"), "user_id")
+        return [row.user_id for row in heaviest.take(self.limit)]
 
-def column_neighbours(
-    cells: DataFrame, k: int, *, cosine: bool, min_common: int = 1, prolific: ProlificUsers = ProlificUsers()
+
+def cosine_neighbours(
+    cells: DataFrame, k: int, min_common: int, prolific: ProlificUsers = ProlificUsers()
 ) -> DataFrame:
-    """The ``k`` most similar other businesses that share at least ``min_common`` users with each business.
+    """For each business, the ``k`` others of greatest cosine that share at least ``min_common`` users with it.
 
-    ``cells`` has one ``value`` per ``user_id`` and ``business_id``. Similarity is the dot product of two columns, or
-    their ``cosine``, for which all-zero columns are left out. Similarities that agree to nine decimals are tied, and
-    ties go to the smaller id. Returns ``business_id``, ``rank``, ``neighbour_id``, ``similarity`` and ``n_common``.
+    ``cells`` has one ``value`` per ``user_id`` and ``business_id``. All-zero columns are left out, and ties go to the
+    smaller id. Returns ``business_id``, ``rank``, ``neighbour_id``, ``similarity`` and ``n_common``.
     """
     cells = materialize(cells)
-    dictionaries = build_dictionaries(cells)
-    columns = dictionaries.of("business")
-    value = F.col("value").cast("double")
-    if cosine:
-        lengths = cells.groupBy("business_id").agg(F.sqrt(F.sum(value * value)).alias("length")).where("length > 0")
-        columns, value = columns.join(lengths, "business_id"), value / F.col("length")
-    coded = skew_join(skew_join(cells, columns, "business_id"), dictionaries.of("user"), "user_id")
-    coded = materialize(coded.select("user_idx", F.col("business_idx").alias("item"), value.alias("value")))
-
-    if dictionaries.most_rows["user"] <= prolific.min_cells:
-        products = _both_ways(_sparse_products(coded).where(F.col("n_common") >= min_common))
-    else:
-        heaviest = dictionaries.of("user", "n_rows").where(F.col("n_rows") > prolific.min_cells)
-        users = [row.user_idx for row in heaviest.orderBy(F.desc("n_rows"), "user_idx").take(prolific.limit)]
-        products = _products_with_dense_part(coded, users, k, min_common)
-
-    best = top_per_group(products, ["a"], [F.desc(F.expr("rint(similarity * 1e9D)")), "b"], k)
-    for end, name in (("a", "business_id"), ("b", "neighbour_id")):
-        best = skew_join(best, dictionaries.of("business").toDF(end, name), end)
-    return best.select("business_id", "rank", "neighbour_id", "similarity", "n_common")
-
-
-def _sparse_products(coded: DataFrame) -> DataFrame:
-    """``similarity`` and ``n_common`` for each pair of items ``a < b`` that share a user."""
-    return (
-        tiled_pairs(coded, "user_idx", "item")
-        .groupBy(F.least("item_a", "item_b").alias("a"), F.greatest("item_a", "item_b").alias("b"))
-        .agg(F.expr("sum(value_a * value_b)").alias("similarity"), F.count("*").alias("n_common"))
+    lengths = cells.groupBy("business_id").agg(F.expr("sqrt(sum(pow(value, 2))) AS length")).where("length > 0")
+    (items, _), dense_users = side_by_side(
+        cells.sparkSession, lambda: number_rows(lengths, ["business_id"], "item"), lambda: prolific.among(cells)
     )
+    scaled = skew_join(cells, items, "business_id").selectExpr("user_id", "item", "value / length AS value")
+    best = _best_column_products(materialize(scaled), k, min_common, dense_users)
+    named = _with_ids(_with_ids(best, items, "a", "business_id"), items, "b", "neighbour_id")
+    return named.selectExpr("business_id", "rank", "neighbour_id", "product AS similarity", "n_common")
 
 
-def _both_ways(products: DataFrame) -> DataFrame:
-    return products.selectExpr("stack(2, a, b, b, a) AS (a, b)", "similarity", "n_common")
-
+def also_liked(reviewed: DataFrame, k: int, n_neighbours: int, prolific: ProlificUsers = ProlificUsers()) -> DataFrame:
+    """Each user's ``k`` best unreviewed businesses, as ``user_id``, ``rank``, ``business_id`` and ``score``.
 
-def _products_with_dense_part(coded: DataFrame, users: list[int], k: int, min_common: int) -> DataFrame:
-    """Whole products, in both directions, for a set of pairs that holds every item's best ``k``."""
-    is_dense = F.col("user_idx").isin(users)
-    sparse = _both_ways(materialize(_sparse_products(coded.where(~is_dense))))
-    values = ", ".join(f"sum(if(user_idx = {user}, value, 0))" for user in users)
-    filled = ", ".join(f"double(count_if(user_idx = {user}))" for user in users)
-    dense = materialize(
-        coded.where(is_dense)
-        .groupBy("item")
-        .agg(F.expr(f"array({values})").alias("values"), F.expr(f"array({filled})").alias("filled"))
-    )
-    # A pair's dense part understates its whole product unless its sparse part is negative. With those pairs ruled
-    # out, whatever the dense search leaves behind is truly beaten by k others.
-    vectors = dense.select("item", F.concat("values", "filled"))
-    leaders = top_matches(
-        vectors.toDF("a", "vector"),
-        vectors.toDF("b", "vector"),
-        SharedDotProduct(min_common),
-        k,
-        exclude=sparse.where("similarity < 0"),
-        exclude_self=True,
+    ``reviewed`` has ``is_liked`` once per ``user_id`` and ``business_id``. Two businesses weigh as much as the number
+    of users who like both. Each liked business lends its ``n_neighbours`` heaviest their weights, which add up.
+    """
+    reviewed = materialize(reviewed)
+    (items, _), dense_users = side_by_side(
+        reviewed.sparkSession,
+        lambda: number_rows(reviewed.select("business_id").distinct(), ["business_id"], "item"),
+        lambda: prolific.among(reviewed.where("is_liked")),
     )
-    pairs = (
-        sparse.unionByName(leaders.selectExpr("a", "b", "0D AS similarity", "0L AS n_common"))
-        .groupBy("a", "b")
-        .agg(F.sum("similarity").alias("similarity"), F.sum("n_common").alias("n_common"))
+    coded = materialize(skew_join(reviewed, items, "business_id").drop("business_id"))
+    likes = coded.where("is_liked").selectExpr("user_id", "item", "1D AS value")
+    neighbours = materialize(_best_column_products(likes, n_neighbours, 1, dense_users))
+    # Every review also vetoes its own business. One that is no like goes through a row that holds only the veto.
+    vetoes = items.selectExpr("explode(array(item, ~item)) AS via", "item AS b", "double('-inf') AS value")
+    weights = vetoes.union(neighbours.select("a", "b", "product"))
+    tastes = coded.selectExpr("user_id AS a", "if(is_liked, item, ~item) AS via", "1 AS value")
+    best = _with_ids(sparse_product(tastes, weights, k=k).where("product > 0"), items, "b", "business_id")
+    return best.selectExpr("a AS user_id", "rank", "business_id", "bigint(product) AS score")
+
+
+def _best_column_products(coded: DataFrame, k: int, min_common: int, dense_users: list[str]) -> DataFrame:
+    def ordinary_products(cells: DataFrame, **options) -> DataFrame:
+        columns = cells.selectExpr("item AS a", "user_id AS via", "value")
+        return sparse_product(columns, columns.withColumnRenamed("a", "b"), off_diagonal=True, **options)
+
+    if not dense_users:
+        return ordinary_products(coded, k=k, min_common=min_common)
+    placed = coded.withColumn("place", F.array_position(F.lit(dense_users), F.col("user_id")))
+    sparse, dense = side_by_side(
+        coded.sparkSession,
+        lambda: materialize(ordinary_products(placed.where("place = 0"))),
+        lambda: materialize(_dense_columns(placed.where("place > 0"), len(dense_users))),
     )
+    pairs = sparse
+    if len(dense_users) >= min_common:
+        # A pair's dense part understates its whole product unless its sparse part is negative. With those pairs ruled
+        # out, whatever the dense search leaves behind is truly beaten by k others.
+        seekers, candidates = (dense.selectExpr(f"item AS {end}", "concat(`values`, filled) AS vector") for end in "ab")
+        ranking, negative = SharedDotProduct(min_common), sparse.where("product < 0")
+        leaders = top_matches(seekers, candidates, ranking, k, exclude=negative, exclude_self=True)
+        pairs = sparse.union(leaders.selectExpr("a", "b", "0D", "0L"))
     for end in "ab":
         pairs = skew_join(pairs, dense.toDF(end, f"values_{end}", f"filled_{end}"), end, "left")
-    similarity = F.col("similarity") + F.zeroifnull(dot("values_a", "values_b", len(users)))
-    n_common = F.col("n_common") + F.zeroifnull(dot("filled_a", "filled_b", len(users))).cast("bigint")
-    whole = pairs.select("a", "b", similarity.alias("similarity"), n_common.alias("n_common"))
-    return whole.where(F.col("n_common") >= min_common)
+    product = F.col("product") + F.zeroifnull(dot("values_a", "values_b", len(dense_users)))
+    n_common = F.col("n_common") + F.zeroifnull(dot("filled_a", "filled_b", len(dense_users))).cast("bigint")
+    whole = pairs.select("a", "b", product.alias("product"), n_common.alias("n_common"))
+    # A leader that ordinary users connect as well comes twice, and the greater of the two is right.
+    with_twins = best_products(whole.where(F.col("n_common") >= min_common), 2 * k)
+    return best_products(latest_per_key(with_twins, ["a", "b"], ["n_common"]), k)
+
+
+def _dense_columns(cells: DataFrame, size: int) -> DataFrame:
+    """Each ``item`` with its ``values`` at each ``place`` from 1 to ``size``, and 1 in ``filled`` where it has one."""
+    values = ", ".join(f"sum(if(place = {place + 1}, value, 0))" for place in range(size))
+    filled = ", ".join(f"double(count_if(place = {place + 1}))" for place in range(size))
+    return cells.groupBy("item").agg(F.expr(f"array({values}) AS `values`"), F.expr(f"array({filled}) AS filled"))
+
+
+def _with_ids(rows: DataFrame, items: DataFrame, code: str, name: str) -> DataFrame:
+    return skew_join(rows, items.selectExpr(f"item AS {code}", f"business_id AS {name}"), code)

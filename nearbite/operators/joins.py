@@ -10,16 +10,21 @@ from pyspark.sql import functions as F
 
 
 def skew_join(facts: DataFrame, other: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
-    """An equi-join in which one key may hold a large share of ``facts``.
+    """An inner or left equi-join in which one key may hold a large share of ``facts``, whose columns come first.
 
     Spark broadcasts a side that it finds small enough. Otherwise adaptive execution splits the partitions of hot keys,
     but only if both sides are shuffled for this very join and nothing after it relies on its partitioning. A side that
-    was just aggregated by the key, or a grouping that follows, would silently turn the splitting off. Adding a hash of
-    the key to the join keys changes no result and gives the join a partitioning that nothing else shares.
+    was just aggregated by the key, or a grouping that follows, would silently turn the splitting off. Joining on a
+    function of the key changes no result, and gives the join a partitioning that nothing else shares.
     """
-    keys = [on] if isinstance(on, str) else list(on)
-    spread = F.hash(*keys).alias("_spread")
-    return facts.select("*", spread).join(other.select("*", spread), [*keys, "_spread"], how).drop("_spread")
+    renamed = {key: f"_other_{key}" for key in ([on] if isinstance(on, str) else on)}
+    types = dict(facts.dtypes)
+    # A single integer key keeps Spark's fastest hash table.
+    matches = (
+        f"~{key} = ~{twin}" if types[key] == "bigint" else f"{key} = {twin} AND hash({key}) = hash({twin})"
+        for key, twin in renamed.items()
+    )
+    return facts.join(other.withColumnsRenamed(renamed), F.expr(" AND ".join(matches)), how).drop(*renamed.values())
 
 
 def stack(tables: Iterable[DataFrame]) -> DataFrame:

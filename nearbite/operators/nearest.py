@@ -1,33 +1,61 @@
-"""Top-k joins on the globe."""
+"""Top-k joins on the globe.
+
+Every table here has a unique id as its first column, and ``latitude`` and ``longitude``. A *circle* also has
+``radius_km``; one with an invalid point or radius matches nothing. All other columns are kept.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from nearbite.functions.geo import geodesic_km, position
-from nearbite.operators.search import DotProductInRadius, NearestInRadius, NearestOnSphere, top_matches
+from nearbite.functions.geo import geodesic_km, is_valid_point, position
+from nearbite.operators.search import DotProductInRadius, NearestOnEllipsoid, NearestOnSphere, SearchLimits, top_matches
 from nearbite.operators.spatial import is_valid_circle
 
+_NO_RADIUS = "double('inf')"
+
+
+def nearest_others(places: DataFrame, k: int, limits: SearchLimits = SearchLimits()) -> DataFrame:
+    """Each place's id, and ``rank``, ``neighbour_id`` and great-circle ``distance_km`` of its ``k`` nearest others."""
+    points = places.where(is_valid_point()).select(places.columns[0], _where(_NO_RADIUS, spherical=True).alias("vector"))
+    others = points.toDF("neighbour_id", "vector")
+    return _with_distance(top_matches(points, others, NearestOnSphere(), k, exclude_self=True, limits=limits))
 
-def nearest_others(places: DataFrame, k: int) -> DataFrame:
-    points = places.select(places.columns[0], position(spherical=True).alias("vector"))
-    found = top_matches(points, points.toDF("neighbour_id", "vector"), NearestOnSphere(), k, exclude_self=True)
-    return found.withColumn("distance_km", F.abs("score")).drop("score")
 
+def nearest_in_radius(
+    circles: DataFrame, places: DataFrame, k: int, limits: SearchLimits = SearchLimits()
+) -> DataFrame:
+    """For each circle, the ``k`` places within it that are nearest to its centre, with ``rank`` and ``distance_km``."""
+    seekers = _as_vectors(circles.where(is_valid_circle()), _where("radius_km"))
+    candidates = _as_vectors(places.where(is_valid_point()), _where(_NO_RADIUS))
+    return _with_distance(top_matches(seekers, candidates, NearestOnEllipsoid(), k, limits=limits))
 
-def nearest_in_radius(circles: DataFrame, places: DataFrame, k: int) -> DataFrame:
-    seekers = circles.where(is_valid_circle()).withColumn("vector", F.array_append(position(), F.col("radius_km")))
-    places = places.withColumn("vector", position()).drop("latitude", "longitude")
-    found = top_matches(seekers.drop("latitude", "longitude", "radius_km"), places, NearestInRadius(), k)
-    return found.withColumn("distance_km", F.abs("score")).drop("score")
 
+def best_in_radius(circles: DataFrame, places: DataFrame, k: int, limits: SearchLimits = SearchLimits()) -> DataFrame:
+    """For each circle, the ``k`` places within it that score highest, with ``rank``, ``score`` and ``distance_km``.
 
-def best_in_radius(circles: DataFrame, places: DataFrame, k: int) -> DataFrame:
+    A score is the dot product of the two tables' ``vector`` columns.
+    """
     seekers = circles.where(is_valid_circle()).withColumn("_centre", position())
-    seekers = seekers.withColumn("vector", F.expr("concat(_centre, array(radius_km), vector)"))
-    places = places.withColumn("_point", position()).withColumn("vector", F.concat("_point", "vector"))
-    found = top_matches(
-        seekers.drop("latitude", "longitude", "radius_km"), places.drop("latitude", "longitude"), DotProductInRadius(), k
+    candidates = places.where(is_valid_point()).withColumn("_place_at", position())
+    best = top_matches(
+        _as_vectors(seekers, F.concat(_where("radius_km"), "vector")),
+        _as_vectors(candidates, F.concat(_where(_NO_RADIUS), "vector")),
+        DotProductInRadius(),
+        k,
+        limits=limits,
     )
-    return found.withColumn("distance_km", geodesic_km("_centre", "_point")).drop("_centre", "_point")
+    return best.withColumn("distance_km", geodesic_km("_centre", "_place_at")).drop("_centre", "_place_at")
+
+
+def _where(radius_km: str, spherical: bool = False) -> Column:
+    return F.array_append(position(spherical=spherical), F.expr(radius_km))
+
+
+def _as_vectors(rows: DataFrame, vector: Column) -> DataFrame:
+    return rows.withColumn("vector", vector).drop("latitude", "longitude", "radius_km")
+
+
+def _with_distance(matches: DataFrame) -> DataFrame:
+    return matches.withColumn("distance_km", F.abs("score")).drop("score")

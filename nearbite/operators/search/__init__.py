@@ -1,7 +1,7 @@
 """The exact top-k join: for each seeker its best candidates, without pairing every seeker with every candidate.
 
-:mod:`.join` is the Spark operator. Its tasks use :mod:`.rankings` to score and bound, :mod:`.cells` to group similar
-candidates, and :mod:`.block` to search the candidates that one task holds.
+:mod:`.join` is the operator, and :mod:`.cells` partitions the candidates and routes seekers to them. Inside a task,
+:mod:`.block` scores one cell with the matrix products of :mod:`.rankings`.
 """
 
 from nearbite.operators.search.join import SearchLimits, top_matches
@@ -9,7 +9,7 @@ from nearbite.operators.search.rankings import (
     Cosine,
     DotProduct,
     DotProductInRadius,
-    NearestInRadius,
+    NearestOnEllipsoid,
     NearestOnSphere,
     SharedDotProduct,
 )
@@ -18,7 +18,7 @@ __all__ = [
     "Cosine",
     "DotProduct",
     "DotProductInRadius",
-    "NearestInRadius",
+    "NearestOnEllipsoid",
     "NearestOnSphere",
     "SearchLimits",
     "SharedDotProduct",

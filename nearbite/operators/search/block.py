@@ -1,102 +1,131 @@
-"""Searching the bounded block of candidates that one task holds."""
+"""The work of one task: the best of a bounded block of candidates for a bounded party of seekers."""
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
 from nearbite.arrow import to_matrix
-from nearbite.operators.search.cells import Cell
-from nearbite.operators.search.rankings import NO_MATCH, Ranking
+from nearbite.operators.search.rankings import NO_MATCH, OFFSET, POINT, RADIUS, REACH, SLACK, Ranking
 
 # Seekers and candidates that are screened in one matrix operation, sized to stay in the processor's cache.
-_SEEKERS_AT_ONCE = 1024
+_SEEKERS_AT_ONCE = 512
 _CANDIDATES_AT_ONCE = 512
 
 _VACANT = np.iinfo(np.int64).max
 _LOWEST_SCORE = np.finfo(np.float64).min
 
 
-class Block:
-    """Candidates in id order, grouped into small cells. The first column is the id, and ``vector`` is what is ranked."""
-
-    def __init__(self, candidates: pa.Table, ranking: Ranking):
-        candidates = candidates.sort_by(candidates.column_names[0])
-        self.labels = candidates.drop_columns("vector")
-        self.vectors = to_matrix(candidates["vector"])
-        self.ranking = ranking.fitted_to(self.vectors)
-        points, places = self.ranking.coordinates(self.vectors), np.arange(len(candidates))
-        tree = Cell.grow(points, places, _CANDIDATES_AT_ONCE, ranking.tiered)
-        self.members = {cell.number: rows for cell, rows in tree.place(points, places)}
-        # Boxes also span the places in id order, which tells whether a cell could win a tie.
-        spans = np.column_stack([points, places])
-        self.tree = tree.enclose({n: (spans[rows].min(0), spans[rows].max(0)) for n, rows in self.members.items()})
-
-    def search(self, seekers: pa.Table, k: int) -> pa.Table:
-        """Each seeker's best ``k``: its columns, ``rank``, the candidate's columns, ``score`` and ``sort_key``.
-
-        A seeker never gets the ids in its ``excluded`` list, nor candidates whose sort key is below its ``floor``.
-        """
-        lists = _Lists(self, seekers, k)
-        everyone, first_cell = np.arange(len(seekers)), np.empty(len(seekers), int)
-        for cell, rows in self.tree.most_promising(everyone, lists.ceiling):
-            first_cell[rows] = cell.number
-            lists.visit(cell, rows[lists.could_gain(cell, rows)])
-        for cell, rows in self.tree.reachable(everyone, lists.could_gain):
-            lists.visit(cell, rows[first_cell[rows] != cell.number])
-
-        rows, ranks = np.nonzero(lists.picks != _VACANT)
-        picks = lists.picks[rows, ranks]
-        asking, found = seekers.drop_columns(["vector", "excluded", "floor"]).take(rows), self.labels.take(picks)
-        return pa.table(
-            {
-                **dict(zip(asking.column_names, asking.columns)),
-                "rank": (ranks + 1).astype(np.int32),
-                **dict(zip(found.column_names, found.columns)),
-                "score": self.ranking.score(lists.vectors[rows], self.vectors[picks]),
-                "sort_key": lists.keys[rows, ranks],
-            }
-        )
+def search_block(seekers: pa.Table, candidates: pa.Table, ranking: Ranking, k: int) -> pa.Table:
+    """Each seeker's best ``k``: its columns, ``rank``, the candidate's columns, ``score`` and ``sort_key``.
+
+    A seeker never gets the ids in its ``excluded`` list, nor candidates whose sort key is below its ``floor``.
+    """
+    candidates = candidates.sort_by(candidates.column_names[0])
+    lists = _Lists(seekers, candidates, ranking, k)
+    lists.fill()
+    rows, ranks = np.nonzero(lists.picks != _VACANT)
+    picks = lists.picks[rows, ranks]
+    asking = seekers.drop_columns(["vector", "excluded", "floor"]).take(rows)
+    found = candidates.drop_columns("vector").take(picks)
+    return pa.table(
+        {
+            **dict(zip(asking.column_names, asking.columns)),
+            "rank": (ranks + 1).astype(np.int32),
+            **dict(zip(found.column_names, found.columns)),
+            "score": ranking.score(lists.seekers[rows], lists.candidates[picks]),
+            "sort_key": lists.keys[rows, ranks],
+        }
+    )
+
+
+class _Box:
+    """Some candidates, by their ascending places in id order, and the corners of the box around their coordinates."""
+
+    def __init__(self, members: np.ndarray, points: np.ndarray, tiered: bool):
+        self.members, self.low, self.high, self.parts = members, points.min(axis=1), points.max(axis=1), []
+        if len(members) > _CANDIDATES_AT_ONCE:
+            axis = 0 if tiered else 1 + points[1:].var(axis=1).argmax()
+            first = np.zeros(len(members), bool)
+            first[np.argsort(-points[axis], kind="stable")[: len(members) // (4 if tiered else 2)]] = True
+            for part, stays_tiered in ((first, tiered), (~first, False)):
+                self.parts.append(_Box(members[part], points.compress(part, axis=1), stays_tiered))
 
 
 class _Lists:
-    """The best candidates found so far for each seeker: their sort ``keys``, and as ``picks`` their places in id order."""
+    """The best candidates so far for each seeker: their sort ``keys``, and as ``picks`` their places in id order."""
 
-    def __init__(self, block: Block, seekers: pa.Table, k: int):
-        self.block, self.ranking, self.k = block, block.ranking, k
-        self.vectors = to_matrix(seekers["vector"])
-        self.probes, self.slack = self.ranking.probes(self.vectors), self.ranking.slack(self.vectors)
+    def __init__(self, seekers: pa.Table, candidates: pa.Table, ranking: Ranking, k: int):
+        self.seekers, self.candidates = to_matrix(seekers["vector"]), to_matrix(candidates["vector"])
+        self.ranking, self.k = ranking.fitted_to(self.candidates), k
+        self.probes = self.ranking.probes(self.seekers)
         self.keys = np.repeat(seekers["floor"].fill_null(NO_MATCH).to_numpy()[:, None], k, axis=1)
         self.picks = np.full((len(seekers), k), _VACANT)
-        self.excluded = self._excluded_pairs(seekers["excluded"].combine_chunks())
-
-    def ceiling(self, cell: Cell, rows: np.ndarray) -> np.ndarray:
-        return self.ranking.ceiling(self.probes[rows], cell.low[:-1], cell.high[:-1])
+        # Each excluded pair as one number, ascending, and closed by a number that is no pair.
+        excluded = seekers["excluded"].combine_chunks()
+        picks = pc.index_in(pc.list_flatten(excluded), value_set=candidates.column(0)).fill_null(-1).to_numpy()
+        pairs = pc.list_parent_indices(excluded).to_numpy() * len(candidates) + picks
+        self.excluded = np.append(np.sort(pairs[picks >= 0]), _VACANT)
+
+    def fill(self) -> None:
+        """Start each list from its most promising box, then score only the boxes that could still improve it."""
+        points = np.ascontiguousarray(self.ranking.coordinates(self.candidates).T)
+        whole = _Box(np.arange(len(self.candidates)), points, self.ranking.tiered)
+        everyone, started_at = np.arange(len(self.seekers)), np.empty(len(self.seekers), int)
+        for box, rows in self._most_promising(whole, everyone):
+            started_at[rows] = box.members[0]
+            self._visit(box.members, self._hopeful(box, rows))
+        for box, rows in self._worth_a_visit(whole, everyone):
+            self._visit(box.members, rows[started_at[rows] != box.members[0]])
+
+    def _most_promising(self, box: _Box, rows: np.ndarray) -> Iterator[tuple[_Box, np.ndarray]]:
+        if not box.parts:
+            yield box, rows
+        elif len(rows):
+            goes_first = np.greater_equal(*(self._ceiling(part, rows) for part in box.parts))
+            yield from self._most_promising(box.parts[0], rows[goes_first])
+            yield from self._most_promising(box.parts[1], rows[~goes_first])
+
+    def _worth_a_visit(self, box: _Box, rows: np.ndarray) -> Iterator[tuple[_Box, np.ndarray]]:
+        rows = self._hopeful(box, rows)
+        if not box.parts:
+            yield box, rows
+        elif len(rows):
+            for part in box.parts:
+                yield from self._worth_a_visit(part, rows)
+
+    def _ceiling(self, box: _Box, rows: np.ndarray) -> np.ndarray:
+        probes = self.probes[rows]
+        outside = probes[:, POINT:] - np.minimum(np.maximum(probes[:, POINT:], box.low[1:]), box.high[1:])
+        gap, strengths = np.sqrt(np.einsum("ij,ij->i", outside, outside)), np.array([box.low[:1], box.high[:1]])
+        ceilings = np.atleast_2d(self.ranking.ceiling(probes[:, OFFSET], probes[:, REACH], strengths, gap))
+        return np.where(gap < probes[:, RADIUS], ceilings.max(axis=0), NO_MATCH)
+
+    def _hopeful(self, box: _Box, rows: np.ndarray) -> np.ndarray:
+        return rows[self._could_enter(rows, self._ceiling(box, rows), box.members[0])]
 
-    def could_gain(self, cell: Cell, rows: np.ndarray) -> np.ndarray:
-        return self._could_enter(rows, self.ceiling(cell, rows), cell.low[-1])
+    def _could_enter(self, rows: np.ndarray, bounds: np.ndarray, picks: np.ndarray) -> np.ndarray:
+        last, slack = self.keys[rows, -1], self.probes[rows, SLACK]
+        wins_a_tie = (bounds >= last - slack) & (picks < self.picks[rows, -1])
+        return (bounds > NO_MATCH) & ((bounds > last + slack) | wins_a_tie)
 
-    def visit(self, cell: Cell, visitors: np.ndarray) -> None:
-        members = self.block.members[cell.number]
+    def _visit(self, members: np.ndarray, visitors: np.ndarray) -> None:
         for start in range(0, len(visitors), _SEEKERS_AT_ONCE):
             rows = visitors[start : start + _SEEKERS_AT_ONCE]
-            bounds = self.ranking.screen(self.vectors[rows], self.block.vectors[members])
+            bounds = self.ranking.screen(self.seekers[rows], self.candidates[members])
             at = np.divmod(np.flatnonzero(self._contenders(rows, members, bounds)), len(members))
             rows, picks = rows[at[0]], members[at[1]]
             entering = self._could_enter(rows, bounds[at], picks)
             self._merge(rows[entering], picks[entering])
 
-    def _could_enter(self, rows: np.ndarray, bounds: np.ndarray, picks: np.ndarray) -> np.ndarray:
-        last, slack = self.keys[rows, -1], self.slack[rows]
-        wins_a_tie = (bounds >= last - slack) & (picks < self.picks[rows, -1])
-        return (bounds > NO_MATCH) & ((bounds > last + slack) | wins_a_tie)
-
     def _contenders(self, rows: np.ndarray, members: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-        """Which bounds reach their seeker's last place. While many do, the cell's own leaders raise the bar."""
+        """Which bounds reach their seeker's last place. While many do, the box's own leaders raise the bar."""
 
         def reaching(bar: np.ndarray) -> np.ndarray:
-            return bounds >= np.maximum(bar - self.slack[rows], _LOWEST_SCORE)[:, None]
+            return bounds >= np.maximum(bar - self.probes[rows, SLACK], _LOWEST_SCORE)[:, None]
 
         contenders, n_leaders = reaching(self.keys[rows, -1]), 2 * self.k
         if np.count_nonzero(contenders) <= n_leaders * len(rows):
@@ -106,8 +135,8 @@ class _Lists:
         return contenders & reaching(np.sort(keys, axis=1)[:, -self.k])
 
     def _sort_keys(self, rows: np.ndarray, picks: np.ndarray) -> np.ndarray:
-        keys = self.ranking.sort_key(self.ranking.score(self.vectors[rows], self.block.vectors[picks]))
-        pairs = rows * len(self.block.vectors) + picks
+        keys = self.ranking.sort_key(self.ranking.score(self.seekers[rows], self.candidates[picks]))
+        pairs = rows * len(self.candidates) + picks
         return np.where(self.excluded[np.searchsorted(self.excluded, pairs)] == pairs, NO_MATCH, keys)
 
     def _merge(self, rows: np.ndarray, picks: np.ndarray) -> None:
@@ -120,12 +149,3 @@ class _Lists:
         order = np.lexsort((picks, -keys, rows))
         best = order[np.searchsorted(rows[order], changed)[:, None] + np.arange(self.k)]
         self.picks[changed], self.keys[changed] = picks[best], keys[best]
-
-    def _excluded_pairs(self, lists: pa.ListArray) -> np.ndarray:
-        """Each excluded pair as one number, ascending, and closed by a number that is no pair."""
-        ids = pc.list_flatten(lists)
-        if len(ids) == 0:
-            return np.array([_VACANT])
-        picks = pc.index_in(ids, value_set=self.block.labels.column(0)).fill_null(-1).to_numpy()
-        pairs = pc.list_parent_indices(lists).to_numpy() * len(self.block.vectors) + picks
-        return np.append(np.sort(pairs[picks >= 0]), _VACANT)

@@ -1,100 +1,135 @@
-"""Cutting candidates into cells of bounded size, however crowded they are, and finding the cells worth a visit."""
+"""Partitioning a catalogue into cells of similar candidates, and routing seekers to the cells worth a visit.
+
+The catalogue is cut at its quartiles along its widest axis, each part likewise, and so on, so cells are equally full
+however crowded the candidates are. Each level of cuts is a table, and rows find their way down by joining them in turn.
+The parts of cell ``c`` are numbered from ``4 c``.
+"""
 
 from __future__ import annotations
 
-import itertools
-from collections.abc import Callable, Iterator, Mapping
+import math
+from collections.abc import Callable
+from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-# For the given rows, a number or flag about a cell.
-Verdict = Callable[["Cell", np.ndarray], np.ndarray]
+from nearbite.arrow import from_matrix, to_matrix
+from nearbite.operators.joins import skew_join
+from nearbite.operators.search.rankings import OFFSET, POINT, RADIUS, REACH, SLACK, Ranking
+from nearbite.workspace import concurrently, discard, materialize
 
+_PARTS = 4
+_SAMPLED_PER_CELL = 400
+_SAMPLED_FOR_BOUNDS = 10_000
 
-class Cell:
-    """A node of a k-d tree: either a numbered leaf, or two ``parts`` divided at a ``cut`` along one ``axis``.
 
-    Points that lie on the cut are divided by a tie-breaking number, so even equal points fill many cells.
-    ``low`` and ``high`` are the corners of the box around the cell's points.
-    """
+@dataclass(frozen=True)
+class Cells:
+    """``candidates`` with their ``_cell``, and for each level from the top the boxes of every cell's ``_parts``."""
 
-    number: int | None = None
-    parts: tuple[Cell, ...] = ()
-    axis: int
-    cut: tuple[float, int]
-    low: np.ndarray
-    high: np.ndarray
+    candidates: DataFrame
+    levels: list[DataFrame]
+    ranking: Ranking
+    n_axes: int
 
     @classmethod
-    def grow(cls, points: np.ndarray, tiebreaks: np.ndarray, capacity: int, tiered: bool) -> Cell:
-        """Halve ``points`` along their widest axis until no leaf holds more than ``capacity``.
-
-        Axis 0 is the candidates' strength. If ``tiered``, the strongest quarter is first set apart, and then its
-        strongest quarter, and so on, so that most seekers never need to look beyond a few small tiers.
-        """
-        numbers = itertools.count()
-
-        def divide(rows: np.ndarray, by_strength: bool) -> Cell:
-            cell = cls()
-            if len(rows) <= capacity:
-                cell.number = next(numbers)
-                return cell
-            cell.axis = 0 if by_strength else 1 + int(points[rows, 1:].var(axis=0).argmax())
-            n_below = len(rows) * 3 // 4 if by_strength else len(rows) // 2
-            values, ties = points[rows, cell.axis], tiebreaks[rows]
-            value = np.partition(values, n_below)[n_below]
-            n_tied_below = n_below - np.count_nonzero(values < value)
-            cell.cut = value, np.partition(ties[values == value], n_tied_below)[n_tied_below]
-            below = cell._is_below(values, ties)
-            cell.parts = divide(rows[~below], by_strength), divide(rows[below], False)
-            return cell
-
-        return divide(np.arange(len(points)), tiered)
-
-    def place(self, points: np.ndarray, tiebreaks: np.ndarray) -> Iterator[tuple[Cell, np.ndarray]]:
-        """Each leaf with the rows of the points that belong to it."""
-        return self._sort(
-            np.arange(len(points)), lambda cell, rows: cell._is_below(points[rows, cell.axis], tiebreaks[rows])
-        )
-
-    def enclose(self, boxes: Mapping[int, tuple[np.ndarray, np.ndarray]]) -> Cell | None:
-        """Give every cell its box, from those of the leaves. Returns the tree without the leaves that have none."""
-        if not self.parts:
-            if self.number not in boxes:
-                return None
-            self.low, self.high = boxes[self.number]
-            return self
-        self.parts = tuple(filter(None, (part.enclose(boxes) for part in self.parts)))
-        if len(self.parts) < 2:
-            return next(iter(self.parts), None)
-        upper, lower = self.parts
-        self.low, self.high = np.minimum(upper.low, lower.low), np.maximum(upper.high, lower.high)
-        return self
-
-    def most_promising(self, rows: np.ndarray, ceiling: Verdict) -> Iterator[tuple[Cell, np.ndarray]]:
-        """Send each row to one leaf, always into the part with the higher ``ceiling``."""
-        return self._sort(rows, lambda cell, some: ceiling(cell.parts[1], some) > ceiling(cell.parts[0], some))
-
-    def reachable(self, rows: np.ndarray, is_worth_it: Verdict) -> Iterator[tuple[Cell, np.ndarray]]:
-        """Each leaf with the rows for which it and all cells around it are worth a visit, strongest tier first."""
-        rows = rows[is_worth_it(self, rows)]
-        if len(rows) == 0:
-            return
-        if not self.parts:
-            yield self, rows
-        for part in self.parts:
-            yield from part.reachable(rows, is_worth_it)
-
-    def _is_below(self, values: np.ndarray, tiebreaks: np.ndarray) -> np.ndarray:
-        value, tiebreak = self.cut
-        return (values < value) | ((values == value) & (tiebreaks < tiebreak))
-
-    def _sort(self, rows: np.ndarray, goes_below: Verdict) -> Iterator[tuple[Cell, np.ndarray]]:
-        if len(rows) == 0:
-            return
-        if not self.parts:
-            yield self, rows
-            return
-        below = goes_below(self, rows)
-        yield from self.parts[0]._sort(rows[~below], goes_below)
-        yield from self.parts[1]._sort(rows[below], goes_below)
+    def of(cls, candidates: DataFrame, n_candidates: int, ranking: Ranking, cell_size: int) -> Cells:
+        """Choose the cuts on a sample, as a range partitioner does, then measure the boxes on all candidates."""
+        examples = candidates.sample(min(1.0, _SAMPLED_FOR_BOUNDS / n_candidates), seed=0).select("vector")
+        examples = to_matrix(examples.toArrow()["vector"])
+        ranking = ranking.fitted_to(examples)
+        axes = range(ranking.coordinates(examples).shape[1])
+        depth = math.ceil(math.log(n_candidates / cell_size, _PARTS))
+
+        placed = located = _at_the_top(candidates, "_point", ranking.coordinates)
+        sample = materialize(located.sample(min(1.0, _SAMPLED_PER_CELL * _PARTS**depth / n_candidates), seed=0))
+        for _ in range(depth):
+            cuts = materialize(_choose_cuts(sample, axes, ranking.tiered))
+            sample, placed = _cut(sample, cuts), _cut(placed, cuts)
+        placed = materialize(placed)
+        discard(located)
+
+        boxes = materialize(_enclose(placed.selectExpr("_cell AS cell", "_point AS low", "_point AS high"), axes))
+
+        def level(height: int) -> DataFrame:
+            parts = _enclose(boxes.withColumn("cell", F.expr(f"cell DIV {_PARTS**height}")), axes)
+            siblings = parts.groupBy(F.expr(f"cell DIV {_PARTS}").alias("_cell"))
+            return materialize(siblings.agg(F.expr("collect_list(struct(cell, low, high))").alias("_parts")))
+
+        levels = concurrently(candidates.sparkSession, level, reversed(range(depth)))
+        return cls(placed.drop("_point"), levels, ranking, len(axes))
+
+    def admit(self, seekers: DataFrame) -> DataFrame:
+        """The seekers as the two kinds of routing take them."""
+        return _at_the_top(seekers, "_probe", self.ranking.probes)
+
+    def most_promising(self, seekers: DataFrame) -> DataFrame:
+        """Each seeker in one ``_cell``, found by always taking the part with the highest ceiling."""
+        return self._descend(seekers, F.slice(F.sort_array(self._open_parts()), 1, 1))
+
+    def worth_a_visit(self, seekers: DataFrame) -> DataFrame:
+        """Each seeker once for every ``_cell`` whose ceiling reaches its ``floor``, if it has one."""
+        bar = F.expr(f"coalesce(floor - _probe[{SLACK}], double('-inf'))")
+        return self._descend(seekers, F.filter(self._open_parts(), lambda part: -part.shortfall >= bar))
+
+    def _descend(self, seekers: DataFrame, chosen_parts: Column) -> DataFrame:
+        for level in self.levels:
+            seekers = skew_join(seekers, level, "_cell").withColumn("_cell", F.explode_outer(chosen_parts.cell))
+            seekers = seekers.drop("_parts")
+        return seekers.where("_cell IS NOT NULL").drop("_probe")
+
+    def _open_parts(self) -> Column:
+        """The parts in which a seeker could find a match, as their ``shortfall``, the negated ceiling, and ``cell``."""
+
+        def with_gap(box: Column) -> Column:
+            point = {axis: F.expr(f"_probe[{POINT + axis - 1}]") for axis in range(1, self.n_axes)}
+            outside = (F.greatest(box.low[axis] - at, at - box.high[axis], F.lit(0.0)) for axis, at in point.items())
+            return F.struct(F.sqrt(sum(length**2 for length in outside)).alias("gap"), box.alias("box"))
+
+        def rated(part: Column) -> Column:
+            ends = (part.box.low, part.box.high)
+            ceiling = F.greatest(*(self.ranking.ceiling(offset, reach, end[0], part.gap) for end in ends))
+            return F.struct((-ceiling).alias("shortfall"), part.box.cell.alias("cell"))
+
+        radius, offset, reach = (F.expr(f"_probe[{place}]") for place in (RADIUS, OFFSET, REACH))
+        return F.transform(F.filter(F.transform("_parts", with_gap), lambda part: part.gap < radius), rated)
+
+
+def _at_the_top(rows: DataFrame, name: str, describe: Callable[[np.ndarray], np.ndarray]) -> DataFrame:
+    @F.arrow_udf("array<double>")
+    def described(vectors: pa.Array) -> pa.Array:
+        return from_matrix(describe(to_matrix(vectors)))
+
+    return materialize(rows.withColumns({name: described("vector"), "_cell": F.expr("0L")}))
+
+
+def _choose_cuts(sample: DataFrame, axes: range, tiered: bool) -> DataFrame:
+    """Each cell's ``_axis`` and ``_cuts``. If ``tiered``, the strongest cell is always cut by strength again."""
+    widths = ", ".join(f"struct(var_pop(_point[{axis}]) AS width, {axis} AS axis)" for axis in axes[1:])
+    chosen = sample.groupBy("_cell").agg(F.expr(f"if({tiered} AND _cell = 0, 0, array_max(array({widths})).axis) _axis"))
+    quartiles = F.percentile_approx(_along_axis(sample), [part / _PARTS for part in range(1, _PARTS)])
+    return skew_join(sample, chosen, "_cell").groupBy("_cell", "_axis").agg(quartiles.alias("_cuts"))
+
+
+def _cut(rows: DataFrame, cuts: DataFrame) -> DataFrame:
+    part = " + ".join(f"int(_value > _cuts[{place}])" for place in range(_PARTS - 1))
+    return (
+        skew_join(rows, cuts, "_cell", "left")
+        .withColumn("_value", _along_axis(rows))
+        .withColumn("_cell", F.expr(f"_cell * {_PARTS} + zeroifnull({part})"))
+        .drop("_axis", "_cuts", "_value")
+    )
+
+
+def _along_axis(candidates: DataFrame) -> Column:
+    """The coordinate to cut by, negated so that the strongest come first, and blurred so that equal ones can part."""
+    blur = f"(abs(_point[_axis]) + 1e-3D) * 1e-9D * xxhash64({candidates.columns[0]}) / pow(2, 63)"
+    return F.expr(f"{blur} - _point[_axis]")
+
+
+def _enclose(boxes: DataFrame, axes: range) -> DataFrame:
+    low, high = (", ".join(f"{end}[{axis}])" for axis in axes) for end in ("min(low", "max(high"))
+    return boxes.groupBy("cell").agg(F.expr(f"array({low}) AS low"), F.expr(f"array({high}) AS high"))

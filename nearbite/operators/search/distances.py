@@ -26,7 +26,7 @@ def geodesic_km(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     chord = gap - ECCENTRICITY_SQUARED * np.square(a[:, 2] - b[:, 2])
     normals = sum(np.sqrt(1 + SECOND_ECCENTRICITY_SQUARED * np.square(end[:, 2])) for end in (a, b))
     bend = np.square(gap / normals) / np.maximum(chord, 1e-300)
-    distance = EQUATORIAL_RADIUS_KM * np.sqrt(chord) * (1 + bend / 6)
+    distance = EQUATORIAL_RADIUS_KM * np.sqrt(chord) * (1 - 11 / 15 * bend) ** (-5 / 22)
     if (is_long := distance > SHORT_LINE_KM).any():
         distance[is_long] = _long_line_km(a[is_long], b[is_long])
     return distance
@@ -43,17 +43,20 @@ def _long_line_km(a: np.ndarray, b: np.ndarray) -> np.ndarray:
         cosine = sin_a * sin_b + cos_a * cos_b * np.cos(turn)
         sin_azimuth = cos_a * cos_b * np.sin(turn) / sine
         cos2_azimuth = 1 - sin_azimuth**2
-        return sine, cosine, sin_azimuth, cos2_azimuth, cosine * cos2_azimuth - 2 * sin_a * sin_b
+        middle = cosine * cos2_azimuth - 2 * sin_a * sin_b
+        ripple = cosine * (2 * middle**2 - cos2_azimuth**2)
+        return np.arctan2(sine, cosine), sine, sin_azimuth, cos2_azimuth, middle, ripple
 
     for step in range(1, BISECTION_STEPS + 1):
         trial = turn + FLATTENING * np.pi / 2**step
-        sine, cosine, sin_azimuth, cos2_azimuth, middle = arc(trial)
+        angle, sine, sin_azimuth, cos2_azimuth, middle, ripple = arc(trial)
         c = FLATTENING / 16 * (4 + FLATTENING * (4 - 3 * cos2_azimuth))
-        excess = (1 - c * cos2_azimuth) * FLATTENING * sin_azimuth * (np.arctan2(sine, cosine) + c * sine * middle)
+        excess = (1 - c * cos2_azimuth) * FLATTENING * sin_azimuth * (angle + c * sine * (middle + c * ripple))
         turn = np.where(trial < np.minimum(np.pi, apart + excess), trial, turn)
 
-    sine, cosine, _, cos2_azimuth, middle = arc(turn)
+    angle, sine, _, cos2_azimuth, middle, ripple = arc(turn)
     u2 = SECOND_ECCENTRICITY_SQUARED * cos2_azimuth
     lag = SECOND_ECCENTRICITY_SQUARED / 4 * (1 - u2 / 2 + 37 * u2**2 / 128)
-    shortfall = lag * sine * (middle + lag / 4 * cosine * (2 * middle**2 - cos2_azimuth**2))
-    return POLAR_RADIUS_KM * (1 + u2 / 4 - 3 * u2**2 / 64 + 5 * u2**3 / 256) * (np.arctan2(sine, cosine) - shortfall)
+    ripple -= lag / 6 * middle * (4 * sine**2 - 3) * (4 * middle**2 - 3 * cos2_azimuth**2)
+    stretch = 1 + u2 / 4 - 3 * u2**2 / 64 + 5 * u2**3 / 256
+    return POLAR_RADIUS_KM * stretch * (angle - lag * sine * (middle + lag / 4 * ripple))

@@ -1,48 +1,46 @@
 """The top-k join as a Spark operator.
 
-The candidates are measured first. A catalogue within ``SearchLimits.broadcast_bytes`` is sent to every task, and the
-seekers stream past it. A larger one is partitioned into cells of similar candidates, and seekers are shuffled to the
-cells in two passes:
+Seekers meet candidates in a cogroup. Each group is one cell of candidates and one party of seekers, both of bounded
+size; a cell with many visitors is copied to as many parties as it needs. A catalogue that fits one cell needs no more.
+A larger one is partitioned, and searched in two passes:
 
 1. Each seeker visits its most promising cell. The last place of what it finds there becomes its floor.
 2. It then visits only those other cells whose ceiling reaches its floor.
-
-A cell with many visitors is split over as many tasks as it needs. Either way the result is exact.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator
+import math
 from dataclasses import dataclass
 
-import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import ArrayType, DoubleType, IntegerType, LongType, StructField, StructType
+from pyspark.sql.types import DoubleType, IntegerType, StructField, StructType
 
-from nearbite.arrow import from_matrix, gather, to_matrix
 from nearbite.operators.joins import skew_join
+from nearbite.operators.numbering import number_rows
 from nearbite.operators.ranking import top_per_group
-from nearbite.operators.search.block import Block
-from nearbite.operators.search.cells import Cell
-from nearbite.operators.search.rankings import NO_MATCH, Ranking
-from nearbite.workspace import materialize, materialize_measured, task_count
+from nearbite.operators.search.block import search_block
+from nearbite.operators.search.cells import Cells
+from nearbite.operators.search.rankings import Ranking
+from nearbite.workspace import materialize, materialize_measured, side_by_side, task_count
+
+# A party smaller than this is not worth its own copy of a cell.
+_SMALLEST_PARTY = 1_000
+# A catalogue is thinned out when a greater share of it than this are copies of other vectors.
+_TOLERATED_COPIES = 0.2
 
-_SAMPLED_PER_CELL = 200
-_MAX_SAMPLED = 1_000_000
+_INTERNAL = ("vector", "floor", "excluded", "_cell", "_party")
 
 
 @dataclass(frozen=True)
 class SearchLimits:
-    """Bounds on what is held in one place. They choose how the join runs, never what it returns."""
+    """Bounds on what one task holds. They choose how the join runs, never what it returns."""
 
-    broadcast_bytes: int = 64 * 2**20
-    candidates_per_task: int = 200_000
-    seekers_per_task: int = 100_000
-    # In a catalogue larger than this, surplus copies of a vector are removed before the search.
-    candidates_kept_as_is: int = 10_000
+    candidates_per_task: int = 400_000
+    seekers_per_task: int = 200_000
 
 
 def top_matches(
@@ -55,7 +53,7 @@ def top_matches(
     exclude_self: bool = False,
     limits: SearchLimits = SearchLimits(),
 ) -> DataFrame:
-    """For each seeker, its ``k`` best candidates under ``ranking``; ties go to the smaller id.
+    """For each seeker, exactly its ``k`` best candidates under ``ranking``; ties go to the smaller id.
 
     Both tables have a unique id as their first column, an array column ``vector``, and any other columns, with no
     further name in common. ``exclude`` holds pairs of the two ids that must not be matched, and ``exclude_self`` rules
@@ -65,184 +63,117 @@ def top_matches(
     """
     if k < 1:
         raise ValueError(f"a list needs at least one place, not {k}")
-    as_doubles = F.col("vector").cast("array<double>")
-    seekers = seekers.withColumn("vector", as_doubles)
-    candidates, n_candidates, n_bytes = _measure(candidates.withColumn("vector", as_doubles))
-    if exclude is None and n_candidates > limits.candidates_kept_as_is:
-        first_copies = top_per_group(candidates, ["vector"], [candidates.columns[0]], k + exclude_self).drop("rank")
-        candidates, n_candidates, n_bytes = _measure(first_copies)
-
-    search = _Search(seekers, candidates, ranking, k, exclude, exclude_self, limits)
-    if n_candidates == 0:
-        matches = seekers.sparkSession.createDataFrame([], search.schema)
-    elif n_bytes <= limits.broadcast_bytes:
-        matches = search.by_broadcast()
-    elif exclude is None and not exclude_self:
-        matches = search.by_cells_once_per_vector(n_candidates)
-    else:
-        matches = search.by_cells(n_candidates)
-    return matches.select(*search.schema.names).drop("sort_key")
+    search = _Search(seekers.columns[0], candidates.columns[0], ranking, k, exclude, exclude_self, limits)
+    return search.run(seekers, candidates).drop("sort_key")
 
 
 @dataclass(frozen=True)
 class _Search:
-    seekers: DataFrame
-    candidates: DataFrame
+    seeker: str
+    candidate: str
     ranking: Ranking
     k: int
     exclude: DataFrame | None
     exclude_self: bool
     limits: SearchLimits
 
-    @property
-    def seeker(self) -> str:
-        return self.seekers.columns[0]
-
-    @property
-    def candidate(self) -> str:
-        return self.candidates.columns[0]
-
-    @property
-    def schema(self) -> StructType:
-        asking, found = ([f for f in rows.schema if f.name != "vector"] for rows in (self.seekers, self.candidates))
-        scores = [StructField("score", DoubleType()), StructField("sort_key", DoubleType())]
-        return StructType([*asking, StructField("rank", IntegerType()), *found, *scores]).toNullable()
-
-    def by_broadcast(self) -> DataFrame:
-        # Spark broadcasts what a task's function refers to.
-        block, k, at_once = Block(self.candidates.toArrow(), self.ranking), self.k, self.limits.seekers_per_task
-
-        def search(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for seekers in gather(batches, at_once):
-                yield from block.search(seekers, k).to_batches()
-
-        seekers = self._with_excluded(self.seekers.withColumn("floor", _no_floor()), self.candidates)
-        return seekers.repartition(task_count(seekers.sparkSession), self.seeker).mapInArrow(search, self.schema)
-
-    def by_cells_once_per_vector(self, n_candidates: int) -> DataFrame:
-        """Seekers with equal vectors get equal lists, so only one of them need travel."""
-        vectors = self.seekers.select("vector").distinct()
-        vectors = materialize(vectors.select(F.monotonically_increasing_id().alias("_vector_no"), "vector"))
-        search = _Search(vectors, self.candidates, self.ranking, self.k, None, False, self.limits)
-        return skew_join(skew_join(self.seekers, vectors, "vector"), search.by_cells(n_candidates), "_vector_no")
-
-    def by_cells(self, n_candidates: int) -> DataFrame:
-        ranking, tree, placed = self._partition(n_candidates)
-        routed = _route(self.seekers.withColumn("floor", _no_floor()), _first_stop(tree, ranking))
-        first = materialize(self._visit(routed, placed))
-        floors = first.where(F.col("rank") == self.k).select(self.seeker, F.col("sort_key").alias("floor"))
-        routed_on = _route(routed.drop("floor").join(floors, self.seeker, "left"), _later_stops(tree, ranking))
-        rest = self._visit(routed_on, placed)
-        found = first.unionByName(rest).drop("rank")
+    def run(self, seekers: DataFrame, candidates: DataFrame) -> DataFrame:
+        weights = f"slice(vector, {self.ranking.n_leading + 1}, array_size(vector))"
+        is_indifferent = F.expr(f"{self.ranking.tiered} AND array_min({weights}) = 0 AND array_max({weights}) = 0")
+        (seekers, asking), (candidates, offered) = side_by_side(
+            seekers.sparkSession,
+            lambda: _measure(seekers, n_indifferent=F.count_if(is_indifferent)),
+            lambda: _measure(candidates, n_vectors=F.expr("approx_count_distinct(xxhash64(vector))")),
+        )
+        # All candidates tie for a seeker whose weights are zero, so it would have to visit every cell.
+        if asking["n_indifferent"] * (offered["n"] // self.limits.candidates_per_task) > asking["n"]:
+            by_id = self._in_id_order(seekers.where(is_indifferent), candidates)
+            return self.run(seekers.where(~is_indifferent), candidates).unionByName(by_id)
+        if offered["n_vectors"] < (1 - _TOLERATED_COPIES) * offered["n"] - _SMALLEST_PARTY:
+            candidates, offered = _measure(self._without_surplus_copies(candidates))
+        seekers = seekers.withColumn("floor", F.expr("double(NULL)"))
+        if offered["n"] <= self.limits.candidates_per_task:
+            return self._in_one_cell(seekers, candidates, asking["n"])
+        cells = Cells.of(candidates, offered["n"], self.ranking, self.limits.candidates_per_task)
+        return self._in_two_passes(cells.admit(seekers), cells, self._party_size(seekers, asking["n"]))
+
+    def _in_one_cell(self, seekers: DataFrame, candidates: DataFrame, n_seekers: int) -> DataFrame:
+        n_parties = max(1, math.ceil(n_seekers / self._party_size(seekers, n_seekers)))
+        party = F.expr(f"pmod(hash({self.seeker}), {n_parties})")
+        visitors = self._with_excluded(seekers, candidates).withColumn("_party", party)
+        copies = candidates.withColumn("_party", F.expr(f"explode(sequence(0, {n_parties - 1}))"))
+        return self._meet(*(rows.repartitionById(n_parties, "_party") for rows in (visitors, copies)), "_party")
+
+    def _in_two_passes(self, seekers: DataFrame, cells: Cells, party_size: int) -> DataFrame:
+        first_stops = materialize(cells.most_promising(seekers))
+        first = materialize(self._visit(first_stops, cells.candidates, party_size))
+        floors = first.where(F.col("rank") == self.k).selectExpr(self.seeker, "sort_key AS floor")
+        travelled = seekers.drop("floor").join(first_stops.selectExpr(self.seeker, "_cell AS _visited"), self.seeker)
+        later_stops = cells.worth_a_visit(travelled.join(floors, self.seeker, "left"))
+        later_stops = materialize(later_stops.where("_cell != _visited").drop("_visited"))
+        found = first.unionByName(self._visit(later_stops, cells.candidates, party_size))
         return top_per_group(found, [self.seeker], [F.desc("sort_key"), self.candidate], self.k)
 
-    def _partition(self, n_candidates: int) -> tuple[Ranking, Cell, DataFrame]:
-        """Choose cuts on a bounded sample, as a range partitioner does, then measure the cells on all candidates."""
-        hashed = self.candidates.withColumn("_tiebreak", F.xxhash64(self.candidate))
-        share = min(1.0, _SAMPLED_PER_CELL / self.limits.candidates_per_task, _MAX_SAMPLED / n_candidates)
-        share = max(share, min(1.0, _SAMPLED_PER_CELL / n_candidates))
-        sample = hashed.select("vector", "_tiebreak").sample(share, seed=0).toArrow()
-        vectors = to_matrix(sample["vector"])
-        ranking = self.ranking.fitted_to(vectors)
-        capacity = max(1, int(share * self.limits.candidates_per_task))
-        tree = Cell.grow(ranking.coordinates(vectors), sample["_tiebreak"].to_numpy(), capacity, ranking.tiered)
-
-        def place(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in filter(len, batches):
-                points, cells = ranking.coordinates(to_matrix(batch["vector"])), np.empty(len(batch), np.int64)
-                for cell, rows in tree.place(points, batch["_tiebreak"].to_numpy()):
-                    cells[rows] = cell.number
-                yield batch.append_column("_cell", pa.array(cells)).append_column("_point", from_matrix(points))
-
-        added = [StructField("_cell", LongType()), StructField("_point", ArrayType(DoubleType()))]
-        placed = materialize(hashed.mapInArrow(place, StructType([*hashed.schema, *added])))
-        axes = [F.col("_point")[axis] for axis in range(ranking.coordinates(vectors[:1]).shape[1])]
-        boxes = placed.groupBy("_cell").agg(F.array(*map(F.min, axes)), F.array(*map(F.max, axes))).collect()
-        tree = tree.enclose({cell: (np.array(low), np.array(high)) for cell, low, high in boxes})
-        return ranking, tree, placed.drop("_point", "_tiebreak")
-
-    def _visit(self, routed: DataFrame, placed: DataFrame) -> DataFrame:
-        """Search each cell for its visitors, in parties of bounded size that each get their own copy of the cell."""
-        parties = routed.groupBy("_cell").agg(F.ceil(F.count("*") / self.limits.seekers_per_task).alias("_parties"))
-        visitors = skew_join(self._with_excluded(routed, placed, "_cell"), parties, "_cell")
-        visitors = visitors.withColumn("_party", F.pmod(F.xxhash64(self.seeker), "_parties"))
-        copies = skew_join(placed, parties, "_cell").withColumn("_party", F.expr("explode(sequence(0L, _parties - 1))"))
-        ranking, k, nothing = self.ranking, self.k, to_arrow_schema(self.schema).empty_table()
-        bookkeeping = ["_cell", "_parties", "_party"]
+    def _visit(self, stops: DataFrame, candidates: DataFrame, party_size: int) -> DataFrame:
+        parties = stops.groupBy("_cell").agg(F.expr(f"ceil(count(*) / {party_size}) AS _parties"))
+        parties, measured = materialize_measured(parties, n=F.expr("zeroifnull(sum(_parties))"))
+        visitors = skew_join(self._with_excluded(stops, candidates, "_cell"), parties, "_cell")
+        visitors = visitors.withColumn("_party", F.expr(f"pmod(xxhash64({self.seeker}), _parties)"))
+        copies = skew_join(candidates, parties, "_cell")
+        copies = copies.withColumn("_party", F.expr("explode(sequence(0L, _parties - 1))"))
+        n_tasks, keys = 2 * measured["n"] + 1, ("_cell", "_party")
+        return self._meet(*(rows.drop("_parties").repartition(n_tasks, *keys) for rows in (visitors, copies)), *keys)
+
+    def _meet(self, visitors: DataFrame, copies: DataFrame, *keys: str) -> DataFrame:
+        asking, found = ([field for field in rows.schema if field.name not in _INTERNAL] for rows in (visitors, copies))
+        scores = [StructField("score", DoubleType()), StructField("sort_key", DoubleType())]
+        schema = StructType([*asking, StructField("rank", IntegerType()), *found, *scores]).toNullable()
+        ranking, k, nothing = self.ranking, self.k, to_arrow_schema(schema).empty_table()
 
         def search(party: pa.Table, cell: pa.Table) -> pa.Table:
-            if len(party) == 0:
+            if len(party) == 0 or len(cell) == 0:
                 return nothing
-            return Block(cell.drop_columns(bookkeeping), ranking).search(party.drop_columns(bookkeeping), k)
+            return search_block(party.drop_columns(keys), cell.drop_columns(keys), ranking, k)
 
-        n_tasks = task_count(routed.sparkSession)
-        visitors, copies = (
-            rows.repartition(n_tasks, "_cell", "_party").groupBy("_cell", "_party") for rows in (visitors, copies)
-        )
-        return visitors.cogroup(copies).applyInArrow(search, self.schema)
+        return visitors.groupBy(*keys).cogroup(copies.groupBy(*keys)).applyInArrow(search, schema)
+
+    def _party_size(self, seekers: DataFrame, n_seekers: int) -> int:
+        even_share = math.ceil(n_seekers / task_count(seekers.sparkSession))
+        return min(self.limits.seekers_per_task, max(_SMALLEST_PARTY, even_share))
 
     def _with_excluded(self, seekers: DataFrame, candidates: DataFrame, *cell: str) -> DataFrame:
-        """Add each seeker's ``excluded`` ids. A list names only candidates that the same task holds, which bounds it."""
-        own = F.array(self.seeker) if self.exclude_self else F.array()
-        own = own.cast(ArrayType(self.candidates.schema[0].dataType))
+        """Add each seeker's ``excluded`` ids. A list names only candidates of one cell, which bounds it."""
+        id_type = candidates.schema[self.candidate].dataType.simpleString()
+        own = f"CAST(array({self.seeker if self.exclude_self else ''}) AS array<{id_type}>)"
         if self.exclude is None:
-            return seekers.withColumn("excluded", own)
+            return seekers.withColumn("excluded", F.expr(own))
         pairs = self.exclude.select(self.seeker, self.candidate)
         held = skew_join(pairs, candidates.select(self.candidate, *cell), self.candidate)
         lists = held.groupBy(self.seeker, *cell).agg(F.collect_set(self.candidate).alias("excluded"))
         listed = seekers.join(lists, [self.seeker, *cell], "left")
-        return listed.withColumn("excluded", F.coalesce(F.concat("excluded", own), own))
-
-
-# For a batch of seekers, the cells to visit, each with the rows that visit it.
-_Stops = Callable[[pa.RecordBatch], Iterable[tuple[Cell, np.ndarray]]]
-
-
-def _first_stop(tree: Cell, ranking: Ranking) -> _Stops:
-    def stops(seekers: pa.RecordBatch) -> Iterable[tuple[Cell, np.ndarray]]:
-        probes = ranking.probes(to_matrix(seekers["vector"]))
-        hopeful = np.flatnonzero(ranking.ceiling(probes, tree.low, tree.high) > NO_MATCH)
-        return tree.most_promising(hopeful, lambda cell, rows: ranking.ceiling(probes[rows], cell.low, cell.high))
-
-    return stops
-
-
-def _later_stops(tree: Cell, ranking: Ranking) -> _Stops:
-    def stops(seekers: pa.RecordBatch) -> Iterable[tuple[Cell, np.ndarray]]:
-        vectors, visited = to_matrix(seekers["vector"]), seekers["_cell"].to_numpy()
-        probes = ranking.probes(vectors)
-        bars = seekers["floor"].fill_null(NO_MATCH).to_numpy() - ranking.slack(vectors)
-
-        def is_worth_it(cell: Cell, rows: np.ndarray) -> np.ndarray:
-            ceilings = ranking.ceiling(probes[rows], cell.low, cell.high)
-            return (ceilings >= bars[rows]) & (ceilings > NO_MATCH)
-
-        for cell, rows in tree.reachable(np.arange(len(seekers)), is_worth_it):
-            yield cell, rows[visited[rows] != cell.number]
-
-    return stops
-
-
-def _route(seekers: DataFrame, stops: _Stops) -> DataFrame:
-    """Each seeker once for every ``_cell`` that it is to visit."""
-    kept = [field for field in seekers.schema if field.name != "_cell"]
-    names = [field.name for field in kept]
-
-    def route(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in filter(len, batches):
-            for cell, rows in stops(batch):
-                yield batch.select(names).take(rows).append_column("_cell", pa.array(np.full(len(rows), cell.number)))
-
-    return materialize(seekers.mapInArrow(route, StructType([*kept, StructField("_cell", LongType())])))
-
-
-def _measure(candidates: DataFrame) -> tuple[DataFrame, int, int]:
-    """The candidates as a stored table, their number and their size in bytes."""
-    labels = (f"8 + coalesce(octet_length(string({name})), 0)" for name in candidates.columns if name != "vector")
-    size = F.expr(f"coalesce(sum(8 * array_size(vector) + {' + '.join(labels)}), 0)")
-    stored, measured = materialize_measured(candidates, n_rows=F.count("*"), n_bytes=size)
-    return stored, measured["n_rows"], measured["n_bytes"]
+        return listed.withColumn("excluded", F.expr(f"coalesce(concat(excluded, {own}), {own})"))
+
+    def _without_surplus_copies(self, candidates: DataFrame) -> DataFrame:
+        """Of each set of equal vectors, only as many as one list could reach."""
+        n_copies = self.k + self.exclude_self
+        if self.exclude is not None:
+            excluded = self.exclude.dropna(subset=self.seeker).groupBy(self.seeker).count()
+            n_copies += excluded.agg(F.zeroifnull(F.max("count"))).first()[0]
+        if n_copies > _SMALLEST_PARTY:
+            return candidates
+        return top_per_group(candidates, ["vector"], [self.candidate], n_copies).drop("rank")
+
+    def _in_id_order(self, seekers: DataFrame, candidates: DataFrame) -> DataFrame:
+        """The lists of seekers who score everything 0: a search in which a smaller id is worth more."""
+        leading = f"slice(vector, 1, {self.ranking.n_leading})"
+        numbered, _ = number_rows(candidates, [self.candidate], "_number")
+        found = self.run(
+            seekers.withColumn("vector", F.expr(f"array_append({leading}, 1D)")),
+            numbered.withColumn("vector", F.expr(f"array_append({leading}, -double(_number))")).drop("_number"),
+        )
+        return found.withColumn("score", F.lit(0.0))
 
 
-def _no_floor() -> Column:
-    return F.lit(None).cast("double")
+def _measure(rows: DataFrame, **measures) -> tuple[DataFrame, dict]:
+    as_doubles = rows.withColumn("vector", F.expr("CAST(vector AS array<double>)"))
+    return materialize_measured(as_doubles, n=F.count("*"), **measures)

@@ -1,4 +1,8 @@
-"""The ways in which a seeker can rank candidates. Vectors come as the rows of two-dimensional arrays."""
+"""The ways in which a seeker can rank candidates. Vectors come as the rows of two-dimensional arrays.
+
+All rankings are bounded alike. A candidate's *coordinates* are a strength and a point, and a seeker's *probe* is a few
+numbers and a point. The straight gap between the probe's point and a box of coordinates then limits every score in it.
+"""
 
 from __future__ import annotations
 
@@ -11,17 +15,20 @@ from nearbite.operators.search.distances import geodesic_km, great_circle_km
 
 NO_MATCH = -np.inf
 
-# Multiplying a position by these gives a point in space, in km. No path is shorter than the line between two of them.
-_ELLIPSOID_AXES = np.array([EQUATORIAL_RADIUS_KM, EQUATORIAL_RADIUS_KM, POLAR_RADIUS_KM])
+# The places in a probe. A bound within SLACK of a sort key ties with it, nothing matches from a gap of RADIUS on,
+# OFFSET and REACH go into the ceiling, and the point takes up the rest.
+SLACK, RADIUS, OFFSET, REACH, POINT = range(5)
 
 
 class Ranking(ABC):
-    """A score for a seeker and a candidate, higher being better, with cheap upper bounds on it."""
+    """A score for a seeker and a candidate, higher being better."""
 
-    # Whether some candidates are stronger than others for nearly all seekers; see ``Cell.grow``.
+    # Whether some candidates are stronger than others for nearly all seekers, and so worth setting apart.
     tiered = False
     # If set, scores that agree to this many decimals are tied.
     decimals: int | None = None
+    # How many numbers at the start of a vector say where it is: none, or a position and a radius in km.
+    n_leading = 0
 
     def fitted_to(self, candidates: np.ndarray) -> Ranking:
         """The same ranking, with bounds that are tight for candidates like these."""
@@ -30,21 +37,15 @@ class Ranking(ABC):
     def sort_key(self, scores: np.ndarray) -> np.ndarray:
         return scores if self.decimals is None else np.round(scores, self.decimals)
 
-    def slack(self, seekers: np.ndarray) -> np.ndarray:
-        """For each seeker, how near a bound must come to a sort key to count as a tie with it."""
-        return np.full(len(seekers), 0.5 * 10.0**-self.decimals)
-
-    def probes(self, seekers: np.ndarray) -> np.ndarray:
-        """The seekers in the form that :meth:`ceiling` takes."""
-        return seekers
+    @abstractmethod
+    def coordinates(self, candidates: np.ndarray) -> np.ndarray: ...
 
     @abstractmethod
-    def coordinates(self, candidates: np.ndarray) -> np.ndarray:
-        """Each candidate as a point, strength first, such that near points get similar scores."""
+    def probes(self, seekers: np.ndarray) -> np.ndarray: ...
 
     @abstractmethod
-    def ceiling(self, probes: np.ndarray, low: np.ndarray, high: np.ndarray) -> np.ndarray:
-        """For each seeker, a score that no candidate in the box from ``low`` to ``high`` exceeds."""
+    def ceiling(self, offset, reach, strength, gap):
+        """The highest score at that strength and at least that gap. Plain arithmetic, for arrays and columns alike."""
 
     @abstractmethod
     def screen(self, seekers: np.ndarray, candidates: np.ndarray) -> np.ndarray:
@@ -55,7 +56,29 @@ class Ranking(ABC):
         """The score of each seeker with the candidate in the same row. Equal pairs get equal scores, to the bit."""
 
 
-class DotProduct(Ranking):
+class Cosine(Ranking):
+    """The dot product to nine decimals, which for vectors of length 1 is their cosine."""
+
+    decimals = 9
+
+    def coordinates(self, candidates):
+        return _length_and_direction(candidates)
+
+    def probes(self, seekers):
+        return _side_by_side(0.5 * 10.0**-self.decimals, np.inf, 0.0, _length_and_direction(seekers))
+
+    def ceiling(self, offset, reach, strength, gap):
+        return offset + reach * strength * (1 - gap * gap / 2)
+
+    def screen(self, seekers, candidates):
+        return seekers @ candidates.T
+
+    def score(self, seekers, candidates):
+        # Added up strictly from left to right; a matrix product may add in an order that depends on the row's place.
+        return sum((seekers * candidates).T)
+
+
+class DotProduct(Cosine):
     """The dot product.
 
     Shifting all candidates alike changes no seeker's order, and a linear map on them can be undone on the seekers. So
@@ -64,173 +87,117 @@ class DotProduct(Ranking):
     """
 
     tiered = True
+    decimals = None
 
     def __init__(self, centre: np.ndarray | None = None, spread: np.ndarray | None = None):
         self.centre, self.spread = centre, spread
 
     def fitted_to(self, candidates):
         centre = candidates.mean(axis=0)
-        offsets = candidates - centre
-        variances, axes = np.linalg.eigh(offsets.T @ offsets / len(offsets))
-        least = 1e-4 * (variances.max() or 1.0)
-        return DotProduct(centre, axes * np.sqrt(np.maximum(variances, least)))
-
-    def slack(self, seekers):
-        return 1e-12 * np.linalg.norm(seekers, axis=1) * (np.linalg.norm(self.centre) + np.linalg.norm(self.spread))
-
-    def probes(self, seekers):
-        return np.column_stack([seekers @ self.centre, _length_and_direction(seekers @ self.spread)])
+        variances, axes = np.linalg.eigh((candidates - centre).T @ (candidates - centre) / len(candidates))
+        return DotProduct(centre, axes * np.sqrt(np.maximum(variances, 1e-4 * (variances.max() or 1.0))))
 
     def coordinates(self, candidates):
         return _length_and_direction((candidates - self.centre) @ np.linalg.inv(self.spread).T)
 
-    def ceiling(self, probes, low, high):
-        cosine = 1 - _squared_gap(probes[:, 2:], low[1:], high[1:]) / 2
-        return probes[:, 0] + probes[:, 1] * cosine * np.where(cosine > 0, high[0], low[0])
-
-    def screen(self, seekers, candidates):
-        return seekers @ candidates.T
-
-    def score(self, seekers, candidates):
-        return _row_dots(seekers, candidates)
-
-
-class Cosine(Ranking):
-    """The cosine, for vectors that have length 1."""
-
-    decimals = 9
-
-    def coordinates(self, candidates):
-        return _without_strength(candidates)
-
-    def ceiling(self, probes, low, high):
-        return 1 - _squared_gap(probes, low[1:], high[1:]) / 2
-
-    def screen(self, seekers, candidates):
-        return seekers @ candidates.T
-
-    def score(self, seekers, candidates):
-        return _row_dots(seekers, candidates)
+    def probes(self, seekers):
+        slack = 1e-12 * np.linalg.norm(seekers, axis=1) * (np.linalg.norm(self.centre) + np.linalg.norm(self.spread))
+        return _side_by_side(slack, np.inf, seekers @ self.centre, _length_and_direction(seekers @ self.spread))
 
 
-class SharedDotProduct(Ranking):
-    """The dot product of vectors that have at least ``min_shared`` filled cells in common.
+class SharedDotProduct(Cosine):
+    """The dot product, to nine decimals, of vectors that have at least ``min_shared`` filled cells in common.
 
     The first half of a vector holds its cells, and the second half holds 1 for each that is filled.
     """
 
     tiered = True
-    decimals = 9
 
     def __init__(self, min_shared: int):
         self.min_shared = min_shared
 
     def coordinates(self, candidates):
-        return np.column_stack([np.linalg.norm(np.hsplit(candidates, 2)[0], axis=1), candidates])
+        return super().coordinates(np.hsplit(candidates, 2)[0])
 
-    def ceiling(self, probes, low, high):
-        cells, filled = np.hsplit(np.maximum(probes * low[1:], probes * high[1:]), 2)
-        longest = np.linalg.norm(np.hsplit(probes, 2)[0], axis=1) * high[0]
-        return self._if_shared(np.minimum(cells.sum(axis=1), longest), filled.sum(axis=1))
+    def probes(self, seekers):
+        return super().probes(np.hsplit(seekers, 2)[0])
 
     def screen(self, seekers, candidates):
-        return self._if_shared(*(a @ b.T for a, b in zip(np.hsplit(seekers, 2), np.hsplit(candidates, 2))))
+        return self._if_shared(*map(super().screen, np.hsplit(seekers, 2), np.hsplit(candidates, 2)))
 
     def score(self, seekers, candidates):
-        return self._if_shared(*map(_row_dots, np.hsplit(seekers, 2), np.hsplit(candidates, 2)))
+        return self._if_shared(*map(super().score, np.hsplit(seekers, 2), np.hsplit(candidates, 2)))
 
     def _if_shared(self, products: np.ndarray, n_shared: np.ndarray) -> np.ndarray:
         return np.where(n_shared >= self.min_shared, products, NO_MATCH)
 
 
-class _Nearest(Ranking):
-    """The negated distance between the positions that the vectors begin with."""
+class NearestOnSphere(Ranking):
+    """The negated great-circle distance between spherical positions, strictly within the seeker's radius."""
 
     decimals = 9
-    axes: np.ndarray | float
-
-    def probes(self, seekers):
-        return seekers[:, :3] * self.axes
+    n_leading = 4
+    # Multiplying a position by these gives a point in space. No path is shorter than the line between two of them.
+    axes_km = SPHERE_RADIUS_KM
+    distance_km = staticmethod(great_circle_km)
 
     def coordinates(self, candidates):
-        return _without_strength(candidates[:, :3] * self.axes)
-
-    def ceiling(self, probes, low, high):
-        return -np.sqrt(_squared_gap(probes[:, :3], low[1:4], high[1:4]))
-
-    def screen(self, seekers, candidates):
-        a, b = seekers[:, :3] * self.axes, candidates[:, :3] * self.axes
-        return -np.sqrt(sum(np.square(a[:, axis, None] - b[:, axis]) for axis in range(3)))
+        return _side_by_side(0.0, candidates[:, :3] * self.axes_km)
 
+    def probes(self, seekers):
+        return _side_by_side(0.5 * 10.0**-self.decimals, seekers[:, 3], 0.0, 0.0, seekers[:, :3] * self.axes_km)
 
-class NearestOnSphere(_Nearest):
-    """Nearest first by great-circle distance, however far. Vectors are spherical positions."""
+    def ceiling(self, offset, reach, strength, gap):
+        return -gap
 
-    axes = SPHERE_RADIUS_KM
+    def screen(self, seekers, candidates):
+        a, b = seekers[:, :3] * self.axes_km, candidates[:, :3] * self.axes_km
+        lines = np.sqrt(sum(np.square(a[:, axis, None] - b[:, axis]) for axis in range(3)))
+        return np.where(lines < seekers[:, 3, None], -lines, NO_MATCH)
 
     def score(self, seekers, candidates):
-        return -great_circle_km(seekers, candidates)
+        distances = self.distance_km(seekers[:, :3], candidates[:, :3])
+        return np.where(distances < seekers[:, 3], -distances, NO_MATCH)
 
 
-class NearestInRadius(_Nearest):
-    """Nearest first on the ellipsoid, strictly within a radius. A seeker's vector is a position and its radius in km."""
+class NearestOnEllipsoid(NearestOnSphere):
+    """The negated geodesic distance, strictly within the seeker's radius."""
 
-    axes = _ELLIPSOID_AXES
-
-    def probes(self, seekers):
-        return np.column_stack([super().probes(seekers), seekers[:, 3]])
-
-    def ceiling(self, probes, low, high):
-        return _unless_beyond(super().ceiling(probes, low, high), probes[:, 3])
-
-    def screen(self, seekers, candidates):
-        return _unless_beyond(super().screen(seekers, candidates), seekers[:, 3, None])
-
-    def score(self, seekers, candidates):
-        return _unless_beyond(-geodesic_km(seekers[:, :3], candidates[:, :3]), seekers[:, 3])
+    axes_km = np.array([EQUATORIAL_RADIUS_KM, EQUATORIAL_RADIUS_KM, POLAR_RADIUS_KM])
+    distance_km = staticmethod(geodesic_km)
 
 
 class DotProductInRadius(Ranking):
-    """The dot product, among the candidates strictly within a radius.
-
-    A vector is that of :class:`NearestInRadius`, followed by the numbers to multiply.
-    """
+    """The dot product of what follows position and radius, among the candidates strictly within the seeker's radius."""
 
     tiered = True
+    n_leading = 4
 
     def __init__(self, product: DotProduct | None = None):
-        self.product, self.nearness = product or DotProduct(), NearestInRadius()
+        self.product, self.nearness = product or DotProduct(), NearestOnEllipsoid()
 
     def fitted_to(self, candidates):
-        return DotProductInRadius(self.product.fitted_to(candidates[:, 3:]))
+        return DotProductInRadius(self.product.fitted_to(candidates[:, 4:]))
 
-    def slack(self, seekers):
-        return self.product.slack(seekers[:, 4:])
+    def coordinates(self, candidates):
+        strength = self.product.coordinates(candidates[:, 4:])[:, 0]
+        return _side_by_side(strength, candidates[:, :3] * self.nearness.axes_km)
 
     def probes(self, seekers):
-        return np.column_stack([self.nearness.probes(seekers), self.product.probes(seekers[:, 4:])[:, :2]])
+        slack, _, offset, reach = self.product.probes(seekers[:, 4:]).T[:POINT]
+        return _side_by_side(slack, seekers[:, 3], offset, reach, seekers[:, :3] * self.nearness.axes_km)
 
-    def coordinates(self, candidates):
-        strength = self.product.coordinates(candidates[:, 3:])[:, 0]
-        return np.column_stack([strength, candidates[:, :3] * _ELLIPSOID_AXES])
-
-    def ceiling(self, probes, low, high):
-        in_reach = self.nearness.ceiling(probes, low, high) > NO_MATCH
-        return np.where(in_reach, probes[:, 4] + probes[:, 5] * high[0], NO_MATCH)
+    def ceiling(self, offset, reach, strength, gap):
+        return offset + reach * strength
 
     def screen(self, seekers, candidates):
         least_cosine = 1 - np.square(np.minimum(seekers[:, 3, None] / POLAR_RADIUS_KM, 2)) / 2 - 1e-14
         in_reach = seekers[:, :3] @ candidates[:, :3].T >= least_cosine
-        return np.where(in_reach, self.product.screen(seekers[:, 4:], candidates[:, 3:]), NO_MATCH)
+        return np.where(in_reach, self.product.screen(seekers[:, 4:], candidates[:, 4:]), NO_MATCH)
 
     def score(self, seekers, candidates):
         in_reach = self.nearness.score(seekers, candidates) > NO_MATCH
-        return np.where(in_reach, self.product.score(seekers[:, 4:], candidates[:, 3:]), NO_MATCH)
-
-
-def _row_dots(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    # Added up strictly from left to right; a matrix product may add in an order that depends on the row's place.
-    return sum((a * b).T)
+        return np.where(in_reach, self.product.score(seekers[:, 4:], candidates[:, 4:]), NO_MATCH)
 
 
 def _length_and_direction(vectors: np.ndarray) -> np.ndarray:
@@ -238,14 +205,7 @@ def _length_and_direction(vectors: np.ndarray) -> np.ndarray:
     return np.hstack([length, vectors / np.where(length > 0, length, 1)])
 
 
-def _without_strength(points: np.ndarray) -> np.ndarray:
-    return np.column_stack([np.zeros(len(points)), points])
-
-
-def _squared_gap(points: np.ndarray, low: np.ndarray, high: np.ndarray) -> np.ndarray:
-    gaps = points - np.minimum(np.maximum(points, low), high)
-    return np.einsum("ij,ij->i", gaps, gaps)
-
-
-def _unless_beyond(negated_km: np.ndarray, radius_km: np.ndarray) -> np.ndarray:
-    return np.where(-negated_km < radius_km, negated_km, NO_MATCH)
+def _side_by_side(*columns: float | np.ndarray) -> np.ndarray:
+    """Numbers and single columns, put in front of the matrix that comes last."""
+    *leading, matrix = columns
+    return np.column_stack([*(np.broadcast_to(column, len(matrix)) for column in leading), matrix])

@@ -1,28 +1,30 @@
 """Pairs of users whose sets of businesses largely agree, found by prefix filtering.
 
 Put all businesses in one order, rarest first. Two sets that overlap enough must then share some of their first few
-members (Bayardo et al. 2007; Wang et al. 2012), so only those *prefixes* are joined. Popular businesses come last and
-seldom reach a prefix. That is why this suits ratings better than min-hashing, where the most popular business would
-fill one bucket with a fixed share of all users; it also misses no pair.
+members (Bayardo et al. 2007; Wang et al. 2012), so only those *rarest* members are used to find candidates, and the
+candidates are then compared in full. Popular businesses come last and seldom take part. That is why this suits ratings
+better than min-hashing, where the most popular business would fill one bucket with a fixed share of all users; it also
+misses no pair.
 """
 
 from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from nearbite.operators.hot_keys import with_shard
 from nearbite.operators.joins import skew_join
-from nearbite.operators.pairing import tiled_pairs
-from nearbite.workspace import materialize
+from nearbite.operators.sparse_product import sparse_product
+from nearbite.workspace import materialize, side_by_side
 
-# The order is kept as a band number: eight bands for each doubling of popularity, each hashed into this many. A window
-# over a user's bands is then bounded however many businesses the user has.
-_BANDS_PER_STEP = 64
+MEMBERS_PER_RECORD = 5_000
 
 
-def similar_users(visits: DataFrame, threshold: float, min_size: int) -> DataFrame:
+def similar_users(
+    visits: DataFrame, threshold: float, min_size: int, members_per_record: int = MEMBERS_PER_RECORD
+) -> DataFrame:
     """Pairs of users with at least ``min_size`` businesses each and a Jaccard similarity of at least ``threshold``.
 
     ``visits`` has each pair of ``user_id`` and ``business_id`` once. Returns ``user_a``, ``user_b``, ``n_common`` and
@@ -30,47 +32,64 @@ def similar_users(visits: DataFrame, threshold: float, min_size: int) -> DataFra
     """
     if not 0 < threshold <= 1:
         raise ValueError(f"the similarity threshold must lie in (0, 1], not {threshold}")
-    visits = materialize(visits)
-    sizes = visits.groupBy("user_id").agg(F.count("*").alias("size")).where(F.col("size") >= min_size)
-    band = f"floor(8 * log2(count(*))) * {_BANDS_PER_STEP} + pmod(xxhash64(business_id), {_BANDS_PER_STEP})"
-    bands = visits.groupBy("business_id").agg(F.expr(band).alias("band"))
-    members = materialize(skew_join(skew_join(visits, sizes, "user_id"), bands, "business_id"))
-
-    candidates = _candidate_pairs(members, threshold, min_size)
-    of_a = skew_join(members.selectExpr("user_id AS user_a", "business_id"), candidates, "user_a")
-    shared = skew_join(of_a, members.selectExpr("user_id AS user_b", "business_id"), ["user_b", "business_id"])
+    sets = _sets(materialize(visits), min_size, members_per_record)
+    candidates = materialize(_candidate_pairs(sets, threshold, min_size))
+    of_a, of_b = (
+        skew_join(candidates, sets.selectExpr(f"code AS {end}", "members"), end).selectExpr(
+            "a", "b", f"id_{end}", f"size_{end}", "explode(members) AS business_id"
+        )
+        for end in "ab"
+    )
     return (
-        shared.groupBy("user_a", "user_b", "both_sizes")
-        .agg(F.count("*").alias("n_common"))
-        .selectExpr("user_a", "user_b", "n_common", "n_common / (both_sizes - n_common) AS jaccard")
+        of_a.join(of_b, ["a", "b", "business_id"])
+        .groupBy("id_a", "id_b", "size_a", "size_b")
+        .count()
+        .selectExpr(
+            "least(id_a, id_b) AS user_a",
+            "greatest(id_a, id_b) AS user_b",
+            "count AS n_common",
+            "count / (size_a + size_b - count) AS jaccard",
+        )
         .where(F.col("jaccard") >= threshold)
     )
 
 
-def _candidate_pairs(members: DataFrame, threshold: float, min_size: int) -> DataFrame:
-    """The pairs of comparable size whose prefixes share enough; every similar pair is among them."""
-    # Asking for two shared members, of prefixes that are longer by one, rules out nearly all chance meetings.
-    n_shared = min(2, math.ceil(threshold * max(min_size, 1) - 1e-9))
-    share = f"{threshold - 1e-9!r}D"
-    earlier = Window.partitionBy("user_id").orderBy("band").rowsBetween(Window.unboundedPreceding, -1)
-    last_bands = (
-        members.groupBy("user_id", "size", "band")
-        .count()
-        .withColumn("n_earlier", F.zeroifnull(F.sum("count").over(earlier)))
-        .where(f"n_earlier < size - ceil({share} * size) + {n_shared}")
-        .groupBy("user_id")
-        .agg(F.max("band").alias("last_band"))
+def _sets(visits: DataFrame, min_size: int, members_per_record: int) -> DataFrame:
+    """Each user's ``code``, ``size`` and ``members``, rarest first. A huge set takes several records, as shards."""
+    popularity, (visits, has_huge_sets) = side_by_side(
+        visits.sparkSession,
+        lambda: materialize(visits.groupBy("business_id").count()),
+        lambda: with_shard(visits, "user_id", "business_id", members_per_record),
     )
-    prefixes = skew_join(members, last_bands, "user_id").where("band <= last_band")
-    return (
-        tiled_pairs(materialize(prefixes.select("business_id", "user_id", "size")), "business_id", "user_id")
-        .where(f"least(size_a, size_b) >= {share} * greatest(size_a, size_b)")
-        .groupBy(
-            F.least("user_id_a", "user_id_b").alias("user_a"),
-            F.greatest("user_id_a", "user_id_b").alias("user_b"),
-            F.expr("size_a + size_b").alias("both_sizes"),
-        )
-        .count()
-        .where(F.col("count") >= n_shared)
-        .drop("count")
+    records = materialize(
+        skew_join(visits, popularity, "business_id")
+        .repartition("user_id", "shard")
+        .groupBy("user_id", "shard")
+        .agg(F.expr("sort_array(collect_list(struct(count, business_id))).business_id AS members"))
+        .selectExpr("*", "bigint(array_size(members)) AS size", "monotonically_increasing_id() AS code")
+        .where(f"shard > 0 OR size >= {min_size}")
     )
+    if not has_huge_sets:
+        return records
+    shards = records.where("shard > 0")
+    wholes = shards.groupBy("user_id").agg(F.sum("size").alias("size"), F.min("code").alias("code"))
+    huge = skew_join(shards.drop("size", "code"), wholes.where(f"size >= {min_size}"), "user_id")
+    return records.where("shard = 0").unionByName(materialize(huge))
+
+
+def _candidate_pairs(sets: DataFrame, threshold: float, min_size: int) -> DataFrame:
+    """Sets ``a`` and slightly smaller ``b`` whose rarest members meet; every similar pair is among them."""
+    # Asking for two shared members, among one more of the rarest, rules out nearly all chance meetings.
+    n_shared = min(2, math.ceil(threshold * max(min_size, 1) - 1e-9))
+
+    def rarest(end: str, least_overlap: float) -> DataFrame:
+        n_rarest = f"int(size - ceil({least_overlap - 1e-9!r}D * size) + {n_shared})"
+        members = f"if(shard = 0, slice(members, 1, {n_rarest}), members)"
+        return sets.selectExpr(f"code AS {end}", f"explode({members}) AS via", "1 AS value")
+
+    as_larger, as_smaller = rarest("a", threshold), rarest("b", 2 * threshold / (1 + threshold))
+    pairs = sparse_product(as_larger, as_smaller, min_common=n_shared, off_diagonal=True).select("a", "b")
+    for end in "ab":
+        owners = sets.selectExpr(f"code AS {end}", f"user_id AS id_{end}", f"size AS size_{end}").distinct()
+        pairs = skew_join(pairs, owners, end)
+    return pairs.where(f"(size_b < size_a OR size_b = size_a AND b < a) AND size_b >= {threshold - 1e-9!r}D * size_a")

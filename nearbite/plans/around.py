@@ -40,7 +40,7 @@ def recommend_near_request(
     places = restaurant_points(businesses).join(
         model.businesses.selectExpr("business_id", "features AS vector"), "business_id"
     )
-    best = best_in_radius(circles.select("request_id", *circles.drop("request_id").columns), places, k)
+    best = best_in_radius(circles, places, k)
     return best.select("request_id", "rank", "user_id", "business_id", "score", "distance_km")
 
 

@@ -7,16 +7,13 @@ from pyspark.sql import functions as F
 
 from nearbite.functions.vectors import norm
 from nearbite.models.factor_model import load_vectors
-from nearbite.operators.cooccurrence import column_neighbours
-from nearbite.operators.joins import skew_join
+from nearbite.operators.cooccurrence import also_liked, cosine_neighbours
 from nearbite.operators.matrix import rating_cells
-from nearbite.operators.ranking import top_per_group
 from nearbite.operators.ratings import LIKED, restaurant_reviews
 from nearbite.operators.search import Cosine, top_matches
 from nearbite.operators.set_similarity import similar_users
 from nearbite.plans.inputs import read_restaurant_ratings, read_restaurant_visits
 from nearbite.sources.tables import Data, read_tables
-from nearbite.workspace import materialize
 
 
 def similar_restaurants(spark: SparkSession, data: Data, *, k: int = 10) -> DataFrame:
@@ -34,7 +31,7 @@ def similar_restaurants(spark: SparkSession, data: Data, *, k: int = 10) -> Data
 def co_rated_restaurants(spark: SparkSession, data: Data, *, k: int = 10, min_common: int = 2) -> DataFrame:
     """List each restaurant's ``k`` nearest neighbours in the rating matrix, by cosine and with no trained model."""
     cells = rating_cells(read_restaurant_ratings(spark, data)).withColumnRenamed("stars_sum", "value")
-    return column_neighbours(cells, k, cosine=True, min_common=min_common)
+    return cosine_neighbours(cells, k, min_common)
 
 
 def also_liked_recommendations(spark: SparkSession, data: Data, *, k: int = 5, n_neighbours: int = 20) -> DataFrame:
@@ -45,19 +42,7 @@ def also_liked_recommendations(spark: SparkSession, data: Data, *, k: int = 5, n
     """
     reviews, businesses = read_tables(spark, data, "reviews", "businesses")
     pairs = restaurant_reviews(reviews.where("user_id IS NOT NULL"), businesses).groupBy("user_id", "business_id")
-    reviewed = materialize(pairs.agg(F.expr(f"bool_or({LIKED})").alias("is_liked")))
-    likes = reviewed.where("is_liked").selectExpr("user_id", "business_id", "1 AS value")
-    neighbours = column_neighbours(likes, n_neighbours, cosine=False).groupBy("business_id")
-    lists = neighbours.agg(F.expr("collect_list(struct(neighbour_id, bigint(similarity) AS weight))").alias("list"))
-    offers = skew_join(likes, lists, "business_id").select("user_id", F.inline("list").alias("business_id", "weight"))
-    scores = (
-        offers.union(reviewed.selectExpr("user_id", "business_id", "NULL"))
-        .groupBy("user_id", "business_id")
-        .agg(F.sum("weight").alias("score"), F.expr("bool_or(weight IS NULL)").alias("is_reviewed"))
-        .where("NOT is_reviewed")
-    )
-    best = top_per_group(scores, ["user_id"], [F.desc("score"), "business_id"], k)
-    return best.select("user_id", "rank", "business_id", "score")
+    return also_liked(pairs.agg(F.expr(f"bool_or({LIKED}) IS TRUE").alias("is_liked")), k, n_neighbours)
 
 
 def approx_similar_users(spark: SparkSession, data: Data, *, threshold: float = 0.5, min_size: int = 5) -> DataFrame:

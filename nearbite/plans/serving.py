@@ -33,9 +33,12 @@ def recommend_all_users(spark: SparkSession, data: Data, *, k: int = 10) -> Data
     return FactorModel.load(spark, data).recommend(k)
 
 
-def approx_recommendations(spark: SparkSession, data: Data, *, k: int = 10) -> DataFrame:
-    """Give every user a nearly exact top ``k``."""
-    return FactorModel.load(spark, data).recommend(k)
+def approx_recommendations(spark: SparkSession, data: Data, *, k: int = 10, hit_share: float = 0.96) -> DataFrame:
+    """Give every user a top ``k`` in which about ``hit_share`` of the entries, or more, belong to the exact one.
+
+    The lists come from a shortlist of businesses, which in a large catalogue is a small part of it. Scores are exact.
+    """
+    return FactorModel.load(spark, data).shortlisted(k, hit_share).recommend(k)
 
 
 def recommend_unrated(spark: SparkSession, data: Data, *, k: int = 10) -> DataFrame:

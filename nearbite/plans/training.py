@@ -185,14 +185,15 @@ def als_warm_start(
     ratings, measured = materialize_measured(
         skew_join(ratings, saved, "business_id", "left_semi"), squared_stars=F.expr("zeroifnull(sum(pow(stars, 2)))")
     )
-    coded = CodedRatings.of(ratings)
+    coded = CodedRatings.of(ratings).stored()
 
     inputs = signatures(spark, data, "reviews", "saved_business_keys", "saved_business_factors")
     steps = History(out.resumed("iterations", inputs=inputs, reg_param=reg_param))
     first = steps.next_number()
-    businesses = steps[first - 1].read("business") if first else coded.dictionaries.of("business").join(
-        saved.select("business_id", "features"), "business_id"
-    )
+    if first:
+        businesses = steps[first - 1].read("business")
+    else:
+        businesses = materialize(coded.dictionaries.of("business").join(saved.drop("business_idx"), "business_id"))
     for number in range(first, iterations):
         with steps.writing(number) as step:
             users = step.table("user", coded.solve("user", businesses, als))

@@ -126,9 +126,7 @@ def write_apart(rows: DataFrame, column: str, targets: Mapping[Any, Location]) -
             if (part := pending / f"{column}={value}").exists():
                 part.move_to(target.vacated())
             else:
-                rows.sparkSession.createDataFrame([], rows.drop(column).schema).limit(0).write.parquet(
-                    target.vacated().path
-                )
+                rows.sparkSession.read.schema(rows.drop(column).schema).parquet().write.parquet(target.vacated().path)
     finally:
         pending.remove()
 

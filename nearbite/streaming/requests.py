@@ -12,8 +12,7 @@ from nearbite.sources.outputs import Folder, Output
 from nearbite.sources.recommendation_documents import document_entries, score_documents
 from nearbite.sources.submissions import Submissions
 from nearbite.sources.tables import Data
-from nearbite.streaming.runner import Pace, append_to_table, arrivals, for_each_batch
-from nearbite.streaming.submissions import parsed_submissions
+from nearbite.streaming.runner import Pace, append_to_table, arrivals, for_each_batch, parsed_submissions
 from nearbite.workspace import materialize, side_by_side
 
 _ANSWERS = "recommendations map<string, double>, request_id bigint, user_id string"

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from nearbite.sources.outputs import Output
-from nearbite.sources.submissions import JSON_SETTINGS
+from nearbite.sources.submissions import JSON_SETTINGS, parse_payloads
 from nearbite.sources.tables import Data, stream_table
 from nearbite.workspace import scratch_scope, session_settings
 
@@ -44,6 +44,11 @@ def arrivals(spark: SparkSession, data: Data, name: str, pace: Pace) -> DataFram
     return stream_table(spark, data, name, {"maxFilesPerTrigger": str(pace.files_per_batch)})
 
 
+def parsed_submissions(spark: SparkSession, data: Data, pace: Pace) -> DataFrame:
+    """The stream of each submission's first delivery, parsed."""
+    return parse_payloads(arrivals(spark, data, "submissions", pace).dropDuplicates(["submission_id"]))
+
+
 def for_each_batch(
     rows: DataFrame, out: Output, pace: Pace, store: Callable[[DataFrame, int], object], mode: str = "append"
 ) -> None:

@@ -18,9 +18,9 @@ from nearbite.plans.inputs import read_local_ratings, split_for_training
 from nearbite.plans.training import with_submitted
 from nearbite.sources.history import History, KeyedTable
 from nearbite.sources.outputs import Folder, Output
-from nearbite.sources.submissions import RECENCY, Submissions, parse_payloads
+from nearbite.sources.submissions import RECENCY, Submissions
 from nearbite.sources.tables import Data
-from nearbite.streaming.runner import Pace, arrivals, for_each_batch
+from nearbite.streaming.runner import Pace, for_each_batch, parsed_submissions
 from nearbite.workspace import materialize, side_by_side
 
 _RATINGS = "user_id string, business_id string, stars int"
@@ -30,11 +30,6 @@ _ANSWERS = (
 )
 
 
-def parsed_submissions(spark: SparkSession, data: Data, pace: Pace) -> DataFrame:
-    """The stream of each submission's first delivery, parsed."""
-    return parse_payloads(arrivals(spark, data, "submissions", pace).dropDuplicates(["submission_id"]))
-
-
 def stream_submitted_ratings(spark: SparkSession, data: Data, *, output: Folder = None, pace: Pace = Pace()) -> DataFrame:
     """Keep each app user's latest rating of each business in the table ``ratings``.
 
