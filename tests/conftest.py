@@ -1,13 +1,19 @@
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
+from functools import cache
+from inspect import signature
 from pathlib import Path
 
 import pytest
 from pyspark import SparkConf
 from pyspark.sql import SparkSession
 
+from nearbite.jobs import Job
 from nearbite.workspace import scratch_scope
+from tests.odd_rows import write_with_odd_rows
+from tests.runs import Run, plan_of
 
 
 @pytest.fixture(scope="session")
@@ -30,8 +36,23 @@ def spark(tmp_path_factory) -> SparkSession:
 
 
 @pytest.fixture(scope="session")
-def sample_tables() -> Path:
-    return Path(os.environ["TEST_DATA_DIR"]) / "sf0.01"
+def tables(tmp_path_factory) -> Path:
+    """The sample tables with the odd rows added."""
+    return write_with_odd_rows(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01", tmp_path_factory.mktemp("tables"))
+
+
+@pytest.fixture(scope="session")
+def run_of(spark, tables, tmp_path_factory) -> Callable[[Job], Run]:
+    """A job's run on ``tables`` with its defaults. Each job runs once, however many tests look at it."""
+
+    @cache
+    def run(job: Job) -> Run:
+        folder = tmp_path_factory.mktemp(job.__name__)
+        with scratch_scope():
+            result = job(spark, tables, **({"output": folder} if "output" in signature(job).parameters else {}))
+            return Run(result.toArrow(), plan_of(result), folder)
+
+    return run
 
 
 @pytest.fixture(autouse=True)
