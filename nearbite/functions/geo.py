@@ -45,7 +45,7 @@ def position(
     north = f"radians({_sql(latitude)})"
     if not spherical:
         north = f"atan({_sql(1 - FLATTENING)} * tan({north}))"
-    east = f"radians(pmod({_sql(longitude)}, 360))"
+    east = f"radians(if(abs({_sql(latitude)}) = 90, 0, pmod({_sql(longitude)}, 360)))"
     return F.expr(f"array(cos({north}) * cos({east}), cos({north}) * sin({east}), sin({north}))")
 
 

@@ -20,7 +20,8 @@ from tests.runs import Run, plan_of
 def spark(tmp_path_factory) -> SparkSession:
     """A local session. Its time zone is not UTC, because no result may depend on that."""
     settings = {
-        "spark.driver.memory": "4g",
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+        "spark.driver.memory": "3g",
         "spark.python.sql.dataFrameDebugging.enabled": "false",
         "spark.sql.session.timeZone": "America/St_Johns",
         "spark.sql.shuffle.partitions": "4",
