@@ -1,4 +1,4 @@
-"""Run a job from the command line. A job's options are its keyword parameters, and the fields of those that have any."""
+"""Run a job from the command line. Its options are its keyword parameters, or the fields of those that have any."""
 
 from __future__ import annotations
 

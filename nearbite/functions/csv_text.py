@@ -21,7 +21,7 @@ _VERBATIM_FIELD = r'((?:[^",]++|"[^"]*+")*+),'
 # How a value of each type is spelled.
 _SPELLINGS = {
     "int": r"\A-?[0-9]++\z",
-    "double": r"\A-?[0-9]++(?:\.[0-9]++)?\z",
+    "double": r"\A(-?[0-9]++)(?:\.[0-9]++)?\z",
     "date": r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z",
 }
 
@@ -51,7 +51,7 @@ def parse_as(text: Column, data_type: str) -> Column:
 
 def truncate_to_int(text: Column) -> Column:
     """A decimal such as ``4.5`` cut toward zero; null if it is no decimal or does not fit 32 bits."""
-    return F.when(text.rlike(_SPELLINGS["double"]), F.substring_index(text, ".", 1).try_cast("int"))
+    return F.regexp_extract(text, _SPELLINGS["double"], 1).try_cast("int")
 
 
 def split_verbatim(line: Column) -> Column:

@@ -24,17 +24,14 @@ def parse_document(text: Column) -> Column:
 
 def identifier_at(document: Column, path: str) -> Column:
     """A string as it is, or a whole number as its digits; null for anything else."""
-    text = F.try_variant_get(document, path, "string")
-    digits = F.nullif(F.regexp_extract(text, r"\A(-?[0-9]+)(?:\.0)?\z", 1), F.lit(""))
-    return F.when(_type_at(document, path) == "STRING", text).otherwise(digits)
+    # Of all JSON values, only a string can be read as binary.
+    string = F.try_variant_get(document, path, "binary").cast("string")
+    digits = F.regexp_extract(F.try_variant_get(document, path, "string"), r"\A(-?[0-9]+)(?:\.0)?\z", 1)
+    return F.coalesce(string, F.nullif(digits, F.lit("")))
 
 
 def integer_at(document: Column, path: str) -> Column:
     """A number, or a string holding a decimal, cut toward zero; null for anything else or beyond 32 bits."""
-    kind = _type_at(document, path)
-    from_text = truncate_to_int(F.try_variant_get(document, path, "string"))
-    return F.when(kind == "STRING", from_text).when(kind != "BOOLEAN", F.try_variant_get(document, path, "int"))
-
-
-def _type_at(document: Column, path: str) -> Column:
-    return F.schema_of_variant(F.try_variant_get(document, path, "variant"))
+    kind = F.schema_of_variant(F.try_variant_get(document, path, "variant"))
+    with_exponent = F.when(~kind.isin("STRING", "BOOLEAN"), F.try_variant_get(document, path, "int"))
+    return F.coalesce(truncate_to_int(F.try_variant_get(document, path, "string")), with_exponent)

@@ -14,3 +14,8 @@ def dot(a: str, b: str, size: int) -> Column:
 def norm(vector: str, size: int) -> Column:
     """The Euclidean length of an array column of ``size`` numbers."""
     return F.sqrt(dot(vector, vector, size))
+
+
+def divided(vector: str, divisor: str, size: int) -> Column:
+    """An array column of ``size`` numbers, each divided by the SQL expression ``divisor``."""
+    return F.expr(f"array({', '.join(f'{vector}[{i}] / {divisor}' for i in range(size))})")

@@ -101,7 +101,8 @@ class FactorModel:
         while n_sampled < n_users:
             sample = replace(self, users=self.users.sample(n_sampled / n_users, seed=0))
             listed = sample.recommend(k).groupBy("business_id").count()
-            listed, measured = materialize_measured(listed, missed=F.expr("try_divide(count_if(count = 1), sum(count))"))
+            missed = F.expr("try_divide(count_if(count = 1), sum(count))")
+            listed, measured = materialize_measured(listed, missed=missed)
             if measured["missed"] is not None and measured["missed"] <= 1 - hit_share:
                 return self.for_businesses(listed)
             n_sampled *= 4

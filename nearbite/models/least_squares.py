@@ -10,7 +10,6 @@ from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -28,9 +27,9 @@ def solve_vectors(
 ) -> DataFrame:
     """For each ``key``, the ``features`` that fit its observations best, with their number ``n_ratings``.
 
-    An observation is a row with the key, ``stars`` and the ``features`` of the rated or rating side. ``explained`` is by
-    how much the vector lowers the sum of squared stars. For implicit ratings, ``background`` is the :func:`gram_matrix`
-    of all vectors of the other side.
+    An observation is a row with the key, ``stars`` and the ``features`` of the other side. ``explained`` is by how much
+    the vector lowers the sum of squared stars. For implicit ratings, ``background`` is the :func:`gram_matrix` of all
+    vectors of the other side.
 
     If keys may be ``hot``, each task first sums up its own share of their equations. Otherwise the observations are
     shuffled as they are, which moves less data when a key has few of them.

@@ -40,7 +40,8 @@ def cluster_locations(places: DataFrame, k: int, seed: int, tolerance: float, ma
     assigned, centres = _assign(points, [[0.0, 0.0, 1.0]]), [[0.0, 0.0, 1.0]]
     if measured["n_points"]:
         if k > 1:
-            fitted = KMeans(k=k, seed=seed, maxIter=max_iter).fit(points.select(array_to_vector("point").alias("features")))
+            features = points.select(array_to_vector(F.col("point")).alias("features"))
+            fitted = KMeans(k=k, seed=seed, maxIter=max_iter).fit(features)
             centres = [_direction(centre.tolist()) for centre in fitted.clusterCenters()]
         for _ in range(max(max_iter, 1)):
             assigned, centres = _regroup(points, centres, k)

@@ -91,10 +91,11 @@ class _Space:
 
     def assign(self, assigned: DataFrame, centres: _Centres) -> tuple[DataFrame, list[int], int]:
         """Each user's ``nearest`` centre beside their present ``cluster``; the new sizes; and how many would move."""
+        dots = F.expr(self._each("zeroifnull(sum(value * weights[{c}]))", "dots"))
         members = (
             skew_join(assigned, centres.table, "business_id", "left")
             .groupBy("user_id", "cluster")
-            .agg(F.count("*").alias("n_businesses"), F.expr(self._each("zeroifnull(sum(value * weights[{c}]))", "dots")))
+            .agg(F.count("*").alias("n_businesses"), dots)
             .withColumn("sq_lengths", F.lit(centres.sq_lengths))
             .withColumn("distances", F.expr("zip_with(dots, sq_lengths, (dot, sq) -> greatest(1 - 2 * dot + sq, 0))"))
             .withColumn("compared", F.expr(f"transform(distances, distance -> rint(distance * 1e{_DECIMALS}D))"))

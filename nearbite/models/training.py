@@ -20,7 +20,9 @@ from nearbite.workspace import concurrently, discard, materialize
 # An id with more ratings than this is hot: they are never brought together in one task.
 HOT_RATINGS = 2_000_000
 
+# MLlib's codes have 32 bits, and each of its tasks keeps a buffer for every pair of blocks.
 _MLLIB_MAX_IDS = 2**31 - 1
+_MLLIB_MAX_RATINGS = 2 * 10**9
 # A block smaller than the first is not worth its tasks, and one larger than the second strains an executor's memory.
 _RATINGS_PER_BLOCK = (20_000, 4_000_000)
 
@@ -63,8 +65,8 @@ class CodedRatings:
         """Run ALS from a random start.
 
         MLlib sees each shard of a hot id as an id of its own. Shards are large random samples of the id's ratings, so
-        their vectors all but agree, and the last iteration then solves for the whole ids exactly. With more ids than
-        MLlib's 32-bit codes can tell apart, all iterations are of that second kind.
+        their vectors all but agree, and the last iteration then solves for the whole ids exactly. With more ratings
+        than MLlib can take, all iterations are of that second kind.
         """
         if self.count == 0:
             return self._random_start(settings)
@@ -76,8 +78,7 @@ class CodedRatings:
         return factors
 
     def iterations_in_mllib(self, settings: AlsSettings) -> int:
-        has_too_many_ids = max(self.dictionaries.sizes.values()) > _MLLIB_MAX_IDS
-        return 0 if has_too_many_ids else settings.max_iter - bool(self.hot_sides)
+        return 0 if self.count > _MLLIB_MAX_RATINGS else settings.max_iter - bool(self.hot_sides)
 
     def iterate(self, factors: Factors, settings: AlsSettings) -> Factors:
         """One more iteration, in MLlib's order: businesses first, then users."""
@@ -106,10 +107,11 @@ class CodedRatings:
 
     def _fit_in_mllib(self, settings: AlsSettings, n_iterations: int) -> Factors:
         # The first shard of an id keeps its code. The others get negative ones, and are dropped after the fit.
-        draw = "xxhash64(user_idx, business_idx, stars)"
+        # Rows are drawn by their place in the stored table, so that copies part and a task that runs again agrees.
+        draw = F.xxhash64(F.monotonically_increasing_id()) if self.hot_sides else F.lit(0)
         codes = (
-            f"int(if(pmod({draw}, {side}_shards) = 0, {side}_idx,"
-            f" -1 - pmod(xxhash64({side}_idx, pmod({draw}, {side}_shards)), {_MLLIB_MAX_IDS}))) AS {side}"
+            f"int(if(pmod(draw, {side}_shards) = 0, {side}_idx,"
+            f" -1 - pmod(xxhash64({side}_idx, pmod(draw, {side}_shards)), {_MLLIB_MAX_IDS}))) AS {side}"
             for side in SIDES
         )
         n_blocks = settings.partitions or self.block_count()
@@ -126,7 +128,7 @@ class CodedRatings:
             userCol="user",
             itemCol="business",
             ratingCol="stars",
-        ).fit(self.rows.selectExpr(*codes, "stars"))
+        ).fit(self.rows.withColumn("draw", draw).selectExpr(*codes, "stars"))
         return {
             side: vectors.where("id >= 0").selectExpr(f"bigint(id) AS {side}_idx", "features")
             for side, vectors in zip(SIDES, (model.userFactors, model.itemFactors))
@@ -140,7 +142,7 @@ class CodedRatings:
 
     def _random_start(self, settings: AlsSettings) -> Factors:
         draw = f"abs(xxhash64(idx, place, {settings.seed}) / pow(2, 63)) / sqrt({settings.rank})"
-        features = f"transform(sequence(1, {settings.rank}), place -> {draw}) AS features"
+        features = f"transform(sequence(1, {settings.rank}), place -> draw) AS features"
         return {side: self.dictionaries.of(side, features) for side in SIDES}
 
 
@@ -164,6 +166,6 @@ def kept_apart_by(ratings: DataFrame, scope: str) -> DataFrame:
 
 
 def fold_in(ratings: DataFrame, businesses: DataFrame, settings: AlsSettings) -> DataFrame:
-    """``features`` and ``n_ratings`` for the users of ``ratings``, from the vectors of the businesses that they rated."""
+    """``features`` and ``n_ratings`` for the users of ``ratings``, from the vectors of what they rated."""
     observations = skew_join(ratings, businesses.select("business_id", "features"), "business_id")
     return solve_vectors(observations, "user_id", settings, hot=True).drop("explained")

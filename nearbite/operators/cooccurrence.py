@@ -27,7 +27,7 @@ from nearbite.workspace import materialize, side_by_side
 class ProlificUsers:
     """Which users are multiplied densely: at most ``limit``, each with more than about ``min_cells`` businesses."""
 
-    min_cells: int = 5_000
+    min_cells: int = 10_000
     limit: int = 64
 
     def among(self, cells: DataFrame) -> list[str]:
@@ -78,30 +78,40 @@ def also_liked(reviewed: DataFrame, k: int, n_neighbours: int, prolific: Prolifi
 
 
 def _best_column_products(coded: DataFrame, k: int, min_common: int, dense_users: list[str]) -> DataFrame:
-    def ordinary_products(cells: DataFrame, **options) -> DataFrame:
-        columns = cells.selectExpr("item AS a", "user_id AS via", "value")
-        return sparse_product(columns, columns.withColumnRenamed("a", "b"), off_diagonal=True, **options)
+    def products(left: DataFrame, right: DataFrame, **options) -> DataFrame:
+        left, right = (cells.selectExpr("item", "user_id", "value") for cells in (left, right))
+        return sparse_product(
+            left.toDF("a", "via", "value"), right.toDF("b", "via", "value"), off_diagonal=True, **options
+        )
 
     if not dense_users:
-        return ordinary_products(coded, k=k, min_common=min_common)
+        return products(coded, coded, k=k, min_common=min_common)
     placed = coded.withColumn("place", F.array_position(F.lit(dense_users), F.col("user_id")))
-    sparse, dense = side_by_side(
+    ordinary = placed.where("place = 0")
+    dense = materialize(_dense_columns(placed.where("place > 0"), len(dense_users)))
+    without_dense_part, sparse_parts = side_by_side(
         coded.sparkSession,
-        lambda: materialize(ordinary_products(placed.where("place = 0"))),
-        lambda: materialize(_dense_columns(placed.where("place > 0"), len(dense_users))),
+        lambda: products(skew_join(ordinary, dense, "item", "left_anti"), ordinary, k=k, min_common=min_common),
+        lambda: products(skew_join(ordinary, dense, "item", "left_semi"), ordinary),
     )
+    return without_dense_part.union(_completed(sparse_parts, dense, len(dense_users), k, min_common))
+
+
+def _completed(sparse: DataFrame, dense: DataFrame, size: int, k: int, min_common: int) -> DataFrame:
+    """The best whole products of the items in ``dense``, from all their ``sparse`` parts."""
     pairs = sparse
-    if len(dense_users) >= min_common:
+    if size >= min_common:
         # A pair's dense part understates its whole product unless its sparse part is negative. With those pairs ruled
         # out, whatever the dense search leaves behind is truly beaten by k others.
+        sparse = materialize(sparse)
         seekers, candidates = (dense.selectExpr(f"item AS {end}", "concat(`values`, filled) AS vector") for end in "ab")
         ranking, negative = SharedDotProduct(min_common), sparse.where("product < 0")
         leaders = top_matches(seekers, candidates, ranking, k, exclude=negative, exclude_self=True)
         pairs = sparse.union(leaders.selectExpr("a", "b", "0D", "0L"))
     for end in "ab":
         pairs = skew_join(pairs, dense.toDF(end, f"values_{end}", f"filled_{end}"), end, "left")
-    product = F.col("product") + F.zeroifnull(dot("values_a", "values_b", len(dense_users)))
-    n_common = F.col("n_common") + F.zeroifnull(dot("filled_a", "filled_b", len(dense_users))).cast("bigint")
+    product = F.col("product") + F.zeroifnull(dot("values_a", "values_b", size))
+    n_common = F.col("n_common") + F.zeroifnull(dot("filled_a", "filled_b", size)).cast("bigint")
     whole = pairs.select("a", "b", product.alias("product"), n_common.alias("n_common"))
     # A leader that ordinary users connect as well comes twice, and the greater of the two is right.
     with_twins = best_products(whole.where(F.col("n_common") >= min_common), 2 * k)

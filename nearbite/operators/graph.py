@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from nearbite.operators.encoding import OTHER_SIDE, SIDES, as_entities, count_ids
 from nearbite.operators.joins import skew_join, stack
+from nearbite.operators.numbering import number_rows
 from nearbite.workspace import discard, materialize, materialize_measured
 
 # Contraction stops once no more than this many links are left, few enough for one task to close.
@@ -48,15 +49,15 @@ def dense_core(visits: DataFrame, min_degree: int) -> DataFrame:
 def connected_components(visits: DataFrame, closing_links: int = CLOSING_LINKS) -> DataFrame:
     """``side``, ``entity_id``, ``component_id``, ``n_users`` and ``n_businesses`` for both ends of all visits.
 
-    A component is named after its smallest business id. Each user is first merged into one of their businesses, which
-    leaves a much smaller graph of businesses only.
+    A component is named after its smallest business id. Each user is first merged into the most popular of their
+    businesses, which leaves a much smaller graph of businesses only. ``visits`` may repeat, and is read twice.
     """
-    visits = materialize(visits)
-    anchors = materialize(visits.groupBy("user_id").agg(F.min("business_id").alias("node")))
-    links = skew_join(visits, anchors, "user_id").selectExpr("node AS a", "business_id AS b").where("a != b")
-    businesses = as_entities(visits.select("business_id").distinct(), "business", "business_id AS node")
-    members = businesses.unionByName(as_entities(anchors, "user", "node"))
-    members = materialize(_relabel(members, "node", _labels(links, closing_links)))
+    nodes, _ = number_rows(visits.groupBy("business_id").count(), [F.desc("count"), "business_id"], "node")
+    visits = materialize(skew_join(visits, nodes, "business_id").selectExpr("user_id", "node AS b"))
+    anchors = materialize(visits.groupBy("user_id").agg(F.min("b").alias("node")))
+    links = skew_join(visits, anchors, "user_id").selectExpr("node AS a", "b").where("a != b")
+    members = as_entities(nodes, "business", "node").union(as_entities(anchors, "user", "node"))
+    members = materialize(_relabel(members, "node", _labels(materialize(links), closing_links)))
     components = members.groupBy("node").agg(
         F.expr("min(if(side = 'business', entity_id, NULL))").alias("component_id"),
         F.expr("count_if(side = 'user')").alias("n_users"),
@@ -68,14 +69,17 @@ def connected_components(visits: DataFrame, closing_links: int = CLOSING_LINKS)
 def _labels(links: DataFrame, closing_links: int) -> DataFrame:
     """For each linked ``node``, a ``label`` that it shares with exactly the nodes that it is connected to.
 
-    Each step merges every node into the neighbour, or itself, that comes first in a fresh random order. That shrinks any
-    graph by a constant factor on average, so even a long chain takes few steps (Bögeholz et al. 2020).
+    Each step merges every node into the neighbour, or itself, that comes first in some order. The first is that of the
+    nodes' numbers, which gathers nearly all at the hubs. The others are random, and shrink any graph by a constant
+    factor on average, so even a long chain takes few steps (Bögeholz et al. 2020).
     """
     merges = []
     for step in itertools.count():
-        neighbours = links.selectExpr("stack(4, a, b, b, a, a, a, b, b) AS (node, neighbour)")
-        first = F.expr(f"min_by(neighbour, xxhash64(neighbour, {step}))")
-        merges.append(materialize(neighbours.groupBy("node").agg(first.alias("label"))))
+        place = f"xxhash64({{}}, {step})".format if step else str
+        neighbours = links.selectExpr("stack(2, a, b, b, a) AS (node, neighbour)").groupBy("node")
+        firsts = neighbours.agg(F.expr(f"min_by(neighbour, {place('neighbour')}) AS first"))
+        label = f"if({place('node')} < {place('first')}, node, first) AS label"
+        merges.append(materialize(firsts.selectExpr("node", label)))
         merged = _relabel(_relabel(links, "a", merges[-1]), "b", merges[-1]).where("a != b")
         earlier, shrunk = links, merged.selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
         links, measured = materialize_measured(shrunk, n_links=F.count("*"))

@@ -18,7 +18,8 @@ _NO_RADIUS = "double('inf')"
 
 def nearest_others(places: DataFrame, k: int, limits: SearchLimits = SearchLimits()) -> DataFrame:
     """Each place's id, and ``rank``, ``neighbour_id`` and great-circle ``distance_km`` of its ``k`` nearest others."""
-    points = places.where(is_valid_point()).select(places.columns[0], _where(_NO_RADIUS, spherical=True).alias("vector"))
+    vector = _where(_NO_RADIUS, spherical=True).alias("vector")
+    points = places.where(is_valid_point()).select(places.columns[0], vector)
     others = points.toDF("neighbour_id", "vector")
     return _with_distance(top_matches(points, others, NearestOnSphere(), k, exclude_self=True, limits=limits))
 

@@ -14,8 +14,10 @@ from nearbite.operators.search.rankings import NO_MATCH, OFFSET, POINT, RADIUS,
 # Seekers and candidates that are screened in one matrix operation, sized to stay in the processor's cache.
 _SEEKERS_AT_ONCE = 512
 _CANDIDATES_AT_ONCE = 512
+# Some of a box's leaders may turn out to be excluded or out of reach.
+_SPARE_LEADERS = 4
 
-_VACANT = np.iinfo(np.int64).max
+_VACANT = 2**53
 _LOWEST_SCORE = np.finfo(np.float64).min
 
 
@@ -116,36 +118,33 @@ class _Lists:
         for start in range(0, len(visitors), _SEEKERS_AT_ONCE):
             rows = visitors[start : start + _SEEKERS_AT_ONCE]
             bounds = self.ranking.screen(self.seekers[rows], self.candidates[members])
-            at = np.divmod(np.flatnonzero(self._contenders(rows, members, bounds)), len(members))
-            rows, picks = rows[at[0]], members[at[1]]
-            entering = self._could_enter(rows, bounds[at], picks)
-            self._merge(rows[entering], picks[entering])
+            if (could_gain := self._could_enter(rows, bounds.max(axis=1), members[0])).any():
+                rows, bounds = rows[could_gain], bounds[could_gain]
+                self._merge(rows, members, self._contenders(rows, members, bounds))
 
     def _contenders(self, rows: np.ndarray, members: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-        """Which bounds reach their seeker's last place. While many do, the box's own leaders raise the bar."""
-
-        def reaching(bar: np.ndarray) -> np.ndarray:
-            return bounds >= np.maximum(bar - self.probes[rows, SLACK], _LOWEST_SCORE)[:, None]
-
-        contenders, n_leaders = reaching(self.keys[rows, -1]), 2 * self.k
-        if np.count_nonzero(contenders) <= n_leaders * len(rows):
-            return contenders
-        leaders = members[np.argpartition(bounds, -n_leaders, axis=1)[:, -n_leaders:]]
-        keys = self._sort_keys(np.repeat(rows, n_leaders), leaders.ravel()).reshape(leaders.shape)
-        return contenders & reaching(np.sort(keys, axis=1)[:, -self.k])
+        """Which bounds reach their seeker's last place. Where many do, the box's own leaders raise the bar."""
+        slack, n_leaders = self.probes[rows, SLACK, None], self.k + _SPARE_LEADERS
+        contenders = bounds >= np.maximum(self.keys[rows, -1:] - slack, _LOWEST_SCORE)
+        if (crowded := np.count_nonzero(contenders, axis=1) > 2 * n_leaders).any():
+            leaders = members[np.argpartition(bounds[crowded], -n_leaders, axis=1)[:, -n_leaders:]]
+            keys = self._sort_keys(np.repeat(rows[crowded], n_leaders), leaders.ravel()).reshape(leaders.shape)
+            contenders[crowded] &= bounds[crowded] >= np.sort(keys, axis=1)[:, -self.k, None] - slack[crowded]
+        return contenders
 
     def _sort_keys(self, rows: np.ndarray, picks: np.ndarray) -> np.ndarray:
         keys = self.ranking.sort_key(self.ranking.score(self.seekers[rows], self.candidates[picks]))
         pairs = rows * len(self.candidates) + picks
         return np.where(self.excluded[np.searchsorted(self.excluded, pairs)] == pairs, NO_MATCH, keys)
 
-    def _merge(self, rows: np.ndarray, picks: np.ndarray) -> None:
-        keys = self._sort_keys(rows, picks)
-        rows, picks, keys = (values[keys > NO_MATCH] for values in (rows, picks, keys))
-        changed = np.unique(rows)
-        rows = np.concatenate([np.repeat(changed, self.k), rows])
-        picks = np.concatenate([self.picks[changed].ravel(), picks])
-        keys = np.concatenate([self.keys[changed].ravel(), keys])
-        order = np.lexsort((picks, -keys, rows))
-        best = order[np.searchsorted(rows[order], changed)[:, None] + np.arange(self.k)]
-        self.picks[changed], self.keys[changed] = picks[best], keys[best]
+    def _merge(self, rows: np.ndarray, members: np.ndarray, contenders: np.ndarray) -> None:
+        lines, columns = np.divmod(np.flatnonzero(contenders), len(members))
+        keys = self._sort_keys(rows[lines], members[columns])
+        lines, picks, keys = (values[keys > NO_MATCH] for values in (lines, members[columns], keys))
+        places = self.k + np.arange(len(lines)) - np.searchsorted(lines, lines)
+        # Complex numbers sort by their real part and then their imaginary one: best key first, then smallest id.
+        entries = np.full((len(rows), places.max(initial=self.k) + 1), complex(np.inf, _VACANT))
+        entries.real[:, : self.k], entries.imag[:, : self.k] = -self.keys[rows], self.picks[rows]
+        entries.real[lines, places], entries.imag[lines, places] = -keys, picks
+        best = np.sort(entries, axis=1, kind="stable")[:, : self.k]
+        self.keys[rows], self.picks[rows] = -best.real, best.imag

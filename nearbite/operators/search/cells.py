@@ -109,7 +109,8 @@ def _at_the_top(rows: DataFrame, name: str, describe: Callable[[np.ndarray], np.
 def _choose_cuts(sample: DataFrame, axes: range, tiered: bool) -> DataFrame:
     """Each cell's ``_axis`` and ``_cuts``. If ``tiered``, the strongest cell is always cut by strength again."""
     widths = ", ".join(f"struct(var_pop(_point[{axis}]) AS width, {axis} AS axis)" for axis in axes[1:])
-    chosen = sample.groupBy("_cell").agg(F.expr(f"if({tiered} AND _cell = 0, 0, array_max(array({widths})).axis) _axis"))
+    axis = F.expr(f"if({tiered} AND _cell = 0, 0, array_max(array({widths})).axis) AS _axis")
+    chosen = sample.groupBy("_cell").agg(axis)
     quartiles = F.percentile_approx(_along_axis(sample), [part / _PARTS for part in range(1, _PARTS)])
     return skew_join(sample, chosen, "_cell").groupBy("_cell", "_axis").agg(quartiles.alias("_cuts"))
 

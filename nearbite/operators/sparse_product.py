@@ -20,7 +20,7 @@ from nearbite.arrow import starts_group, whole_groups
 from nearbite.operators.hot_keys import with_shard
 from nearbite.operators.joins import skew_join
 from nearbite.operators.ranking import top_per_group
-from nearbite.workspace import materialize, side_by_side
+from nearbite.workspace import side_by_side
 
 ENTRIES_PER_SHARD = 50_000
 
@@ -42,7 +42,7 @@ def sparse_product(
 
     ``b`` is an integer. Returns ``a``, ``b``, ``product`` and ``n_common``, the number of terms, for the entries with
     at least ``min_common``. With ``k``, only the first entries of each ``a`` in :func:`best_products` order are
-    returned, with their ``rank``. Both inputs are read twice.
+    returned, with their ``rank``. Both inputs are read more than once.
     """
     (left, is_sharded), (right, _) = side_by_side(
         left.sparkSession,
@@ -56,24 +56,29 @@ def sparse_product(
         .selectExpr("via", "entries.b AS places", "entries.value AS weights")
     )
 
-    def multiply(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (_add_up(rows, k, min_common, off_diagonal) for rows in whole_groups(batches, ["a", "shard"]))
-
-    entries = (
-        skew_join(left, arrays, "via")
-        .selectExpr("a", "shard", "double(value)", "places", "weights")
-        .repartition("a", "shard")
-        .sortWithinPartitions("a", "shard")
-        .mapInArrow(multiply, f"a {dict(left.dtypes)['a']}, b bigint, product double, n_common bigint, rank int")
+    def entries_of(rows: DataFrame, k: int | None, min_common: int) -> DataFrame:
+        def multiply(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            return (_add_up(batch, k, min_common, off_diagonal) for batch in whole_groups(batches, ["a", "shard"]))
+
+        schema = f"a {dict(rows.dtypes)['a']}, b bigint, product double, n_common bigint"
+        return (
+            skew_join(rows, arrays, "via")
+            .selectExpr("a", "shard", "double(value)", "places", "weights")
+            .repartition("a", "shard")
+            .sortWithinPartitions("a", "shard")
+            .mapInArrow(multiply, f"{schema}, rank int" if k else schema)
+        )
+
+    whole = entries_of(left.where("shard = 0"), k, min_common)
+    if not is_sharded:
+        return whole
+    summed = (
+        entries_of(left.where("shard > 0"), None, 1)
+        .groupBy("a", "b")
+        .agg(F.sum("product").alias("product"), F.sum("n_common").alias("n_common"))
+        .where(F.col("n_common") >= min_common)
     )
-    if is_sharded:
-        entries = materialize(entries)
-        sums = entries.where("rank IS NULL").groupBy("a", "b")
-        sums = sums.agg(F.sum("product").alias("product"), F.sum("n_common").alias("n_common"))
-        sums = sums.where(F.col("n_common") >= min_common)
-        whole = entries.where("rank IS NOT NULL")
-        entries = whole.unionByName(best_products(sums, k) if k else sums, allowMissingColumns=True)
-    return entries if k else entries.drop("rank")
+    return whole.union(best_products(summed, k) if k else summed)
 
 
 def best_products(entries: DataFrame, k: int) -> DataFrame:
@@ -83,24 +88,29 @@ def best_products(entries: DataFrame, k: int) -> DataFrame:
 
 
 def _add_up(rows: pa.RecordBatch, k: int | None, min_common: int, off_diagonal: bool) -> pa.RecordBatch:
-    """The entries of some result rows. Those of a shard are all kept, and have no ``rank`` yet."""
+    """The entries of some whole result rows or shards."""
     starts = starts_group(rows, ["a", "shard"])
     origin, places = pc.list_parent_indices(rows["places"]).to_numpy(), rows["places"].flatten().to_numpy()
     terms = rows["value"].to_numpy()[origin] * rows["weights"].flatten().to_numpy()
-    width = places.max() + 1
+    columns, places = _compacted(places)
     cells, cell_of_term, n_common = np.unique(
-        (starts.cumsum() - 1)[origin] * width + places, return_inverse=True, return_counts=True
+        (starts.cumsum() - 1)[origin] * len(columns) + places, return_inverse=True, return_counts=True
     )
-    row, b, products = np.flatnonzero(starts)[cells // width], cells % width, np.bincount(cell_of_term, terms)
-    is_partial = rows["shard"].to_numpy()[row] > 0
-    is_wanted = is_partial | (n_common >= min_common)
-    kept = np.flatnonzero(is_wanted & (rows["a"].to_numpy()[row] != b) if off_diagonal else is_wanted)
-    if k:
-        kept = kept[np.lexsort((-np.rint(products[kept] * 10.0**_DECIMALS), row[kept]))]
-    ranks = 1 + np.arange(len(kept)) - np.searchsorted(row[kept], row[kept])
-    if k:
-        is_listed = is_partial[kept] | (ranks <= k)
-        kept, ranks = kept[is_listed], ranks[is_listed]
-    ranks = pa.array(ranks, pa.int32(), mask=is_partial[kept])
-    columns = [rows["a"].take(row[kept]), b[kept], products[kept], n_common[kept], ranks]
-    return pa.record_batch(columns, ["a", "b", "product", "n_common", "rank"])
+    kept = np.flatnonzero(n_common >= min_common)
+    row, b = np.flatnonzero(starts)[cells[kept] // len(columns)], columns[cells[kept] % len(columns)]
+    products = np.bincount(cell_of_term, terms)[kept]
+    entries = pa.record_batch({"b": b, "product": products, "n_common": n_common[kept]})
+    chosen = np.flatnonzero(rows["a"].to_numpy()[row] != b) if off_diagonal else np.arange(len(kept))
+    if not k:
+        return entries.take(chosen).add_column(0, "a", rows["a"].take(row[chosen]))
+    chosen = chosen[np.lexsort((-np.rint(products[chosen] * 10.0**_DECIMALS), row[chosen]))]
+    ranks = 1 + np.arange(len(chosen), dtype=np.int32) - np.searchsorted(row[chosen], row[chosen]).astype(np.int32)
+    chosen, ranks = chosen[ranks <= k], ranks[ranks <= k]
+    return entries.take(chosen).add_column(0, "a", rows["a"].take(row[chosen])).append_column("rank", pa.array(ranks))
+
+
+def _compacted(numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct ``numbers`` in order, and each one's place among them."""
+    encoded = pa.array(numbers).dictionary_encode()
+    distinct, places = np.unique(encoded.dictionary.to_numpy(), return_inverse=True)
+    return distinct, places[encoded.indices.to_numpy()]

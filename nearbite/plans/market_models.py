@@ -78,7 +78,8 @@ def _train_together(ratings: DataFrame, folders: dict[int, Output], als: AlsSett
     measured = {row.market_id: row.asDict() for row in errors(scored, "market_id").collect()}
 
     def finish(market_id: int) -> None:
-        folders[market_id].report(settings=asdict(als), n_train=n_train.get(market_id, 0), **measured.get(market_id, {}))
+        figures = measured.get(market_id, {})
+        folders[market_id].report(settings=asdict(als), n_train=n_train.get(market_id, 0), **figures)
 
     concurrently(spark, finish, folders)
 

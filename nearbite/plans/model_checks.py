@@ -49,7 +49,7 @@ def error_by_activity(spark: SparkSession, data: Data) -> DataFrame:
 
 
 def ranking_quality(spark: SparkSession, data: Data, *, output: Folder = None, k: int = 10) -> DataFrame:
-    """Judge each user's top ``k`` against the businesses of the model that they gave four stars or more.
+    """Measure each user's top ``k`` against the businesses of the model that they gave four stars or more.
 
     Writes ``quality.parquet``, and reports precision, recall and normalised gain averaged over the users.
     """

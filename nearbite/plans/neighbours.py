@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from nearbite.functions.vectors import norm
+from nearbite.functions.vectors import divided, norm
 from nearbite.models.factor_model import load_vectors
 from nearbite.operators.cooccurrence import also_liked, cosine_neighbours
 from nearbite.operators.matrix import rating_cells
@@ -22,7 +22,7 @@ def similar_restaurants(spark: SparkSession, data: Data, *, k: int = 10) -> Data
     directions = (
         businesses.withColumn("length", norm("features", rank))
         .where("length > 0")
-        .selectExpr("business_id", "transform(features, value -> value / length) AS vector")
+        .select("business_id", divided("features", "length", rank).alias("vector"))
     )
     neighbours = top_matches(directions, directions.toDF("neighbour_id", "vector"), Cosine(), k, exclude_self=True)
     return neighbours.withColumnRenamed("score", "similarity")

@@ -9,7 +9,8 @@ SIMILAR_RESTAURANTS = f"""
     pairs AS (
         SELECT a.business_id, b.business_id AS neighbour_id, list_cosine_similarity(a.traits, b.traits) AS similarity
         FROM vectors a, vectors b WHERE a.business_id != b.business_id)
-    SELECT business_id, rank, neighbour_id, similarity FROM {first_of_each("pairs", "business_id", _MOST_SIMILAR, 10)}"""
+    SELECT business_id, rank, neighbour_id, similarity
+    FROM {first_of_each("pairs", "business_id", _MOST_SIMILAR, 10)}"""
 
 CO_RATED_RESTAURANTS = f"""
     WITH cells AS (

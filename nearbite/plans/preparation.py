@@ -133,7 +133,7 @@ def train_test_split(spark: SparkSession, data: Data, *, output: Folder = None,
 
 
 def review_validation(spark: SparkSession, data: Data, *, output: Folder = None) -> DataFrame:
-    """Judge each review once: is it fit for training and, if not, what is the first thing wrong with it.
+    """Check each review once: is it fit for training and, if not, what is the first thing wrong with it.
 
     Writes ``clean_reviews.parquet`` and ``quarantine.parquet``, and reports the counts by status.
     """

@@ -11,9 +11,10 @@ from nearbite.models.biases import fit_biases
 from nearbite.operators.encoding import build_dictionaries, count_ids
 from nearbite.operators.graph import connected_components, dense_core
 from nearbite.operators.matrix import rating_cells, sparse_rows, wide_table
+from nearbite.operators.ratings import restaurant_reviews
 from nearbite.plans.inputs import read_restaurant_ratings, read_restaurant_visits
 from nearbite.sources.outputs import Folder, Output
-from nearbite.sources.tables import Data
+from nearbite.sources.tables import Data, read_tables
 from nearbite.workspace import discard, materialize
 
 
@@ -69,7 +70,8 @@ def rating_core(spark: SparkSession, data: Data, *, min_degree: int = 5) -> Data
 
 def rating_components(spark: SparkSession, data: Data) -> DataFrame:
     """Find the islands of users and restaurants that share no reviews; scores across two of them mean nothing."""
-    return connected_components(read_restaurant_visits(spark, data))
+    reviews = restaurant_reviews(*read_tables(spark, data, "reviews", "businesses"))
+    return connected_components(reviews.where("user_id IS NOT NULL"))
 
 
 def rating_biases(spark: SparkSession, data: Data, *, damping: float = 10.0) -> DataFrame:

@@ -39,8 +39,8 @@ RATING_COMPONENTS = f"""
         SELECT DISTINCT business_id, business_id FROM visits
         UNION ALL
         SELECT v.business_id, min(carried.component_id)
-        FROM (SELECT user_id, min(component_id) AS component_id FROM labels JOIN visits USING (business_id) GROUP BY ALL)
-            AS carried
+        FROM (SELECT user_id, min(component_id) FROM labels JOIN visits USING (business_id) GROUP BY ALL)
+            AS carried (user_id, component_id)
         JOIN visits v USING (user_id)
         JOIN recurring.labels held ON held.business_id = v.business_id
         WHERE carried.component_id < held.component_id

@@ -165,8 +165,8 @@ def implicit_recommendations(
     training, held_out = visits.where("stars > 0"), visits.where("stars = 0")
     model = fit(training, als)
     lists = out.table("recommendations", model.recommend(k, exclude=training))
-    n_foreseeable, n_hits = model.predict(held_out).join(lists, pair, "left").agg(F.count("*"), F.count("rank")).first()
-    out.report(settings=asdict(als), n_held_out=n_foreseeable, hit_rate=n_hits / n_foreseeable if n_foreseeable else None)
+    n_held_out, n_hits = model.predict(held_out).join(lists, pair, "left").agg(F.count("*"), F.count("rank")).first()
+    out.report(settings=asdict(als), n_held_out=n_held_out, hit_rate=n_hits / n_held_out if n_held_out else None)
     return lists
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nearbite.operators.encoding import SIDES, as_entities, new_entries
-from nearbite.operators.joins import stack
+from nearbite.operators.joins import skew_join, stack
 from nearbite.operators.ranking import latest_per_key
 from nearbite.operators.ratings import complete_ratings, distinct_reviews
 from nearbite.plans.inputs import REVIEW_KEYS
@@ -106,10 +106,11 @@ def current_ratings_upsert(spark: SparkSession, data: Data, *, output: Folder =
     stored, fresh = side_by_side(
         spark,
         lambda: table.starting_from(_current_ratings(past)),
-        lambda: Submissions.parse(submissions.join(applied, "submission_id", "left_anti")),
+        lambda: Submissions.parse(skew_join(submissions, applied, "submission_id", "left_anti")),
     )
     submitted = fresh.ratings().selectExpr("*", "1L AS n_versions")
-    versions = stored.join(submitted, _PAIR, "left_semi").unionByName(submitted, allowMissingColumns=True)
+    contested = stored.join(submitted.select(*_PAIR).distinct(), _PAIR, "left_semi")
+    versions = contested.unionByName(submitted, allowMissingColumns=True)
     table.upsert(_current_ratings(versions), applied_submissions=fresh.parsed.select("submission_id"))
     discard(fresh.parsed)
     out.report(**table.history.latest().read_report())

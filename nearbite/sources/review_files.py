@@ -51,25 +51,24 @@ def infer_column_types(files: DataFrame) -> DataFrame:
 
     Records with broken quoting or the wrong number of fields are not counted.
     """
-    layouts = _with_header(files.select("file_id", "content")).withColumn("n_fields", F.array_size("header"))
     cells = (
-        _one_row_per_record(layouts.drop("header"))
+        _one_row_per_record(_with_header(files.select("file_id", "content")))
         .withColumn("fields", once(split_fields(F.col("record"))))
-        .where("array_size(fields) = n_fields")
-        .select("file_id", F.expr("record_no = 0").alias("in_header"), F.posexplode("fields").alias("place", "field"))
-        .withColumn("text", field_text(F.col("field")))
-        .withColumn("value", F.expr("if(in_header, NULL, text)"))
+        .where("array_size(fields) = array_size(header)")
+        .select("file_id", "header", "record_no", F.posexplode("fields").alias("place", "field"))
+        .selectExpr("file_id", "place", "header[place] AS name", "if(record_no > 0, nullif(field, ''), NULL) AS value")
     )
-    columns = cells.groupBy("file_id", "place").agg(
-        F.expr("concat_ws('', collect_list(if(in_header, text, NULL)))").alias("column_name"),
+    # Most text is ruled out by its first character, before any pattern is tried.
+    could_be_typed = F.expr("value >= '-' AND value < ':'")
+    columns = cells.groupBy("file_id", "place", "name").agg(
         F.count("value").alias("n_values"),
-        *(F.count(parse_as(F.col("value"), name)).alias(f"n_{name}") for name in _INFERRED_TYPES),
+        *(F.count(F.when(could_be_typed, parse_as(F.col("value"), name))).alias(name) for name in _INFERRED_TYPES),
     )
-    fitting = [F.expr(f"if(n_values > 0 AND n_{name} = n_values, '{name}', NULL)") for name in _INFERRED_TYPES]
+    fitting = [F.expr(f"if(n_values > 0 AND `{name}` = n_values, '{name}', NULL)") for name in _INFERRED_TYPES]
     return columns.select(
         "file_id",
         (F.col("place") + 1).alias("column_no"),
-        "column_name",
+        F.coalesce(field_text(F.col("name")), F.lit("")).alias("column_name"),
         F.coalesce(*fitting, F.lit("string")).alias("inferred_type"),
         "n_values",
     )

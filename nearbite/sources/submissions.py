@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from nearbite.functions.json_values import identifier_at, integer_at, parse_document
 from nearbite.functions.planning import once
-from nearbite.workspace import materialize, session_settings, task_count
+from nearbite.workspace import materialize, session_settings
 
 # Of several submitted ratings for one user and business, the one that is greatest in these columns is the newest.
 RECENCY = ("sent_at", "submission_id", "entry_no")
@@ -46,10 +46,8 @@ class Submissions:
     @classmethod
     def parse(cls, submissions: DataFrame) -> Submissions:
         """Parse a table once for all views. A submission that was delivered several times counts once."""
-        spark = submissions.sparkSession
-        deliveries = submissions.repartition(task_count(spark), "submission_id").dropDuplicates(["submission_id"])
-        with session_settings(spark, JSON_SETTINGS):
-            return cls(materialize(parse_payloads(deliveries)))
+        with session_settings(submissions.sparkSession, JSON_SETTINGS):
+            return cls(materialize(parse_payloads(submissions.distinct())))
 
     def well_formed(self) -> DataFrame:
         """``submission_id``, ``sent_at``, ``user_id`` and the array ``entries``, which may be empty."""

@@ -9,7 +9,7 @@ header, except for the three raw inputs, where it holds the raw files themselves
 ``review_files`` and ``submissions``
     CSV files and JSON documents, one row per file. The id is a hash of its path, the time that of its last change.
 
-Rows of the raw inputs also carry ``source``, the file that they came from, so that quarantined text can be traced.
+Rows of raw files also carry ``source``, the file that they came from, so that quarantined text can be traced.
 """
 
 from __future__ import annotations
@@ -63,10 +63,8 @@ def signatures(spark: SparkSession, data: Data, *names: str) -> list[list]:
 def read_table(spark: SparkSession, data: Data, name: str) -> DataFrame:
     """Read the declared columns of one input table. Fails if the table or one of its columns is missing."""
     location = locate(spark, data, name)
-    if name not in _RAW_INPUTS:
+    if name not in _RAW_INPUTS or _is_parquet(location):
         return _read_columns(location, SCHEMAS[name])
-    if _is_parquet(location):
-        return _read_columns(location, SCHEMAS[name], _SOURCE)
     if name in _WHOLE_FILE_INPUTS:
         return _one_row_per_file(spark.read.text(location.path, wholetext=True), name)
     return _numbered_lines(spark.read.text(location.path))
@@ -85,8 +83,7 @@ def stream_table(spark: SparkSession, data: Data, name: str, options: Mapping[st
     watched = (location.parent / f"{{{location.name}}}" if location.is_file() else location).path
     reader = spark.readStream.options(**options)
     if _is_parquet(location):
-        rows = reader.schema(as_ddl(schema)).parquet(watched)
-        return rows.selectExpr(*schema, *([_SOURCE] if name in _RAW_INPUTS else []))
+        return reader.schema(as_ddl(schema)).parquet(watched)
     if name in _WHOLE_FILE_INPUTS:
         return _one_row_per_file(reader.text(watched, wholetext=True), name)
     layout = csv_files.in_header_order(spark, location.path, schema)
@@ -114,12 +111,12 @@ def _is_parquet(location: Location) -> bool:
     return location.name.endswith(".parquet")
 
 
-def _read_columns(location: Location, schema: Mapping[str, str], *extras: str) -> DataFrame:
+def _read_columns(location: Location, schema: Mapping[str, str]) -> DataFrame:
     if not _is_parquet(location):
         return csv_files.read_csv(location.spark, location.path, schema)
     rows = location.spark.read.parquet(location.path)
     require_columns(rows.columns, schema, location.path)
-    return rows.selectExpr(*(f"CAST({name} AS {data_type}) AS {name}" for name, data_type in schema.items()), *extras)
+    return rows.selectExpr(*(f"CAST({name} AS {data_type}) AS {name}" for name, data_type in schema.items()))
 
 
 def _one_row_per_file(files: DataFrame, name: str) -> DataFrame:

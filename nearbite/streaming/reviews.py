@@ -45,7 +45,9 @@ def stream_local_ratings(
     return batches.read_all("ratings", _RATINGS)
 
 
-def stream_restaurant_scores(spark: SparkSession, data: Data, *, output: Folder = None, pace: Pace = Pace()) -> DataFrame:
+def stream_restaurant_scores(
+    spark: SparkSession, data: Data, *, output: Folder = None, pace: Pace = Pace()
+) -> DataFrame:
     """Keep every restaurant's rating count, mean stars and latest review date current in the table ``scores``."""
     out = Output(spark, output)
     scores = KeyedTable(out / "scores", ["business_id"])

@@ -32,12 +32,19 @@ _ADAPTIVE = "spark.sql.adaptive.enabled"
 
 @dataclass(frozen=True)
 class Pace:
-    """How many files a batch takes at most, and how often to look for more. Without ``poll_seconds``, a stream ends
-    when it has caught up."""
+    """How many files a batch takes at most, and how often to look for more.
+
+    Without ``poll_seconds``, a stream ends when it has caught up.
+    """
 
     files_per_batch: int = 1_000
     poll_seconds: int | None = None
 
+    def trigger(self) -> dict:
+        if self.poll_seconds is None:
+            return {"availableNow": True}
+        return {"processingTime": f"{self.poll_seconds} seconds"}
+
 
 def arrivals(spark: SparkSession, data: Data, name: str, pace: Pace) -> DataFrame:
     """The input table ``name`` as a stream."""
@@ -76,9 +83,8 @@ def append_to_table(rows: DataFrame, out: Output, pace: Pace, name: str) -> Data
 
 
 def _run(writer: DataStreamWriter, out: Output, pace: Pace) -> None:
-    trigger = {"availableNow": True} if pace.poll_seconds is None else {"processingTime": f"{pace.poll_seconds} seconds"}
     with session_settings(out.spark, _STREAM_SETTINGS):
-        query = writer.trigger(**trigger).option("checkpointLocation", (out.location / "checkpoint").path).start()
+        query = writer.trigger(**pace.trigger()).start(checkpointLocation=(out.location / "checkpoint").path)
     try:
         query.awaitTermination()
     finally:

@@ -30,7 +30,9 @@ _ANSWERS = (
 )
 
 
-def stream_submitted_ratings(spark: SparkSession, data: Data, *, output: Folder = None, pace: Pace = Pace()) -> DataFrame:
+def stream_submitted_ratings(
+    spark: SparkSession, data: Data, *, output: Folder = None, pace: Pace = Pace()
+) -> DataFrame:
     """Keep each app user's latest rating of each business in the table ``ratings``.
 
     A late submission never overwrites a newer rating. Each upsert has its malformed payloads beside it.

@@ -18,6 +18,9 @@ from nearbite.location import Location, ScratchLocation
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
+# Without dictionaries a table is quicker to write, and its size on disk says more about its size in memory.
+_SCRATCH_OPTIONS = {"parquet.enable.dictionary": "false", "mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
+
 _scope: ContextVar[list[ScratchLocation]] = ContextVar("scratch_scope")
 _folder_of: WeakKeyDictionary[DataFrame, ScratchLocation] = WeakKeyDictionary()
 
@@ -62,7 +65,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     the optimizer its true size, so the estimates of an iterative job do not compound.
     """
     folder = scratch_folder(rows.sparkSession)
-    rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(folder.path)
+    rows.write.options(**_SCRATCH_OPTIONS).parquet(folder.path)
     table = rows.sparkSession.read.schema(rows.schema).parquet(folder.path)
     _folder_of[table] = folder
     return table

@@ -29,3 +29,9 @@ def scorable(held_out: pd.DataFrame, training: pd.DataFrame) -> pd.DataFrame:
 
 def rmse(stars, predicted) -> float:
     return float(np.sqrt(np.mean(np.square(np.asarray(stars, float) - np.asarray(predicted, float)))))
+
+
+def best_of(scores: np.ndarray, k: int) -> list[tuple]:
+    """Each row's ``k`` greatest finite entries as (row, rank, column). Ties go to the earlier column."""
+    order = np.argsort(-scores, axis=1, kind="stable")[:, :k]
+    return [(s, rank + 1, c) for s, row in enumerate(order) for rank, c in enumerate(row) if scores[s, c] > -np.inf]

@@ -8,7 +8,6 @@ from pathlib import Path
 import duckdb
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
 
 from nearbite.sources.schemas import SCHEMAS
 
@@ -26,10 +25,6 @@ def frame(sql: str, folder: Path | str) -> pd.DataFrame:
     return run_sql(sql, folder).to_pandas()
 
 
-def assert_matches_sql(result: DataFrame, sql: str, folder: Path | str) -> None:
-    assert_same_table(result.toArrow(), run_sql(sql, folder))
-
-
 def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
     """Equal columns, types and rows in any order. Doubles agree to nine digits, or to a tenth of a millionth."""
     assert [(field.name, field.type) for field in actual.schema] == [(f.name, f.type) for f in expected.schema]
@@ -39,11 +34,6 @@ def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
     assert len(actual_rows) == len(expected_rows)
 
 
-def rows_of(result: DataFrame) -> list[tuple]:
-    """The rows as plain tuples, sorted."""
-    return _sorted_rows(result.toArrow())
-
-
 def _sorted_rows(table: pa.Table) -> list[tuple]:
     sortable = [field for field in table.schema if not pa.types.is_nested(field.type)]
     exact_first = sorted(sortable, key=lambda field: pa.types.is_floating(field.type))

@@ -31,10 +31,9 @@ def by_key(vectors, key: str) -> dict:
     return {row[key]: np.array(row.features) for row in vectors.collect()}
 
 
-@pytest.mark.parametrize(
-    "als", [ALS, replace(ALS, nonnegative=True), replace(ALS, implicit=True, alpha=2)], ids=["plain", "nonnegative", "implicit"]
-)
-def test_an_iteration_that_splits_hot_ids_equals_one_of_mllib(spark, ratings, als):
+@pytest.mark.parametrize("variant", [{}, {"nonnegative": True}, {"implicit": True, "alpha": 2}], ids=str)
+def test_an_iteration_that_splits_hot_ids_equals_one_of_mllib(spark, ratings, variant):
+    als = replace(ALS, **variant)
     whole, split = (CodedRatings.of(spark.createDataFrame(ratings), limit) for limit in (10_000, 200))
     assert split.hot_sides == {"user", "business"} and not whole.hot_sides
 

@@ -13,6 +13,7 @@ import pyarrow.parquet as pq
 NIGHT = datetime(2025, 3, 9, 2, 30)
 TICK = timedelta(microseconds=1)
 HOUR = timedelta(hours=1)
+LEAP_DAY = date(2020, 2, 29)
 FIRST_ID = 10**12
 
 BUSINESSES = [
@@ -28,14 +29,14 @@ BUSINESSES = [
     ("odd-nan", "Not a number", None, nan, nan, "Restaurants"),
     ("odd-inf", "Infinite", None, 45.39, inf, "Restaurants"),
     ("odd-north", "Beyond the pole", None, 90.5, 0.0, "Restaurants"),
-    ("odd-￮", None, None, None, None, "Restaurants"),
+    ("odd-\uffee", None, None, None, None, "Restaurants"),
     ("odd-\U0001f35c", "Sorts last by code point", None, 45.401, -73.481, "Restaurants"),
     ("odd-untagged", "", None, 45.4, -73.5, ""),
 ]
 
-_TEXTS = ["", " ", '"', '""', "\\", '\\"', "a\r\nb\n", "\r", "\n\n", "#no comment", "﻿mark", "\t,", "null", "x" * 99]
+_TEXTS = ["", " ", '"', '""', "\\", '\\"', "a\r\nb\n", "\r", "\n\n", "#note", "\ufeffa", "\t,", "null", "x" * 99]
 REVIEWS = [
-    *((f"odd-text-{n}", "odd-user", "odd-centre", 5, date(2020, 2, 29), text, 0, 0, 0) for n, text in enumerate(_TEXTS)),
+    *((f"odd-text-{n}", "odd-user", "odd-centre", 5, LEAP_DAY, text, 0, 0, 0) for n, text in enumerate(_TEXTS)),
     *((f"odd-each-{n}", "odd-centre", row[0], 4, None, None, None, None, None) for n, row in enumerate(BUSINESSES)),
     *[("odd-copied", "ODD-USER", "ODD-CENTRE", 6, date(1999, 12, 31), "twice", -1, 0, 2**31 - 1)] * 2,
     ("odd-plus", "odd-zero-sum", "odd-seam", 1, date(2024, 1, 1), None, 0, 0, 0),
@@ -132,7 +133,7 @@ ODD_ROWS = {
     "rec_requests": [(number, *request) for number, request in enumerate(REQUESTS, FIRST_ID)] * 2,
     "markets": [(FIRST_ID, "A continent", 40.0, -100.0, 2_500.0)],
     "saved_user_keys": list(zip(_LARGE_CODES, ("odd-user", "ODD-USER"))),
-    "saved_business_keys": list(zip(_LARGE_CODES, ("odd-￮", "odd-\U0001f35c"))),
+    "saved_business_keys": list(zip(_LARGE_CODES, ("odd-\uffee", "odd-\U0001f35c"))),
     "saved_user_factors": [(_LARGE_CODES[0], [-1.0] * 10), (_LARGE_CODES[1], [0.0] * 10), (FIRST_ID, [1.0] * 10)],
     "saved_business_factors": [(code, [3.0] + [0.0] * 9) for code in (*_LARGE_CODES, FIRST_ID)],
 }

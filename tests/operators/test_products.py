@@ -9,7 +9,7 @@ import pytest
 from nearbite.operators.cooccurrence import ProlificUsers, also_liked, cosine_neighbours
 from nearbite.operators.set_similarity import similar_users
 from nearbite.operators.sparse_product import sparse_product
-from tests.operators.test_search import best_of
+from tests.algebra import best_of
 from tests.runs import settings
 
 PROLIFIC = ProlificUsers(min_cells=30, limit=3)

@@ -16,6 +16,7 @@ from nearbite.operators.nearest import best_in_radius, nearest_in_radius, neares
 from nearbite.operators.search import Cosine, DotProduct, SearchLimits, top_matches
 from nearbite.operators.search.block import search_block
 from nearbite.operators.search.cells import Cells
+from tests.algebra import best_of
 
 ONE_CELL = SearchLimits()
 MANY_CELLS = SearchLimits(candidates_per_task=300, seekers_per_task=150)
@@ -26,17 +27,12 @@ def table(name: str, vectors: np.ndarray) -> pa.Table:
     return pa.table({name: np.arange(len(vectors)), "vector": from_matrix(vectors.astype(float))})
 
 
-def best_of(scores: np.ndarray, k: int) -> list[tuple]:
-    order = np.argsort(-scores, axis=1, kind="stable")[:, :k]
-    return [(s, rank + 1, c) for s, row in enumerate(order) for rank, c in enumerate(row) if scores[s, c] > -np.inf]
-
-
 def places_in(matches, candidate: str = "candidate") -> list[tuple]:
     return sorted(map(tuple, matches.select("seeker", "rank", candidate).collect()))
 
 
 @settings(max_examples=40, deadline=None, database=None)
-@given(st.integers(0, 10**6), st.integers(1, 3_000), st.integers(1, 6), st.integers(1, 12), st.sampled_from([1, 3, 500]))
+@given(st.integers(0, 999), st.integers(1, 3_000), st.integers(1, 6), st.integers(1, 12), st.sampled_from([1, 3, 500]))
 def test_a_block_is_searched_exactly_however_many_scores_tie(seed, n_candidates, size, k, spread):
     random = np.random.default_rng(seed)
     seekers, candidates = (random.integers(-spread, spread + 1, (n, size)) for n in (40, n_candidates))
@@ -102,9 +98,10 @@ def test_cells_stay_bounded_and_few_are_visited_when_a_third_of_the_candidates_a
     candidates[::3] = 0.5
     cells = Cells.of(spark.createDataFrame(table("candidate", candidates)), len(candidates), DotProduct(), 600)
     floors = pa.array(np.sort(seekers @ candidates.T, axis=1)[:, -5])
+    with_floors = spark.createDataFrame(table("seeker", seekers).append_column("floor", floors))
 
     sizes = cells.candidates.groupBy("_cell").count().toPandas()["count"]
-    stops = cells.worth_a_visit(cells.admit(spark.createDataFrame(table("seeker", seekers).append_column("floor", floors))))
+    stops = cells.worth_a_visit(cells.admit(with_floors))
 
     assert len(sizes) == 64 and sizes.max() <= 600
     assert stops.count() <= 2 * len(seekers)
@@ -131,8 +128,8 @@ def all_distances(seekers, candidates, spherical: bool) -> np.ndarray:
     a = seekers.select("seeker", position(spherical=spherical).alias("a"))
     b = candidates.select("candidate", position(spherical=spherical).alias("b"))
     pairs = a.crossJoin(b).select("seeker", "candidate", (great_circle_km if spherical else geodesic_km)("a", "b"))
-    in_order = pairs.toDF("seeker", "candidate", "km").toArrow().sort_by([("seeker", "ascending"), ("candidate", "ascending")])
-    return np.array(in_order["km"].to_pylist()).reshape(seekers.count(), -1)
+    in_order = pairs.toDF("seeker", "candidate", "km").toArrow().to_pandas().sort_values(["seeker", "candidate"])
+    return np.array(in_order.km).reshape(seekers.count(), -1)
 
 
 @pytest.fixture(scope="module")

@@ -26,8 +26,8 @@ def rims(spark):
     for number, circle in enumerate(CIRCLES):
         for margin in (-1e-5, 1e-5):
             ring = walk(circle.latitude, circle.longitude, np.arange(0.0, 360, 5), circle.radius_km + margin, steps=200)
-            rings.append(pd.DataFrame({"latitude": ring[0], "longitude": ring[1], "ring": number, "inside": margin < 0}))
-    return spark.createDataFrame(pd.concat(rings))
+            rings.append({"latitude": ring[0], "longitude": ring[1], "ring": number, "inside": margin < 0})
+    return spark.createDataFrame(pd.concat(map(pd.DataFrame, rings)))
 
 
 @pytest.mark.parametrize("number", range(len(CIRCLES)))
@@ -46,5 +46,5 @@ def test_points_join_exactly_the_circles_that_hold_them(spark, rims):
 def test_category_and_bounding_box_reach_the_scan(spark, tables):
     plan = plan_of(local_restaurants(read_table(spark, tables, "businesses"), LOCAL))
     (pushed,) = (line for line in plan.splitlines() if line.startswith("PushedFilters"))
-    for condition in ("StringContains(categories", "GreaterThanOrEqual(latitude,45.2", "LessThanOrEqual(longitude,-73.2"):
+    for condition in ("Contains(categories", "GreaterThanOrEqual(latitude,45.2", "LessThanOrEqual(longitude,-73.2"):
         assert condition in pushed

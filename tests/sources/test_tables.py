@@ -23,7 +23,8 @@ def test_csv_columns_are_found_by_name(spark, tmp_path):
     header = "categories,city,longitude,latitude,neighborhood,name,business_id"
     (tmp_path / "businesses.csv").write_text(f'{header}\nRestaurants,Velmorin,2,1.5,," A ""B"",\nC",007\n')
     assert read_table(spark, tmp_path, "businesses").collect() == [("007", ' A "B",\nC', None, 1.5, 2.0, "Restaurants")]
-    assert read_csv(spark, str(tmp_path / "businesses.csv")).dtypes[2:4] == [("longitude", "int"), ("latitude", "double")]
+    inferred = read_csv(spark, str(tmp_path / "businesses.csv"))
+    assert inferred.dtypes[2:4] == [("longitude", "int"), ("latitude", "double")]
 
 
 def test_a_missing_column_or_table_fails(spark, tables, tmp_path):
