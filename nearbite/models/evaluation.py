@@ -10,8 +10,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from nearbite.models.factor_model import FactorModel
-from nearbite.models.settings import AlsSettings
-from nearbite.models.training import fit
 from nearbite.operators.encoding import SIDES
 from nearbite.operators.joins import skew_join
 
@@ -50,12 +48,11 @@ class FitQuality:
         ]
 
 
-def fit_and_measure(ratings: DataFrame, settings: AlsSettings) -> tuple[FactorModel, FitQuality]:
-    """Train on the ratings marked ``is_train``, and measure the model on those and on the rest in one pass."""
-    model = fit(ratings.where("is_train"), settings)
+def measure_fit(model: FactorModel, ratings: DataFrame) -> FitQuality:
+    """Measure a model on the ratings marked ``is_train`` and on the rest, in one pass."""
     measured = {row.is_train: row.asDict() for row in errors(model.score(ratings), "is_train").collect()}
     train, test = measured.get(True, {}), measured.get(False, {})
-    return model, FitQuality(
+    return FitQuality(
         train.get("n_scored", 0), test.get("n_scored", 0), test.get("n_dropped", 0), train.get("rmse"), test.get("rmse")
     )
 

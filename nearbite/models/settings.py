@@ -33,4 +33,4 @@ QUICK = AlsSettings()
 # The middle of the tuning grid, which predicts held-out ratings well.
 REGULARISED = AlsSettings(rank=13, max_iter=19, reg_param=0.18, nonnegative=True)
 # For counts of visits in place of stars.
-IMPLICIT = AlsSettings(max_iter=8, reg_param=1.0, implicit=True, alpha=5.0)
+IMPLICIT = AlsSettings(reg_param=3.0, implicit=True, alpha=20.0)

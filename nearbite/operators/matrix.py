@@ -7,8 +7,10 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# A sparse row is written in segments of this many columns, which bounds the arrays that one record holds.
-SEGMENT_WIDTH = 2**20
+from nearbite.operators.encoding import Dictionaries
+from nearbite.operators.joins import skew_join
+
+CELLS_PER_RECORD = 1_000_000
 
 
 def rating_cells(ratings: DataFrame) -> DataFrame:
@@ -16,14 +18,18 @@ def rating_cells(ratings: DataFrame) -> DataFrame:
     return ratings.groupBy("user_id", "business_id").agg(F.sum("stars").alias("stars_sum"))
 
 
-def sparse_rows(coded_cells: DataFrame, size: int, segment_width: int = SEGMENT_WIDTH) -> DataFrame:
-    """Each user's row as ``size``, ascending ``indices`` and ``values``.
+def sparse_rows(coded_cells: DataFrame, axes: Dictionaries, cells_per_record: int = CELLS_PER_RECORD) -> DataFrame:
+    """Each user's row as ``size``, ascending ``indices`` and ``values``, in one record whose ``segment`` is 0.
 
-    A matrix up to ``segment_width`` columns wide has one record per user. A wider one has a record for each ``segment``
-    in which the user has ratings.
+    The row of a user with more than ``cells_per_record`` ratings is cut into numbered segments of that many columns.
     """
+    segment, size = "0L", axes.sizes["business"]
+    if axes.most_rows["user"] > cells_per_record:
+        prolific = axes.of("user", "n_rows").where(f"n_rows > {cells_per_record}").drop("user_id")
+        coded_cells = skew_join(coded_cells, prolific, "user_idx", "left")
+        segment = f"if(n_rows IS NULL, 0, business_idx DIV {cells_per_record})"
     return (
-        coded_cells.groupBy("user_idx", F.expr(f"business_idx DIV {segment_width}").alias("segment"))
+        coded_cells.groupBy("user_idx", F.expr(segment).alias("segment"))
         .agg(F.expr("sort_array(collect_list(struct(business_idx, stars_sum)))").alias("cells"))
         .selectExpr(
             "user_idx", "segment", f"{size}L AS size", "cells.business_idx AS indices", "cells.stars_sum AS `values`"

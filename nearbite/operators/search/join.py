@@ -25,7 +25,7 @@ from nearbite.operators.ranking import top_per_group
 from nearbite.operators.search.block import search_block
 from nearbite.operators.search.cells import Cells
 from nearbite.operators.search.rankings import Ranking
-from nearbite.workspace import materialize, materialize_measured, side_by_side, task_count
+from nearbite.workspace import materialize, materialize_measured, side_by_side
 
 # A party smaller than this is not worth its own copy of a cell.
 _SMALLEST_PARTY = 1_000
@@ -138,7 +138,7 @@ class _Search:
         return visitors.groupBy(*keys).cogroup(copies.groupBy(*keys)).applyInArrow(search, schema)
 
     def _party_size(self, seekers: DataFrame, n_seekers: int) -> int:
-        even_share = math.ceil(n_seekers / task_count(seekers.sparkSession))
+        even_share = math.ceil(n_seekers / seekers.sparkSession.sparkContext.defaultParallelism)
         return min(self.limits.seekers_per_task, max(_SMALLEST_PARTY, even_share))
 
     def _with_excluded(self, seekers: DataFrame, candidates: DataFrame, *cell: str) -> DataFrame:

@@ -8,9 +8,10 @@ from dataclasses import asdict, fields
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from nearbite.models.evaluation import FitQuality, fit_and_measure
+from nearbite.models.evaluation import FitQuality, measure_fit
 from nearbite.models.factor_model import FactorModel
 from nearbite.models.settings import QUICK, AlsSettings
+from nearbite.models.training import fit
 from nearbite.operators.ratings import LOCAL, Split, complete_ratings, local_restaurants, reviews_per_listing
 from nearbite.operators.spatial import Circle
 from nearbite.plans.inputs import REVIEW_KEYS
@@ -72,7 +73,7 @@ def _store_restaurants(folder: Output, data: Data, area: Circle) -> None:
 
 
 def _store_reviews(folder: Output, data: Data) -> None:
-    store_records(spread_out(read_table(folder.spark, data, "review_files")), folder)
+    store_records(read_table(folder.spark, data, "review_files"), folder)
 
 
 def _store_ratings(folder: Output, reviews: Output, restaurants: Output, split: Split) -> None:
@@ -81,8 +82,9 @@ def _store_ratings(folder: Output, reviews: Output, restaurants: Output, split:
 
 
 def _store_model(folder: Output, ratings: Output, als: AlsSettings) -> None:
-    model, quality = fit_and_measure(ratings.read("ratings"), als)
-    folder.tables(**model.tables())
+    rows = ratings.read("ratings")
+    model = fit(rows.where("is_train"), als)
+    quality, _ = side_by_side(folder.spark, lambda: measure_fit(model, rows), lambda: folder.tables(**model.tables()))
     folder.figures.update(settings=asdict(als), **asdict(quality))
 
 

@@ -10,7 +10,7 @@ from nearbite.plans.inputs import read_submissions
 from nearbite.sources import business_lines, review_files
 from nearbite.sources.csv_files import read_csv
 from nearbite.sources.outputs import Folder, Output, counts_by
-from nearbite.sources.schemas import BUSINESS, REVIEW
+from nearbite.sources.schemas import BUSINESS, REVIEW, SCHEMAS
 from nearbite.sources.tables import Data, read_table
 from nearbite.workspace import spread_out
 
@@ -18,11 +18,12 @@ from nearbite.workspace import spread_out
 def business_csv_ingest(spark: SparkSession, data: Data, *, output: Folder = None) -> DataFrame:
     """Load a release of the business listing from CSV lines, with a status for each line.
 
-    Writes the typed rows to ``release.parquet``, and all other lines with their text to ``quarantine.parquet``.
+    Writes the typed rows to ``release.parquet``, and the unsound lines with their text to ``quarantine.parquet``.
     """
     out = Output(spark, output)
     lines = business_lines.parse_business_lines(spread_out(read_table(spark, data, "business_lines")))
-    lines = out.sift(lines, "status = 'ok'", "release", "quarantine", **counts_by("status", business_lines.STATUSES))
+    tables = {"release": "status = 'ok'", "headers": "status = 'header'"}
+    lines = out.sift(lines, tables, **counts_by("status", business_lines.STATUSES))
     out.report()
     return lines.select("line_id", "status", *BUSINESS)
 
@@ -30,12 +31,12 @@ def business_csv_ingest(spark: SparkSession, data: Data, *, output: Folder = Non
 def review_csv_ingest(spark: SparkSession, data: Data, *, output: Folder = None) -> DataFrame:
     """Load review CSV files, whose texts span lines and whose headers drift, with a status for each record.
 
-    Writes the typed rows to ``reviews.parquet``, and all other records with their text to ``quarantine.parquet``.
+    Writes the typed rows to ``reviews.parquet``, and the unsound records with their text to ``quarantine.parquet``.
     """
     out = Output(spark, output)
-    records = review_files.store_records(spread_out(read_table(spark, data, "review_files")), out)
+    records = review_files.store_records(read_table(spark, data, "review_files"), out)
     out.report()
-    return records.select("file_id", "record_no", "status", *REVIEW)
+    return records.where("record_no > 0").select("file_id", "record_no", "status", *REVIEW)
 
 
 def json_ratings_ingest(spark: SparkSession, data: Data, *, output: Folder = None) -> DataFrame:
@@ -73,7 +74,15 @@ def reviews_csv_export(spark: SparkSession, data: Data, *, output: Folder = None
 
     Every value comes back unchanged, except that an empty text comes back as null.
     """
-    out = Output(spark, output)
-    (path,) = out.csv(reviews=read_table(spark, data, "reviews"))
+    return _export(Output(spark, output), data, "reviews")
+
+
+def listing_csv_export(spark: SparkSession, data: Data, *, output: Folder = None) -> DataFrame:
+    """Write the business listing to ``businesses.csv``, and return what reading those files gives."""
+    return _export(Output(spark, output), data, "businesses")
+
+
+def _export(out: Output, data: Data, name: str) -> DataFrame:
+    (path,) = out.csv(**{name: read_table(out.spark, data, name)})
     out.report()
-    return read_csv(spark, path, REVIEW)
+    return read_csv(out.spark, path, SCHEMAS[name])

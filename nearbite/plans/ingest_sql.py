@@ -121,3 +121,8 @@ REVIEWS_CSV_EXPORT = """
         nullif(review_id, '') AS review_id, nullif(user_id, '') AS user_id, nullif(business_id, '') AS business_id,
         nullif(text, '') AS text)
     FROM reviews"""
+
+LISTING_CSV_EXPORT = """
+    SELECT * REPLACE (
+        nullif(name, '') AS name, nullif(neighborhood, '') AS neighborhood, nullif(categories, '') AS categories)
+    FROM businesses"""

@@ -78,7 +78,7 @@ def user_home_market(spark: SparkSession, data: Data) -> DataFrame:
 
 
 def approx_distinct_raters(spark: SparkSession, data: Data) -> DataFrame:
-    """Estimate each market's distinct restaurant reviewers, by year and over ``all`` time, to size its model.
+    """Estimate each market's distinct restaurant raters, by year and over ``all`` time, to size its model.
 
     Each year has a HyperLogLog sketch, and the overall figure comes from their union, so no user id is shuffled.
     """

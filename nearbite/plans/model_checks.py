@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from nearbite.models.evaluation import errors, list_quality
 from nearbite.operators.encoding import SIDES
 from nearbite.operators.joins import skew_join
-from nearbite.operators.ratings import LIKED, complete_ratings, review_counts
+from nearbite.operators.ratings import LIKED, Split, complete_ratings, review_counts
 from nearbite.plans.inputs import REVIEW_KEYS, read_model_with
 from nearbite.sources.outputs import Folder, Output
 from nearbite.sources.tables import Data
@@ -36,6 +36,12 @@ def saved_model_rmse(spark: SparkSession, data: Data) -> DataFrame:
     return errors(model.score(reviews.where("stars IS NOT NULL"))).select("rmse", "n_scored", "n_dropped")
 
 
+def held_out_rmse(spark: SparkSession, data: Data, *, split: Split = Split()) -> DataFrame:
+    """Measure the saved model's errors on the held-out reviews only: the fair test of one trained with this split."""
+    model, reviews = read_model_with(spark, data, "reviews")
+    return errors(model.score(reviews.where(F.isnotnull("stars") & ~split.is_train())))
+
+
 def error_by_activity(spark: SparkSession, data: Data) -> DataFrame:
     """Show how error and cold-start loss vary between rare and frequent users and businesses.
 

@@ -1,6 +1,8 @@
 """The results of :mod:`.model_checks` in DuckDB SQL."""
 
-from nearbite.plans.shared_sql import ERRORS, MODEL_BUSINESSES, MODEL_USERS, scored, top_lists
+from nearbite.plans.shared_sql import ERRORS, IS_TRAIN, MODEL_BUSINESSES, MODEL_USERS, scored, top_lists
+
+_MAE = "avg(abs(stars - prediction)) AS mae"
 
 PREDICT_RATINGS = f"""
     SELECT review_id, user_id, business_id, stars, prediction FROM {scored("reviews")} WHERE prediction IS NOT NULL"""
@@ -12,8 +14,10 @@ SORTED_PREDICTIONS = f"""
 SAVED_MODEL_RMSE = f"""
     SELECT rmse, n_scored, n_dropped FROM (SELECT {ERRORS} FROM {scored("reviews")} WHERE stars IS NOT NULL)"""
 
+HELD_OUT_RMSE = f"SELECT {ERRORS}, {_MAE} FROM {scored('reviews')} WHERE stars IS NOT NULL AND NOT {IS_TRAIN}"
+
 ERROR_BY_ACTIVITY = f"""
-    SELECT user_band, business_band, {ERRORS}, avg(abs(stars - prediction)) AS mae
+    SELECT user_band, business_band, {ERRORS}, {_MAE}
     FROM (
         SELECT *, (10 ^ floor(log10(count(*) OVER (PARTITION BY user_id) + 0.5)))::BIGINT AS user_band,
             (10 ^ floor(log10(count(*) OVER (PARTITION BY business_id) + 0.5)))::BIGINT AS business_band

@@ -58,7 +58,7 @@ def indexed_local_ratings(
     out = Output(spark, output)
     reviews, businesses = read_tables(spark, data, "reviews", "businesses")
     if review_limit is not None:
-        reviews = materialize(reviews.orderBy("review_id").limit(review_limit).select(*RATING))
+        reviews = materialize(first_reviews(spark, data, sample_size=review_limit))
     reviews = reviews.where("user_id IS NOT NULL")
     user_codes, business_codes = side_by_side(
         spark,
@@ -149,11 +149,16 @@ def review_validation(spark: SparkSession, data: Data, *, output: Folder = None)
         ELSE 'bad_stars' END AS status"""
     judged = skew_join(copies, listed, "business_id", "left").selectExpr(*REVIEW_KEYS, "stars", status, "n_copies")
     counts = counts_by("status", _VALIDATION_STATUSES)
-    judged = out.sift(judged, "status = 'ok'", "clean_reviews", "quarantine", **counts)
+    judged = out.sift(judged, {"clean_reviews": "status = 'ok'"}, **counts)
     out.report()
     return judged
 
 
+def first_reviews(spark: SparkSession, data: Data, *, sample_size: int = SAMPLE_SIZE) -> DataFrame:
+    """Take the ids and stars of the first reviews by id, of any business, as the input of a trial run."""
+    return read_table(spark, data, "reviews").select(*REVIEW_KEYS, "stars").orderBy("review_id").limit(sample_size)
+
+
 def rating_triples(spark: SparkSession, data: Data) -> DataFrame:
     """Strip all reviews of their id, date, text and votes, which leaves user, business and stars."""
     return read_table(spark, data, "reviews").drop("review_id", "date", "text", "useful", "funny", "cool")

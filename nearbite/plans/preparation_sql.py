@@ -40,6 +40,8 @@ REVIEW_VALIDATION = """
         n_copies
     FROM (SELECT review_id, user_id, business_id, stars, count(*) AS n_copies FROM reviews GROUP BY ALL)"""
 
+FIRST_REVIEWS = "SELECT review_id, user_id, business_id, stars FROM reviews ORDER BY review_id LIMIT 10000"
+
 RATING_TRIPLES = "SELECT user_id, business_id, stars FROM reviews"
 
 REVIEWS_WITH_RESTAURANTS = f"""

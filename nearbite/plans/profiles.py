@@ -27,7 +27,7 @@ def filled_review_counts(spark: SparkSession, data: Data) -> DataFrame:
     return stack(filled_counts(rows).select(F.lit(stage).alias("stage"), "*") for stage, rows in stages.items())
 
 
-def reviewer_count(spark: SparkSession, data: Data) -> DataFrame:
+def rater_count(spark: SparkSession, data: Data) -> DataFrame:
     """Count exactly how many different users wrote the reviews of restaurants, and how many reviews have a user."""
     reviews = restaurant_reviews(*read_tables(spark, data, "reviews", "businesses"))
     return reviews.agg(F.count("user_id").alias("n_reviews"), F.count_distinct("user_id").alias("n_users"))

@@ -31,7 +31,7 @@ FILLED_REVIEW_COUNTS = " UNION ALL ".join(
     for name in REVIEW
 )
 
-REVIEWER_COUNT = f"SELECT count(user_id) AS n_reviews, count(DISTINCT user_id) AS n_users FROM {RESTAURANT_REVIEWS}"
+RATER_COUNT = f"SELECT count(user_id) AS n_reviews, count(DISTINCT user_id) AS n_users FROM {RESTAURANT_REVIEWS}"
 
 FILTER_FUNNEL = " UNION ALL ".join(
     f"""

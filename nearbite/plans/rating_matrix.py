@@ -31,7 +31,7 @@ def sparse_rating_matrix(spark: SparkSession, data: Data, *, output: Folder = No
     cells = axes.encode(rating_cells(ratings)).select("user_idx", "business_idx", "user_id", "business_id", "stars_sum")
     cells = out.table("cells", cells)
     discard(ratings)
-    out.tables(user_rows=sparse_rows(cells, n_businesses), **axes.tables())
+    out.tables(user_rows=sparse_rows(cells, axes), **axes.tables())
     out.report(n_ratings=axes.total_rows["user"], n_users=n_users, n_businesses=n_businesses)
     return cells.selectExpr("*", f"{n_users}L AS n_users", f"{n_businesses}L AS n_businesses")
 

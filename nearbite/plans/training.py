@@ -8,7 +8,7 @@ from dataclasses import asdict
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from nearbite.models.evaluation import fit_and_measure
+from nearbite.models.evaluation import measure_fit
 from nearbite.models.factor_model import FactorModel, load_vectors
 from nearbite.models.settings import IMPLICIT, QUICK, REGULARISED, AlsSettings
 from nearbite.models.training import CodedRatings, fit
@@ -16,7 +16,13 @@ from nearbite.operators.encoding import as_entities
 from nearbite.operators.joins import skew_join, stack
 from nearbite.operators.ratings import LOCAL, NEARBY, Split, complete_ratings
 from nearbite.operators.spatial import Circle
-from nearbite.plans.inputs import read_local_ratings, read_restaurant_ratings, read_submissions, split_for_training
+from nearbite.plans.inputs import (
+    read_local_ratings,
+    read_restaurant_ratings,
+    read_submissions,
+    split_for_training,
+    with_submitted,
+)
 from nearbite.sources.history import History
 from nearbite.sources.outputs import Folder, Output
 from nearbite.sources.recommendation_documents import score_documents
@@ -101,8 +107,11 @@ def train_and_evaluate(
         ratings = complete_ratings(read_prepared_ratings(spark, prepared_ratings))
     else:
         ratings = read_local_ratings(spark, data, area)
-    model, quality = fit_and_measure(split_for_training(ratings, split), als)
-    lists = out.table("recommendations", model.recommend(k))
+    ratings = split_for_training(ratings, split)
+    model = fit(ratings.where("is_train"), als)
+    quality, lists = side_by_side(
+        spark, lambda: measure_fit(model, ratings), lambda: out.table("recommendations", model.recommend(k))
+    )
     out.report(settings=asdict(als), **asdict(quality))
     return lists.select("*", *quality.columns("n_train", "n_scored", "n_dropped", "train_rmse", "test_rmse"))
 
@@ -128,23 +137,21 @@ def recommend_new_users(
         lambda: split_for_training(read_local_ratings(spark, data, area), split),
         lambda: read_submissions(spark, data),
     )
-    (model, quality), _ = side_by_side(
+    ratings = with_submitted(past, submissions.ratings())
+    model, _ = side_by_side(
         spark,
-        lambda: fit_and_measure(with_submitted(past, submissions.ratings()), als),
+        lambda: fit(ratings.where("is_train"), als),
         lambda: out.tables(malformed_payloads=submissions.malformed(), unusable_entries=submissions.unusable_entries()),
     )
     submitters = submissions.ratings().groupBy("user_id").agg(F.count("*").alias("n_submitted"))
-    lists = materialize(model.for_users(submitters).recommend(k))
+    quality, lists = side_by_side(
+        spark, lambda: measure_fit(model, ratings), lambda: materialize(model.for_users(submitters).recommend(k))
+    )
     out.json("recommendations", score_documents(lists, ["user_id"]))
     out.report(settings=asdict(als), **asdict(quality))
     return lists.join(submitters, "user_id").select("*", *quality.columns("n_train", "train_rmse", "test_rmse"))
 
 
-def with_submitted(past: DataFrame, submitted: DataFrame) -> DataFrame:
-    """Add submitted ratings to split ones. They always train, so that no submitter is left without a vector."""
-    return stack([submitted.selectExpr("user_id", "business_id", "stars", "true AS is_train"), past])
-
-
 def implicit_recommendations(
     spark: SparkSession,
     data: Data,

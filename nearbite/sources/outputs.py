@@ -48,13 +48,14 @@ class Output:
         """Write several Parquet tables side by side, and return them as stored."""
         return concurrently(self.spark, lambda name: self.table(name, tables[name]), tables)
 
-    def sift(self, rows: DataFrame, condition: str, passed: str, failed: str, **measures: Column) -> DataFrame:
-        """In one pass, write the rows that meet ``condition`` as the table ``passed`` and the rest as ``failed``.
+    def sift(self, rows: DataFrame, conditions: Mapping[str, str], **measures: Column) -> DataFrame:
+        """In one pass, write each row to the first table whose condition it meets, or else to ``quarantine``.
 
-        Returns both tables together, as stored.
+        Returns all these tables together, as stored.
         """
-        targets = {name: self.location / f"{name}.parquet" for name in (passed, failed)}
-        routed = rows.withColumn("table", F.when(F.expr(condition), passed).otherwise(failed))
+        targets = {name: self.location / f"{name}.parquet" for name in (*conditions, "quarantine")}
+        cases = " ".join(f"WHEN {condition} THEN '{name}'" for name, condition in conditions.items())
+        routed = rows.withColumn("table", F.expr(f"CASE {cases} ELSE 'quarantine' END"))
         counts = counts_by("table", list(targets))
         _, measured = observing(routed, lambda table: write_apart(table, "table", targets), **counts, **measures)
         self.row_counts.update({name: measured.pop(count) for name, count in zip(targets, counts)})

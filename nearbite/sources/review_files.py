@@ -10,6 +10,7 @@ from nearbite.functions.planning import once
 from nearbite.sources.csv_records import type_records
 from nearbite.sources.outputs import Output, counts_by
 from nearbite.sources.schemas import REVIEW
+from nearbite.workspace import spread_out
 
 STATUSES = ("ok", "malformed", "missing_id", "bad_value")
 
@@ -18,22 +19,24 @@ _INFERRED_TYPES = ("int", "double", "date")
 
 
 def parse_review_files(files: DataFrame) -> DataFrame:
-    """One row per record after the header, with the file's other columns, ``record_no`` and ``status``.
+    """One row per record, with the file's other columns, ``record_no`` and ``status``.
 
-    A record that is ``ok`` has the typed review, with columns found by header name. Any other has ``rejected_text``.
+    Record 0 is the ``header``, and even an empty file has one. A later record that is ``ok`` has the typed review, with
+    columns found by header name. Any other has ``rejected_text``.
     """
     places = {f"{name}_place": F.expr(f"int(array_position(header, '{name}')) - 1") for name in REVIEW}
     layouts = _with_header(files).withColumns({"n_fields": F.array_size("header"), **places}).drop("header")
-    records = _one_row_per_record(layouts).where("record_no > 0")
+    records = _one_row_per_record(layouts).withColumn("record", F.expr("if(record_no > 0, record, NULL)"))
     by_name = {name: F.col(f"{name}_place") for name in REVIEW}
     typed = type_records(records, "record", REVIEW, by_name, F.col("n_fields"), bad_value_status="bad_value")
-    return typed.drop("n_fields", *places)
+    numbered = {"record_no": F.zeroifnull("record_no"), "status": F.expr("if(record_no > 0, status, 'header')")}
+    return typed.withColumns(numbered).drop("n_fields", *places)
 
 
 def store_records(files: DataFrame, folder: Output) -> DataFrame:
-    """Parse ``files`` into the tables ``reviews`` and ``quarantine`` of ``folder``. Returns all records as stored."""
-    counts = counts_by("status", STATUSES)
-    return folder.sift(parse_review_files(files), "status = 'ok'", "reviews", "quarantine", **counts)
+    """Parse ``files`` into the tables ``reviews``, ``headers`` and ``quarantine``. Returns all records as stored."""
+    tables = {"reviews": "status = 'ok'", "headers": "status = 'header'"}
+    return folder.sift(parse_review_files(spread_out(files)), tables, **counts_by("status", STATUSES))
 
 
 def sound_records(parsed: DataFrame) -> DataFrame:
@@ -43,7 +46,7 @@ def sound_records(parsed: DataFrame) -> DataFrame:
 
 def unsound_records(parsed: DataFrame) -> DataFrame:
     """The records to quarantine, with their file, position, text and the reason."""
-    return parsed.where("status != 'ok'").drop(*REVIEW)
+    return parsed.where("status NOT IN ('ok', 'header')").drop(*REVIEW)
 
 
 def infer_column_types(files: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ from nearbite.sources.outputs import Folder, Output
 from nearbite.sources.review_files import store_records
 from nearbite.sources.tables import Data, read_table
 from nearbite.streaming.runner import Pace, arrivals, for_each_batch
-from nearbite.workspace import broadcast_limit, materialize, materialize_measured, task_count
+from nearbite.workspace import broadcast_limit, materialize, materialize_measured
 
 _RATINGS = "review_id string, business_id string, user_id string, stars int, date date"
 _SCORES = "business_id string, n_ratings bigint, n_liked bigint, mean_stars double, last_date date"
@@ -113,11 +113,10 @@ def stream_review_files(spark: SparkSession, data: Data, *, output: Folder = Non
 
     def store(files: DataFrame, number: int) -> None:
         with batches.writing(number) as version:
-            records = store_records(files.repartition(task_count(spark), "file_id"), version)
-            even_if_empty = records.unionByName(files.select("file_id"), allowMissingColumns=True)
-            ledger = even_if_empty.groupBy("file_id").agg(
+            records = store_records(files, version)
+            ledger = records.groupBy("file_id").agg(
                 F.expr("count_if(status = 'ok')").alias("n_sound"),
-                F.expr("count_if(status != 'ok')").alias("n_rejected"),
+                F.expr("count_if(status NOT IN ('ok', 'header'))").alias("n_rejected"),
                 F.zeroifnull(F.sum("stars")).alias("stars_sum"),
                 F.max("date").alias("last_date"),
             )

@@ -7,15 +7,15 @@ from dataclasses import asdict, replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from nearbite.models.evaluation import fit_and_measure
+from nearbite.models.evaluation import measure_fit
 from nearbite.models.factor_model import FactorModel
 from nearbite.models.settings import QUICK, AlsSettings
+from nearbite.models.training import fit
 from nearbite.operators.joins import skew_join
 from nearbite.operators.ranking import latest_per_key
 from nearbite.operators.ratings import LOCAL, Split
 from nearbite.operators.spatial import Circle
-from nearbite.plans.inputs import read_local_ratings, split_for_training
-from nearbite.plans.training import with_submitted
+from nearbite.plans.inputs import read_local_ratings, split_for_training, with_submitted
 from nearbite.sources.history import History, KeyedTable
 from nearbite.sources.outputs import Folder, Output
 from nearbite.sources.submissions import RECENCY, Submissions
@@ -75,19 +75,19 @@ def stream_retrain_on_submissions(
         with batches.writing(number) as version:
             fresh, _ = version.tables(ratings=submissions.ratings(), quarantine=submissions.malformed())
             so_far = fresh.select("user_id", "business_id", "stars").union(batches.read_all("ratings", _RATINGS))
-            model, quality = fit_and_measure(with_submitted(past, so_far), als)
-            answers = _answers(submissions.well_formed(), model, k).withColumn("model_version", F.lit(number))
+            ratings = with_submitted(past, so_far)
+            model = fit(ratings.where("is_train"), als)
             side_by_side(
                 spark,
-                lambda: model.save(out / "model", number, **asdict(quality)),
-                lambda: version.table("answers", answers),
+                lambda: model.save(out / "model", number, **asdict(measure_fit(model, ratings))),
+                lambda: version.table("answers", _answers(submissions.well_formed(), model, number, k)),
             )
 
     for_each_batch(parsed_submissions(spark, data, pace), out, pace, store)
     return batches.read_all("answers", _ANSWERS)
 
 
-def _answers(submissions: DataFrame, model: FactorModel, k: int) -> DataFrame:
+def _answers(submissions: DataFrame, model: FactorModel, version: int, k: int) -> DataFrame:
     means = ", ".join(f"zeroifnull(avg(features[{place}]))" for place in range(model.rank))
     average_user = model.users.agg(F.expr(f"array({means})")).scalar()
     senders = submissions.select("user_id").distinct().join(model.users, "user_id", "left")
@@ -99,5 +99,5 @@ def _answers(submissions: DataFrame, model: FactorModel, k: int) -> DataFrame:
         )
     )
     lists = replace(model, users=senders).recommend(k).join(senders.drop("features"), "user_id")
-    answers = skew_join(submissions, lists, "user_id")
-    return answers.select("submission_id", "rank", "user_id", "business_id", "score", "is_personal")
+    answers = skew_join(submissions, lists, "user_id").withColumn("model_version", F.lit(version))
+    return answers.select("submission_id", "rank", "user_id", "business_id", "score", "is_personal", "model_version")

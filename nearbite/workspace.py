@@ -95,11 +95,6 @@ def broadcast_limit(spark: SparkSession) -> int:
     return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
 
 
-def task_count(spark: SparkSession) -> int:
-    """Tasks for a stage whose work is far greater than its input, which adaptive execution would coalesce."""
-    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
-
-
 def spread_out(rows: DataFrame) -> DataFrame:
     """Share out the rows of a scan before costly work on each, unless it has enough files to keep all cores busy."""
     cores = rows.sparkSession.sparkContext.defaultParallelism

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from nearbite.operators.encoding import build_dictionaries
 from nearbite.operators.hot_keys import with_shard
 from nearbite.operators.joins import skew_join, stack
+from nearbite.operators.matrix import rating_cells, sparse_rows
 from tests.runs import plan_of, settings
 
 AS_IF_LARGE = {
@@ -55,6 +56,14 @@ def test_codes_from_many_partitions_equal_those_of_a_single_indexer(spark, facts
     assert dictionaries.encode(rows).where("user_idx IS NULL").count() == 40
 
 
+def test_only_the_row_of_a_prolific_user_is_cut_into_segments(facts):
+    ratings = facts.selectExpr("string(key) AS user_id", "string(id) AS business_id", "1 AS stars")
+    axes = build_dictionaries(ratings)
+    rows = sparse_rows(axes.encode(rating_cells(ratings)), axes, cells_per_record=6_000).toPandas()
+    lengths = rows.indices.map(len)
+    assert len(rows) == 999 + 10 and lengths.sum() == 60_000 and lengths.max() <= 6_000
+
+
 def test_stacking_goes_by_name(spark):
     first = spark.createDataFrame(pd.DataFrame({"user_id": ["a"], "stars": [1]}))
     second = spark.createDataFrame(pd.DataFrame({"extra": [0], "stars": ["2"], "user_id": ["b"]}))

@@ -5,7 +5,8 @@ from __future__ import annotations
 import pyarrow.parquet as pq
 import pytest
 
-from nearbite.plans import upserts
+from nearbite.plans import serving, upserts
+from nearbite.plans.shared_sql import ALL_SCORES, RESTAURANTS, top_lists
 from nearbite.sources.history import KeyedTable
 from nearbite.sources.outputs import Output
 from nearbite.sources.tables import Inputs
@@ -57,3 +58,11 @@ def test_extending_dictionaries_again_gives_the_same_codes(spark, run_of, tables
 
     assert report_in(tmp_path)["n_added"] == 0
     assert_same_table(again.toArrow(), run_of(upserts.id_dictionary_extend).table)
+
+
+def test_repaired_lists_hold_only_restaurants_and_need_no_second_repair(spark, run_of, tables):
+    folder = run_of(serving.stale_recs_refresh).folder
+    assert serving.stale_recs_refresh(spark, tables, output=folder).isEmpty()
+    stored = KeyedTable(Output(spark, folder / "lists"), ["user_id", "rank"]).read()
+    lists = top_lists(5, f"(FROM {ALL_SCORES} SEMI JOIN {RESTAURANTS} USING (business_id))")
+    assert_same_table(stored.toArrow(), run_sql(f"SELECT user_id, rank, business_id, score FROM {lists}", tables))

@@ -22,9 +22,9 @@ def test_a_rerun_replaces_a_table_and_deletes_nothing(spark, tmp_path):
 
 def test_sifting_leaves_a_readable_table_on_a_side_without_rows(spark, tmp_path):
     out = Output(spark, tmp_path)
-    assert out.sift(spark.range(3), "id >= 0", "kept", "dropped").count() == 3
-    assert out.row_counts == {"kept": 3, "dropped": 0} and out.read("dropped").columns == ["id"]
-    assert sorted(path.name for path in tmp_path.iterdir()) == ["dropped.parquet", "kept.parquet"]
+    assert out.sift(spark.range(3), {"kept": "id >= 0"}).count() == 3
+    assert out.row_counts == {"kept": 3, "quarantine": 0} and out.read("quarantine").columns == ["id"]
+    assert sorted(path.name for path in tmp_path.iterdir()) == ["kept.parquet", "quarantine.parquet"]
 
 
 def test_work_is_resumed_only_with_the_same_settings(spark, tmp_path):
