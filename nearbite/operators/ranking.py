@@ -11,12 +11,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def top_per_group(rows: DataFrame, group: Sequence[str], order: Sequence[Column | str], k: int) -> DataFrame:
-    """The first ``k`` rows of each group in the given order, with their ``rank`` from 1."""
+def top_per_group(
+    rows: DataFrame, group: Sequence[str], order: Sequence[Column | str], k: int, name: str = "rank"
+) -> DataFrame:
+    """The first ``k`` rows of each group in the given order, with their place from 1 in the column ``name``."""
     rank = F.row_number().over(Window.partitionBy(*group).orderBy(*order))
-    return rows.withColumn("rank", rank).where(F.col("rank") <= k)
+    return rows.withColumn(name, rank).where(F.col(name) <= k)
 
 
 def latest_per_key(rows: DataFrame, keys: Sequence[str], recency: Sequence[str]) -> DataFrame:
     """For each key, the row that is greatest in the ``recency`` columns. Null counts as oldest."""
-    return top_per_group(rows, keys, [F.desc(name) for name in recency], 1).drop("rank")
+    return top_per_group(rows, keys, [F.desc(name) for name in recency], 1, "_age").drop("_age")

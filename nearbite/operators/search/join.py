@@ -28,9 +28,9 @@ from nearbite.operators.search.rankings import Ranking
 from nearbite.workspace import materialize, materialize_measured, side_by_side
 
 # A party smaller than this is not worth its own copy of a cell.
-_SMALLEST_PARTY = 1_000
-# A catalogue is thinned out when a greater share of it than this are copies of other vectors.
-_TOLERATED_COPIES = 0.2
+_SMALLEST_PARTY = 100
+# A catalogue is thinned out when more of it than this share and number are copies of other vectors.
+_TOLERATED_SHARE, _TOLERATED_COPIES = 0.2, 1_000
 
 _INTERNAL = ("vector", "floor", "excluded", "_cell", "_party")
 
@@ -89,7 +89,7 @@ class _Search:
         if asking["n_indifferent"] * (offered["n"] // self.limits.candidates_per_task) > asking["n"]:
             by_id = self._in_id_order(seekers.where(is_indifferent), candidates)
             return self.run(seekers.where(~is_indifferent), candidates).unionByName(by_id)
-        if offered["n_vectors"] < (1 - _TOLERATED_COPIES) * offered["n"] - _SMALLEST_PARTY:
+        if offered["n_vectors"] < (1 - _TOLERATED_SHARE) * offered["n"] - _TOLERATED_COPIES:
             candidates, offered = _measure(self._without_surplus_copies(candidates))
         seekers = seekers.withColumn("floor", F.expr("double(NULL)"))
         if offered["n"] <= self.limits.candidates_per_task:
@@ -159,7 +159,7 @@ class _Search:
         if self.exclude is not None:
             excluded = self.exclude.dropna(subset=self.seeker).groupBy(self.seeker).count()
             n_copies += excluded.agg(F.zeroifnull(F.max("count"))).first()[0]
-        if n_copies > _SMALLEST_PARTY:
+        if n_copies > _TOLERATED_COPIES:
             return candidates
         return top_per_group(candidates, ["vector"], [self.candidate], n_copies).drop("rank")
 

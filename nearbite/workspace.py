@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import tempfile
+from collections import Counter
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from contextvars import ContextVar, copy_context
+from threading import Lock
 from typing import Any, TypeVar
 from weakref import WeakKeyDictionary
 
@@ -23,6 +25,9 @@ _SCRATCH_OPTIONS = {"parquet.enable.dictionary": "false", "mapreduce.fileoutputc
 
 _scope: ContextVar[list[ScratchLocation]] = ContextVar("scratch_scope")
 _folder_of: WeakKeyDictionary[DataFrame, ScratchLocation] = WeakKeyDictionary()
+# How many running blocks rely on each setting, so that the first of two concurrent ones does not take it away.
+_setting_users: WeakKeyDictionary[SparkSession, Counter[str]] = WeakKeyDictionary()
+_settings_lock = Lock()
 
 
 def shared_folder(spark: SparkSession) -> Location:
@@ -119,11 +124,17 @@ def side_by_side(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
 @contextmanager
 def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply ``settings`` for the length of a block, except those that the session's owner has chosen."""
-    unset = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, settings[key])
+    with _settings_lock:
+        users = _setting_users.setdefault(spark, Counter())
+        ours = [key for key in settings if users[key] or spark.conf.get(key, None) is None]
+        users.update(ours)
+        for key in ours:
+            spark.conf.set(key, settings[key])
     try:
         yield
     finally:
-        for key in unset:
-            spark.conf.unset(key)
+        with _settings_lock:
+            users.subtract(ours)
+            for key in ours:
+                if not users[key]:
+                    spark.conf.unset(key)

@@ -2,6 +2,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from functools import cache
 from inspect import signature
 from pathlib import Path
@@ -31,7 +32,7 @@ def spark(tmp_path_factory) -> SparkSession:
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
     }
-    session = SparkSession.builder.master("local[4]").config(conf=SparkConf().setAll(settings.items())).getOrCreate()
+    session = SparkSession.builder.master("local[6]").config(conf=SparkConf().setAll(settings.items())).getOrCreate()
     session.sparkContext.setLogLevel("ERROR")
     if not session.conf.get("spark.checkpoint.dir", None):
         session.sparkContext.setCheckpointDir(str(tmp_path_factory.mktemp("checkpoints")))
@@ -45,7 +46,7 @@ def tables(tmp_path_factory) -> Path:
 
 
 @pytest.fixture(scope="session")
-def run_of(spark, tables, tmp_path_factory) -> Callable[[Job], Run]:
+def run_of(request, spark, tables, tmp_path_factory) -> Callable[[Job], Run]:
     """A job's run on ``tables`` with its defaults. Each job runs once, however many tests look at it."""
 
     @cache
@@ -55,6 +56,11 @@ def run_of(spark, tables, tmp_path_factory) -> Callable[[Job], Run]:
             result = job(spark, tables, **({"output": folder} if "output" in signature(job).parameters else {}))
             return Run(result.toArrow(), plan_of(result), folder)
 
+    # Small jobs mostly wait for planning, so those that the chosen tests take as parameters run side by side.
+    parameters = (test.callspec.params for test in request.session.items if hasattr(test, "callspec"))
+    with ThreadPoolExecutor(max_workers=5) as pool:
+        for job in {given["job"] for given in parameters if "job" in given}:
+            pool.submit(run, job)
     return run
 
 

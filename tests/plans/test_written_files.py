@@ -78,7 +78,7 @@ def test_the_two_sides_of_a_split_are_stored_apart(run_of):
 def test_every_input_is_accepted_or_quarantined(run_of, job, accepted):
     run = run_of(job)
     assert set(run.parquet(accepted).status) == {"ok"} and "ok" not in set(run.parquet("quarantine").status)
-    assert sum(run.report["rows"].values()) == len(run.table)
+    assert run.report["rows"][accepted] + run.report["rows"]["quarantine"] == (run.frame.status != "header").sum()
     for status, count in run.frame.status.value_counts().items():
         assert run.report[f"n_{status}"] == count
 

@@ -8,6 +8,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager, redirect_stdout
 from dataclasses import dataclass
 from pathlib import Path
+from threading import Lock
 
 import pandas as pd
 import pyarrow as pa
@@ -16,6 +17,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from nearbite.sources.outputs import Output
 
+_printing = Lock()
+
 
 @dataclass(frozen=True)
 class Run:
@@ -53,7 +56,7 @@ def files_in(folder: Path) -> dict[Path, int]:
 
 
 def plan_of(rows: DataFrame) -> str:
-    with redirect_stdout(io.StringIO()) as text:
+    with _printing, redirect_stdout(io.StringIO()) as text:
         rows.explain("formatted")
     return text.getvalue()
 
