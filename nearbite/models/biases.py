@@ -31,6 +31,7 @@ def fit_biases(
     def left_by_users(rated: DataFrame, value: str, name: str) -> DataFrame:
         """For each business, the sum of ``value`` over its ratings, less what their users' biases take up."""
         rated = rated.selectExpr("user_idx", "business_idx", "user_shards", f"{value} AS value")
+        # A window gives ordinary users their totals in one shuffle. Hot ones are summed in parts and joined back.
         whole_user = Window.partitionBy("user_idx")
         totals = {"total": F.sum("value"), "n": F.count("*")}
         summed = rated.where("user_shards = 1").withColumns({key: agg.over(whole_user) for key, agg in totals.items()})

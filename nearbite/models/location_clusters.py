@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from nearbite.functions.geo import great_circle_km, is_valid_point, position
+from nearbite.functions.planning import once
 from nearbite.workspace import materialize_measured
 
 # A squared gap below this, about a millimetre, is no distance at all.
@@ -48,7 +49,7 @@ def cluster_locations(places: DataFrame, k: int, seed: int, tolerance: float, ma
             misplaced = assigned.withColumn("gaps", _squared_gaps(centres)).where("gaps[cluster] > array_min(gaps)")
             if misplaced.count() <= tolerance * measured["n_points"]:
                 break
-    return assigned.withColumn("centre", F.get(_literal(centres), "cluster")).select(
+    return assigned.withColumn("centre", F.expr(f"{_literal(centres)}[cluster]")).select(
         *places.columns,
         "cluster",
         F.expr("degrees(atan2(centre[2], hypot(centre[0], centre[1])))").alias("centre_latitude"),
@@ -88,12 +89,12 @@ def _assign(points: DataFrame, centres: list[Vector]) -> DataFrame:
 
 
 def _squared_gaps(centres: list[Vector]) -> Column:
-    gaps = (" + ".join(f"pow(point[{axis}] - {value!r}D, 2)" for axis, value in enumerate(c)) for c in centres)
-    return F.expr(f"array({', '.join(gaps)})")
+    gap = " + ".join(f"pow(point[{axis}] - centre[{axis}], 2)" for axis in range(3))
+    return once(F.expr(f"transform({_literal(centres)}, centre -> {gap})"))
 
 
-def _literal(centres: list[Vector]) -> Column:
-    return F.expr(f"array({', '.join('array({!r}D, {!r}D, {!r}D)'.format(*centre) for centre in centres)})")
+def _literal(centres: list[Vector]) -> str:
+    return f"array({', '.join('array({!r}D, {!r}D, {!r}D)'.format(*centre) for centre in centres)})"
 
 
 def _direction(vector: Vector) -> Vector:

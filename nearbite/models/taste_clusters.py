@@ -42,13 +42,13 @@ def cluster_tastes(cells: DataFrame, k: int, tolerance: float, max_iter: int) ->
     space = _Space(materialize(scaled), k)
 
     centres = space.first_centres()
-    members, sizes, _ = space.assign(space.cells.withColumn("cluster", F.lit(0)), centres)
+    members, sizes, _ = space.assign(centres)
     for _ in range(max_iter):
         members, sizes = space.fill_empty_clusters(members, sizes, centres)
         spent = members, centres.table
-        assigned = skew_join(space.cells, members.selectExpr("user_id", "nearest AS cluster"), "user_id")
-        centres = space.means(assigned, sizes)
-        members, sizes, n_misplaced = space.assign(assigned, centres)
+        present = members.selectExpr("user_id", "nearest AS cluster")
+        centres = space.means(present, sizes)
+        members, sizes, n_misplaced = space.assign(centres, present)
         discard(*spent)
         if n_misplaced <= tolerance * sum(sizes):
             break
@@ -84,19 +84,20 @@ class _Space:
         axes = axes.select(F.posexplode("ids").alias("place", "business_id"))
         return self._centres(axes.selectExpr("business_id", self._each("double(place + 1 = {c})", "weights")))
 
-    def means(self, assigned: DataFrame, sizes: list[int]) -> _Centres:
+    def means(self, present: DataFrame, sizes: list[int]) -> _Centres:
+        assigned = skew_join(self.cells, present, "user_id")
         sums = assigned.groupBy("business_id").agg(F.expr(self._each("sum(if(cluster = {c}, value, 0))", "sums")))
         weights = self._each("sums[{c}] / greatest(sizes[{c}], 1)", "weights")
         return self._centres(sums.withColumn("sizes", F.lit(sizes)).selectExpr("business_id", weights))
 
-    def assign(self, assigned: DataFrame, centres: _Centres) -> tuple[DataFrame, list[int], int]:
-        """Each user's ``nearest`` centre beside their present ``cluster``; the new sizes; and how many would move."""
+    def assign(self, centres: _Centres, present: DataFrame | None = None) -> tuple[DataFrame, list[int], int]:
+        """Each user's ``nearest`` centre beside their ``present`` cluster; the new sizes; and how many would move."""
         dots = F.expr(self._each("zeroifnull(sum(value * weights[{c}]))", "dots"))
+        users = skew_join(self.cells, centres.table, "business_id", "left").groupBy("user_id")
+        users = users.agg(F.count("*").alias("n_businesses"), dots)
+        users = users.withColumn("cluster", F.lit(0)) if present is None else users.join(present, "user_id")
         members = (
-            skew_join(assigned, centres.table, "business_id", "left")
-            .groupBy("user_id", "cluster")
-            .agg(F.count("*").alias("n_businesses"), dots)
-            .withColumn("sq_lengths", F.lit(centres.sq_lengths))
+            users.withColumn("sq_lengths", F.lit(centres.sq_lengths))
             .withColumn("distances", F.expr("zip_with(dots, sq_lengths, (dot, sq) -> greatest(1 - 2 * dot + sq, 0))"))
             .withColumn("compared", F.expr(f"transform(distances, distance -> rint(distance * 1e{_DECIMALS}D))"))
             .selectExpr(
@@ -124,7 +125,7 @@ class _Space:
             row = self.cells.where(F.col("user_id") == remote.user_id)
             weights = self._each(f"zeroifnull(if({{c}} = {sizes.index(0)}, value, weights[{{c}}]))", "weights")
             centres = self._centres(centres.table.join(row, "business_id", "full").selectExpr("business_id", weights))
-            members, sizes, _ = self.assign(self.cells.withColumn("cluster", F.lit(0)), centres)
+            members, sizes, _ = self.assign(centres)
         return members, sizes
 
     def _centres(self, weights: DataFrame) -> _Centres:

@@ -22,7 +22,7 @@ HOT_RATINGS = 2_000_000
 
 # MLlib's codes have 32 bits, and each of its tasks keeps a buffer for every pair of blocks.
 _MLLIB_MAX_IDS = 2**31 - 1
-_MLLIB_MAX_RATINGS = 2 * 10**9
+MLLIB_MAX_RATINGS = 2 * 10**9
 # A block smaller than the first is not worth its tasks, and one larger than the second strains an executor's memory.
 _RATINGS_PER_BLOCK = (20_000, 4_000_000)
 
@@ -78,12 +78,15 @@ class CodedRatings:
         return factors
 
     def iterations_in_mllib(self, settings: AlsSettings) -> int:
-        return 0 if self.count > _MLLIB_MAX_RATINGS else settings.max_iter - bool(self.hot_sides)
+        return 0 if self.count > MLLIB_MAX_RATINGS else settings.max_iter - bool(self.hot_sides)
 
     def iterate(self, factors: Factors, settings: AlsSettings) -> Factors:
-        """One more iteration, in MLlib's order: businesses first, then users."""
-        businesses = materialize(self.solve("business", factors["user"], settings))
-        return {"business": businesses, "user": materialize(self.solve("user", businesses, settings))}
+        """One more iteration as MLlib does it: businesses first, then users, kept in single precision."""
+        factors = dict(factors)
+        for side in ("business", "user"):
+            vectors = self.solve(side, factors[OTHER_SIDE[side]], settings)
+            factors[side] = materialize(vectors.selectExpr(f"{side}_idx", "CAST(features AS array<float>)"))
+        return factors
 
     def solve(self, side: str, given: DataFrame, settings: AlsSettings) -> DataFrame:
         """The best vectors of ``side`` for the ``given`` vectors of the other; see :func:`solve_vectors`."""
@@ -142,7 +145,7 @@ class CodedRatings:
 
     def _random_start(self, settings: AlsSettings) -> Factors:
         draw = f"abs(xxhash64(idx, place, {settings.seed}) / pow(2, 63)) / sqrt({settings.rank})"
-        features = f"transform(sequence(1, {settings.rank}), place -> draw) AS features"
+        features = f"transform(sequence(1, {settings.rank}), place -> {draw}) AS features"
         return {side: self.dictionaries.of(side, features) for side in SIDES}
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from nearbite.operators.encoding import OTHER_SIDE, SIDES, as_entities, count_ids
-from nearbite.operators.joins import skew_join, stack
+from nearbite.operators.joins import broadcast_limit, key_bytes, skew_join, stack
 from nearbite.operators.numbering import number_rows
 from nearbite.workspace import discard, materialize, materialize_measured
 
@@ -23,20 +23,24 @@ def dense_core(visits: DataFrame, min_degree: int) -> DataFrame:
     """The largest set of visits in which every user and business has ``min_degree``, with both ends' degrees in it.
 
     ``visits`` has each pair of ``user_id`` and ``business_id`` once. Weak nodes are peeled off until none is left. The
-    visits are stored once; a step only rewrites the degrees, from the visits of the nodes that it removes.
+    visits are stored once; a step only rewrites the degrees, from the visits of the nodes that it removes. Once those
+    nodes are few enough to broadcast, the visits are no longer shuffled either.
     """
     visits = materialize(visits)
     is_weak = F.col("degree") < min_degree
     degrees, nodes = count_ids(visits).withColumnRenamed("n_rows", "degree"), None
     while True:
         earlier = nodes
-        nodes, measured = materialize_measured(degrees, n_weak=F.count_if(is_weak))
+        nodes, measured = materialize_measured(degrees, weak_bytes=F.sum(F.when(is_weak, key_bytes("entity_id"))))
         discard(earlier)
-        if not measured["n_weak"]:
+        if not measured["weak_bytes"]:
             break
+        weak = nodes.where(is_weak)
+        if measured["weak_bytes"] <= broadcast_limit(nodes.sparkSession):
+            weak = F.broadcast(weak)
         losses = []
         for side in SIDES:
-            lost = skew_join(visits, _nodes_of(nodes.where(is_weak), side), f"{side}_id", "left_semi")
+            lost = skew_join(visits, _nodes_of(weak, side), f"{side}_id", "left_semi")
             losses.append(as_entities(lost, OTHER_SIDE[side], "-1 AS degree"))
         # A node that is gone has only losses, and one without visits affects no other.
         balances = stack([nodes.where(~is_weak), *losses]).groupBy("side", "entity_id")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -27,6 +27,16 @@ def skew_join(facts: DataFrame, other: DataFrame, on: str | Sequence[str], how:
     return facts.join(other.withColumnsRenamed(renamed), F.expr(" AND ".join(matches)), how).drop(*renamed.values())
 
 
+def broadcast_limit(spark: SparkSession) -> int:
+    """How many bytes the session allows a broadcast to have; negative if it allows none."""
+    return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+
+
+def key_bytes(key: str) -> Column:
+    """What a row that holds only the string ``key`` adds to a broadcast."""
+    return F.expr(f"16 + octet_length({key})")
+
+
 def stack(tables: Iterable[DataFrame]) -> DataFrame:
     """All rows of all tables, in the columns and types of the first.
 

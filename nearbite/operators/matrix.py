@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from nearbite.operators.encoding import Dictionaries
 from nearbite.operators.joins import skew_join
+from nearbite.workspace import materialize
 
 CELLS_PER_RECORD = 1_000_000
 
@@ -26,7 +27,7 @@ def sparse_rows(coded_cells: DataFrame, axes: Dictionaries, cells_per_record: in
     segment, size = "0L", axes.sizes["business"]
     if axes.most_rows["user"] > cells_per_record:
         prolific = axes.of("user", "n_rows").where(f"n_rows > {cells_per_record}").drop("user_id")
-        coded_cells = skew_join(coded_cells, prolific, "user_idx", "left")
+        coded_cells = skew_join(coded_cells, materialize(prolific), "user_idx", "left")
         segment = f"if(n_rows IS NULL, 0, business_idx DIV {cells_per_record})"
     return (
         coded_cells.groupBy("user_idx", F.expr(segment).alias("segment"))

@@ -30,6 +30,7 @@ def number_rows(
         **measures,
     )
     earlier = range(measured.pop("last_partition"))
+    # One row per partition.
     sizes = dict(placed.groupBy(F.expr(partition)).count().collect()) if earlier else {}
     starts = ", ".join(f"{start}L" for start in accumulate((sizes.get(number, 0) for number in earlier), initial=0))
     number = F.expr(f"array({starts})[{partition}] + (_place & {2**_ROW_BITS - 1})")

@@ -105,6 +105,7 @@ def review_counts(reviews: DataFrame) -> DataFrame:
 
 def date_cutoff(ratings: DataFrame, percent: int) -> date | None:
     """The earliest date on or before which ``percent`` of the dated ratings lie; ``None`` if there are none."""
+    # One row per calendar day, however many ratings there are.
     days = sorted(ratings.where("date IS NOT NULL").groupBy("date").count().collect())
     wanted, reached = percent * sum(count for _, count in days), 0
     for day, count in days:

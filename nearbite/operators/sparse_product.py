@@ -58,7 +58,8 @@ def sparse_product(
 
     def entries_of(rows: DataFrame, k: int | None, min_common: int) -> DataFrame:
         def multiply(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            return (_add_up(batch, k, min_common, off_diagonal) for batch in whole_groups(batches, ["a", "shard"]))
+            for batch in whole_groups(batches, ["a", "shard"]):
+                yield from _add_up(batch, k, min_common, off_diagonal).to_batches()
 
         schema = f"a {dict(rows.dtypes)['a']}, b bigint, product double, n_common bigint"
         return (
@@ -87,30 +88,23 @@ def best_products(entries: DataFrame, k: int) -> DataFrame:
     return top_per_group(entries, ["a"], order, k)
 
 
-def _add_up(rows: pa.RecordBatch, k: int | None, min_common: int, off_diagonal: bool) -> pa.RecordBatch:
-    """The entries of some whole result rows or shards."""
-    starts = starts_group(rows, ["a", "shard"])
-    origin, places = pc.list_parent_indices(rows["places"]).to_numpy(), rows["places"].flatten().to_numpy()
-    terms = rows["value"].to_numpy()[origin] * rows["weights"].flatten().to_numpy()
-    columns, places = _compacted(places)
-    cells, cell_of_term, n_common = np.unique(
-        (starts.cumsum() - 1)[origin] * len(columns) + places, return_inverse=True, return_counts=True
-    )
-    kept = np.flatnonzero(n_common >= min_common)
-    row, b = np.flatnonzero(starts)[cells[kept] // len(columns)], columns[cells[kept] % len(columns)]
-    products = np.bincount(cell_of_term, terms)[kept]
-    entries = pa.record_batch({"b": b, "product": products, "n_common": n_common[kept]})
-    chosen = np.flatnonzero(rows["a"].to_numpy()[row] != b) if off_diagonal else np.arange(len(kept))
-    if not k:
-        return entries.take(chosen).add_column(0, "a", rows["a"].take(row[chosen]))
-    chosen = chosen[np.lexsort((-np.rint(products[chosen] * 10.0**_DECIMALS), row[chosen]))]
-    ranks = 1 + np.arange(len(chosen), dtype=np.int32) - np.searchsorted(row[chosen], row[chosen]).astype(np.int32)
-    chosen, ranks = chosen[ranks <= k], ranks[ranks <= k]
-    return entries.take(chosen).add_column(0, "a", rows["a"].take(row[chosen])).append_column("rank", pa.array(ranks))
-
-
-def _compacted(numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct ``numbers`` in order, and each one's place among them."""
-    encoded = pa.array(numbers).dictionary_encode()
-    distinct, places = np.unique(encoded.dictionary.to_numpy(), return_inverse=True)
-    return distinct, places[encoded.indices.to_numpy()]
+def _add_up(rows: pa.RecordBatch, k: int | None, min_common: int, off_diagonal: bool) -> pa.Table:
+    """The entries of some whole result rows or shards. Each is known here by the place where it starts in ``rows``."""
+    start_of_row = np.maximum.accumulate(np.where(starts_group(rows, ["a", "shard"]), np.arange(len(rows)), 0))
+    origin = pc.list_parent_indices(rows["places"]).to_numpy()
+    products = pc.multiply(rows["value"].take(origin), rows["weights"].flatten())
+    terms = pa.table({"start": start_of_row[origin], "b": rows["places"].flatten(), "product": products})
+    entries = terms.group_by(["start", "b"], use_threads=False).aggregate([("product", "sum"), ([], "count_all")])
+    entries = entries.rename_columns({"product_sum": "product", "count_all": "n_common"})
+    is_wanted = pc.greater_equal(entries["n_common"], min_common)
+    if off_diagonal:
+        is_wanted = pc.and_(is_wanted, pc.not_equal(rows["a"].take(entries["start"]), entries["b"]))
+    entries = _best_of_each(entries.filter(is_wanted), k) if k else entries.filter(is_wanted)
+    return entries.add_column(0, "a", rows["a"].take(entries["start"])).drop_columns("start")
+
+
+def _best_of_each(entries: pa.Table, k: int) -> pa.Table:
+    start, b, product = (entries[name].to_numpy() for name in ("start", "b", "product"))
+    order = np.lexsort((b, -np.rint(product * 10.0**_DECIMALS), start))
+    ranks = 1 + np.arange(len(order)) - np.searchsorted(start[order], start[order])
+    return entries.take(order[ranks <= k]).append_column("rank", pa.array(ranks[ranks <= k], pa.int32()))

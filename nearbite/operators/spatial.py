@@ -84,6 +84,7 @@ def join_circles(points: DataFrame, circles: DataFrame) -> DataFrame:
         .withColumn("_level", level)
         .drop("latitude", "longitude")
     )
+    # One row per grid in use, so 23 at most.
     widest = dict(covers.groupBy("_level").agg(F.max("radius_km")).collect())
 
     def cell(coordinate: str) -> str:

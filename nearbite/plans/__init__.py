@@ -2,7 +2,7 @@
 
 Every job is a function ``job(spark, data, ...)`` that returns its result as a DataFrame. ``data`` says where the
 input tables are (see :mod:`nearbite.sources.tables`). A job that also writes files takes an ``output`` folder and
-leaves a ``report.json`` there; without one it uses a fresh folder under ``spark.checkpoint.dir``.
+leaves a ``report.json`` there; without one it uses a scratch folder under ``spark.checkpoint.dir``.
 
 Beside each module, ``<module>_sql`` states the same results in plain DuckDB SQL, for the tests to compare with.
 """

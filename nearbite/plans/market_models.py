@@ -41,7 +41,8 @@ def market_models(
     out = Output(spark, output)
     reviews, businesses, markets = read_tables(spark, data, *MARKET_INPUTS)
     stored = out.resumed("markets", inputs=signatures(spark, data, *MARKET_INPUTS), split=split, als=als)
-    folders = {market_id: stored / str(market_id) for market_id, in sorted(markets.select("market_id").collect())}
+    market_ids = sorted(row.market_id for row in markets.select("market_id").collect())
+    folders = {market_id: stored / str(market_id) for market_id in market_ids}
     unfinished = [market_id for market_id, folder in folders.items() if not folder.is_finished()]
     for start in range(0, len(unfinished), markets_per_fit):
         wave = unfinished[start : start + markets_per_fit]
@@ -72,7 +73,8 @@ def _train_together(ratings: DataFrame, folders: dict[int, Output], als: AlsSett
     tables = {**_tables_by_scope(model), "predictions": scored.withColumn("scope", F.col("market_id"))}
 
     def store(name: str) -> None:
-        write_apart(tables[name], "scope", {key: folders[key].location / f"{name}.parquet" for key in n_train})
+        targets = {market_id: folders[market_id].location / f"{name}.parquet" for market_id in n_train}
+        write_apart(tables[name].hint("rebalance", "scope"), "scope", targets)
 
     concurrently(spark, store, tables if n_train else [])
     measured = {row.market_id: row.asDict() for row in errors(scored, "market_id").collect()}

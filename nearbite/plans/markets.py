@@ -60,6 +60,7 @@ def market_top_restaurants(spark: SparkSession, data: Data, *, k: int = 10, min_
 def user_home_market(spark: SparkSession, data: Data) -> DataFrame:
     """Assign each user the market where they review most, so that they can be served without giving a location."""
     reviews, businesses, markets = read_tables(spark, data, *MARKET_INPUTS)
+    # A list is no longer than the table of markets, which does not grow with the data.
     memberships = market_members(businesses, markets).groupBy("business_id")
     memberships = memberships.agg(F.collect_list("market_id").alias("market_ids"))
     written = distinct_reviews(reviews.where("user_id IS NOT NULL"), "user_id", "business_id")
@@ -80,7 +81,7 @@ def user_home_market(spark: SparkSession, data: Data) -> DataFrame:
 def approx_distinct_raters(spark: SparkSession, data: Data) -> DataFrame:
     """Estimate each market's distinct restaurant raters, by year and over ``all`` time, to size its model.
 
-    Each year has a HyperLogLog sketch, and the overall figure comes from their union, so no user id is shuffled.
+    Each year has a HyperLogLog sketch, built up by each task, and the overall figure comes from their union.
     """
     reviews = market_reviews(*read_tables(spark, data, *MARKET_INPUTS)).where("user_id IS NOT NULL")
     years = reviews.groupBy("market_id", F.year("date").alias("year")).agg(

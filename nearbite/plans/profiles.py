@@ -46,26 +46,26 @@ def filter_funnel(spark: SparkSession, data: Data) -> DataFrame:
         .select("business_id", F.when(has_category(), 1 + nearness).otherwise(0).alias("depth"))
         .distinct()
     )
-    stages_passed = "explode(sequence(0, depth)) AS place"
+    places = range(len(_FUNNEL_STAGES))
     per_user = (
         skew_join(reviews, depths, "business_id")
         .groupBy("user_id", "business_id", "depth")
         .count()
-        .selectExpr("user_id", "count", stages_passed)
-        .groupBy("place", "user_id")
-        .agg(F.sum("count").alias("n_reviews"), F.count("user_id").alias("n_pairs"))
-    )
-    tallies = (
-        per_user.unionByName(depths.selectExpr("business_id", stages_passed), allowMissingColumns=True)
-        .unionByName(spark.range(len(_FUNNEL_STAGES), numPartitions=1).toDF("place"), allowMissingColumns=True)
-        .groupBy(F.get(F.lit(list(_FUNNEL_STAGES)), F.expr("int(place)")).alias("stage"))
+        .groupBy("user_id")
         .agg(
-            F.count("business_id").alias("n_businesses"),
-            F.zeroifnull(F.sum("n_reviews")).alias("n_reviews"),
-            F.count("user_id").alias("n_users"),
-            F.zeroifnull(F.sum("n_pairs")).alias("n_pairs"),
+            *(F.expr(f"sum(count) FILTER (WHERE depth >= {place}) AS reviews_{place}") for place in places),
+            *(F.expr(f"count(user_id) FILTER (WHERE depth >= {place}) AS pairs_{place}") for place in places),
         )
     )
+    stages = (
+        f"""struct(
+            '{stage}' AS stage, count_if(depth >= {place}) AS n_businesses,
+            zeroifnull(sum(reviews_{place})) AS n_reviews, count_if(pairs_{place} > 0) AS n_users,
+            zeroifnull(sum(pairs_{place})) AS n_pairs)"""
+        for place, stage in enumerate(_FUNNEL_STAGES)
+    )
+    tallies = per_user.unionByName(depths, allowMissingColumns=True).agg(F.expr(f"array({', '.join(stages)}) AS rows"))
+    tallies = tallies.select(F.inline("rows"))
     return tallies.withColumn("density", F.expr("try_divide(n_pairs, double(n_users) * n_businesses)"))
 
 

@@ -11,7 +11,7 @@ from nearbite.models.biases import fit_biases
 from nearbite.operators.encoding import build_dictionaries, count_ids
 from nearbite.operators.graph import connected_components, dense_core
 from nearbite.operators.matrix import rating_cells, sparse_rows, wide_table
-from nearbite.operators.ratings import restaurant_reviews
+from nearbite.operators.ratings import complete_ratings, restaurant_ratings, restaurant_reviews
 from nearbite.plans.inputs import read_restaurant_ratings, read_restaurant_visits
 from nearbite.sources.outputs import Folder, Output
 from nearbite.sources.tables import Data, read_tables
@@ -49,14 +49,15 @@ def rating_pivot(
     Writes ``pivot.parquet``, and ``legend.csv`` with the business that each column stands for.
     """
     out = Output(spark, output)
-    ratings = read_restaurant_ratings(spark, data)
+    reviews, businesses = read_tables(spark, data, "reviews", "businesses")
     if business_ids:
         n_columns = len(business_ids)
     else:
-        most_rated = ratings.groupBy("business_id").count().orderBy(F.desc("count"), "business_id")
+        counts = complete_ratings(reviews).groupBy("business_id").count()
+        most_rated = restaurant_reviews(counts, businesses).orderBy(F.desc("count"), "business_id")
         business_ids = tuple(row.business_id for row in most_rated.take(n_columns))
     legend = dict(zip_longest((f"top_{place + 1}" for place in range(n_columns)), business_ids))
-    pivot = out.table("pivot", wide_table(ratings, legend))
+    pivot = out.table("pivot", wide_table(restaurant_ratings(reviews, businesses), legend))
     entries = F.map_from_arrays(F.lit(list(legend)), F.lit(list(legend.values())).cast("array<string>"))
     out.csv(legend=spark.tvf.explode(entries).toDF("column", "business_id"))
     out.report(legend=legend)

@@ -83,6 +83,8 @@ def stream_table(spark: SparkSession, data: Data, name: str, options: Mapping[st
     watched = (location.parent / f"{{{location.name}}}" if location.is_file() else location).path
     reader = spark.readStream.options(**options)
     if _is_parquet(location):
+        if location.is_file() or location.glob("[^_.]*"):
+            require_columns(spark.read.parquet(location.path).columns, schema, location.path)
         return reader.schema(as_ddl(schema)).parquet(watched)
     if name in _WHOLE_FILE_INPUTS:
         return _one_row_per_file(reader.text(watched, wholetext=True), name)

@@ -12,7 +12,7 @@ from nearbite.sources.outputs import Folder, Output
 from nearbite.sources.recommendation_documents import document_entries, score_documents
 from nearbite.sources.submissions import Submissions
 from nearbite.sources.tables import Data
-from nearbite.streaming.runner import Pace, append_to_table, arrivals, for_each_batch, parsed_submissions
+from nearbite.streaming.runner import Pace, append_to_table, arrivals, parsed_submissions, store_batches
 from nearbite.workspace import materialize, side_by_side
 
 _ANSWERS = "recommendations map<string, double>, request_id bigint, user_id string"
@@ -44,7 +44,7 @@ def stream_request_recommendations(
                 lambda: version.table("unanswered", skew_join(requests, model.users, "user_id", "left_anti")),
             )
 
-    for_each_batch(_requests(spark, data, pace), out, pace, store)
+    store_batches(_requests(spark, data, pace), outbox, pace, store)
     entries = document_entries(outbox.read_all("answers", _ANSWERS, "json"))
     return entries.select("request_id", "rank", "user_id", "business_id", "score")
 
@@ -62,14 +62,11 @@ def stream_requests_after_submission(
     asked = requests.select("request_id", "user_id", _microseconds("requested_at").alias("asked_at"))
     sent = Submissions(parsed_submissions(spark, data, pace)).well_formed()
     sent = sent.withColumns({"sent_at": _microseconds("sent_at"), "n_entries": F.array_size("entries")}).drop("entries")
+    own_slot = f"sent_at - pmod(sent_at, {span})"
+    offered = sent.withColumn("slot", F.expr(f"explode(array({own_slot}, {own_slot} + {span}))"))
     matches = (
         asked.withColumn("slot", F.expr(f"asked_at - pmod(asked_at, {span})"))
-        .join(
-            sent.withColumn("slot", F.expr(f"sent_at - pmod(sent_at, {span})")).withColumn(
-                "slot", F.expr(f"explode(array(slot, slot + {span}))")
-            ),
-            ["user_id", "slot"],
-        )
+        .join(offered, ["user_id", "slot"])
         .where(f"asked_at >= sent_at AND asked_at < sent_at + {span}")
         .withColumn("wait_seconds", F.expr(f"(asked_at - sent_at) DIV {_MICROSECONDS}"))
         .select("request_id", "submission_id", "user_id", "wait_seconds", "n_entries")

@@ -6,19 +6,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nearbite.models.factor_model import FactorModel
-from nearbite.operators.joins import skew_join
+from nearbite.operators.joins import broadcast_limit, key_bytes, skew_join
 from nearbite.operators.ratings import LIKED, LOCAL, ON_THE_SCALE, complete_ratings, local_restaurants, restaurant_ids
 from nearbite.operators.spatial import Circle
 from nearbite.sources.history import History, KeyedTable
 from nearbite.sources.outputs import Folder, Output
 from nearbite.sources.review_files import store_records
 from nearbite.sources.tables import Data, read_table
-from nearbite.streaming.runner import Pace, arrivals, for_each_batch
-from nearbite.workspace import broadcast_limit, materialize, materialize_measured
+from nearbite.streaming.runner import Pace, arrivals, store_batches
+from nearbite.workspace import materialize, materialize_measured
 
 _RATINGS = "review_id string, business_id string, user_id string, stars int, date date"
 _SCORES = "business_id string, n_ratings bigint, n_liked bigint, mean_stars double, last_date date"
-_MONTHS = "month_start date, n_scored bigint, n_dropped bigint, squared_error double"
+_MONTHS = "month_start date, n_scored bigint, n_dropped bigint, squared_error double, rmse double"
 _LEDGER = "file_id bigint, n_sound bigint, n_rejected bigint, stars_sum bigint, last_date date"
 
 
@@ -29,7 +29,7 @@ def stream_local_ratings(
     out = Output(spark, output)
     batches = History(out / "batches")
     local = local_restaurants(read_table(spark, data, "businesses"), area).select("business_id").distinct()
-    local, measured = materialize_measured(local, n_bytes=F.expr("zeroifnull(sum(8 + octet_length(business_id)))"))
+    local, measured = materialize_measured(local, n_bytes=F.zeroifnull(F.sum(key_bytes("business_id"))))
     ratings = complete_ratings(arrivals(spark, data, "reviews", pace))
     ratings = ratings.select("review_id", "business_id", "user_id", "stars", "date")
     # Filtering first keeps other areas out of the state. Without a broadcast, only the batch can split a hot key.
@@ -41,7 +41,7 @@ def stream_local_ratings(
         with batches.writing(number) as version:
             version.table("ratings", batch if filters_first else skew_join(batch, local, "business_id", "left_semi"))
 
-    for_each_batch(ratings.dropDuplicates(["review_id"]), out, pace, store)
+    store_batches(ratings.dropDuplicates(["review_id"]), batches, pace, store)
     return batches.read_all("ratings", _RATINGS)
 
 
@@ -69,7 +69,7 @@ def stream_restaurant_scores(
     def store(changed: DataFrame, number: int) -> None:
         scores.upsert(materialize(changed).join(restaurants, "business_id", "left_semi"), number)
 
-    for_each_batch(totals, out, pace, store, mode="update")
+    store_batches(totals, scores.history, pace, store, mode="update")
     return scores.read(_SCORES)
 
 
@@ -97,9 +97,9 @@ def stream_model_drift(spark: SparkSession, data: Data, *, output: Folder = None
             version.table("months", months.withColumn("rmse", F.expr("sqrt(try_divide(squared_error, n_scored))")))
 
     rated = reviews.select("review_id", "user_id", "business_id", "stars", "date")
-    for_each_batch(rated.dropDuplicates(["review_id"]), out, pace, store)
+    store_batches(rated.dropDuplicates(["review_id"]), versions, pace, store)
     newest = versions.latest()
-    months = newest.read("months") if newest else versions.read_all("months", f"{_MONTHS}, rmse double")
+    months = newest.read("months") if newest else versions.read_all("months", _MONTHS)
     return months.drop("squared_error")
 
 
@@ -122,5 +122,5 @@ def stream_review_files(spark: SparkSession, data: Data, *, output: Folder = Non
             )
             version.table("ledger", ledger)
 
-    for_each_batch(arrivals(spark, data, "review_files", pace), out, pace, store)
+    store_batches(arrivals(spark, data, "review_files", pace), batches, pace, store)
     return batches.read_all("ledger", _LEDGER)

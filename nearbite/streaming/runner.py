@@ -1,31 +1,33 @@
 """Running a stream so that a stop at any moment neither loses nor doubles a row.
 
-Spark's checkpoint fixes which input belongs to which batch. Each batch writes the version of a
-:class:`~nearbite.sources.history.History` that bears its number, so one that runs again replaces its own first try.
+Spark's checkpoint fixes which input belongs to which batch, and each batch writes the version of a
+:class:`~nearbite.sources.history.History` that bears its number. A batch that runs again starts that version anew, or
+leaves it alone if it was finished.
 
 Input may come again or late without limit, so no watermark is set. State is kept in RocksDB, on disk.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
+from nearbite.sources.history import History
 from nearbite.sources.outputs import Output
 from nearbite.sources.submissions import JSON_SETTINGS, parse_payloads
 from nearbite.sources.tables import Data, stream_table
-from nearbite.workspace import scratch_scope, session_settings
+from nearbite.workspace import is_local, scratch_scope, session_settings
 
-_STREAM_SETTINGS = {
+_STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-    **JSON_SETTINGS,
 }
 _ADAPTIVE = "spark.sql.adaptive.enabled"
 
@@ -56,23 +58,21 @@ def parsed_submissions(spark: SparkSession, data: Data, pace: Pace) -> DataFrame
     return parse_payloads(arrivals(spark, data, "submissions", pace).dropDuplicates(["submission_id"]))
 
 
-def for_each_batch(
-    rows: DataFrame, out: Output, pace: Pace, store: Callable[[DataFrame, int], object], mode: str = "append"
+def store_batches(
+    rows: DataFrame, versions: History, pace: Pace, store: Callable[[DataFrame, int], object], mode: str = "append"
 ) -> None:
-    """Hand each batch of ``rows`` and its number to ``store``, which should read the batch only once."""
+    """Hand each batch of ``rows`` and its number to ``store``, which reads it once and writes that version."""
+    spark = versions.folder.spark
 
     def run_batch(batch: DataFrame, number: int) -> None:
-        # Spark turns adaptive execution off for a stateful stream, but the joins inside a batch need it for hot keys.
-        settings = batch.sparkSession.conf
-        for_the_stream = settings.get(_ADAPTIVE)
-        settings.set(_ADAPTIVE, out.spark.conf.get(_ADAPTIVE))
-        try:
-            with scratch_scope():
-                store(batch, number)
-        finally:
-            settings.set(_ADAPTIVE, for_the_stream)
+        if versions[number].is_finished():
+            # The state moves on only when the batch is read.
+            batch.write.format("noop").mode("append").save()
+            return
+        with _adaptive_as_in(spark, batch.sparkSession), scratch_scope():
+            store(batch, number)
 
-    _run(rows.writeStream.outputMode(mode).foreachBatch(run_batch), out, pace)
+    _run(rows.writeStream.outputMode(mode).foreachBatch(run_batch), versions.folder, pace)
 
 
 def append_to_table(rows: DataFrame, out: Output, pace: Pace, name: str) -> DataFrame:
@@ -82,10 +82,25 @@ def append_to_table(rows: DataFrame, out: Output, pace: Pace, name: str) -> Data
     return out.spark.read.schema(rows.schema).parquet(path)
 
 
-def _run(writer: DataStreamWriter, out: Output, pace: Pace) -> None:
-    with session_settings(out.spark, _STREAM_SETTINGS):
-        query = writer.trigger(**pace.trigger()).start(checkpointLocation=(out.location / "checkpoint").path)
+def _run(writer: DataStreamWriter, folder: Output, pace: Pace) -> None:
+    spark, settings = folder.spark, {**_STATE_SETTINGS, **JSON_SETTINGS}
+    if is_local(spark):
+        # Every partition has its own state store, and Spark's default number would swamp one machine.
+        settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    with session_settings(spark, settings):
+        query = writer.trigger(**pace.trigger()).start(checkpointLocation=(folder.location / "_checkpoint").path)
     try:
         query.awaitTermination()
     finally:
         query.stop()
+
+
+@contextmanager
+def _adaptive_as_in(owner: SparkSession, of_stream: SparkSession) -> Iterator[None]:
+    """Spark turns adaptive execution off for a stateful stream, but the joins inside a batch need it for hot keys."""
+    before = of_stream.conf.get(_ADAPTIVE)
+    of_stream.conf.set(_ADAPTIVE, owner.conf.get(_ADAPTIVE))
+    try:
+        yield
+    finally:
+        of_stream.conf.set(_ADAPTIVE, before)

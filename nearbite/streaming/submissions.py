@@ -20,7 +20,7 @@ from nearbite.sources.history import History, KeyedTable
 from nearbite.sources.outputs import Folder, Output
 from nearbite.sources.submissions import RECENCY, Submissions
 from nearbite.sources.tables import Data
-from nearbite.streaming.runner import Pace, for_each_batch, parsed_submissions
+from nearbite.streaming.runner import Pace, parsed_submissions, store_batches
 from nearbite.workspace import materialize, side_by_side
 
 _RATINGS = "user_id string, business_id string, stars int"
@@ -45,7 +45,7 @@ def stream_submitted_ratings(
         submissions = Submissions(materialize(batch))
         table.upsert(latest_per_key(submissions.ratings(), pair, RECENCY), number, quarantine=submissions.malformed())
 
-    for_each_batch(parsed_submissions(spark, data, pace), out, pace, store)
+    store_batches(parsed_submissions(spark, data, pace), table.history, pace, store)
     return table.read(f"{_RATINGS}, submission_id bigint").select(*pair, "stars", "submission_id")
 
 
@@ -83,7 +83,7 @@ def stream_retrain_on_submissions(
                 lambda: version.table("answers", _answers(submissions.well_formed(), model, number, k)),
             )
 
-    for_each_batch(parsed_submissions(spark, data, pace), out, pace, store)
+    store_batches(parsed_submissions(spark, data, pace), batches, pace, store)
     return batches.read_all("answers", _ANSWERS)
 
 

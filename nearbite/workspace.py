@@ -30,12 +30,16 @@ _setting_users: WeakKeyDictionary[SparkSession, Counter[str]] = WeakKeyDictionar
 _settings_lock = Lock()
 
 
+def is_local(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.startswith("local")
+
+
 def shared_folder(spark: SparkSession) -> Location:
     """The library's corner of ``spark.checkpoint.dir``. Only a local session may leave that setting out."""
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not folder:
-        if not context.master.startswith("local"):
+        if not is_local(spark):
             raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
         folder = tempfile.mkdtemp(prefix="nearbite-")
     if context.getCheckpointDir() is None:
@@ -95,11 +99,6 @@ def discard(*tables: DataFrame | None) -> None:
             folder.remove()
 
 
-def broadcast_limit(spark: SparkSession) -> int:
-    """How many bytes the session allows a broadcast to have; negative if it allows none."""
-    return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-
-
 def spread_out(rows: DataFrame) -> DataFrame:
     """Share out the rows of a scan before costly work on each, unless it has enough files to keep all cores busy."""
     cores = rows.sparkSession.sparkContext.defaultParallelism

@@ -6,6 +6,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from nearbite.models import training
 from nearbite.models.biases import fit_biases
 from nearbite.models.settings import AlsSettings
 from nearbite.models.training import CodedRatings, fit
@@ -46,7 +47,9 @@ def test_an_iteration_that_splits_hot_ids_equals_one_of_mllib(spark, ratings, va
         assert max(np.abs(found[code] - expected[code]).max() for code in found) < 2e-3
 
 
-def test_a_fit_with_hot_ids_uses_all_their_ratings(spark, ratings):
+@pytest.mark.parametrize("mllib_max_ratings", [training.MLLIB_MAX_RATINGS, 100], ids=["in MLlib", "by joins"])
+def test_a_fit_with_hot_ids_uses_all_their_ratings(spark, ratings, monkeypatch, mllib_max_ratings):
+    monkeypatch.setattr(training, "MLLIB_MAX_RATINGS", mllib_max_ratings)
     model = fit(spark.createDataFrame(ratings), replace(ALS, max_iter=6), hot_ratings=200)
     users, businesses = by_key(model.users, "user_id"), by_key(model.businesses, "business_id")
     for user, best in best_vectors(ratings, "user", businesses, ALS.reg_param).items():
@@ -54,6 +57,10 @@ def test_a_fit_with_hot_ids_uses_all_their_ratings(spark, ratings):
     assert rmse(ratings.stars, predictions(ratings, users, businesses)) < 0.6 * ratings.stars.std()
 
 
+def test_no_ratings_give_a_model_that_recommends_nothing(spark, ratings):
+    assert fit(spark.createDataFrame(ratings).limit(0), ALS).recommend(3).isEmpty()
+
+
 def test_settings_that_share_a_run_score_as_they_would_alone(spark, ratings):
     grid = Grid(ranks=(2, 3), max_iters=(2, 4), reg_params=(0.05, 0.3), folds=2)
     shared = cross_validate(spark.createDataFrame(ratings), grid, ALS)

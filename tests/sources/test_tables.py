@@ -8,7 +8,7 @@ import pytest
 from nearbite.plans import ingest, preparation
 from nearbite.sources.csv_files import read_csv
 from nearbite.sources.schemas import MissingColumnError
-from nearbite.sources.tables import Inputs, read_table
+from nearbite.sources.tables import Inputs, read_table, stream_table
 from nearbite.streaming import reviews
 from tests.comparison import assert_same_table
 
@@ -33,6 +33,8 @@ def test_a_missing_column_or_table_fails(spark, tables, tmp_path):
     for name, column in (("markets", "radius_km"), ("reviews", "stars")):
         with pytest.raises(MissingColumnError, match=column):
             read_table(spark, tmp_path, name)
+    with pytest.raises(MissingColumnError, match="stars"):
+        stream_table(spark, tmp_path, "reviews", {})
     with pytest.raises(FileNotFoundError, match="businesses"):
         read_table(spark, tmp_path, "businesses")
 

@@ -17,7 +17,7 @@ from nearbite.sources.tables import Inputs
 from nearbite.streaming import requests, reviews, submissions
 from nearbite.streaming.runner import Pace
 from tests.comparison import assert_same_table, frame
-from tests.runs import report_in, settings, stopped_before_finishing
+from tests.runs import files_in, report_in, settings, stopped_before_finishing
 
 ONE_BY_ONE = Pace(files_per_batch=1)
 
@@ -59,10 +59,14 @@ def test_batches_that_run_again_neither_lose_nor_double_rows(spark, run_of, tabl
     deliveries.land(1)
     job(spark, deliveries.inputs, output=output, pace=ONE_BY_ONE)
     # As if the job had stopped after storing the last batch, but before Spark noted that.
-    for commit in (output / "checkpoint" / "commits").glob("*1*"):
+    (commits,) = output.rglob("_checkpoint/commits")
+    assert (commits / "1").exists()
+    for commit in commits.glob("*1*"):
         commit.unlink()
+    published = [files_in(version) for version in output.glob("*/v000001")]
 
     assert_same_table(job(spark, deliveries.inputs, output=output, pace=ONE_BY_ONE).toArrow(), run_of(job).table)
+    assert [files_in(version) for version in output.glob("*/v000001")] == published
 
 
 def test_local_ratings_need_no_broadcast(spark, run_of, tables):
