@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 from dataclasses import asdict
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,7 +10,8 @@ from pyspark.sql import functions as F
 from nearbite.models.evaluation import measure_fit
 from nearbite.models.factor_model import FactorModel, load_vectors
 from nearbite.models.settings import IMPLICIT, QUICK, REGULARISED, AlsSettings
-from nearbite.models.training import CodedRatings, fit
+from nearbite.models.training import fit
+from nearbite.models.warm_start import refresh
 from nearbite.operators.encoding import as_entities
 from nearbite.operators.joins import skew_join, stack
 from nearbite.operators.ratings import LOCAL, NEARBY, Split, complete_ratings
@@ -26,8 +26,9 @@ from nearbite.plans.inputs import (
 from nearbite.sources.history import History
 from nearbite.sources.outputs import Folder, Output
 from nearbite.sources.recommendation_documents import score_documents
+from nearbite.sources.schemas import RATING
 from nearbite.sources.tables import Data, read_prepared_ratings, read_table, signatures
-from nearbite.workspace import materialize, materialize_measured, side_by_side
+from nearbite.workspace import materialize, side_by_side
 
 
 def als_train(
@@ -44,8 +45,7 @@ def als_train(
     Writes ``user_factors.parquet`` and ``business_factors.parquet``, each vector beside its id.
     """
     out = Output(spark, output)
-    training = read_local_ratings(spark, data, area).where(split.is_train())
-    sides = fit(materialize(training.select("user_id", "business_id", "stars")), als).sides()
+    sides = fit(_training_share(spark, data, area, split), als).sides()
     stored = out.tables(**{f"{side}_factors": vectors for side, vectors in sides.items()})
     out.report(settings=asdict(als))
     values = "posexplode(CAST(features AS array<double>)) AS (dim, value)"
@@ -55,7 +55,7 @@ def als_train(
 def als_nonnegative(
     spark: SparkSession, data: Data, *, output: Folder = None, area: Circle = LOCAL, split: Split = Split()
 ) -> DataFrame:
-    """Factorise an area's ratings with no value below zero, at the middle of the tuning grid; see :func:`als_train`."""
+    """Factorise an area's ratings with no value below zero, at the middle of the tuning grid."""
     return als_train(spark, data, output=output, area=area, split=split, als=REGULARISED)
 
 
@@ -76,8 +76,7 @@ def model_save_load(
 ) -> DataFrame:
     """Train a model, save it to ``model`` and score each training pair with it before and after loading it again."""
     out = Output(spark, output)
-    training = read_local_ratings(spark, data, area).where(split.is_train())
-    training = materialize(training.select("user_id", "business_id", "stars"))
+    training = _training_share(spark, data, area, split)
     fitted = fit(training, als)
     fitted.save(out / "model")
     loaded = FactorModel.load(spark, (out / "model").location.path)
@@ -182,34 +181,20 @@ def als_warm_start(
 ) -> DataFrame:
     """Refresh the saved model on current reviews, starting from its business vectors, and score every rated pair.
 
-    Each iteration solves exactly for the users and then for the businesses. It is stored with its training error under
-    ``iterations``, where a run that was stopped finds it. The result becomes the newest version in ``model``.
+    Each iteration is stored with its training error under ``iterations``, where a run that was stopped finds it. The
+    result becomes the newest version in ``model``.
     """
     out = Output(spark, output)
     (saved,), rank = load_vectors(spark, data, ["business"])
-    als = AlsSettings(rank=rank, max_iter=iterations, reg_param=reg_param)
-    ratings = complete_ratings(read_table(spark, data, "reviews")).select("user_id", "business_id", "stars")
-    ratings, measured = materialize_measured(
-        skew_join(ratings, saved, "business_id", "left_semi"), squared_stars=F.expr("zeroifnull(sum(pow(stars, 2)))")
-    )
-    coded = CodedRatings.of(ratings).stored()
-
+    ratings = complete_ratings(read_table(spark, data, "reviews")).select(*RATING)
+    ratings = materialize(skew_join(ratings, saved, "business_id", "left_semi"))
     inputs = signatures(spark, data, "reviews", "saved_business_keys", "saved_business_factors")
     steps = History(out.resumed("iterations", inputs=inputs, reg_param=reg_param))
-    first = steps.next_number()
-    if first:
-        businesses = steps[first - 1].read("business")
-    else:
-        businesses = materialize(coded.dictionaries.of("business").join(saved.drop("business_idx"), "business_id"))
-    for number in range(first, iterations):
-        with steps.writing(number) as step:
-            users = step.table("user", coded.solve("user", businesses, als))
-            businesses = step.table("business", coded.solve("business", users, als), explained=F.sum("explained"))
-            unexplained = max(0.0, measured["squared_stars"] - (step.figures.pop("explained") or 0.0))
-            step.figures["train_rmse"] = math.sqrt(unexplained / coded.count) if coded.count else None
-
-    model = coded.as_model({side: steps[iterations - 1].read(side) for side in ("user", "business")}, als)
-    train_rmse = [steps[number].read_report()["train_rmse"] for number in range(iterations)]
+    model, train_rmse = refresh(ratings, saved, AlsSettings(rank, iterations, reg_param), steps)
     model.save(out / "model", train_rmse=train_rmse[-1])
     out.report(train_rmse=train_rmse)
     return model.score(ratings.groupBy("user_id", "business_id").agg(F.count("*").alias("n_ratings")))
+
+
+def _training_share(spark: SparkSession, data: Data, area: Circle, split: Split) -> DataFrame:
+    return materialize(read_local_ratings(spark, data, area).where(split.is_train()).select(*RATING))

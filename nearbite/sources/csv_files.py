@@ -16,8 +16,8 @@ _DIALECT = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
-# Records may span lines. A bad value, or a file whose header differs from the others', fails the read.
-READ_OPTIONS = {**_DIALECT, "multiLine": "true", "mode": "FAILFAST", "enforceSchema": "false"}
+# Records may span lines, and a bad value fails the read.
+_READ_OPTIONS = {**_DIALECT, "multiLine": "true", "mode": "FAILFAST"}
 
 
 def read_csv(spark: SparkSession, path: str, schema: Mapping[str, str] | None = None) -> DataFrame:
@@ -25,22 +25,27 @@ def read_csv(spark: SparkSession, path: str, schema: Mapping[str, str] | None =
 
     A file whose records may span lines is read by one task, so large inputs should come as many files.
     """
-    reader = spark.read.options(**READ_OPTIONS)
     if schema is None:
-        return reader.csv(path, inferSchema=True)
-    return reader.schema(in_header_order(spark, path, schema)).csv(path).select(*schema)
+        return spark.read.csv(path, inferSchema=True, **_READ_OPTIONS)
+    return spark.read.csv(path, **reader_options(spark, path, schema)).select(*schema)
 
 
 def header_of(spark: SparkSession, path: str) -> list[str]:
-    """The column names of the CSV files at ``path``."""
-    return spark.read.options(**READ_OPTIONS).csv(path).columns
+    """The column names of the CSV files at ``path``. An unnamed column is called ``_c`` and its place."""
+    return spark.read.csv(path, **_READ_OPTIONS).columns
 
 
-def in_header_order(spark: SparkSession, path: str, schema: Mapping[str, str]) -> str:
-    """``schema`` laid out like the files at ``path``, because Spark applies a schema by position."""
+def reader_options(spark: SparkSession, path: str, schema: Mapping[str, str]) -> dict[str, str]:
+    """How a batch or stream reader finds the columns of ``schema`` in the files at ``path``.
+
+    Spark applies a schema by position, so it is laid out like the header. A file with another header then fails the
+    read, except that Spark cannot check headers with an unnamed column, such as an exported index.
+    """
     header = header_of(spark, path)
     require_columns(header, schema, path)
-    return as_ddl({name: schema.get(name, "string") for name in header})
+    has_unnamed_column = any(name == f"_c{place}" for place, name in enumerate(header))
+    layout = as_ddl({name: schema.get(name, "string") for name in header})
+    return {**_READ_OPTIONS, "schema": layout, "enforceSchema": str(has_unnamed_column).lower()}
 
 
 def write_csv(rows: DataFrame, path: str) -> None:

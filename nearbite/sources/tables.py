@@ -88,8 +88,7 @@ def stream_table(spark: SparkSession, data: Data, name: str, options: Mapping[st
         return reader.schema(as_ddl(schema)).parquet(watched)
     if name in _WHOLE_FILE_INPUTS:
         return _one_row_per_file(reader.text(watched, wholetext=True), name)
-    layout = csv_files.in_header_order(spark, location.path, schema)
-    return reader.options(**csv_files.READ_OPTIONS).schema(layout).csv(watched).select(*schema)
+    return reader.csv(watched, **csv_files.reader_options(spark, location.path, schema)).select(*schema)
 
 
 def read_prepared_ratings(spark: SparkSession, path: str) -> DataFrame:

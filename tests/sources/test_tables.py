@@ -27,6 +27,19 @@ def test_csv_columns_are_found_by_name(spark, tmp_path):
     assert inferred.dtypes[2:4] == [("longitude", "int"), ("latitude", "double")]
 
 
+def test_an_unnamed_index_column_is_passed_over(spark, tmp_path):
+    (tmp_path / "markets.csv").write_bytes(b",market_id,name,latitude,longitude,radius_km\r\n0,7,a,1,2,3\r\n")
+    assert read_table(spark, tmp_path, "markets").collect() == [(7, "a", 1, 2, 3)]
+
+
+def test_files_whose_headers_differ_are_not_read_by_position(spark, tmp_path):
+    (tmp_path / "markets").mkdir()
+    for name, point in (("a.csv", "latitude,longitude"), ("b.csv", "longitude,latitude")):
+        (tmp_path / "markets" / name).write_text(f"market_id,name,{point},radius_km\n7,a,1,2,3\n")
+    with pytest.raises(Exception, match="header does not conform"):
+        read_table(spark, tmp_path, "markets").collect()
+
+
 def test_a_missing_column_or_table_fails(spark, tables, tmp_path):
     (tmp_path / "markets.csv").write_text("market_id,name,latitude,longitude\n")
     pq.write_table(pq.read_table(tables / "reviews.parquet").drop_columns("stars"), tmp_path / "reviews.parquet")
