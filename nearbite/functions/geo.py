@@ -1,7 +1,8 @@
 """Distances between points given in WGS-84 degrees.
 
 A point is first turned into a *position*: a unit vector, held as an array of three doubles. Positions have no seam
-at the antimeridian or the poles, and the distance between two near ones needs no trigonometry.
+at the antimeridian or the poles, and the distance between two near ones needs no trigonometry. Long lines follow
+Vincenty's inverse solution (1975), with bisection for nearly opposite points, where his iteration stalls.
 
 The formulas are written as SQL text. Their arguments are column names, or numbers where a coordinate is fixed.
 """
@@ -9,8 +10,9 @@ The formulas are written as SQL text. Their arguments are column names, or numbe
 from __future__ import annotations
 
 import math
+import re
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # The WGS-84 ellipsoid, and the radius of the sphere that great-circle distances use.
@@ -29,8 +31,33 @@ BISECTION_STEPS = 46
 # Between exactly opposite latitudes two paths can be shortest. Moving one end by millimetres picks one.
 OPPOSITE_NUDGE = 1e-9
 
-_FIXED_POINT_STEPS = 5
-_NEARLY_OPPOSITE_COSINE = math.cos(math.radians(160))
+_ITERATIONS = 4
+
+# Named formulas, each of which may use those before it.
+_Steps = dict[str, str]
+
+# The great circle on the auxiliary sphere whose ends lie ``turn`` radians of longitude apart.
+_ARC: _Steps = {
+    "sine": "hypot(cos_b * sin(turn), cos_a * sin_b - sin_a * cos_b * cos(turn))",
+    "cosine": "sin_a * sin_b + cos_a * cos_b * cos(turn)",
+    "sin_azimuth": "try_divide(cos_a * cos_b * sin(turn), sine)",
+    "cos2_azimuth": "1 - sin_azimuth * sin_azimuth",
+    "middle": "cosine * cos2_azimuth - 2 * sin_a * sin_b",
+    "ripple": "cosine * (2 * middle * middle - cos2_azimuth * cos2_azimuth)",
+    "c": f"{FLATTENING}D / 16 * (4 + {FLATTENING}D * (4 - 3 * cos2_azimuth))",
+}
+# The geodesic's turn is the one that implies itself.
+_IMPLIED_TURN = f"""apart + {FLATTENING}D * (1 - c * cos2_azimuth) * sin_azimuth
+    * (atan2(sine, cosine) + c * sine * (middle + c * ripple))"""
+_SERIES: _Steps = {
+    "u2": f"{SECOND_ECCENTRICITY_SQUARED}D * cos2_azimuth",
+    "stretch": "1 + u2 * (4096 + u2 * (-768 + u2 * (320 - 175 * u2))) / 16384",
+    "lag": f"{SECOND_ECCENTRICITY_SQUARED}D * (256 + u2 * (-128 + u2 * (74 - 47 * u2))) / 1024",
+    "wobble": "middle * (4 * sine * sine - 3) * (4 * middle * middle - 3 * cos2_azimuth * cos2_azimuth)",
+}
+_LENGTH = f"""{POLAR_RADIUS_KM}D * stretch
+    * (atan2(sine, cosine) - lag * sine * (middle + lag / 4 * (ripple - lag / 6 * wobble)))"""
+_NEARLY_OPPOSITE = "sin_a * sin_b + cos_a * cos_b * cos(apart) < cos(radians(150))"
 
 
 def is_valid_point(latitude: str = "latitude", longitude: str = "longitude") -> Column:
@@ -42,39 +69,53 @@ def position(
     latitude: str | float = "latitude", longitude: str | float = "longitude", *, spherical: bool = False
 ) -> Column:
     """The position of a valid point, for :func:`geodesic_km` or, if ``spherical``, for :func:`great_circle_km`."""
-    north = f"radians({_sql(latitude)})"
+    latitude, longitude = (value if isinstance(value, str) else f"{float(value)}D" for value in (latitude, longitude))
+    north = f"radians({latitude})"
     if not spherical:
-        north = f"atan({_sql(1 - FLATTENING)} * tan({north}))"
-    east = f"radians(if(abs({_sql(latitude)}) = 90, 0, pmod({_sql(longitude)}, 360)))"
+        north = f"atan({1 - FLATTENING}D * tan({north}))"
+    east = f"radians(if(abs({latitude}) = 90, 0, pmod({longitude}, 360)))"
     return F.expr(f"array(cos({north}) * cos({east}), cos({north}) * sin({east}), sin({north}))")
 
 
 def great_circle_km(a: str, b: str) -> Column:
     """The haversine distance between two spherical positions."""
     across = " + ".join(f"pow({a}[{axis}] + {b}[{axis}], 2)" for axis in range(3))
-    return F.expr(f"{_sql(2 * SPHERE_RADIUS_KM)} * atan2(sqrt({_squared_gap(a, b)}), sqrt({across}))")
+    return F.expr(f"{2 * SPHERE_RADIUS_KM}D * atan2(sqrt({_squared_gap(a, b)}), sqrt({across}))")
 
 
 def geodesic_km(a: str, b: str, *, exact_up_to_km: float = math.inf) -> Column:
     """The length of the shortest path on the ellipsoid between two positions, to within a centimetre.
 
-    A radius filter passes its radius as ``exact_up_to_km``. For everyday radii that leaves out the iterative branch,
-    and the expression stays inside whole-stage code generation.
+    A radius filter passes its radius as ``exact_up_to_km``. For everyday radii that leaves out the branch for long
+    lines, which Spark interprets. Where many lines are long, use :func:`with_geodesic_km`.
     """
     if exact_up_to_km <= SHORT_LINE_KM:
         return F.expr(_short_line(a, b))
-    is_short = f"{_squared_gap(a, b)} <= {_sql((SHORT_LINE_KM / POLAR_RADIUS_KM) ** 2)}"
-    return F.expr(f"if({is_short}, {_short_line(a, b)}, {_long_line(a, b)})")
+    iterated = f"aggregate(sequence(1, {_ITERATIONS}), apart, (turn, step) -> {_let(_ARC, _IMPLIED_TURN)})"
+    turn = f"if({_NEARLY_OPPOSITE}, {_bisected_turn()}, {iterated})"
+    return _short_or(a, b, _let({**_ends(a, b), "turn": turn, **_ARC, **_SERIES}, _LENGTH))
 
 
-def _sql(value: str | float) -> str:
-    return value if isinstance(value, str) else f"{float(value)!r}D"
+def with_geodesic_km(rows: DataFrame, a: str, b: str) -> DataFrame:
+    """Add :func:`geodesic_km` as ``distance_km``. Each step is a column of its own, so that Spark compiles them."""
+    ends = _ends(a, b)
+    names = re.compile(rf"\b({'|'.join([*ends, *_ARC, *_SERIES, 'turn'])})\b")
 
+    def hidden(formula: str) -> str:
+        return names.sub(r"_\1", formula)
 
-def _let(name: str, body: str, **fields: str) -> str:
-    """Evaluate ``fields`` once, and make them available to ``body`` as the struct ``name``."""
-    struct = ", ".join(f"'{field}', {value}" for field, value in fields.items())
-    return f"transform(array(named_struct({struct})), {name} -> {body})[0]"
+    def after(table: DataFrame, steps: _Steps) -> DataFrame:
+        return table.selectExpr("*", *(hidden(f"{formula} AS {name}") for name, formula in steps.items()))
+
+    def turned(table: DataFrame, steps: _Steps, turn: str) -> DataFrame:
+        return after(table, steps).selectExpr(*table.columns[:-1], hidden(f"{turn} AS turn"))
+
+    solved = after(rows, {**ends, "turn": "apart"})
+    for _ in range(_ITERATIONS):
+        solved = turned(solved, _ARC, _IMPLIED_TURN)
+    solved = turned(solved, {}, f"if({_NEARLY_OPPOSITE}, {_bisected_turn()}, turn)")
+    distance = _short_or(a, b, hidden(_LENGTH)).alias("distance_km")
+    return after(solved, {**_ARC, **_SERIES}).select(*rows.columns, distance)
 
 
 def _squared_gap(a: str, b: str) -> str:
@@ -84,70 +125,36 @@ def _squared_gap(a: str, b: str) -> str:
 def _short_line(a: str, b: str) -> str:
     """The straight chord through the ellipsoid, lengthened by the curvature of the surface in its direction."""
     gap = _squared_gap(a, b)
-    chord = f"({gap} - {_sql(ECCENTRICITY_SQUARED)} * pow({a}[2] - {b}[2], 2))"
-    normals = " + ".join(f"sqrt(1 + {_sql(SECOND_ECCENTRICITY_SQUARED)} * pow({end}[2], 2))" for end in (a, b))
+    chord = f"({gap} - {ECCENTRICITY_SQUARED}D * pow({a}[2] - {b}[2], 2))"
+    normals = " + ".join(f"sqrt(1 + {SECOND_ECCENTRICITY_SQUARED}D * pow({end}[2], 2))" for end in (a, b))
     bend = f"pow({gap} / ({normals}), 2) / greatest({chord}, 1e-300D)"
     # An arc is asin(x) / x times its chord, where x * x is the bend. This power agrees with that up to x ** 4.
-    return f"{_sql(EQUATORIAL_RADIUS_KM)} * sqrt({chord}) * pow(1 - 11D / 15 * {bend}, -5D / 22)"
-
-
-def _long_line(a: str, b: str) -> str:
-    """Vincenty's inverse solution (1975), with bisection for nearly opposite points, where his iteration stalls."""
-    f = _sql(FLATTENING)
-    c = f"({f} / 16 * (4 + {f} * (4 - 3 * path.cos2_azimuth)))"
-    ripple = "arc.cosine * (2 * pow(path.middle, 2) - pow(path.cos2_azimuth, 2))"
-    implied_turn = (
-        f"ends.turn + (1 - {c} * path.cos2_azimuth) * {f} * path.sin_azimuth"
-        f" * (path.angle + {c} * arc.sine * (path.middle + {c} * {ripple}))"
-    )
-    iterated = f"""aggregate(
-        sequence(1, {_FIXED_POINT_STEPS}), ends.turn, (turn, step) -> {_along_arc("turn", implied_turn)})"""
-    halved = _let(
-        "trial",
-        f"if(trial.turn < pi() AND trial.turn < {_along_arc('trial.turn', implied_turn)}, trial.turn, turn)",
-        turn=f"turn + {f} * pi() / pow(2, step)",
-    )
-    bisected = f"aggregate(sequence(1, {BISECTION_STEPS}), ends.turn, (turn, step) -> {halved})"
-    cosine = "ends.sin_a * ends.sin_b + ends.cos_a * ends.cos_b * cos(ends.turn)"
-
-    u2 = f"({_sql(SECOND_ECCENTRICITY_SQUARED)} * path.cos2_azimuth)"
-    lag = f"({_sql(SECOND_ECCENTRICITY_SQUARED / 4)} * (1 - {u2} / 2 + 37 * pow({u2}, 2) / 128))"
-    length = (
-        f"{_sql(POLAR_RADIUS_KM)} * (1 + {u2} / 4 - 3 * pow({u2}, 2) / 64 + 5 * pow({u2}, 3) / 256)"
-        f" * (path.angle - {lag} * arc.sine * (path.middle + {lag} / 4 * ({ripple} - {lag} / 6 * path.middle"
-        " * (4 * pow(arc.sine, 2) - 3) * (4 * pow(path.middle, 2) - 3 * pow(path.cos2_azimuth, 2)))))"
-    )
-    nudge = _sql(OPPOSITE_NUDGE)
-    return _let(
-        "ends",
-        _let(
-            "solved",
-            _along_arc("solved.turn", length),
-            turn=f"if({cosine} > {_sql(_NEARLY_OPPOSITE_COSINE)}, {iterated}, {bisected})",
-        ),
-        sin_a=f"{a}[2]",
-        cos_a=f"hypot({a}[0], {a}[1])",
-        sin_b=f"if(abs({a}[2] + {b}[2]) < {nudge}, {nudge} - {a}[2], {b}[2])",
-        cos_b=f"hypot({b}[0], {b}[1])",
-        turn=f"atan2(abs({a}[0] * {b}[1] - {a}[1] * {b}[0]), {a}[0] * {b}[0] + {a}[1] * {b}[1])",
-    )
-
-
-def _along_arc(turn: str, body: str) -> str:
-    """Evaluate ``body`` on the great circle whose ``ends`` lie ``turn`` radians of longitude apart."""
-    northward = f"ends.cos_a * ends.sin_b - ends.sin_a * ends.cos_b * cos({turn})"
-    cos2_azimuth = "(1 - pow(arc.sweep / arc.sine, 2))"
-    return _let(
-        "arc",
-        _let(
-            "path",
-            body,
-            angle="atan2(arc.sine, arc.cosine)",
-            sin_azimuth="arc.sweep / arc.sine",
-            cos2_azimuth=cos2_azimuth,
-            middle=f"arc.cosine * {cos2_azimuth} - 2 * ends.sin_a * ends.sin_b",
-        ),
-        sine=f"sqrt(pow(ends.cos_b * sin({turn}), 2) + pow({northward}, 2))",
-        cosine=f"ends.sin_a * ends.sin_b + ends.cos_a * ends.cos_b * cos({turn})",
-        sweep=f"ends.cos_a * ends.cos_b * sin({turn})",
-    )
+    return f"{EQUATORIAL_RADIUS_KM}D * sqrt({chord}) * pow(1 - 11D / 15 * {bend}, -5D / 22)"
+
+
+def _short_or(a: str, b: str, long_line: str) -> Column:
+    is_short = f"{_squared_gap(a, b)} <= {(SHORT_LINE_KM / POLAR_RADIUS_KM) ** 2}D"
+    return F.expr(f"if({is_short}, {_short_line(a, b)}, {long_line})")
+
+
+def _ends(a: str, b: str) -> _Steps:
+    return {
+        "sin_a": f"{a}[2]",
+        "cos_a": f"hypot({a}[0], {a}[1])",
+        "sin_b": f"if(abs(sin_a + {b}[2]) < {OPPOSITE_NUDGE}D, {OPPOSITE_NUDGE}D - sin_a, {b}[2])",
+        "cos_b": f"hypot({b}[0], {b}[1])",
+        "apart": f"atan2(abs({a}[0] * {b}[1] - {a}[1] * {b}[0]), {a}[0] * {b}[0] + {a}[1] * {b}[1])",
+    }
+
+
+def _bisected_turn() -> str:
+    trial = {"turn": f"low + {FLATTENING}D * pi() / pow(2, step)", **_ARC}
+    halved = _let(trial, f"if(turn < least(pi(), {_IMPLIED_TURN}), turn, low)")
+    return f"aggregate(sequence(1, {BISECTION_STEPS}), apart, (low, step) -> {halved})"
+
+
+def _let(steps: _Steps, result: str) -> str:
+    """One expression that evaluates each of ``steps`` once, and then ``result``."""
+    for name, formula in reversed(steps.items()):
+        result = f"aggregate(array({formula}), 0D, (unused, {name}) -> {result})"
+    return result

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
@@ -29,7 +30,9 @@ def skew_join(facts: DataFrame, other: DataFrame, on: str | Sequence[str], how:
 
 def broadcast_limit(spark: SparkSession) -> int:
     """How many bytes the session allows a broadcast to have; negative if it allows none."""
-    return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    size = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
+    number, unit = re.fullmatch(r"(-?[0-9]+)([kmgtp]?)b?", size).groups()
+    return int(number) * 1024 ** ["", "k", "m", "g", "t", "p"].index(unit)
 
 
 def key_bytes(key: str) -> Column:

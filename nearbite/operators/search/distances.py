@@ -56,7 +56,7 @@ def _long_line_km(a: np.ndarray, b: np.ndarray) -> np.ndarray:
 
     angle, sine, _, cos2_azimuth, middle, ripple = arc(turn)
     u2 = SECOND_ECCENTRICITY_SQUARED * cos2_azimuth
-    lag = SECOND_ECCENTRICITY_SQUARED / 4 * (1 - u2 / 2 + 37 * u2**2 / 128)
+    lag = SECOND_ECCENTRICITY_SQUARED / 4 * (256 + u2 * (-128 + u2 * (74 - 47 * u2))) / 256
     ripple -= lag / 6 * middle * (4 * sine**2 - 3) * (4 * middle**2 - 3 * cos2_azimuth**2)
-    stretch = 1 + u2 / 4 - 3 * u2**2 / 64 + 5 * u2**3 / 256
+    stretch = 1 + u2 * (4096 + u2 * (-768 + u2 * (320 - 175 * u2))) / 16384
     return POLAR_RADIUS_KM * stretch * (angle - lag * sine * (middle + lag / 4 * ripple))

@@ -16,6 +16,7 @@ from nearbite.functions.geo import (
     great_circle_km,
     is_valid_point,
     position,
+    with_geodesic_km,
 )
 from nearbite.functions.planning import once
 from nearbite.operators.joins import skew_join
@@ -49,10 +50,14 @@ def with_distance(
     rows: DataFrame, origin: Point, *, spherical: bool = False, exact_up_to_km: float = math.inf
 ) -> DataFrame:
     """Add ``distance_km`` from ``origin`` to each row's point, on the ellipsoid or a sphere; null if it is invalid."""
-    ends = ("_origin", "_point")
-    distance = great_circle_km(*ends) if spherical else geodesic_km(*ends, exact_up_to_km=exact_up_to_km)
-    placed = _with_positions(rows, origin, spherical)
-    return placed.withColumn("distance_km", F.when(is_valid_point(), distance)).drop("_origin", "_point")
+    placed, ends = _with_positions(rows, origin, spherical), ("_origin", "_point")
+    if spherical:
+        measured = placed.withColumn("distance_km", great_circle_km(*ends))
+    elif exact_up_to_km < math.inf:
+        measured = placed.withColumn("distance_km", geodesic_km(*ends, exact_up_to_km=exact_up_to_km))
+    else:
+        measured = with_geodesic_km(placed, *ends)
+    return measured.withColumn("distance_km", F.when(is_valid_point(), F.col("distance_km"))).drop(*ends)
 
 
 def within(rows: DataFrame, circle: Circle) -> DataFrame:

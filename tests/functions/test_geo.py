@@ -6,7 +6,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from nearbite.functions.geo import geodesic_km, position
+from nearbite.functions.geo import geodesic_km, position, with_geodesic_km
 from nearbite.operators.search import distances
 from nearbite.operators.spatial import Point, with_distance
 from tests.geodesy import walk
@@ -16,7 +16,7 @@ HALF_A_MERIDIAN_KM = 20_003.931_458
 
 def measure(spark, ends: pd.DataFrame) -> pd.DataFrame:
     placed = spark.createDataFrame(ends).withColumns({"a": position("lat1", "lon1"), "b": position("lat2", "lon2")})
-    measured = placed.withColumns({"there": geodesic_km("a", "b"), "back": geodesic_km("b", "a")}).toPandas()
+    measured = with_geodesic_km(placed, "a", "b").withColumn("back", geodesic_km("b", "a")).toPandas()
     return measured.assign(in_tasks=distances.geodesic_km(np.stack(measured.a), np.stack(measured.b)))
 
 
@@ -26,7 +26,7 @@ def test_geodesics_of_every_length_are_right_to_a_centimetre(spark):
     length = np.concatenate([10 ** random.uniform(-3, 4.2, 400), random.uniform(16_000, 19_970, 200)])
     lat2, lon2 = walk(lat1, lon1, azimuth, length)
     measured = measure(spark, pd.DataFrame({"lat1": lat1, "lon1": lon1, "lat2": lat2, "lon2": lon2 + 360}))
-    for column in ("there", "back", "in_tasks"):
+    for column in ("distance_km", "back", "in_tasks"):
         assert np.abs(measured[column] - length).max() < 1e-5
         assert np.abs(measured[column] - length)[length < 50].max() < 1e-9
 
@@ -34,7 +34,7 @@ def test_geodesics_of_every_length_are_right_to_a_centimetre(spark):
 def test_opposite_points_are_joined_over_a_pole(spark):
     latitudes = np.array([0, 0.3, 45.39322, 90])
     ends = pd.DataFrame({"lat1": latitudes, "lon1": -73.493, "lat2": -latitudes, "lon2": 106.507})
-    assert np.allclose(measure(spark, ends)[["there", "back", "in_tasks"]], HALF_A_MERIDIAN_KM, rtol=0, atol=1e-4)
+    assert np.allclose(measure(spark, ends)[["distance_km", "back", "in_tasks"]], HALF_A_MERIDIAN_KM, rtol=0, atol=1e-4)
 
 
 @pytest.mark.parametrize(("spherical", "expected_km"), [(False, 14.522739), (True, 14.518464)])

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from nearbite.operators.encoding import build_dictionaries
 from nearbite.operators.hot_keys import with_shard
-from nearbite.operators.joins import skew_join, stack
+from nearbite.operators.joins import broadcast_limit, skew_join, stack
 from nearbite.operators.matrix import rating_cells, sparse_rows
 from tests.runs import plan_of, settings
 
@@ -64,6 +64,12 @@ def test_only_the_row_of_a_prolific_user_is_cut_into_segments(facts):
     assert len(rows) == 999 + 10 and lengths.sum() == 60_000 and lengths.max() <= 6_000
 
 
+@pytest.mark.parametrize(("setting", "n_bytes"), [("-1", -1), ("10485760b", 10 * 2**20), ("64MB", 64 * 2**20)])
+def test_the_broadcast_limit_is_the_sessions(spark, setting, n_bytes):
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": setting}):
+        assert broadcast_limit(spark) == n_bytes
+
+
 def test_stacking_goes_by_name(spark):
     first = spark.createDataFrame(pd.DataFrame({"user_id": ["a"], "stars": [1]}))
     second = spark.createDataFrame(pd.DataFrame({"extra": [0], "stars": ["2"], "user_id": ["b"]}))
