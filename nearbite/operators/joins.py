@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 
 def skew_join(facts: DataFrame, other: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
-    """An inner or left equi-join in which one key may hold a large share of ``facts``, whose columns come first.
+    """An inner, left, semi or anti join in which one key may hold a large share of ``facts``.
 
     Spark broadcasts a side that it finds small enough. Otherwise adaptive execution splits the partitions of hot keys,
     but only if both sides are shuffled for this very join and nothing after it relies on its partitioning. A side that

@@ -10,7 +10,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from nearbite.jobs import Job
+from nearbite.jobs import Job, all_jobs
 from nearbite.workspace import scratch_scope
 from tests.odd_rows import write_with_odd_rows
 from tests.runs import Run, plan_of
@@ -64,14 +64,23 @@ def run_of(request, spark, tables, tmp_path_factory) -> Callable[[Job], Run]:
             result = job(spark, tables, **({"output": folder} if "output" in signature(job).parameters else {}))
             return Run(result.toArrow(), plan_of(result), folder)
 
-    # Small jobs mostly wait for planning, so those that the chosen tests take as parameters run side by side.
-    parameters = (test.callspec.params for test in request.session.items if hasattr(test, "callspec"))
+    # Small jobs mostly wait for planning, so they run side by side. One that fails here fails again in its test.
     with ThreadPoolExecutor(max_workers=5) as pool:
-        for job in {given["job"] for given in parameters if "job" in given}:
+        for job in jobs_looked_at(request.session.items):
             pool.submit(run, job)
     return run
 
 
+def jobs_looked_at(tests: list[pytest.Function]) -> set[Job]:
+    """The jobs that those of ``tests`` which use ``run_of`` name or take as a parameter."""
+    jobs, found = all_jobs(), set()
+    for test in (test for test in tests if "run_of" in test.fixturenames):
+        found.update(jobs[name] for name in test.function.__code__.co_names if name in jobs)
+        if "job" in test.fixturenames:
+            found.add(test.callspec.params["job"])
+    return found
+
+
 @pytest.fixture(autouse=True)
 def tidy_scratch():
     with scratch_scope():
