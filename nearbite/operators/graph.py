@@ -61,7 +61,7 @@ def connected_components(visits: DataFrame, closing_links: int = CLOSING_LINKS)
     anchors = materialize(visits.groupBy("user_id").agg(F.min("b").alias("node")))
     links = skew_join(visits, anchors, "user_id").selectExpr("node AS a", "b").where("a != b")
     members = as_entities(nodes, "business", "node").union(as_entities(anchors, "user", "node"))
-    members = materialize(_relabel(members, "node", _labels(materialize(links), closing_links)))
+    members = materialize(_relabel(members, "node", component_labels(materialize(links), closing_links)))
     components = members.groupBy("node").agg(
         F.expr("min(if(side = 'business', entity_id, NULL))").alias("component_id"),
         F.expr("count_if(side = 'user')").alias("n_users"),
@@ -70,9 +70,11 @@ def connected_components(visits: DataFrame, closing_links: int = CLOSING_LINKS)
     return skew_join(members, components, "node").drop("node")
 
 
-def _labels(links: DataFrame, closing_links: int) -> DataFrame:
+def component_labels(links: DataFrame, closing_links: int = CLOSING_LINKS) -> DataFrame:
     """For each linked ``node``, a ``label`` that it shares with exactly the nodes that it is connected to.
 
+    ``links`` has the bigint ends ``a`` and ``b``. It should be stored, and if it is a scratch table it is used up.
+
     Each step merges every node into the neighbour, or itself, that comes first in some order. The first is that of the
     nodes' numbers, which gathers nearly all at the hubs. The others are random, and shrink any graph by a constant
     factor on average, so even a long chain takes few steps (Bögeholz et al. 2020).

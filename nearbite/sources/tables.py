@@ -64,7 +64,7 @@ def read_table(spark: SparkSession, data: Data, name: str) -> DataFrame:
     """Read the declared columns of one input table. Fails if the table or one of its columns is missing."""
     location = locate(spark, data, name)
     if name not in _RAW_INPUTS or _is_parquet(location):
-        return _read_columns(location, SCHEMAS[name])
+        return read_columns(location, SCHEMAS[name])
     if name in _WHOLE_FILE_INPUTS:
         return _one_row_per_file(spark.read.text(location.path, wholetext=True), name)
     return _numbered_lines(spark.read.text(location.path))
@@ -103,16 +103,13 @@ def read_prepared_ratings(spark: SparkSession, path: str) -> DataFrame:
     review_id = f"concat_ws(':', {user}, {business})"
     if "review_id" in found:
         schema, review_id = {**schema, "review_id": "string"}, "review_id"
-    return _read_columns(location, schema).selectExpr(
+    return read_columns(location, schema).selectExpr(
         f"{review_id} AS review_id", f"string({user}) AS user_id", f"string({business}) AS business_id", "stars"
     )
 
 
-def _is_parquet(location: Location) -> bool:
-    return location.name.endswith(".parquet")
-
-
-def _read_columns(location: Location, schema: Mapping[str, str]) -> DataFrame:
+def read_columns(location: Location, schema: Mapping[str, str]) -> DataFrame:
+    """Read the columns of ``schema``, in its types, from Parquet or CSV. Fails if one is missing."""
     if not _is_parquet(location):
         return csv_files.read_csv(location.spark, location.path, schema)
     rows = location.spark.read.parquet(location.path)
@@ -120,6 +117,10 @@ def _read_columns(location: Location, schema: Mapping[str, str]) -> DataFrame:
     return rows.selectExpr(*(f"CAST({name} AS {data_type}) AS {name}" for name, data_type in schema.items()))
 
 
+def _is_parquet(location: Location) -> bool:
+    return location.name.endswith(".parquet")
+
+
 def _one_row_per_file(files: DataFrame, name: str) -> DataFrame:
     identifier, arrival, content = SCHEMAS[name]
     return files.selectExpr(
