@@ -98,18 +98,23 @@ def component_labels(links: DataFrame, closing_links: int = CLOSING_LINKS) -> Da
     return labels
 
 
+def component_roots(n_nodes: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Within a task: the smallest node that each is connected to, by hooking roots to smaller ones while any can be."""
+    roots = np.arange(n_nodes)
+    while (roots[a] != roots[b]).any():
+        np.minimum.at(roots, np.maximum(roots[a], roots[b]), np.minimum(roots[a], roots[b]))
+        while (roots[roots] != roots).any():
+            roots = roots[roots]
+    return roots
+
+
 def _close(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Label the components of the few remaining links, by hooking each root to a smaller one until none can be."""
+    """Label the components of the few remaining links."""
     batches = list(filter(len, batches))
     if not batches:
         return
     ends = pa.concat_arrays([batch[end] for end in "ab" for batch in batches]).dictionary_encode()
-    a, b = ends.indices.to_numpy().reshape(2, -1)
-    roots = np.arange(len(ends.dictionary))
-    while (roots[a] != roots[b]).any():
-        np.minimum.at(roots, np.maximum(roots[a], roots[b]), np.minimum(roots[a], roots[b]))
-        while (roots[roots] != roots).any():
-            roots = roots[roots]
+    roots = component_roots(len(ends.dictionary), *ends.indices.to_numpy().reshape(2, -1))
     yield pa.record_batch({"node": ends.dictionary, "label": ends.dictionary.take(roots)})
 
 
