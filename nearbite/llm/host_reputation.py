@@ -83,7 +83,7 @@ def judge_urls(
     reputation = unused_name(ruled, "reputation")
     hosts = host_reputations(ruled, outcomes, confidence=confidence, suffixes=suffixes)
     hosts = hosts.select("host", F.struct("bad_rate", "bad_rate_bound").alias(reputation))
-    judged = ruled.join(hosts, "host", "left").select(*(ruled[index] for index in range(len(ruled.columns))), reputation)
+    judged = ruled.join(hosts, "host", "left")
     judged = judged.withColumns({name: F.col(reputation)[name] for name in ("bad_rate", "bad_rate_bound")})
     by_reputation = F.when(F.col("bad_rate_bound") > max_bad_rate, BLOCK).otherwise(ALLOW)
     return judged.withColumn("verdict", F.coalesce("verdict", by_reputation)).drop(reputation)
@@ -101,7 +101,7 @@ def host_reputations(
     by_host = labelled.groupBy("host").agg(F.count("*").alias("n"), F.count_if("bad").alias("bad"))
     evidence = _with_ancestors(by_host, suffixes)
 
-    # Upwards. Pages of one host resemble each other, so its parent counts them as fewer, and no host outweighs the rest.
+    # Upwards. A host's pages resemble each other, so its parent counts them as fewer, and no host outweighs the rest.
     tables, strengths = {}, {}
     for depth, (level, parent) in enumerate(_LEVELS):
         keys = [name for name, _ in _LEVELS[depth:]] + ["root"]

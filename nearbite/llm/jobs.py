@@ -10,11 +10,14 @@ from pyspark.sql import functions as F
 
 from nearbite.llm import byte_pairs
 from nearbite.llm.corpus import read_corpus_table, read_texts
+from nearbite.llm.decontamination import find_leaks
 from nearbite.llm.host_reputation import ALLOW, BLOCK, Rule, judge_urls, with_rules
 from nearbite.llm.main_text import with_main_text
-from nearbite.llm.quality import train_quality_model, with_quality_score
-from nearbite.llm.repeated_lines import drop_repeated_lines
+from nearbite.llm.near_duplicates import near_duplicate_classes
+from nearbite.llm.quality import quality_score, train_quality_model
+from nearbite.llm.repeated_lines import keep_bitmaps, with_kept_lines
 from nearbite.llm.repeated_spans import remove_repeated_spans
+from nearbite.llm.secret_scan import PATTERNS, TAGGED, train_secret_tagger, with_secrets
 from nearbite.sources.tables import Data
 
 URL_RULES = (
@@ -31,6 +34,17 @@ RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 MIN_QUALITY = 0.5
 
 
+def contamination_report(spark: SparkSession, data: Data) -> DataFrame:
+    """Tell for each document whether it holds an item of the benchmark, and give the evidence for the closest one."""
+    leaks = find_leaks(read_texts(spark, data), read_corpus_table(spark, data, "benchmark"))
+    closest = F.max(F.struct("lcs_share", "has_answer", "item_id", "cosine")).alias("closest")
+    found = leaks.groupBy("doc_id").agg(F.count_distinct(F.struct("item_id")).alias("n_items"), closest)
+    ids = read_corpus_table(spark, data, "documents").select("doc_id")
+    return ids.join(found.withColumnRenamed("doc_id", "holder"), F.expr("doc_id <=> holder"), "left").selectExpr(
+        "doc_id", "n_items IS NOT NULL AS contaminated", "zeroifnull(n_items) AS n_items", "closest.*"
+    )
+
+
 def url_verdicts(
     spark: SparkSession, data: Data, *, rules: Sequence[Rule] = URL_RULES, spam_words: Sequence[str] = SPAM_WORDS
 ) -> DataFrame:
@@ -50,8 +64,27 @@ def quality_scores(spark: SparkSession, data: Data) -> DataFrame:
     """Score every document's quality, with a model that has not seen the labels of the ``held_out`` third."""
     documents = read_texts(spark, data)
     model = train_quality_model(documents, training_labels(spark, data))
-    predicted = (F.col("score") >= MIN_QUALITY).cast("int").alias("predicted")
-    return with_quality_score(documents, model).select("doc_id", _is_held_out().alias("held_out"), "score", predicted)
+    scored = documents.select("doc_id", _is_held_out().alias("held_out"), quality_score(model).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= MIN_QUALITY).cast("int"))
+
+
+def secret_report(spark: SparkSession, data: Data) -> DataFrame:
+    """List each document's secrets as ``kind:start:end``, with counts by kind and a digest of the patterns' spans."""
+    documents = read_texts(spark, data)
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("secrets", lambda span: span.kind == kind)).cast("bigint").alias(f"n_{kind}")
+
+    return with_secrets(documents, train_secret_tagger(documents)).select(
+        "doc_id",
+        *(count(pattern.kind) for pattern in PATTERNS),
+        F.sha2(listed(F.filter("secrets", lambda span: span.kind != TAGGED)), 256).alias("base_sha256"),
+        listed(F.col("secrets")).alias("spans"),
+        count(TAGGED),
+    )
 
 
 def repeated_span_report(spark: SparkSession, data: Data) -> DataFrame:
@@ -73,8 +106,10 @@ def page_texts(spark: SparkSession, data: Data) -> DataFrame:
 
 def repeated_line_report(spark: SparkSession, data: Data) -> DataFrame:
     """Tell what is left of each document once lines that three documents share stay only in the last of them."""
-    documents = drop_repeated_lines(read_corpus_table(spark, data, "documents"))
-    return documents.selectExpr("doc_id", "n_lines", "n_dropped", "sha2(text, 256) AS kept_sha256")
+    documents = read_corpus_table(spark, data, "documents")
+    return with_kept_lines(documents, keep_bitmaps(documents)).selectExpr(
+        "doc_id", "kept.n_lines", "kept.n_dropped", "sha2(kept.text, 256) AS kept_sha256"
+    )
 
 
 def token_report(spark: SparkSession, data: Data, *, rank_file: str | None = None) -> DataFrame:
@@ -87,6 +122,11 @@ def token_report(spark: SparkSession, data: Data, *, rank_file: str | None = Non
     )
 
 
+def near_duplicate_report(spark: SparkSession, data: Data) -> DataFrame:
+    """Give each document its class of near duplicates, and tell whether another member of it has a smaller id."""
+    return near_duplicate_classes(read_texts(spark, data)).selectExpr("*", "doc_id != class_id AS is_duplicate")
+
+
 def round_trip(documents: DataFrame, rank_file: str | None = None) -> DataFrame:
     """Add ``token_ids`` and ``decoded``. The default ranks are :data:`RANK_FILE` in the folder ``TOKENIZER_DIR``."""
     vocabulary = byte_pairs.Vocabulary.load(rank_file or os.path.join(os.environ["TOKENIZER_DIR"], RANK_FILE))

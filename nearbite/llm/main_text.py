@@ -86,7 +86,7 @@ def composite_density(node: Node, body: Node) -> float:
 def _containers(body: Node) -> dict[Node, Node]:
     """The nodes that may be the article, each with the subtree to take if it is.
 
-    Where the page marks articles, or else its main part, only nodes within those compete, and an article is taken whole.
+    Where the page marks articles, or else its main part, only nodes within those compete. An article is taken whole.
     """
     for mark in ("article", "main", "body"):
         marked_by: dict[Node, Node] = {}
@@ -122,7 +122,7 @@ def _path_to_body(node: Node | None) -> Iterator[Node]:
 
 
 def _descend(root: Node, is_wanted: Callable[[Node], bool] | None = None) -> Iterator[Node]:
-    """A subtree in page order, without the subtrees of unwanted nodes. Pages can nest deeper than Python can recurse."""
+    """A subtree in page order, without those of unwanted nodes. Pages can nest deeper than Python can recurse."""
     pending = [root]
     while pending:
         yield (node := pending.pop())

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from nearbite.arrow import from_matrix, to_matrix
@@ -36,16 +36,16 @@ def train_quality_model(
     known = labels.where("doc_id IS NOT NULL AND quality IS NOT NULL").groupBy("doc_id")
     chosen = known.agg(F.avg("quality").alias("label")).orderBy(draw, "doc_id").limit(max_training_rows)
     features = over_texts(lambda texts: from_matrix(_feature_matrix(texts)), "array<double>").alias("features")
-    examples = documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("doc_id", "label", features)
-    examples = examples.distinct().orderBy(draw, "doc_id", "features").limit(max_training_rows).toArrow()
+    labelled = documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
+    examples = labelled.select("doc_id", "label", features).distinct()
+    examples = examples.orderBy(draw, "doc_id", "features").limit(max_training_rows).toArrow()
     rows = to_matrix(examples["features"]) if len(examples) else np.empty((0, 0))
     return fit_trees(rows, examples["label"].to_numpy(), settings)
 
 
-def with_quality_score(documents: DataFrame, model: BoostedTrees) -> DataFrame:
-    """Add ``score``, the probability that the text is of good quality. Null and empty texts get one too."""
-    score = over_texts(lambda texts: pa.array(model.probabilities(_feature_matrix(texts))), "double")
-    return documents.withColumn("score", score)
+def quality_score(model: BoostedTrees) -> Column:
+    """The probability that a row's ``text`` is of good quality. Null and empty texts get one too."""
+    return over_texts(lambda texts: pa.array(model.probabilities(_feature_matrix(texts))), "double")
 
 
 def text_statistics(texts: pa.Array) -> dict[str, np.ndarray]:

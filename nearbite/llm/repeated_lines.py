@@ -2,7 +2,7 @@
 
 Only hashes of lines are shuffled. They are range-partitioned and sorted by hash, document and position, so that one
 pass over each range meets the first occurrence of a line before all others. The decisions return as a small bitmap per
-document, which :func:`apply_bitmaps` turns into text where that is wanted.
+document, which :func:`with_kept_lines` turns into text where that is wanted.
 """
 
 from __future__ import annotations
@@ -23,8 +23,10 @@ _SMALLEST_SHARD = 1000
 
 
 def drop_repeated_lines(documents: DataFrame, *, min_length: int = 20, min_documents: int = 3) -> DataFrame:
-    """All rows, with the lines that :func:`keep_bitmaps` rejects cut from ``text``; see :func:`apply_bitmaps`."""
-    return apply_bitmaps(documents, keep_bitmaps(documents, min_length=min_length, min_documents=min_documents))
+    """All rows, with the lines that :func:`keep_bitmaps` rejects cut from ``text``, which is then never null."""
+    kept = unused_name(documents, "kept")
+    bitmaps = keep_bitmaps(documents, min_length=min_length, min_documents=min_documents)
+    return with_kept_lines(documents, bitmaps, kept).withColumn("text", F.col(kept)["text"]).drop(kept)
 
 
 def keep_bitmaps(documents: DataFrame, *, min_length: int = 20, min_documents: int = 3) -> DataFrame:
@@ -62,28 +64,28 @@ def keep_bitmaps(documents: DataFrame, *, min_length: int = 20, min_documents: i
     return bitmaps
 
 
-def apply_bitmaps(documents: DataFrame, bitmaps: DataFrame) -> DataFrame:
-    """All rows with only the kept lines as ``text``, and with ``n_lines`` before and ``n_dropped``.
+def with_kept_lines(documents: DataFrame, bitmaps: DataFrame, name: str = "kept") -> DataFrame:
+    """Add the struct ``name``, with the kept lines as ``text``, and with ``n_lines`` before and ``n_dropped``.
 
     A null or empty text is one empty line. A document that loses all its lines stays, with an empty text.
     """
-    key, keep, lines, kept = (unused_name(documents, name) for name in ("row_key", "keep", "lines", "kept"))
+    key, keep, lines, kept = (unused_name(documents, stem) for stem in ("row_key", "keep", "lines", "kept_lines"))
     bitmaps = bitmaps.select(F.col("row_key").alias(key), F.col("keep").alias(keep))
 
     def stays(_: Column, position: Column) -> Column:
         bits = F.try_element_at(keep, (position / _WORD_BITS).cast("int"))
         return bits.isNull() | (F.getbit(bits, position % _WORD_BITS) == 1)
 
-    results = {
-        "text": F.array_join(kept, "\n"),
-        "n_lines": F.size(lines).cast("bigint"),
-        "n_dropped": (F.size(lines) - F.size(kept)).cast("bigint"),
-    }
+    result = F.struct(
+        F.array_join(kept, "\n").alias("text"),
+        F.size(lines).cast("bigint").alias("n_lines"),
+        (F.size(lines) - F.size(kept)).cast("bigint").alias("n_dropped"),
+    )
     return (
         documents.join(bitmaps, row_key() == F.col(key), "left")
         .withColumn(lines, _lines())
         .withColumn(kept, F.filter(lines, stays))
-        .withColumns(results)
+        .withColumn(name, result)
         .drop(key, keep, lines, kept)
     )
 

@@ -1,8 +1,8 @@
 """Removing every stretch of bytes that an earlier document already holds, by longest previous factors.
 
 A suffix is a later copy if it shares ``min_length`` bytes with a suffix of an earlier document. Suffixes that share so
-many bytes also share their *anchor*: the smallest hash among the shorter strings within those bytes. The suffix array of
-the corpus can therefore be cut by anchor into independent parts, and only the parts of repeated anchors are needed.
+many bytes also share their *anchor*: the smallest hash among the shorter strings within those bytes. The suffix array
+of the corpus can therefore be cut by anchor into independent parts, and only those of repeated anchors are needed.
 
 Documents are dealt to *blocks* and anchors to *buckets*, which exchange two rounds of packed messages:
 
@@ -52,7 +52,7 @@ def remove_repeated_spans(
     Matches are judged on the input and never cross documents; a cut may fall within a character. Rows that share an id
     take nothing from each other, and rows without one neither lose nor take anything. Other columns are not returned.
 
-    ``block_bytes`` and ``frequent``, the count from which an anchor's suffixes are dealt singly, never alter the result.
+    ``block_bytes`` and ``frequent``, the count from which an anchor is very frequent, never alter the result.
     A task needs about twenty times ``block_bytes`` of memory, and larger blocks make for fewer, fuller messages.
     """
     if min_length < 1:
@@ -135,7 +135,8 @@ class _Block:
         is_start = changes(hashes)
         is_start[self._text.offsets[:-1][n_suffixes > 0]] = True
         starts = np.flatnonzero(is_start)
-        ends = np.minimum(np.append(starts[1:], len(hashes)), (self._text.offsets[:-1] + n_suffixes)[self._rows(starts)])
+        limits = self._text.offsets[:-1] + n_suffixes
+        ends = np.minimum(np.append(starts[1:], len(hashes)), limits[self._rows(starts)])
         # Periodic text keeps one anchor for any length, so long runs are cut.
         n_cuts = -(-np.maximum(0, ends - starts) // _MAX_SEGMENT_SUFFIXES)
         starts = np.repeat(starts, n_cuts) + _MAX_SEGMENT_SUFFIXES * ranges(0, n_cuts)

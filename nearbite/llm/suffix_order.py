@@ -20,10 +20,10 @@ def sort_suffixes(data: np.ndarray, starts: np.ndarray, depth: int) -> tuple[np.
 
 
 def longest_previous_factors(positions: np.ndarray, lcp: np.ndarray, shortest: int = 1) -> np.ndarray:
-    """For suffixes in order, the longest prefix that each shares with one of a smaller position; 0 if below ``shortest``.
+    """For suffixes in order, the length of the longest prefix that each shares with one of a smaller position.
 
-    Shared prefixes only shrink with the distance in suffix order, so the longest is shared with the previous or the next
-    suffix whose position is smaller. Equal positions are not smaller.
+    Shared prefixes only shrink with the distance in suffix order, so the longest is shared with the previous or the
+    next suffix whose position is smaller. Equal positions are not smaller. Lengths below ``shortest`` are given as 0.
     """
     with_previous = _shared_with_previous_smaller(positions, lcp, shortest)
     with_next = _shared_with_previous_smaller(positions[::-1], np.roll(lcp, -1)[::-1], shortest)[::-1]
