@@ -9,15 +9,11 @@ import duckdb
 import pandas as pd
 import pyarrow as pa
 
-from nearbite.sources.schemas import SCHEMAS
-
 
 def run_sql(sql: str, folder: Path | str) -> pa.Table:
     with duckdb.connect() as connection:
-        for name in SCHEMAS:
-            path = Path(folder) / f"{name}.parquet"
-            if path.exists():
-                connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
+        for path in Path(folder).glob("*.parquet"):
+            connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(path.stem)
         return connection.sql(sql).to_arrow_table()
 
 

@@ -1,7 +1,7 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from functools import cache
 from inspect import signature
@@ -13,7 +13,7 @@ from pyspark.sql import SparkSession
 from nearbite.jobs import Job, all_jobs
 from nearbite.workspace import scratch_scope
 from tests.odd_rows import write_with_odd_rows
-from tests.runs import Run, plan_of
+from tests.runs import Run, recorded_plans, watch_actions
 
 
 # These only shorten the fixed cost of the thousands of tiny Spark jobs that the tests run.
@@ -31,7 +31,7 @@ FOR_SMALL_JOBS = {
 
 
 @pytest.fixture(scope="session")
-def spark(tmp_path_factory) -> SparkSession:
+def spark(tmp_path_factory) -> Iterator[SparkSession]:
     """A local session. Its time zone is not UTC, because no result may depend on that."""
     settings = {
         **FOR_SMALL_JOBS,
@@ -44,7 +44,9 @@ def spark(tmp_path_factory) -> SparkSession:
     session.sparkContext.setLogLevel("ERROR")
     if not session.conf.get("spark.checkpoint.dir", None):
         session.sparkContext.setCheckpointDir(str(tmp_path_factory.mktemp("checkpoints")))
-    return session
+    with pytest.MonkeyPatch.context() as patch:
+        watch_actions(patch, type(session.range(0)))
+        yield session
 
 
 @pytest.fixture(scope="session")
@@ -60,9 +62,9 @@ def run_of(request, spark, tables, tmp_path_factory) -> Callable[[Job], Run]:
     @cache
     def run(job: Job) -> Run:
         folder = tmp_path_factory.mktemp(job.__name__)
-        with scratch_scope():
+        with scratch_scope(), recorded_plans() as plans:
             result = job(spark, tables, **({"output": folder} if "output" in signature(job).parameters else {}))
-            return Run(result.toArrow(), plan_of(result), folder)
+            return Run(result.toArrow(), plans, folder)
 
     # Small jobs mostly wait for planning, so they run side by side. One that fails here fails again in its test.
     with ThreadPoolExecutor(max_workers=5) as pool:

@@ -2,13 +2,12 @@
 
 from __future__ import annotations
 
-import io
 import json
-from collections.abc import Iterator
-from contextlib import contextmanager, redirect_stdout
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from dataclasses import dataclass
 from pathlib import Path
-from threading import Lock
 
 import pandas as pd
 import pyarrow as pa
@@ -17,13 +16,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from nearbite.sources.outputs import Output
 
-_printing = Lock()
+_plans: ContextVar[list[str] | None] = ContextVar("plans", default=None)
 
 
 @dataclass(frozen=True)
 class Run:
     table: pa.Table
-    plan: str
+    plans: list[str]
     folder: Path
 
     @property
@@ -56,9 +55,33 @@ def files_in(folder: Path) -> dict[Path, int]:
 
 
 def plan_of(rows: DataFrame) -> str:
-    with _printing, redirect_stdout(io.StringIO()) as text:
-        rows.explain("formatted")
-    return text.getvalue()
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
+def watch_actions(patch: pytest.MonkeyPatch, frame_type: type[DataFrame]) -> None:
+    """Make writing and collecting report their plan to :func:`recorded_plans`."""
+
+    def recording(action: Callable) -> Callable:
+        def act(rows: DataFrame):
+            if (plans := _plans.get()) is not None:
+                plans.append(plan_of(rows))
+            return action(rows)
+
+        return act
+
+    patch.setattr(frame_type, "write", property(recording(frame_type.write.fget)))
+    for name in ("collect", "toArrow"):
+        patch.setattr(frame_type, name, recording(getattr(frame_type, name)))
+
+
+@contextmanager
+def recorded_plans() -> Iterator[list[str]]:
+    """The plans of all that a block writes or collects: scratch tables, outputs and results alike."""
+    token = _plans.set(plans := [])
+    try:
+        yield plans
+    finally:
+        _plans.reset(token)
 
 
 @contextmanager

@@ -24,4 +24,4 @@ def test_result_and_plan(run_of, tables, job):
     assert len(run.table) > 0
     assert_same_table(run.table, run_sql(sql_of(job), tables))
     for operator in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"):
-        assert operator not in run.plan
+        assert not any(operator in plan for plan in run.plans)
