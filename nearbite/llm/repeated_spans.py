@@ -159,7 +159,7 @@ class _Block:
             arrays.as_binary((text := self._bytes_of(segments[part])).values, text.lengths)
             for part in portions(segments.counts + self._min_length, arrays.SLICE_BYTES)
         ]
-        codes = pa.chunked_array(contents, pa.large_binary()).dictionary_encode().combine_chunks().indices.to_numpy()
+        codes = pa.concat_arrays([pa.array([], pa.large_binary()), *contents]).dictionary_encode().indices.to_numpy()
         firsts = np.unique(codes, return_index=True)[1]
         order = np.argsort(segments.routes[firsts], kind="stable")
         return firsts[order], np.argsort(order)[codes]
