@@ -110,16 +110,19 @@ def host_reputations(
         strengths[level] = 1 / correlation - 1
         worth = 1 / (1 + (F.col("n") - 1) * correlation)
         evidence = tables[level].withColumns({"n": F.col("n") * worth, "bad": F.col("bad") * worth})
-    overall = evidence.agg((F.zeroifnull(F.sum("bad")) + 0.5) / (F.zeroifnull(F.sum("n")) + 1)).first()[0]
+    n, bad = evidence.agg(F.zeroifnull(F.sum("n")) + 1, F.zeroifnull(F.sum("bad")) + 0.5).first()
 
-    # Downwards. The posterior mean of each level is the prior mean of the next.
-    judged = _with_ancestors(hosts.select("host").distinct(), suffixes).withColumn("bad_rate", F.lit(overall))
+    # Downwards. The posterior mean of each level is the prior mean of the next, which inherits a part of its ``doubt``:
+    # the variance of that mean, in units of a single page's.
+    judged = _with_ancestors(hosts.select("host").distinct(), suffixes)
+    judged = judged.withColumns({"bad_rate": F.lit(bad / n), "doubt": F.lit(1 / n)})
     for level, _ in reversed(_LEVELS):
         judged = skew_join(judged.drop("n", "bad"), tables[level].select(level, "n", "bad"), level, "left")
         weight = strengths[level] + F.zeroifnull("n")
         rate = (strengths[level] * F.col("bad_rate") + F.zeroifnull("bad")) / weight
-        judged = judged.withColumns({"bad_rate": rate, "weight": weight})
-    bound = _beta_lower_bound(F.col("bad_rate"), F.col("weight"), confidence).alias("bad_rate_bound")
+        doubt = 1 / weight + (strengths[level] / weight) ** 2 * F.col("doubt")
+        judged = judged.withColumns({"bad_rate": rate, "doubt": doubt})
+    bound = _beta_lower_bound(F.col("bad_rate"), 1 / F.col("doubt"), confidence).alias("bad_rate_bound")
     reputations = materialize(judged.select("host", F.zeroifnull("n").alias("n_labelled"), "bad_rate", bound))
     discard(*tables.values())
     return reputations
