@@ -1,74 +1,60 @@
 """Each business's nearest neighbours among the columns of a sparse user by business matrix, exactly.
 
-The product of the matrix with itself is taken in two parts. Ordinary users contribute through a sparse product. The
-few prolific users would contribute more terms than all others together, so their businesses are never paired: their
-rows form one short dense vector per business instead. That vector completes the sums of the pairs that ordinary users
-connect, and the top-k join finds the best of the pairs that they do not.
+A user adds the square of their row to the product of the matrix with itself, so the businesses of prolific users are
+never all paired. Instead the product is taken in two parts, each trimmed to the best ``k`` within its tasks:
+
+- Pairs that an ordinary user connects get the terms of the prolific users added before they are ranked.
+- For the other pairs, businesses that prolific users rated alike differ only in scale, so that just the first few of
+  each such pattern can be anyone's neighbours.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+import math
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from nearbite.functions.vectors import dot
 from nearbite.operators.hot_keys import hot_keys
-from nearbite.operators.joins import skew_join
+from nearbite.operators.joins import skew_join, stack
 from nearbite.operators.numbering import number_rows
-from nearbite.operators.ranking import latest_per_key
-from nearbite.operators.search import SharedDotProduct, top_matches
+from nearbite.operators.ranking import latest_per_key, top_per_group
 from nearbite.operators.sparse_product import best_products, sparse_product
-from nearbite.workspace import materialize, side_by_side
-
-
-@dataclass(frozen=True)
-class ProlificUsers:
-    """Which users are multiplied densely: at most ``limit``, each with more than about ``min_cells`` businesses."""
-
-    min_cells: int = 10_000
-    limit: int = 64
+from nearbite.workspace import materialize, materialize_measured
 
-    def among(self, cells: DataFrame) -> list[str]:
-        heaviest = hot_keys(cells, "user_id", self.min_cells).orderBy(F.desc("n_rows"), "user_id")
-        return [row.user_id for row in heaviest.take(self.limit)]
+# No user with fewer businesses is prolific by default.
+_FEWEST_PROLIFIC_CELLS = 1_000
 
 
-def cosine_neighbours(
-    cells: DataFrame, k: int, min_common: int, prolific: ProlificUsers = ProlificUsers()
-) -> DataFrame:
+def cosine_neighbours(cells: DataFrame, k: int, min_common: int, prolific_cells: int | None = None) -> DataFrame:
     """For each business, the ``k`` others of greatest cosine that share at least ``min_common`` users with it.
 
     ``cells`` has one ``value`` per ``user_id`` and ``business_id``. All-zero columns are left out, and ties go to the
     smaller id. Returns ``business_id``, ``rank``, ``neighbour_id``, ``similarity`` and ``n_common``.
+
+    Users with more than about ``prolific_cells`` businesses are prolific, which changes only the plan. The default is
+    the root of the number of cells: it bounds both the row of an ordinary user and the number of prolific ones.
     """
     cells = materialize(cells)
     lengths = cells.groupBy("business_id").agg(F.expr("sqrt(sum(pow(value, 2))) AS length")).where("length > 0")
-    (items, _), dense_users = side_by_side(
-        cells.sparkSession, lambda: number_rows(lengths, ["business_id"], "item"), lambda: prolific.among(cells)
-    )
-    scaled = skew_join(cells, items, "business_id").selectExpr("user_id", "item", "value / length AS value")
-    best = _best_column_products(materialize(scaled), k, min_common, dense_users)
+    items, _ = number_rows(lengths, ["business_id"], "item")
+    coded = skew_join(cells, items, "business_id").selectExpr("user_id", "item", "double(value)", "length")
+    best = _best_column_products(coded, k, min_common, prolific_cells)
     named = _with_ids(_with_ids(best, items, "a", "business_id"), items, "b", "neighbour_id")
     return named.selectExpr("business_id", "rank", "neighbour_id", "product AS similarity", "n_common")
 
 
-def also_liked(reviewed: DataFrame, k: int, n_neighbours: int, prolific: ProlificUsers = ProlificUsers()) -> DataFrame:
+def also_liked(reviewed: DataFrame, k: int, n_neighbours: int, prolific_cells: int | None = None) -> DataFrame:
     """Each user's ``k`` best unreviewed businesses, as ``user_id``, ``rank``, ``business_id`` and ``score``.
 
     ``reviewed`` has ``is_liked`` once per ``user_id`` and ``business_id``. Two businesses weigh as much as the number
     of users who like both. Each liked business lends its ``n_neighbours`` heaviest their weights, which add up.
     """
     reviewed = materialize(reviewed)
-    (items, _), dense_users = side_by_side(
-        reviewed.sparkSession,
-        lambda: number_rows(reviewed.select("business_id").distinct(), ["business_id"], "item"),
-        lambda: prolific.among(reviewed.where("is_liked")),
-    )
+    items, _ = number_rows(reviewed.select("business_id").distinct(), ["business_id"], "item")
     coded = materialize(skew_join(reviewed, items, "business_id").drop("business_id"))
-    likes = coded.where("is_liked").selectExpr("user_id", "item", "1D AS value")
-    neighbours = materialize(_best_column_products(likes, n_neighbours, 1, dense_users))
+    likes = coded.where("is_liked").selectExpr("user_id", "item", "1D AS value", "1D AS length")
+    neighbours = materialize(_best_column_products(likes, n_neighbours, 1, prolific_cells))
     # Every review also vetoes its own business. One that is no like goes through a row that holds only the veto.
     vetoes = items.selectExpr("explode(array(item, ~item)) AS via", "item AS b", "double('-inf') AS value")
     weights = vetoes.union(neighbours.select("a", "b", "product"))
@@ -77,52 +63,44 @@ def also_liked(reviewed: DataFrame, k: int, n_neighbours: int, prolific: Prolifi
     return best.selectExpr("a AS user_id", "rank", "business_id", "bigint(product) AS score")
 
 
-def _best_column_products(coded: DataFrame, k: int, min_common: int, dense_users: list[str]) -> DataFrame:
-    def products(left: DataFrame, right: DataFrame, **options) -> DataFrame:
-        left, right = (cells.selectExpr("item", "user_id", "value") for cells in (left, right))
-        return sparse_product(
-            left.toDF("a", "via", "value"), right.toDF("b", "via", "value"), off_diagonal=True, **options
-        )
-
-    if not dense_users:
-        return products(coded, coded, k=k, min_common=min_common)
-    placed = coded.withColumn("place", F.array_position(F.lit(dense_users), F.col("user_id")))
-    ordinary = placed.where("place = 0")
-    dense = materialize(_dense_columns(placed.where("place > 0"), len(dense_users)))
-    without_dense_part, sparse_parts = side_by_side(
-        coded.sparkSession,
-        lambda: products(skew_join(ordinary, dense, "item", "left_anti"), ordinary, k=k, min_common=min_common),
-        lambda: products(skew_join(ordinary, dense, "item", "left_semi"), ordinary),
+def _best_column_products(coded: DataFrame, k: int, min_common: int, prolific_cells: int | None) -> DataFrame:
+    """The best products of the columns ``item``, each of which has its values divided by its ``length``."""
+    coded, measured = materialize_measured(coded, n_cells=F.count("*"))
+    limit = prolific_cells or max(_FEWEST_PROLIFIC_CELLS, math.isqrt(measured["n_cells"]))
+    prolific = hot_keys(coded, "user_id", limit)
+    if prolific.isEmpty():
+        cells = coded.withColumnRenamed("user_id", "via")
+        return _products(cells, cells, k, min_common)
+
+    prolific = materialize(prolific.selectExpr("user_id", "monotonically_increasing_id() AS via"))
+    patterns = skew_join(coded, prolific, "user_id").groupBy("item", "length")
+    patterns = materialize(patterns.agg(F.expr("sort_array(collect_list(struct(via, value))) AS pattern")))
+    rest = "transform(coalesce(pattern, array()), cell -> struct(cell.via AS via, cell.value / length AS value))"
+    ordinary = skew_join(skew_join(coded, prolific, "user_id", "left_anti"), patterns.drop("length"), "item", "left")
+    ordinary = materialize(ordinary.selectExpr("user_id AS via", "item", "value", "length", f"{rest} AS rest"))
+    connected = materialize(_products(ordinary, ordinary, k, min_common))
+
+    # The second part knows only the prolific users' terms. Pairs that those overstate take up places, and lose them here.
+    n_overstated = connected.where("rank = 0").groupBy("a").count().agg(F.zeroifnull(F.max("count"))).first()[0]
+    others = _prolific_products(patterns.where(f"size(pattern) >= {min_common}"), k + n_overstated, min_common)
+    return best_products(latest_per_key(connected.union(others).repartition("a"), ["a", "b"], ["n_common"]), k)
+
+
+def _prolific_products(patterns: DataFrame, k: int, min_common: int) -> DataFrame:
+    # The shortest columns of a pattern lead where its product is positive, the longest where it is negative, and the
+    # first where it is zero. One of them may be the seeking column itself.
+    orders = (["length", "item"], [F.desc("length"), "item"], ["item"])
+    leaders = materialize(stack(top_per_group(patterns, ["pattern"], by, k + 1) for by in orders).drop("rank").distinct())
+    left, right = (columns.selectExpr("item", "length", "inline(pattern)") for columns in (patterns, leaders))
+    return _products(left, right, k, min_common)
+
+
+def _products(left: DataFrame, right: DataFrame, k: int, min_common: int) -> DataFrame:
+    left, right = (
+        cells.withColumnRenamed("item", end).withColumn("value", F.expr("value / length")).drop("length")
+        for end, cells in (("a", left), ("b", right))
     )
-    return without_dense_part.union(_completed(sparse_parts, dense, len(dense_users), k, min_common))
-
-
-def _completed(sparse: DataFrame, dense: DataFrame, size: int, k: int, min_common: int) -> DataFrame:
-    """The best whole products of the items in ``dense``, from all their ``sparse`` parts."""
-    pairs = sparse
-    if size >= min_common:
-        # A pair's dense part understates its whole product unless its sparse part is negative. With those pairs ruled
-        # out, whatever the dense search leaves behind is truly beaten by k others.
-        sparse = materialize(sparse)
-        seekers, candidates = (dense.selectExpr(f"item AS {end}", "concat(`values`, filled) AS vector") for end in "ab")
-        ranking, negative = SharedDotProduct(min_common), sparse.where("product < 0")
-        leaders = top_matches(seekers, candidates, ranking, k, exclude=negative, exclude_self=True)
-        pairs = sparse.union(leaders.selectExpr("a", "b", "0D", "0L"))
-    for end in "ab":
-        pairs = skew_join(pairs, dense.toDF(end, f"values_{end}", f"filled_{end}"), end, "left")
-    product = F.col("product") + F.zeroifnull(dot("values_a", "values_b", size))
-    n_common = F.col("n_common") + F.zeroifnull(dot("filled_a", "filled_b", size)).cast("bigint")
-    whole = pairs.select("a", "b", product.alias("product"), n_common.alias("n_common"))
-    # A leader that ordinary users connect as well comes twice, and the greater of the two is right.
-    with_twins = best_products(whole.where(F.col("n_common") >= min_common), 2 * k)
-    return best_products(latest_per_key(with_twins, ["a", "b"], ["n_common"]), k)
-
-
-def _dense_columns(cells: DataFrame, size: int) -> DataFrame:
-    """Each ``item`` with its ``values`` at each ``place`` from 1 to ``size``, and 1 in ``filled`` where it has one."""
-    values = ", ".join(f"sum(if(place = {place + 1}, value, 0))" for place in range(size))
-    filled = ", ".join(f"double(count_if(place = {place + 1}))" for place in range(size))
-    return cells.groupBy("item").agg(F.expr(f"array({values}) AS `values`"), F.expr(f"array({filled}) AS filled"))
+    return sparse_product(left, right, k=k, min_common=min_common, keep=lambda a, b: a != b)
 
 
 def _with_ids(rows: DataFrame, items: DataFrame, code: str, name: str) -> DataFrame:

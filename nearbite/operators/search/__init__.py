@@ -11,7 +11,6 @@ from nearbite.operators.search.rankings import (
     DotProductInRadius,
     NearestOnEllipsoid,
     NearestOnSphere,
-    SharedDotProduct,
 )
 
 __all__ = [
@@ -21,6 +20,5 @@ __all__ = [
     "NearestOnEllipsoid",
     "NearestOnSphere",
     "SearchLimits",
-    "SharedDotProduct",
     "top_matches",
 ]

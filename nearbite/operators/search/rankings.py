@@ -105,33 +105,6 @@ class DotProduct(Cosine):
         return _side_by_side(slack, np.inf, seekers @ self.centre, _length_and_direction(seekers @ self.spread))
 
 
-class SharedDotProduct(Cosine):
-    """The dot product, to nine decimals, of vectors that have at least ``min_shared`` filled cells in common.
-
-    The first half of a vector holds its cells, and the second half holds 1 for each that is filled.
-    """
-
-    tiered = True
-
-    def __init__(self, min_shared: int):
-        self.min_shared = min_shared
-
-    def coordinates(self, candidates):
-        return super().coordinates(np.hsplit(candidates, 2)[0])
-
-    def probes(self, seekers):
-        return super().probes(np.hsplit(seekers, 2)[0])
-
-    def screen(self, seekers, candidates):
-        return self._if_shared(*map(super().screen, np.hsplit(seekers, 2), np.hsplit(candidates, 2)))
-
-    def score(self, seekers, candidates):
-        return self._if_shared(*map(super().score, np.hsplit(seekers, 2), np.hsplit(candidates, 2)))
-
-    def _if_shared(self, products: np.ndarray, n_shared: np.ndarray) -> np.ndarray:
-        return np.where(n_shared >= self.min_shared, products, NO_MATCH)
-
-
 class NearestOnSphere(Ranking):
     """The negated great-circle distance between spherical positions, strictly within the seeker's radius."""
 

@@ -11,16 +11,22 @@ from __future__ import annotations
 
 import math
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from nearbite.operators.hot_keys import with_shard
+from nearbite.functions.planning import once
 from nearbite.operators.joins import skew_join
+from nearbite.operators.numbering import number_rows
 from nearbite.operators.sparse_product import sparse_product
 from nearbite.workspace import materialize, side_by_side
 
 MEMBERS_PER_RECORD = 5_000
 
+# A set's code has its size above this many bits, so that tasks can apply the size filter to codes alone.
+_SERIAL_BITS = 36
+_LARGEST_CODED_SIZE = 2 ** (63 - _SERIAL_BITS) - 1
+
 
 def similar_users(
     visits: DataFrame, threshold: float, min_size: int, members_per_record: int = MEMBERS_PER_RECORD
@@ -33,48 +39,48 @@ def similar_users(
     if not 0 < threshold <= 1:
         raise ValueError(f"the similarity threshold must lie in (0, 1], not {threshold}")
     sets = _sets(materialize(visits), min_size, members_per_record)
-    candidates = materialize(_candidate_pairs(sets, threshold, min_size))
-    of_a, of_b = (
-        skew_join(candidates, sets.selectExpr(f"code AS {end}", "members"), end).selectExpr(
-            "a", "b", f"id_{end}", f"size_{end}", "explode(members) AS business_id"
-        )
-        for end in "ab"
-    )
+    pairs = _candidate_pairs(sets, threshold, min_size)
+    for end in "ab":
+        columns = (f"{name} AS {name}_{end}" for name in ("user_id", "size", "members"))
+        pairs = skew_join(pairs, sets.selectExpr(f"code AS {end}", *columns), end)
+    # A pair of records that falls short is dropped at once, unless one of them is only a part of its set.
+    is_partial = "size(members_a) < size_a OR size(members_b) < size_b"
     return (
-        of_a.join(of_b, ["a", "b", "business_id"])
-        .groupBy("id_a", "id_b", "size_a", "size_b")
-        .count()
+        pairs.withColumn("shared", once(F.array_size(F.array_intersect("members_a", "members_b"))))
+        .where(f"if({is_partial}, shared > 0, shared / (size_a + size_b - shared) >= {threshold!r}D)")
+        .groupBy("user_id_a", "user_id_b", "size_a", "size_b")
+        .agg(F.sum("shared").alias("n_common"))
         .selectExpr(
-            "least(id_a, id_b) AS user_a",
-            "greatest(id_a, id_b) AS user_b",
-            "count AS n_common",
-            "count / (size_a + size_b - count) AS jaccard",
+            "least(user_id_a, user_id_b) AS user_a",
+            "greatest(user_id_a, user_id_b) AS user_b",
+            "n_common",
+            "n_common / (size_a + size_b - n_common) AS jaccard",
         )
         .where(F.col("jaccard") >= threshold)
     )
 
 
 def _sets(visits: DataFrame, min_size: int, members_per_record: int) -> DataFrame:
-    """Each user's ``code``, ``size`` and ``members``, rarest first. A huge set takes several records, as shards."""
-    popularity, (visits, has_huge_sets) = side_by_side(
+    """Each user's ``code``, ``size`` and ``members``: the numbers of their businesses, which ascend from the rarest.
+
+    A huge set takes several records, each with the ``offset`` of its first member.
+    """
+    (items, _), (users, _) = side_by_side(
         visits.sparkSession,
-        lambda: materialize(visits.groupBy("business_id").count()),
-        lambda: with_shard(visits, "user_id", "business_id", members_per_record),
-    )
-    records = materialize(
-        skew_join(visits, popularity, "business_id")
-        .repartition("user_id", "shard")
-        .groupBy("user_id", "shard")
-        .agg(F.expr("sort_array(collect_list(struct(count, business_id))).business_id AS members"))
-        .selectExpr("*", "bigint(array_size(members)) AS size", "monotonically_increasing_id() AS code")
-        .where(f"shard > 0 OR size >= {min_size}")
+        lambda: number_rows(visits.groupBy("business_id").count(), ["count", "business_id"], "item"),
+        lambda: number_rows(visits.groupBy("user_id").count().where(f"count >= {min_size}"), ["count", "user_id"], "serial"),
     )
-    if not has_huge_sets:
-        return records
-    shards = records.where("shard > 0")
-    wholes = shards.groupBy("user_id").agg(F.sum("size").alias("size"), F.min("code").alias("code"))
-    huge = skew_join(shards.drop("size", "code"), wholes.where(f"size >= {min_size}"), "user_id")
-    return records.where("shard = 0").unionByName(materialize(huge))
+    code = f"shiftleft(least(count, {_LARGEST_CODED_SIZE}), {_SERIAL_BITS}) + serial AS code"
+    cells = skew_join(visits, items.drop("count"), "business_id")
+    cells = skew_join(cells, users.selectExpr("user_id", "count AS size", code), "user_id").drop("business_id")
+    placed = cells.where(f"size <= {members_per_record}").selectExpr("*", "0L AS offset")
+    if not users.where(f"count > {members_per_record}").isEmpty():
+        huge, _ = number_rows(cells.where(f"size > {members_per_record}"), ["code", "item"], "place")
+        huge = skew_join(huge, huge.groupBy("code").agg(F.min("place").alias("first")), "code")
+        offset = f"(place - first) DIV {members_per_record} * {members_per_record}"
+        placed = placed.union(huge.selectExpr(*cells.columns, offset))
+    records = placed.repartition("code", "offset").groupBy("code", "offset", "user_id", "size")
+    return materialize(records.agg(F.expr("sort_array(collect_list(item)) AS members")))
 
 
 def _candidate_pairs(sets: DataFrame, threshold: float, min_size: int) -> DataFrame:
@@ -83,13 +89,12 @@ def _candidate_pairs(sets: DataFrame, threshold: float, min_size: int) -> DataFr
     n_shared = min(2, math.ceil(threshold * max(min_size, 1) - 1e-9))
 
     def rarest(end: str, least_overlap: float) -> DataFrame:
-        n_rarest = f"int(size - ceil({least_overlap - 1e-9!r}D * size) + {n_shared})"
-        members = f"if(shard = 0, slice(members, 1, {n_rarest}), members)"
+        n_rarest = f"size - ceil({least_overlap - 1e-9!r}D * size) + {n_shared}"
+        members = f"slice(members, 1, int(least(size(members), greatest(0, {n_rarest} - offset))))"
         return sets.selectExpr(f"code AS {end}", f"explode({members}) AS via", "1 AS value")
 
+    def is_slightly_smaller(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+        return (b < a) & (b >> _SERIAL_BITS >= (threshold - 1e-9) * (a >> _SERIAL_BITS))
+
     as_larger, as_smaller = rarest("a", threshold), rarest("b", 2 * threshold / (1 + threshold))
-    pairs = sparse_product(as_larger, as_smaller, min_common=n_shared, off_diagonal=True).select("a", "b")
-    for end in "ab":
-        owners = sets.selectExpr(f"code AS {end}", f"user_id AS id_{end}", f"size AS size_{end}").distinct()
-        pairs = skew_join(pairs, owners, end)
-    return pairs.where(f"(size_b < size_a OR size_b = size_a AND b < a) AND size_b >= {threshold - 1e-9!r}D * size_a")
+    return sparse_product(as_larger, as_smaller, min_common=n_shared, keep=is_slightly_smaller).select("a", "b")

@@ -1,14 +1,14 @@
 """The product of two sparse matrices, row by row (Gustavson 1978).
 
 A join of the two would make a Spark row of every term. Here each row of the right matrix is packed into short arrays,
-and these are shuffled to the result rows that need them. A task adds up the terms of its result rows and, where only
-the best entries are wanted, emits no others. A left row with too many entries for one task is split into shards, whose
-partial sums Spark then adds up.
+and these are shuffled to the result rows that need them. A task adds up a bounded number of terms at a time and, where
+only the best entries are wanted, emits no others. A result row with too many terms for one task is first summed where
+its terms lie, and then split by column into shards, so that each task still ends with whole sums.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -16,15 +16,16 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from nearbite.arrow import starts_group, whole_groups
+from nearbite.arrow import as_lists, changes, offsets_of, portions, starts_group
 from nearbite.operators.hot_keys import with_shard
 from nearbite.operators.joins import skew_join
 from nearbite.operators.ranking import top_per_group
-from nearbite.workspace import side_by_side
+from nearbite.workspace import materialize_measured
 
-ENTRIES_PER_SHARD = 50_000
+TERMS_PER_SHARD = 2_000_000
+TERMS_AT_ONCE = 250_000
 
-_ENTRIES_PER_ARRAY = 2_000
+_ENTRIES_PER_ARRAY = 500
 # Products that agree to this many decimals are tied.
 _DECIMALS = 9
 
@@ -35,76 +36,142 @@ def sparse_product(
     *,
     k: int | None = None,
     min_common: int = 1,
-    off_diagonal: bool = False,
-    entries_per_shard: int = ENTRIES_PER_SHARD,
+    keep: Callable[[np.ndarray, np.ndarray], np.ndarray] | None = None,
+    terms_per_shard: int = TERMS_PER_SHARD,
 ) -> DataFrame:
     """Multiply ``left``, with ``a``, ``via`` and ``value``, by ``right``, with ``via``, ``b`` and ``value``.
 
-    ``b`` is an integer. Returns ``a``, ``b``, ``product`` and ``n_common``, the number of terms, for the entries with
-    at least ``min_common``. With ``k``, only the first entries of each ``a`` in :func:`best_products` order are
-    returned, with their ``rank``. Both inputs are read more than once.
+    ``b`` is a bigint. Returns ``a``, ``b``, ``product`` and ``n_common``, the number of terms, for the entries with at
+    least ``min_common`` that ``keep`` accepts, given arrays of ``a`` and ``b``. With ``k``, only the first entries of
+    each ``a`` in :func:`best_products` order are returned, with their ``rank``. Both inputs are read more than once.
+
+    Both may also have ``rest``: further cells of that ``a`` or ``b``, as a list of a bigint ``via`` and a ``value``.
+    Their terms complete the entries that other terms reach, but make none of their own. An entry that they alone would
+    overstate, and lift among the best ``k``, is returned once more with the rank 0.
     """
-    (left, is_sharded), (right, _) = side_by_side(
-        left.sparkSession,
-        lambda: with_shard(left, "a", "via", entries_per_shard),
-        lambda: with_shard(right, "via", "b", _ENTRIES_PER_ARRAY),
-    )
-    arrays = (
-        right.repartition("via", "shard")
-        .groupBy("via", "shard")
-        .agg(F.expr("collect_list(struct(b, double(value) AS value)) AS entries"))
-        .selectExpr("via", "entries.b AS places", "entries.value AS weights")
-    )
-
-    def entries_of(rows: DataFrame, k: int | None, min_common: int) -> DataFrame:
-        def multiply(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in whole_groups(batches, ["a", "shard"]):
-                yield from _add_up(batch, k, min_common, off_diagonal).to_batches()
-
-        schema = f"a {dict(rows.dtypes)['a']}, b bigint, product double, n_common bigint"
-        return (
-            skew_join(rows, arrays, "via")
-            .selectExpr("a", "shard", "double(value)", "places", "weights")
-            .repartition("a", "shard")
-            .sortWithinPartitions("a", "shard")
-            .mapInArrow(multiply, f"{schema}, rank int" if k else schema)
-        )
-
-    whole = entries_of(left.where("shard = 0"), k, min_common)
-    if not is_sharded:
-        return whole
-    summed = (
-        entries_of(left.where("shard > 0"), None, 1)
-        .groupBy("a", "b")
-        .agg(F.sum("product").alias("product"), F.sum("n_common").alias("n_common"))
-        .where(F.col("n_common") >= min_common)
-    )
-    return whole.union(best_products(summed, k) if k else summed)
+    rest = ["rest"] if "rest" in right.columns else []
+    entry = F.struct("b", F.col("value").cast("double").alias("value"), F.lit(1).cast("bigint").alias("n"), *rest)
+    arrays = with_shard(right, "via", "b", _ENTRIES_PER_ARRAY)[0].repartition("via", "shard").groupBy("via", "shard")
+    arrays = arrays.agg(F.collect_list(entry).alias("entries"), F.count("*").alias("n_terms")).drop("shard")
+    arrays, measured = materialize_measured(arrays, n_cells=F.zeroifnull(F.sum("n_terms")))
+
+    def terms_of(rows: DataFrame, n_shards: str) -> DataFrame:
+        return skew_join(rows, arrays, "via").selectExpr("a", f"{n_shards} AS shard", *rest, "double(value)", "entries")
+
+    def finish(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in summed_rows(batches):
+            yield _chosen_entries(rows, k, min_common, keep)
+
+    def entries_of(terms: DataFrame) -> DataFrame:
+        schema = f"a {dict(left.dtypes)['a']}, b bigint, product double, n_common bigint" + ", rank int" * bool(k)
+        return terms.repartition("a", "shard").sortWithinPartitions("a", "shard").mapInArrow(finish, schema)
+
+    if measured["n_cells"] > terms_per_shard:
+        sizes = skew_join(left, arrays.select("via", "n_terms"), "via").groupBy("a")
+        sizes = sizes.agg(F.expr(f"ceil(sum(n_terms) / {terms_per_shard}) AS n_shards"))
+        heavy, measured = materialize_measured(sizes.where("n_shards > 1"), n_heavy=F.count("*"))
+        if measured["n_heavy"]:
+            terms = terms_of(skew_join(left, heavy, "a"), "n_shards").sortWithinPartitions("a")
+            sharded = entries_of(terms.mapInArrow(lambda batches: map(_dealt, summed_rows(batches)), terms.schema))
+            if k:
+                sharded = best_products(sharded.where("rank > 0"), k).union(sharded.where("rank = 0"))
+            return entries_of(terms_of(skew_join(left, heavy, "a", "left_anti"), "1L")).union(sharded)
+    return entries_of(terms_of(left, "1L"))
 
 
 def best_products(entries: DataFrame, k: int) -> DataFrame:
     """The ``k`` greatest products of each ``a`` with their ``rank``. Ties to nine decimals go to the smaller ``b``."""
-    order = [F.desc(F.expr(f"rint(product * 1e{_DECIMALS}D)")), "b", F.desc("n_common")]
-    return top_per_group(entries, ["a"], order, k)
-
-
-def _add_up(rows: pa.RecordBatch, k: int | None, min_common: int, off_diagonal: bool) -> pa.Table:
-    """The entries of some whole result rows or shards. Each is known here by the place where it starts in ``rows``."""
-    start_of_row = np.maximum.accumulate(np.where(starts_group(rows, ["a", "shard"]), np.arange(len(rows)), 0))
-    origin = pc.list_parent_indices(rows["places"]).to_numpy()
-    products = pc.multiply(rows["value"].take(origin), rows["weights"].flatten())
-    terms = pa.table({"start": start_of_row[origin], "b": rows["places"].flatten(), "product": products})
-    entries = terms.group_by(["start", "b"], use_threads=False).aggregate([("product", "sum"), ([], "count_all")])
-    entries = entries.rename_columns({"product_sum": "product", "count_all": "n_common"})
-    is_wanted = pc.greater_equal(entries["n_common"], min_common)
-    if off_diagonal:
-        is_wanted = pc.and_(is_wanted, pc.not_equal(rows["a"].take(entries["start"]), entries["b"]))
-    entries = _best_of_each(entries.filter(is_wanted), k) if k else entries.filter(is_wanted)
-    return entries.add_column(0, "a", rows["a"].take(entries["start"])).drop_columns("start")
-
-
-def _best_of_each(entries: pa.Table, k: int) -> pa.Table:
-    start, b, product = (entries[name].to_numpy() for name in ("start", "b", "product"))
-    order = np.lexsort((b, -np.rint(product * 10.0**_DECIMALS), start))
-    ranks = 1 + np.arange(len(order)) - np.searchsorted(start[order], start[order])
-    return entries.take(order[ranks <= k]).append_column("rank", pa.array(ranks[ranks <= k], pa.int32()))
+    return top_per_group(entries, ["a"], [F.desc(F.expr(f"rint(product * 1e{_DECIMALS}D)")), "b"], k)
+
+
+def summed_rows(batches: Iterable[pa.RecordBatch], terms_at_once: int = TERMS_AT_ONCE) -> Iterator[pa.RecordBatch]:
+    """Within a task: merge the sorted rows of each ``a`` and ``shard`` into one, which has an entry per ``b``."""
+    unfinished: list[pa.RecordBatch] = []
+    for batch in filter(len, batches):
+        for part in portions(_term_counts(batch), terms_at_once):
+            rows = _summed(pa.concat_batches([*unfinished, batch[part]]))
+            if len(rows) > 1:
+                yield rows[:-1]
+            unfinished = [rows[-1:]]
+    yield from unfinished
+
+
+def _term_counts(rows: pa.RecordBatch) -> np.ndarray:
+    counts = _lengths(rows["entries"])
+    if "rest" not in rows.column_names:
+        return counts
+    further = offsets_of(_lengths(rows["entries"].flatten().field("rest")))
+    return counts + np.diff(further[offsets_of(counts)]) + _lengths(rows["rest"])
+
+
+def _summed(rows: pa.RecordBatch) -> pa.RecordBatch:
+    is_first, terms, origins = starts_group(rows, ["a", "shard"]), rows["entries"].flatten(), _parents(rows["entries"])
+    groups, columns = (np.cumsum(is_first) - 1)[origins], terms.field("b").dictionary_encode()
+    cells = groups * len(columns.dictionary) + columns.indices.to_numpy()
+    order = np.argsort(cells)
+    starts = np.flatnonzero(changes(cells[order]))
+    addends = {"value": rows["value"].to_numpy()[origins] * terms.field("value"), "n": terms.field("n").to_numpy()}
+    fields = [
+        np.add.reduceat(addends[name][order], starts) if name in addends else terms.field(name).take(order[starts])
+        for name in terms.type.names
+    ]
+    entries = pa.StructArray.from_arrays(fields, fields=list(terms.type))
+    return _with_entries(rows.filter(is_first), entries, np.bincount(groups[order[starts]]))
+
+
+def _dealt(rows: pa.RecordBatch) -> pa.RecordBatch:
+    """Split summed rows by column into as many rows as their ``shard`` says, each with its own number there."""
+    entries, origins = rows["entries"].flatten(), _parents(rows["entries"])
+    shards = entries.field("b").to_numpy() % rows["shard"].to_numpy()[origins]
+    order = np.lexsort((shards, origins))
+    starts = np.flatnonzero(changes(origins[order]) | changes(shards[order]))
+    emptied = _with_entries(rows, entries[:0], np.zeros(len(rows), int)).take(origins[order[starts]])
+    return _with_entries(emptied, entries.take(order), np.diff(starts, append=len(order)), shard=shards[order[starts]])
+
+
+def _with_entries(rows: pa.RecordBatch, entries: pa.Array, counts: np.ndarray, **others: np.ndarray) -> pa.RecordBatch:
+    changed = {"value": np.ones(len(rows)), "entries": as_lists(entries, counts), **others}
+    return pa.record_batch([changed.get(name, rows[name]) for name in rows.column_names], rows.schema)
+
+
+def _chosen_entries(rows: pa.RecordBatch, k: int | None, min_common: int, keep: Callable | None) -> pa.RecordBatch:
+    entries, origins = rows["entries"].flatten(), _parents(rows["entries"])
+    b, product, n_common = (entries.field(name).to_numpy() for name in ("b", "value", "n"))
+    rest_product, rest_common = _rest_products(rows, entries, origins)
+    product, n_common = product + rest_product, n_common + rest_common
+    is_kept = keep(rows["a"].to_numpy()[origins], b) if keep else True
+    chosen, ranked = np.flatnonzero((n_common >= min_common) & is_kept), {}
+    if k:
+        keys = np.rint(product * 10.0**_DECIMALS)
+        chosen = chosen[np.lexsort((b[chosen], -keys[chosen], origins[chosen]))]
+        ranks = 1 + np.arange(len(chosen)) - np.searchsorted(origins[chosen], origins[chosen])
+        last_places = np.full(len(rows), -np.inf)
+        last_places[origins[chosen[ranks == k]]] = keys[chosen[ranks == k]]
+        overstated = chosen[((rest_common >= min_common) & (rest_product > product))[chosen]]
+        overstated = overstated[np.rint(rest_product[overstated] * 10.0**_DECIMALS) >= last_places[origins[overstated]]]
+        ranked = {"rank": np.append(ranks[ranks <= k], np.zeros_like(overstated)).astype(np.int32)}
+        chosen = np.append(chosen[ranks <= k], overstated)
+    found = {"a": rows["a"].take(origins[chosen]), "b": b[chosen], "product": product[chosen]}
+    return pa.record_batch({**found, "n_common": n_common[chosen], **ranked})
+
+
+def _rest_products(rows: pa.RecordBatch, entries: pa.Array, origins: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each entry, the product of the further cells of its row and its column, and how many they share."""
+    if "rest" not in rows.column_names:
+        return np.zeros(len(entries)), np.zeros(len(entries), np.int64)
+    of_rows, of_columns = rows["rest"].flatten(), entries.field("rest").flatten()
+    owners = _parents(entries.field("rest"))
+    vias = pa.concat_arrays([of_rows.field("via"), of_columns.field("via")]).dictionary_encode()
+    cells = np.append(_parents(rows["rest"]), origins[owners]) * len(vias.dictionary) + vias.indices.to_numpy()
+    partners = pc.index_in(cells[len(of_rows) :], pa.array(cells[: len(of_rows)]))
+    terms = pc.multiply(of_rows.field("value").take(partners), of_columns.field("value")).drop_null().to_numpy()
+    owners = owners[np.asarray(partners.is_valid())]
+    return np.bincount(owners, terms, len(entries)), np.bincount(owners, minlength=len(entries))
+
+
+def _lengths(lists: pa.Array) -> np.ndarray:
+    return pc.list_value_length(lists).to_numpy()
+
+
+def _parents(lists: pa.Array) -> np.ndarray:
+    return np.repeat(np.arange(len(lists)), _lengths(lists))

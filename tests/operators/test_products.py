@@ -4,27 +4,31 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 
-from nearbite.operators.cooccurrence import ProlificUsers, also_liked, cosine_neighbours
+from nearbite.operators import sparse_product as product_module
+from nearbite.operators.cooccurrence import also_liked, cosine_neighbours
 from nearbite.operators.set_similarity import similar_users
-from nearbite.operators.sparse_product import sparse_product
+from nearbite.operators.sparse_product import sparse_product, summed_rows
 from tests.algebra import best_of
 from tests.runs import settings
 
-PROLIFIC = ProlificUsers(min_cells=30, limit=3)
 
-
-@pytest.fixture(scope="module")
-def matrix() -> tuple[np.ndarray, np.ndarray]:
-    """Which cells are filled, and their values. Four users are prolific, and half of all users rate one business."""
+def random_matrix(n_prolific: int) -> tuple[np.ndarray, np.ndarray]:
+    """Which cells are filled, and their values. Some users are prolific, and half of all users rate one business."""
     random = np.random.default_rng(0)
     chances = np.full((150, 80), 0.05)
-    chances[:4], chances[:, 7] = 0.7, 0.5
+    chances[:n_prolific], chances[:, 7] = 0.7, 0.5
     filled = random.random(chances.shape) < chances
     return filled, filled * random.choice([-4, 0, 1, 3, 4, 5], chances.shape)
 
 
+@pytest.fixture(scope="module")
+def matrix() -> tuple[np.ndarray, np.ndarray]:
+    return random_matrix(4)
+
+
 def cells_of(spark, filled: np.ndarray, values: np.ndarray):
     users, businesses = np.nonzero(filled)
     ids = {"user_id": [f"{user:03}" for user in users], "business_id": [f"{business:03}" for business in businesses]}
@@ -43,20 +47,29 @@ def test_sharded_rows_and_tiny_batches_change_no_product(spark, matrix, k):
     wanted = best_of(np.where(n_common >= 2, products, -np.inf), k or len(products))
 
     with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "7"}):
-        entries = sparse_product(columns, columns.toDF("b", "via", "value"), k=k, min_common=2, entries_per_shard=12)
+        entries = sparse_product(columns, columns.toDF("b", "via", "value"), k=k, min_common=2, terms_per_shard=200)
         found = as_numbers(entries, "a", "b", "product", "n_common")
 
     assert found == sorted((a, b, products[a, b], n_common[a, b]) for a, _, b in wanted)
 
 
-@pytest.mark.parametrize("min_common", [2, 4])
-def test_prolific_users_count_in_full_towards_cosines(spark, matrix, min_common):
-    filled, values = matrix
+def test_a_task_adds_up_a_bounded_number_of_terms_at_a_time(monkeypatch):
+    entries = [{"b": b, "value": 2.0, "n": 1} for b in range(50)]
+    rows = pa.RecordBatch.from_pylist([{"a": n // 400, "shard": 0, "value": 1.0, "entries": entries} for n in range(800)])
+    sizes, summed = [], product_module._summed
+    monkeypatch.setattr(product_module, "_summed", lambda part: sizes.append(50 * len(part)) or summed(part))
+    found = pa.concat_batches(list(summed_rows([rows], terms_at_once=1_000)))["entries"].to_pylist()
+    assert max(sizes) <= 1_050 and found == [[{"b": b, "value": 800, "n": 400} for b in range(50)]] * 2
+
+
+@pytest.mark.parametrize(("n_prolific", "min_common"), [(1, 1), (4, 2), (4, 4), (100, 2)])
+def test_prolific_users_count_in_full_towards_cosines(spark, n_prolific, min_common):
+    filled, values = matrix = random_matrix(n_prolific)
     directions = values / np.linalg.norm(values, axis=0)
     cosines = np.where(filled.T.astype(int) @ filled >= min_common, directions.T @ directions, -np.inf)
     np.fill_diagonal(cosines, -np.inf)
 
-    found = cosine_neighbours(cells_of(spark, *matrix), 5, min_common, PROLIFIC).toPandas()
+    found = cosine_neighbours(cells_of(spark, *matrix), 5, min_common, prolific_cells=30).toPandas()
 
     a, b = found.business_id.astype(int), found.neighbour_id.astype(int)
     assert sorted(zip(a, found["rank"], b)) == best_of(cosines.round(9), 5)
@@ -73,7 +86,7 @@ def test_prolific_users_count_in_full_towards_likes(spark, matrix):
     scores = np.where((likes @ lent > 0) & ~filled, likes @ lent, -np.inf)
     reviewed = cells_of(spark, *matrix).selectExpr("user_id", "business_id", "value >= 4 AS is_liked")
 
-    found = as_numbers(also_liked(reviewed, 4, 6, ProlificUsers(10, 3)), "user_id", "rank", "business_id", "score")
+    found = as_numbers(also_liked(reviewed, 4, 6, 10), "user_id", "rank", "business_id", "score")
 
     assert found == [(user, rank, business, scores[user, business]) for user, rank, business in best_of(scores, 4)]
 
