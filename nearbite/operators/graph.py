@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import itertools
+import math
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -10,44 +11,40 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from nearbite.operators.encoding import OTHER_SIDE, SIDES, as_entities, count_ids
-from nearbite.operators.joins import broadcast_limit, key_bytes, skew_join, stack
+from nearbite.arrow import as_lists
+from nearbite.operators.encoding import SIDES, as_entities, count_ids
+from nearbite.operators.hot_keys import with_shard
+from nearbite.operators.joins import skew_join
 from nearbite.operators.numbering import number_rows
 from nearbite.workspace import discard, materialize, materialize_measured
 
 # Contraction stops once no more than this many links are left, few enough for one task to close.
 CLOSING_LINKS = 500_000
+# A node is fragile below this many times the degree that it needs.
+_FRAGILE = 3
 
 
-def dense_core(visits: DataFrame, min_degree: int) -> DataFrame:
+def dense_core(visits: DataFrame, min_degree: int, links_per_task: int = CLOSING_LINKS) -> DataFrame:
     """The largest set of visits in which every user and business has ``min_degree``, with both ends' degrees in it.
 
-    ``visits`` has each pair of ``user_id`` and ``business_id`` once. Weak nodes are peeled off until none is left. The
-    visits are stored once; a step only rewrites the degrees, from the visits of the nodes that it removes. Once those
-    nodes are few enough to broadcast, the visits are no longer shuffled either.
+    ``visits`` has each pair of ``user_id`` and ``business_id`` once. Each round drops the visits of the weak nodes,
+    and of all fragile ones that fall with them: tasks follow such a collapse to its end, however deep. Rounds go on
+    until no node is weak.
     """
-    visits = materialize(visits)
-    is_weak = F.col("degree") < min_degree
-    degrees, nodes = count_ids(visits).withColumnRenamed("n_rows", "degree"), None
+    visits, spent = materialize(visits), ()
     while True:
-        earlier = nodes
-        nodes, measured = materialize_measured(degrees, weak_bytes=F.sum(F.when(is_weak, key_bytes("entity_id"))))
-        discard(earlier)
-        if not measured["weak_bytes"]:
-            break
-        weak = nodes.where(is_weak)
-        if measured["weak_bytes"] <= broadcast_limit(nodes.sparkSession):
-            weak = F.broadcast(weak)
-        losses = []
+        degrees = count_ids(visits).withColumnRenamed("n_rows", "degree")
+        nodes, measured = materialize_measured(degrees, n_weak=F.count_if(F.col("degree") < min_degree))
+        discard(*spent)
+        if not measured["n_weak"]:
+            return _with_degrees(visits, nodes)
+        fragile = _with_degrees(visits, nodes.where(f"degree < {_FRAGILE * min_degree}"))
+        weak = nodes.where(f"degree < {min_degree}").select("side", "entity_id")
+        fallen = materialize(weak.union(_collapsing(fragile, min_degree, links_per_task)))
+        remaining, spent = visits, (visits, nodes, fallen)
         for side in SIDES:
-            lost = skew_join(visits, _nodes_of(weak, side), f"{side}_id", "left_semi")
-            losses.append(as_entities(lost, OTHER_SIDE[side], "-1 AS degree"))
-        # A node that is gone has only losses, and one without visits affects no other.
-        balances = stack([nodes.where(~is_weak), *losses]).groupBy("side", "entity_id")
-        degrees = balances.agg(F.sum("degree").alias("degree")).where("degree > 0")
-    for side in SIDES:
-        visits = skew_join(visits, _nodes_of(nodes, side, f"degree AS {side}_degree"), f"{side}_id")
-    return visits.select("user_id", "business_id", "user_degree", "business_degree")
+            remaining = skew_join(remaining, _nodes_of(fallen, side), f"{side}_id", "left_anti")
+        visits = materialize(remaining)
 
 
 def connected_components(visits: DataFrame, closing_links: int = CLOSING_LINKS) -> DataFrame:
@@ -108,6 +105,53 @@ def component_roots(n_nodes: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return roots
 
 
+def _with_degrees(visits: DataFrame, nodes: DataFrame) -> DataFrame:
+    """The visits between ``nodes``, with the degrees of both ends."""
+    for side in SIDES:
+        visits = skew_join(visits, _nodes_of(nodes, side, f"degree AS {side}_degree"), f"{side}_id")
+    return visits.select("user_id", "business_id", "user_degree", "business_degree")
+
+
+def _collapsing(visits: DataFrame, min_degree: int, links_per_task: int) -> DataFrame:
+    """Nodes that become weak as weak ends of ``visits`` are peeled off. Each task peels its share to a fixed point.
+
+    Any way of sharing out the visits is sound, but a collapse stops at the edge of a share. So if several tasks are
+    needed, connected visits stay together as far as they fit.
+    """
+    visits, measured = materialize_measured(visits, n_links=F.count("*"))
+    n_tasks, task = math.ceil(measured["n_links"] / links_per_task), F.lit(0)
+    if n_tasks > 1:
+        visits = visits.withColumns({"a": F.xxhash64("user_id"), "b": F.expr("~xxhash64(business_id)")})
+        visits = _relabel(visits, "a", component_labels(visits.select("a", "b"), links_per_task))
+        visits, _ = with_shard(materialize(visits), "a", "user_id", links_per_task)
+        task = F.pmod(F.xxhash64("a", "shard"), F.lit(n_tasks))
+
+    def peel(share: pa.Table) -> pa.Table:
+        ends = {side: share[f"{side}_id"].combine_chunks().dictionary_encode() for side in SIDES}
+        n_users = len(ends["user"].dictionary)
+        nodes = np.append(ends["user"].indices, ends["business"].indices.to_numpy() + n_users)
+        degrees = np.zeros(nodes.max() + 1, np.int64)
+        degrees[nodes] = np.append(share["user_degree"], share["business_degree"])
+        falls = _peeled(nodes, np.roll(nodes, len(share)), degrees, min_degree) & (degrees >= min_degree)
+        ids = pa.concat_arrays([ends[side].dictionary for side in SIDES])
+        return pa.table({"side": np.where(np.arange(len(ids)) < n_users, *SIDES), "entity_id": ids}).filter(falls)
+
+    return visits.withColumn("task", task).groupBy("task").applyInArrow(peel, "side string, entity_id string")
+
+
+def _peeled(nodes: np.ndarray, neighbours: np.ndarray, degrees: np.ndarray, min_degree: int) -> np.ndarray:
+    """Which nodes end up weak if each weak one in turn takes one from the degree of its neighbours."""
+    adjacent = as_lists(neighbours[np.argsort(nodes)], np.bincount(nodes))
+    degrees, is_weak = degrees.copy(), degrees < min_degree
+    newly_weak = np.flatnonzero(is_weak)
+    while len(newly_weak):
+        touched, losses = np.unique(adjacent.take(newly_weak).flatten(), return_counts=True)
+        degrees[touched] -= losses
+        newly_weak = touched[(degrees[touched] < min_degree) & ~is_weak[touched]]
+        is_weak[newly_weak] = True
+    return is_weak
+
+
 def _close(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Label the components of the few remaining links."""
     batches = list(filter(len, batches))

@@ -3,6 +3,8 @@ from __future__ import annotations
 import pandas as pd
 import pytest
 
+from nearbite.operators import graph
+from nearbite.operators.encoding import count_ids
 from nearbite.operators.graph import connected_components, dense_core
 
 
@@ -26,3 +28,13 @@ def test_a_dangling_path_is_peeled_off_to_its_root(spark, min_degree, n_pairs):
     path = [(f"p{link}", f"b{link + step}") for link in range(3) for step in (0, 1)]
     core = dense_core(visits_of(spark, block + path), min_degree).collect()
     assert sorted(core) == [(*pair, 2, 3) for pair in block[:n_pairs]]
+
+
+@pytest.mark.parametrize("links_per_task", [10_000, 1_000])
+def test_long_chains_collapse_in_one_round(spark, monkeypatch, links_per_task):
+    block = [(user, business) for user in "uv" for business in ("x0", "y0")]
+    chains = [(f"{name}-{link}", f"{name}{link + step}") for name in "xy" for link in range(300) for step in (0, 1)]
+    counts = []
+    monkeypatch.setattr(graph, "count_ids", lambda visits: counts.append(visits.count()) or count_ids(visits))
+    core = dense_core(visits_of(spark, block + chains), 2, links_per_task).collect()
+    assert sorted(core) == [(*pair, 2, 2) for pair in block] and counts == [1_204, 4]
