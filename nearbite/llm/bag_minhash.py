@@ -16,8 +16,9 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
+from nearbite.arrow import offsets_of
 from nearbite.llm import text_arrays as arrays
-from nearbite.llm.text_arrays import Ragged, mix, offsets_of, ranges
+from nearbite.llm.text_arrays import Ragged, mix, ranges
 
 # More than the words of any text that Spark can hold.
 _LEVELS = 2**31

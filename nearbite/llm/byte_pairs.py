@@ -25,8 +25,9 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from nearbite.arrow import as_lists, offsets_of, portions
 from nearbite.llm.corpus import valid_text
-from nearbite.llm.text_arrays import as_binary, as_lists, offsets_of, portions, ranges, text_slices, utf8_bytes
+from nearbite.llm.text_arrays import as_binary, ranges, text_slices, utf8_bytes
 
 # The pattern that byte-level vocabularies of the GPT-2 family split a text by before merging.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""

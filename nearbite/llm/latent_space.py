@@ -15,6 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from nearbite.arrow import as_lists, changes, offsets_of
 from nearbite.llm import text_arrays as arrays
 from nearbite.llm.corpus import valid_text
 from nearbite.llm.text_arrays import Ragged
@@ -44,7 +45,7 @@ class Passages:
     def of(cls, words: Ragged, stride: int = STRIDE) -> Passages:
         """Cover all words of each text. One without words has no passage."""
         n_strides = np.maximum(2, -(-words.lengths // stride)) * (words.lengths > 0)
-        origins, counts = arrays.offsets_of(n_strides), np.maximum(0, n_strides - 1)
+        origins, counts = offsets_of(n_strides), np.maximum(0, n_strides - 1)
         terms = np.zeros(origins[-1] * stride, np.uint16)
         terms[arrays.ranges(origins[:-1] * stride, words.lengths)] = 1 + words.values % (N_TERMS - 1)
         rows, numbers = np.repeat(np.arange(len(words)), counts), arrays.ranges(0, counts)
@@ -60,7 +61,7 @@ class Passages:
     def lengths(self, idf: np.ndarray) -> np.ndarray:
         """The Euclidean length of each passage's TF-IDF vector."""
         terms = np.sort(self.terms, axis=1)
-        is_first = arrays.changes(terms.ravel())
+        is_first = changes(terms.ravel())
         is_first[:: terms.shape[1]] = True
         firsts = np.flatnonzero(is_first)
         squares = np.zeros(terms.size, np.float32)
@@ -107,7 +108,7 @@ def passage_rows(documents: DataFrame, idf: np.ndarray, stride: int, length: flo
             terms, counts = passages.terms, np.count_nonzero(passages.terms, axis=1)
             values = idf[terms] * (np.float32(length) / passages.lengths(idf))[:, None]
             columns = {"terms": terms[terms > 0].astype(np.int32), "values": values[terms > 0]}
-            yield pa.record_batch({name: arrays.as_lists(column, counts) for name, column in columns.items()})
+            yield pa.record_batch({name: as_lists(column, counts) for name, column in columns.items()})
 
     return documents.select(valid_text().alias("text")).mapInArrow(weigh, "terms array<int>, values array<float>")
 
@@ -135,7 +136,7 @@ def _gram_product(rows: DataFrame, basis: np.ndarray) -> np.ndarray:
         for batch in filter(len, batches):
             terms, values = batch["terms"].flatten().to_numpy().astype(np.intp), batch["values"].flatten().to_numpy()
             counts = pc.list_value_length(batch["terms"]).to_numpy()
-            starts = arrays.offsets_of(counts)[:-1]
+            starts = offsets_of(counts)[:-1]
             for column, sums in zip(columns, product):
                 projections = np.add.reduceat(column[terms] * values, starts)
                 sums += np.bincount(terms, np.repeat(projections, counts) * values, N_TERMS)

@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from nearbite.arrow import from_matrix, to_matrix
+from nearbite.arrow import changes, from_matrix, to_matrix
 from nearbite.llm import text_arrays as arrays
 from nearbite.llm.boosted_trees import BoostedTrees, BoostingSettings, fit_trees
 from nearbite.llm.corpus import over_texts
@@ -58,7 +58,7 @@ def text_statistics(texts: pa.Array) -> dict[str, np.ndarray]:
     starts, ends = arrays.word_spans(kinds)
     words = Ragged(arrays.span_hashes(text.values, starts, ends), np.searchsorted(starts, text.offsets))
     word_rows, word_bytes, n_words = words.rows, ends - starts, words.lengths
-    follows_in_text = ~arrays.changes(word_rows)
+    follows_in_text = ~changes(word_rows)
     word_pairs = Ragged(words.values ^ arrays.mix(np.roll(words.values, 1) * follows_in_text), words.offsets)
     n_distinct_words, most_frequent_word = _repetition(words)
     n_distinct_pairs, most_frequent_pair = _repetition(word_pairs)
@@ -86,7 +86,7 @@ def text_statistics(texts: pa.Array) -> dict[str, np.ndarray]:
         "symbols_per_word": share(by_kind[arrays.SYMBOL], n_words),
         "bytes_per_word": per_word(word_bytes),
         "short_words": per_word(word_bytes <= _SHORT_WORD),
-        "doubled_words": per_word(follows_in_text & ~arrays.changes(words.values)),
+        "doubled_words": per_word(follows_in_text & ~changes(words.values)),
         "repeated_words": share(n_words - n_distinct_words, n_words),
         "repeated_word_pairs": share(n_words - n_distinct_pairs, n_words),
         "most_frequent_word": share(most_frequent_word, n_words),

@@ -27,10 +27,11 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from nearbite.arrow import as_lists, changes, offsets_of, portions
 from nearbite.llm import text_arrays as arrays
 from nearbite.llm.corpus import row_key, shuffle_partitions
 from nearbite.llm.suffix_order import longest_previous_factors, sort_suffixes
-from nearbite.llm.text_arrays import Ragged, changes, offsets_of, portions, ranges
+from nearbite.llm.text_arrays import Ragged, ranges
 
 BLOCK_BYTES = 6 << 20
 FREQUENT_ANCHOR = 10_000
@@ -183,7 +184,7 @@ class _Block:
             {
                 "doc_id": self._ids,
                 "n_bytes": self._text.lengths,
-                "removed": arrays.as_lists(removed, np.bincount(rows, minlength=len(self._text))),
+                "removed": as_lists(removed, np.bincount(rows, minlength=len(self._text))),
                 "kept": arrays.as_binary(kept, self._text.lengths - n_removed).cast(pa.binary()),
             }
         )

@@ -5,12 +5,13 @@ from __future__ import annotations
 import unicodedata
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+from nearbite.arrow import changes, offsets_of, portions
+
 # Kernels work on about this much text at a time, which bounds their memory and keeps them within the CPU's caches.
 SLICE_BYTES = 1 << 19
 # What a row counts for besides its text, so that a slice of short texts has few rows as well.
@@ -46,24 +47,12 @@ class Ragged:
         return np.repeat(np.arange(len(self)), self.lengths)
 
 
-def offsets_of(lengths: np.ndarray) -> np.ndarray:
-    """Where each of some adjacent runs starts, and where the last one ends."""
-    return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])
-
-
 def ranges(starts: np.ndarray | int, lengths: np.ndarray) -> np.ndarray:
     """``lengths[i]`` consecutive numbers from ``starts[i]``, for each ``i`` in turn."""
     offsets = offsets_of(lengths)
     return np.arange(offsets[-1]) + np.repeat(starts - offsets[:-1], lengths)
 
 
-def changes(values: np.ndarray) -> np.ndarray:
-    """Which values differ from the one before. The first does."""
-    differs = np.ones(len(values), bool)
-    np.not_equal(values[1:], values[:-1], out=differs[1:])
-    return differs
-
-
 def count_within_rows(lists: Ragged) -> tuple[Ragged, np.ndarray]:
     """The distinct values of each row in ascending order, and how often each occurs there."""
     ordered = Ragged(lists.values.copy(), lists.offsets)
@@ -75,21 +64,11 @@ def count_within_rows(lists: Ragged) -> tuple[Ragged, np.ndarray]:
     return Ragged(ordered.values[firsts], np.searchsorted(firsts, lists.offsets)), np.diff(firsts, append=len(is_first))
 
 
-def portions(sizes: np.ndarray, limit: int) -> Iterator[slice]:
-    """Cut items into consecutive portions, each of which exceeds ``limit`` by less than its last item."""
-    firsts = np.flatnonzero(changes(offsets_of(sizes)[:-1] // limit)).tolist()
-    return (slice(start, end) for start, end in pairwise([*firsts, len(sizes)]))
-
-
 def text_slices(texts: pa.Array, n_bytes: int = SLICE_BYTES) -> Iterator[slice]:
     """Cut a column into slices of about ``n_bytes``. No text is ever cut."""
     return portions(pc.binary_length(texts).fill_null(0).to_numpy() + _ROW_BYTES, n_bytes)
 
 
-def as_lists(values: pa.Array | np.ndarray, lengths: np.ndarray) -> pa.ListArray:
-    return pa.ListArray.from_arrays(offsets_of(lengths).astype(np.int32), values)
-
-
 def as_binary(data: np.ndarray, lengths: np.ndarray) -> pa.LargeBinaryArray:
     buffers = [None, pa.py_buffer(offsets_of(lengths)), pa.py_buffer(data)]
     return pa.Array.from_buffers(pa.large_binary(), len(lengths), buffers)
