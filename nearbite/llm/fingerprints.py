@@ -16,8 +16,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from nearbite.arrow import changes, offsets_of
 from nearbite.llm.corpus import over_texts
-from nearbite.llm.text_arrays import Ragged, changes, offsets_of, span_hashes, utf8_bytes
+from nearbite.llm.text_arrays import Ragged, span_hashes, utf8_bytes
 
 SKETCH_SIZE = 64
 # Shorter phrases are mere syllables, which any two texts of a language share.

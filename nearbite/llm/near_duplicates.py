@@ -19,6 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from nearbite.arrow import as_lists, changes, offsets_of
 from nearbite.llm import text_arrays as arrays
 from nearbite.llm.bag_minhash import shingle_bags, signatures
 from nearbite.llm.corpus import filter_by_keys, over_texts, valid_text
@@ -159,11 +160,11 @@ def weighted_jaccard(texts: pa.Array, similarity: Similarity = Similarity()) ->
     """The exact similarity of every two of a few texts: their bags' sum of smaller counts over that of larger ones."""
     levels = _levels(texts, similarity)
     order = np.argsort(levels.values)
-    is_new = arrays.changes(levels.values[order])
+    is_new = changes(levels.values[order])
     is_shared = ~(is_new & np.roll(is_new, -1))
     rows, columns = levels.rows[order[is_shared]], np.cumsum(is_new[is_shared]) - 1
     overlap = np.zeros((len(texts), len(texts)))
-    bounds = np.flatnonzero(arrays.changes(columns // max(1, _MATRIX_CELLS // len(texts))))
+    bounds = np.flatnonzero(changes(columns // max(1, _MATRIX_CELLS // len(texts))))
     for own_rows, own_columns in zip(np.split(rows, bounds)[1:], np.split(columns, bounds)[1:]):
         owns = np.zeros((len(texts), own_columns[-1] - own_columns[0] + 1), np.float32)
         owns[own_rows, own_columns - own_columns[0]] = 1
@@ -178,8 +179,8 @@ def _levels(texts: pa.Array, similarity: Similarity) -> Ragged:
     for part in arrays.text_slices(texts):
         shingles, weights = shingle_bags(texts[part], similarity.shingle_words)
         values.append(np.repeat(shingles.values.view(np.int64), weights) + arrays.ranges(0, weights))
-        sizes.append(np.diff(arrays.offsets_of(weights)[shingles.offsets]))
-    return Ragged(np.concatenate(values), arrays.offsets_of(np.concatenate(sizes)))
+        sizes.append(np.diff(offsets_of(weights)[shingles.offsets]))
+    return Ragged(np.concatenate(values), offsets_of(np.concatenate(sizes)))
 
 
 def _band_hashes(texts: pa.Array, similarity: Similarity) -> pa.Array:
@@ -188,8 +189,8 @@ def _band_hashes(texts: pa.Array, similarity: Similarity) -> pa.Array:
     slots = signatures(shingles, weights, similarity.n_bands * similarity.band_slots)[has_words].ravel()
     starts = np.arange(0, len(slots), similarity.band_slots)
     bands = arrays.span_hashes(slots, starts, starts + similarity.band_slots)
-    return arrays.as_lists(bands.view(np.int64), has_words * similarity.n_bands)
+    return as_lists(bands.view(np.int64), has_words * similarity.n_bands)
 
 
 def _as_column(lists: Ragged) -> pa.Array:
-    return arrays.as_lists(lists.values, lists.lengths)
+    return as_lists(lists.values, lists.lengths)

@@ -7,8 +7,9 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from nearbite.arrow import offsets_of
 from nearbite.llm.fingerprints import fingerprints, likeness, parse, with_fingerprint
-from nearbite.llm.text_arrays import offsets_of, utf8_bytes
+from nearbite.llm.text_arrays import utf8_bytes
 from tests.llm.texts import ODD_ROWS, prose, table, with_columns
 
 

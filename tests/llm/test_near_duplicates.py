@@ -7,9 +7,10 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from nearbite.arrow import offsets_of
 from nearbite.llm.bag_minhash import shingle_bags, signatures
 from nearbite.llm.near_duplicates import Similarity, drop_near_duplicates, near_duplicate_classes, weighted_jaccard
-from nearbite.llm.text_arrays import Ragged, mix, offsets_of
+from nearbite.llm.text_arrays import Ragged, mix
 from tests.llm.texts import ODD_ROWS, Rows, edited, prose, table, with_columns, words_of
 
 
