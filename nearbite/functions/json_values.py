@@ -7,9 +7,15 @@ from pyspark.sql import functions as F
 
 from nearbite.functions.csv_text import truncate_to_int
 
+# Spark would round a number of over 38 digits, so long ones under a key that ends in "_id" are read as strings.
+_LONG_ID = r'(_id"\s*:\s*)(-?[1-9][0-9]{18,}+)(?:\.0+)?(?=\s*[,}])'
+# A double with more digits may have been rounded.
+_EXACT_DIGITS = 15
+
 
 def parse_document(text: Column) -> Column:
     """``text`` as a variant; null unless all of it is one valid JSON value."""
+    text = F.regexp_replace(text, _LONG_ID, '$1"$2"')
     # Spark stops parsing after the first value. Only when nothing trails it does a checksum appended to the text
     # come out as the second element of the enclosing array.
     checksum = F.xxhash64(text)
@@ -26,8 +32,12 @@ def identifier_at(document: Column, path: str) -> Column:
     """A string as it is, or a whole number as its digits; null for anything else."""
     # Of all JSON values, only a string can be read as binary.
     string = F.try_variant_get(document, path, "binary").cast("string")
-    digits = F.regexp_extract(F.try_variant_get(document, path, "string"), r"\A(-?[0-9]+)(?:\.0)?\z", 1)
-    return F.coalesce(string, F.nullif(digits, F.lit("")))
+    number = F.try_variant_get(document, path, "string")
+    parts = (F.regexp_extract(number, r"\A(-?[0-9]+)(?:\.([0-9]*?)0*)?(?:E([0-9]+))?\z", group) for group in (1, 2, 3))
+    whole, fraction, exponent = parts
+    shift = F.zeroifnull(exponent.try_cast("int"))
+    is_whole = (whole != "") & (F.length(fraction) <= F.least(shift, F.lit(_EXACT_DIGITS - 1)))
+    return F.coalesce(string, F.when(is_whole, F.concat(whole, F.rpad(fraction, shift, "0"))))
 
 
 def integer_at(document: Column, path: str) -> Column:

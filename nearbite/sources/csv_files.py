@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+import csv
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
-from nearbite.sources.schemas import as_ddl, require_columns
+from nearbite.sources.schemas import as_ddl, quoted, require_columns
 
 # Quotes are doubled, backslash is ordinary and nothing is trimmed.
 _DIALECT = {
@@ -18,36 +23,88 @@ _DIALECT = {
 }
 # Records may span lines, and a bad value fails the read.
 _READ_OPTIONS = {**_DIALECT, "multiLine": "true", "mode": "FAILFAST"}
+# Spark's parser puts this in place of every empty field, which gives it a name to check an unnamed column by.
+_EMPTY = "\ufdd0"
+_FILE = "_metadata.file_path"
+
+
+@dataclass(frozen=True)
+class Header:
+    """The first line of a file, up to its LF."""
+
+    line: str
+
+    @property
+    def names(self) -> list[str]:
+        return next(csv.reader([self.line.removeprefix("\ufeff").removesuffix("\r")]))
+
+    def read(self, reader: DataFrameReader | DataStreamReader, path: str, schema: Mapping[str, str]) -> DataFrame:
+        """The files at ``path`` as laid out by this header. Reading a file that has another header fails.
+
+        Records always end at LF, since Spark would otherwise turn a CRLF within quotes into LF as well. The CR of a
+        line end thus stays with the last field, for :meth:`columns` to remove.
+        """
+        require_columns(self.names, schema, path)
+        layout = {name or _EMPTY: schema.get(name, "string") for name in self.names}
+        options = dict(_READ_OPTIONS, enforceSchema="false", lineSep="\n", nullValue=_EMPTY, emptyValue=_EMPTY)
+        if self.line.endswith("\r"):
+            layout.popitem()
+            layout[self._last_field], options["comment"] = "string", "\r"
+        return reader.schema(as_ddl(layout)).options(**options).csv(path)
+
+    def columns(self, schema: Mapping[str, str]) -> list[Column]:
+        columns = {name: F.col(quoted(name or _EMPTY)) for name in schema}
+        if self.line.endswith("\r") and (last := self.names[-1]) in schema:
+            text = F.regexp_replace(quoted(self._last_field), r"\r\z", "")
+            columns[last] = F.nullif(text, F.lit("")).cast(schema[last])
+        return [column.alias(name or "_c0") for name, column in columns.items()]
+
+    @property
+    def _last_field(self) -> str:
+        return self.names[-1] + "\r" * (not self.line.endswith('"\r'))
 
 
 def read_csv(spark: SparkSession, path: str, schema: Mapping[str, str] | None = None) -> DataFrame:
-    """Read the columns of ``schema`` by header name, or all columns with inferred types if there is none.
+    """Read the columns of ``schema`` by the names in each file's own header, or all columns with inferred types.
 
-    A file whose records may span lines is read by one task, so large inputs should come as many files.
+    Types can be inferred only if all files have their columns in the same order. A file whose records may span lines is
+    read by one task, so large inputs should come as many files.
     """
+    usual = first_header(spark, path)
+    others = _other_headers(spark, path, usual, list(schema or usual.names))
     if schema is None:
-        return spark.read.csv(path, inferSchema=True, **_READ_OPTIONS)
-    return spark.read.csv(path, **reader_options(spark, path, schema)).select(*schema)
-
+        if any(header.names != usual.names for header in others):
+            raise ValueError(f"the files in {path} have different headers, so their types must be declared")
+        inferred = spark.read.csv(path, inferSchema=True, **_READ_OPTIONS)
+        schema = {name: data_type for name, (_, data_type) in zip(usual.names, inferred.dtypes)}
+    is_own = {header: F.col(_FILE).isin(files) for header, files in others.items()}
+    is_own[usual] = ~reduce(Column.__or__, is_own.values(), F.lit(False))
 
-def header_of(spark: SparkSession, path: str) -> list[str]:
-    """The column names of the CSV files at ``path``. An unnamed column is called ``_c`` and its place."""
-    return spark.read.csv(path, **_READ_OPTIONS).columns
+    def files_with(header: Header) -> DataFrame:
+        return header.read(spark.read, path, schema).where(is_own[header]).select(header.columns(schema))
 
+    return reduce(DataFrame.union, map(files_with, is_own))
 
-def reader_options(spark: SparkSession, path: str, schema: Mapping[str, str]) -> dict[str, str]:
-    """How a batch or stream reader finds the columns of ``schema`` in the files at ``path``.
 
-    Spark applies a schema by position, so it is laid out like the header. A file with another header then fails the
-    read, except that Spark cannot check headers with an unnamed column, such as an exported index.
-    """
-    header = header_of(spark, path)
-    require_columns(header, schema, path)
-    has_unnamed_column = any(name == f"_c{place}" for place, name in enumerate(header))
-    layout = as_ddl({name: schema.get(name, "string") for name in header})
-    return {**_READ_OPTIONS, "schema": layout, "enforceSchema": str(has_unnamed_column).lower()}
+def first_header(spark: SparkSession, path: str) -> Header:
+    """The header of one of the files at ``path``."""
+    first = spark.read.text(path, lineSep="\n").where("value NOT IN ('', '\r')").first()
+    return Header(first.value if first else "")
 
 
 def write_csv(rows: DataFrame, path: str) -> None:
     """Write a folder of CSV files, each with a header. Sorted rows stay sorted, in the order of the file names."""
     rows.write.options(**_DIALECT).csv(path, lineSep="\n")
+
+
+def _other_headers(spark: SparkSession, path: str, usual: Header, names: Sequence[str]) -> dict[Header, list[str]]:
+    """The files whose first line with all ``names`` is not the ``usual`` header. At most their paths are collected."""
+    lines = spark.read.text(path, lineSep="\n")
+    if len(lines.inputFiles()) < 2:
+        return {}
+    for name in names:
+        lines = lines.where(F.col("value").contains(name))
+    place = F.struct("_metadata.file_block_start", F.monotonically_increasing_id())
+    lines = lines.withColumns({"file": F.col(_FILE), "place": place})
+    firsts = lines.groupBy("file").agg(F.min_by("value", "place").alias("line")).where(F.col("line") != usual.line)
+    return {Header(line): files for line, files in firsts.groupBy("line").agg(F.collect_list("file")).collect()}

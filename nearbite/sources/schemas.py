@@ -29,6 +29,17 @@ RATING = {"business_id": "string", "user_id": "string", "stars": "int"}
 
 CODED_RATING = {"business_idx": "bigint", "user_idx": "bigint", "stars": "int"}
 
+# Ratings as MLlib's indexer leaves them, whose codes are written like 148.0.
+INDEXED_RATING = {"user_id": "string", "business_id": "string", "int_user_id": "double", "int_business_id": "double"}
+
+CATALOG_ENTRY = {
+    "business_idx": "bigint",
+    "name": "string",
+    "latitude": "double",
+    "longitude": "double",
+    "business_id": "string",
+}
+
 CODED_LIST = {"user_idx": "bigint", "recommendations": "string"}
 
 SCHEMAS = {
@@ -71,4 +82,9 @@ def require_columns(found: list[str], declared: Mapping[str, str], table: str) -
 
 def as_ddl(schema: Mapping[str, str]) -> str:
     """The schema in the form that Spark's readers take."""
-    return ", ".join(f"`{name.replace('`', '``')}` {data_type}" for name, data_type in schema.items())
+    return ", ".join(f"{quoted(name)} {data_type}" for name, data_type in schema.items())
+
+
+def quoted(name: str) -> str:
+    """A column's name as SQL takes it, whatever its characters."""
+    return f"`{name.replace('`', '``')}`"

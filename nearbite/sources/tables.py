@@ -88,7 +88,8 @@ def stream_table(spark: SparkSession, data: Data, name: str, options: Mapping[st
         return reader.schema(as_ddl(schema)).parquet(watched)
     if name in _WHOLE_FILE_INPUTS:
         return _one_row_per_file(reader.text(watched, wholetext=True), name)
-    return reader.csv(watched, **csv_files.reader_options(spark, location.path, schema)).select(*schema)
+    header = csv_files.first_header(spark, location.path)
+    return header.read(reader, watched, schema).select(header.columns(schema))
 
 
 def read_prepared_ratings(spark: SparkSession, path: str) -> DataFrame:
@@ -97,7 +98,7 @@ def read_prepared_ratings(spark: SparkSession, path: str) -> DataFrame:
     Where there is no ``review_id``, the user and business together stand in for it when the ratings are split.
     """
     location = Location(spark, path)
-    found = spark.read.parquet(path).columns if _is_parquet(location) else csv_files.header_of(spark, path)
+    found = spark.read.parquet(path).columns if _is_parquet(location) else csv_files.first_header(spark, path).names
     schema = RATING if "user_id" in found else CODED_RATING
     business, user, _ = schema
     review_id = f"concat_ws(':', {user}, {business})"

@@ -59,3 +59,13 @@ def test_a_repeated_json_key_has_its_last_value_and_long_ids_keep_their_digits(s
     rows = spark.createDataFrame(pd.DataFrame({"submission_id": [1], "sent_at": [0], "payload": [payload]}))
     entry = Submissions.parse(rows).entries().first()
     assert (entry.user_id, entry.business_id, entry.stars) == ("123456789012345678901234", None, 3)
+
+
+def test_whole_numbers_of_any_size_or_spelling_are_ids(spark):
+    digits = "1234567890" * 4
+    ids = {digits: digits, f"-{digits}.00": f"-{digits}", "1e10": "10000000000", "1.5E3": "1500", "7.0": "7", "0": "0"}
+    ids |= {"1.5": None, "1e-10": None, "1.23456789e7": None, f"{digits}.5": None, f"0{digits}": None, "true": None}
+    payloads = [f'{{"user_id" : {number}, "reviews": [{{"business_id": {number}}}]}}' for number in ids]
+    rows = spark.createDataFrame(pd.DataFrame({"submission_id": range(len(ids)), "sent_at": 0, "payload": payloads}))
+    entries = Submissions.parse(rows).entries().select("submission_id", "user_id", "business_id").collect()
+    assert sorted(entries) == [(place, wanted, wanted) for place, wanted in enumerate(ids.values()) if wanted]

@@ -36,8 +36,7 @@ def test_files_whose_headers_differ_are_not_read_by_position(spark, tmp_path):
     (tmp_path / "markets").mkdir()
     for name, point in (("a.csv", "latitude,longitude"), ("b.csv", "longitude,latitude")):
         (tmp_path / "markets" / name).write_text(f"market_id,name,{point},radius_km\n7,a,1,2,3\n")
-    with pytest.raises(Exception, match="header does not conform"):
-        read_table(spark, tmp_path, "markets").collect()
+    assert sorted(read_table(spark, tmp_path, "markets").collect()) == [(7, "a", 1, 2, 3), (7, "a", 2, 1, 3)]
 
 
 def test_a_missing_column_or_table_fails(spark, tables, tmp_path):
