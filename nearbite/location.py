@@ -71,12 +71,16 @@ class Location:
         if not self._file_system.rename(self._hadoop_path, target._hadoop_path):
             raise OSError(f"cannot move {self.path} to {target.path}")
 
-    def vacated(self) -> Location:
-        """Free this path for new content. What was there is kept in ``_superseded``, which Spark's readers skip."""
+    def vacated(self, kept_at: Location | None = None) -> Location:
+        """Free this path for new content. What was there is ``kept_at`` another, by default in an :meth:`archive`."""
         if self.exists():
-            self.move_to(self.parent / SUPERSEDED / f"{datetime.now(timezone.utc):%Y%m%dT%H%M%S.%f}" / self.name)
+            self.move_to(kept_at or self.parent.archive() / self.name)
         return self
 
+    def archive(self) -> Location:
+        """A new place for this folder's earlier content, under ``_superseded``, which Spark's readers skip."""
+        return self / SUPERSEDED / f"{datetime.now(timezone.utc):%Y%m%dT%H%M%S.%f}"
+
     @cached_property
     def _hadoop_path(self):
         return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)

@@ -25,7 +25,7 @@ from nearbite.operators.ranking import top_per_group
 from nearbite.operators.search.block import search_block
 from nearbite.operators.search.cells import Cells
 from nearbite.operators.search.rankings import Ranking
-from nearbite.workspace import materialize, materialize_measured, side_by_side
+from nearbite.workspace import is_stored, materialize, materialize_measured, side_by_side
 
 # A party smaller than this is not worth its own copy of a cell.
 _SMALLEST_PARTY = 100
@@ -176,4 +176,7 @@ class _Search:
 
 def _measure(rows: DataFrame, **measures) -> tuple[DataFrame, dict]:
     as_doubles = rows.withColumn("vector", F.expr("CAST(vector AS array<double>)"))
-    return materialize_measured(as_doubles, n=F.count("*"), **measures)
+    measures = {"n": F.count("*"), **measures}
+    if not is_stored(rows):
+        return materialize_measured(as_doubles, **measures)
+    return as_doubles, as_doubles.agg(*(measure.alias(name) for name, measure in measures.items())).first().asDict()

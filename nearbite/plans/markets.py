@@ -17,6 +17,7 @@ from nearbite.operators.ratings import (
 )
 from nearbite.sources.outputs import Folder, Output
 from nearbite.sources.tables import Data, read_tables
+from nearbite.workspace import tidy
 
 MARKET_INPUTS = ("reviews", "businesses", "markets")
 
@@ -26,6 +27,7 @@ _SKETCH_BITS = 14
 _QUANTILE_ACCURACY = 2_000
 
 
+@tidy
 def market_local_ratings(
     spark: SparkSession, data: Data, *, output: Folder = None, market_ids: tuple[int, ...] = ()
 ) -> DataFrame:
@@ -40,9 +42,10 @@ def market_local_ratings(
     ratings = ratings.select("market_id", "review_id", "business_id", "user_id", "stars", "distance_km")
     stored = out.partitions("ratings", ratings, "market_id", market_ids)
     out.report(market_ids=market_ids or "all")
-    return stored.where(is_chosen)
+    return stored
 
 
+@tidy
 def market_top_restaurants(spark: SparkSession, data: Data, *, k: int = 10, min_ratings: int = 5) -> DataFrame:
     """Rank each market's ``k`` best-rated restaurants: the list for users about whom nothing is known."""
     reviews, businesses, markets = read_tables(spark, data, *MARKET_INPUTS)
@@ -57,6 +60,7 @@ def market_top_restaurants(spark: SparkSession, data: Data, *, k: int = 10, min_
     return best.select("market_id", "rank", "business_id", "name", "n_ratings", "mean_stars")
 
 
+@tidy
 def user_home_market(spark: SparkSession, data: Data) -> DataFrame:
     """Assign each user the market where they review most, so that they can be served without giving a location."""
     reviews, businesses, markets = read_tables(spark, data, *MARKET_INPUTS)
@@ -78,6 +82,7 @@ def user_home_market(spark: SparkSession, data: Data) -> DataFrame:
     )
 
 
+@tidy
 def approx_distinct_raters(spark: SparkSession, data: Data) -> DataFrame:
     """Estimate each market's distinct restaurant raters, by year and over ``all`` time, to size its model.
 
@@ -96,6 +101,7 @@ def approx_distinct_raters(spark: SparkSession, data: Data) -> DataFrame:
     )
 
 
+@tidy
 def approx_radius_quantiles(
     spark: SparkSession, data: Data, *, percents: tuple[int, ...] = (25, 50, 90, 99)
 ) -> DataFrame:

@@ -6,6 +6,7 @@ import json
 import logging
 import os
 from collections.abc import Callable, Mapping, Sequence
+from threading import Lock
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 
 from nearbite.location import Location, ScratchLocation
 from nearbite.sources.csv_files import write_csv
-from nearbite.workspace import concurrently, observing, scratch_folder
+from nearbite.workspace import concurrently, materialize, observing, scratch_folder
 
 REPORT = "report.json"
 
@@ -25,9 +26,11 @@ log = logging.getLogger(__name__)
 class Output:
     """Writes named tables into one folder, counting their rows as it goes.
 
-    Tables are named as the readers expect them, so one job's output folder can be another's data folder. A table
-    takes the place of an earlier one of the same name, which is kept under ``_superseded``; nothing is deleted.
-    The report is written last, and so marks the folder as finished.
+    Tables are named as the readers expect them, so one job's output folder can be another's data folder. The report is
+    written last, and so marks the folder as finished.
+
+    A finished folder stays as it is while a rerun writes its tables aside. Only the new report swaps them in, and the
+    tables and report that they replace are kept together under ``_superseded``; nothing is deleted.
     """
 
     def __init__(self, spark: SparkSession, folder: Folder = None):
@@ -35,53 +38,63 @@ class Output:
         self.location = Location(spark, scratch_folder(spark).path if folder is None else os.fspath(folder))
         self.row_counts: dict[str, int] = {}
         self.figures: dict[str, Any] = {}
+        self._stage: Location | None = None
+        self._staged: set[str] = set()
+        self._staging = Lock()
 
     def __truediv__(self, name: str) -> Output:
         return Output(self.spark, (self.location / name).path)
 
     def table(self, name: str, rows: DataFrame, **measures: Column) -> DataFrame:
         """Write a Parquet table and return it as stored. The aggregate ``measures`` go into the report."""
-        path = self._write(name, "parquet", rows, lambda table, to: table.write.parquet(to), measures)
-        return self.spark.read.schema(rows.schema).parquet(path)
+        path = self._write(name, "parquet", rows, _write_parquet, measures)
+        return self._lasting(self.spark.read.schema(rows.schema).parquet(path))
 
     def tables(self, **tables: DataFrame) -> list[DataFrame]:
         """Write several Parquet tables side by side, and return them as stored."""
         return concurrently(self.spark, lambda name: self.table(name, tables[name]), tables)
 
+    def store(self, **tables: DataFrame) -> None:
+        """Write several Parquet tables side by side, which the job does not read again."""
+        concurrently(self.spark, lambda name: self._write(name, "parquet", tables[name], _write_parquet, {}), tables)
+
     def sift(self, rows: DataFrame, conditions: Mapping[str, str], **measures: Column) -> DataFrame:
         """In one pass, write each row to the first table whose condition it meets, or else to ``quarantine``.
 
         Returns all these tables together, as stored.
         """
-        targets = {name: self.location / f"{name}.parquet" for name in (*conditions, "quarantine")}
+        targets = {name: self._target(f"{name}.parquet") for name in (*conditions, "quarantine")}
         cases = " ".join(f"WHEN {condition} THEN '{name}'" for name, condition in conditions.items())
         routed = rows.withColumn("table", F.expr(f"CASE {cases} ELSE 'quarantine' END"))
         counts = counts_by("table", list(targets))
         _, measured = observing(routed, lambda table: write_apart(table, "table", targets), **counts, **measures)
         self.row_counts.update({name: measured.pop(count) for name, count in zip(targets, counts)})
         self.figures.update(measured)
-        return self.spark.read.schema(rows.schema).parquet(*(target.path for target in targets.values()))
+        return self._lasting(self.spark.read.schema(rows.schema).parquet(*(target.path for target in targets.values())))
 
     def partitions(self, name: str, rows: DataFrame, column: str, replaced: Sequence = ()) -> DataFrame:
-        """Write a Parquet table with a folder for each value of ``column``, and return all of it as stored.
+        """Write a Parquet table with a folder for each value of ``column``, and return those written as stored.
 
         If values are given as ``replaced``, the folders of all others stay as an earlier run left them.
         """
-        table = self.location / f"{name}.parquet"
-        for folder in [table / f"{column}={value}" for value in replaced] or [table]:
-            folder.vacated()
+        entry = f"{name}.parquet"
+        for folder in [f"{entry}/{column}={value}" for value in replaced] or [entry]:
+            self._target(folder).vacated()
+        table = self._stage / entry
         _, measured = observing(rows, lambda t: t.write.parquet(table.path, "append", column), row_count=F.count("*"))
         self.row_counts[name] = measured["row_count"]
-        return self.spark.read.schema(rows.schema).parquet(table.path).select(*rows.columns)
+        stored = self.spark.read.schema(rows.schema).parquet(table.path).select(*rows.columns)
+        return self._lasting(stored.where(F.col(column).isin(*replaced)) if replaced else stored)
 
     def csv(self, **tables: DataFrame) -> list[str]:
-        """Write each table as a folder of UTF-8 CSV files with a header, and return the folders."""
-        return concurrently(self.spark, lambda name: self._write(name, "csv", tables[name], write_csv, {}), tables)
+        """Write each table as a folder of UTF-8 CSV files with a header, and return where they are once reported."""
+        concurrently(self.spark, lambda name: self._write(name, "csv", tables[name], write_csv, {}), tables)
+        return [(self.location / f"{name}.csv").path for name in tables]
 
     def json(self, name: str, documents: DataFrame) -> DataFrame:
         """Write one JSON document per row, each on a line of its own, and return what reading them gives."""
         path = self._write(name, "json", documents, lambda table, to: table.write.json(to), {})
-        return self.spark.read.schema(documents.schema).json(path, mode="FAILFAST")
+        return self._lasting(self.spark.read.schema(documents.schema).json(path, mode="FAILFAST"))
 
     def read(self, name: str) -> DataFrame:
         """A Parquet table that this or an earlier run wrote."""
@@ -90,7 +103,10 @@ class Output:
     def report(self, **figures: Any) -> None:
         """Finish the folder with a report of ``figures``, the measures taken and the row count of each table."""
         report = {"rows": self.row_counts, **self.figures, **figures}
+        if isinstance(self._stage, ScratchLocation):
+            self._swap_in(self._stage)
         (self.location / REPORT).write_json(report)
+        self._stage, self._staged = None, set()
         log.info("%s: %s", self.location.path, report)
 
     def is_finished(self) -> bool:
@@ -108,10 +124,31 @@ class Output:
             note.write_json(wanted)
         return folder
 
+    def _target(self, entry: str) -> Location:
+        """Where to write an entry of the folder: in its place, or aside if the folder is finished."""
+        with self._staging:
+            if self._stage is None:
+                self._stage = scratch_folder(self.spark, self.location) if self.is_finished() else self.location
+            self._staged.add(entry)
+        return self._stage / entry
+
+    def _lasting(self, stored: DataFrame) -> DataFrame:
+        """A table that was just written, in a form that can still be read after the report has moved its files."""
+        return stored if self._stage is self.location else materialize(stored).select("*")
+
+    def _swap_in(self, stage: ScratchLocation) -> None:
+        """Replace entries by renaming. The old report goes first, so that a mix of runs never counts as finished."""
+        archive = self.location.archive()
+        for entry in (REPORT, *sorted(self._staged)):
+            target = (self.location / entry).vacated(archive / entry)
+            if (stage / entry).exists():
+                (stage / entry).move_to(target)
+        stage.remove()
+
     def _write(
         self, name: str, suffix: str, rows: DataFrame, write: Callable[[DataFrame, str], None], measures: dict
     ) -> str:
-        path = (self.location / f"{name}.{suffix}").vacated().path
+        path = self._target(f"{name}.{suffix}").vacated().path
         _, measured = observing(rows, lambda table: write(table, path), row_count=F.count("*"), **measures)
         self.row_counts[name] = measured.pop("row_count")
         self.figures.update(measured)
@@ -132,6 +169,10 @@ def write_apart(rows: DataFrame, column: str, targets: Mapping[Any, Location]) -
         pending.remove()
 
 
+def _write_parquet(rows: DataFrame, path: str) -> None:
+    rows.write.parquet(path)
+
+
 def counts_by(column: str, values: Sequence[str]) -> dict[str, Column]:
     """Measures that count the rows with each of ``values`` in ``column``, named ``n_<value>``."""
     return {f"n_{value}": F.expr(f"count_if(`{column}` = '{value}')") for value in values}

@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
+import re
 import tempfile
 from collections import Counter
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from contextvars import ContextVar, copy_context
+from functools import wraps
 from threading import Lock
-from typing import Any, TypeVar
+from typing import Any, ParamSpec, TypeVar
 from weakref import WeakKeyDictionary
 
 from pyspark import inheritable_thread_target
@@ -19,11 +21,14 @@ from nearbite.location import Location, ScratchLocation
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
+Options = ParamSpec("Options")
 
 # Without dictionaries a table is quicker to write, and its size on disk says more about its size in memory.
 _SCRATCH_OPTIONS = {"parquet.enable.dictionary": "false", "mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
+_PLAIN_SCAN = re.compile(r"([ +-]*(Project|Filter) .*\n)*[ +-]*Relation .* parquet\n")
 
 _scope: ContextVar[list[ScratchLocation]] = ContextVar("scratch_scope")
+_tables_of_job: ContextVar[list[ScratchLocation]] = ContextVar("tables_of_job")
 _folder_of: WeakKeyDictionary[DataFrame, ScratchLocation] = WeakKeyDictionary()
 # How many running blocks rely on each setting, so that the first of two concurrent ones does not take it away.
 _setting_users: WeakKeyDictionary[SparkSession, Counter[str]] = WeakKeyDictionary()
@@ -47,9 +52,12 @@ def shared_folder(spark: SparkSession) -> Location:
     return Location(spark, folder) / "nearbite"
 
 
-def scratch_folder(spark: SparkSession) -> ScratchLocation:
-    """A fresh folder in the shared folder. It lasts to the end of the enclosing :func:`scratch_scope`, if any."""
-    folder = ScratchLocation(shared_folder(spark))
+def scratch_folder(spark: SparkSession, within: Location | None = None) -> ScratchLocation:
+    """A fresh folder, which lasts to the end of the enclosing :func:`scratch_scope`, if any.
+
+    It lies in the shared folder, or else ``within`` another under a name that Spark's readers skip.
+    """
+    folder = ScratchLocation(within, "_pending-") if within else ScratchLocation(shared_folder(spark))
     _scope.get([]).append(folder)
     return folder
 
@@ -67,6 +75,27 @@ def scratch_scope() -> Iterator[None]:
             folder.remove()
 
 
+def tidy(job: Callable[Options, DataFrame]) -> Callable[Options, DataFrame]:
+    """Make a job remove, when it ends, the tables that it has materialized and that its result does not read."""
+
+    @wraps(job)
+    def run(*arguments: Options.args, **options: Options.kwargs) -> DataFrame:
+        token, needed = _tables_of_job.set(tables := []), set()
+        try:
+            result = job(*arguments, **options)
+            needed = {path.split("/")[-2] for path in result.inputFiles()} if tables else needed
+            return result
+        finally:
+            _tables_of_job.reset(token)
+            for folder in tables:
+                if folder.name in needed:
+                    _tables_of_job.get([]).append(folder)
+                else:
+                    folder.remove()
+
+    return run
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into a scratch table in the shared folder, and read that.
 
@@ -74,6 +103,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     the optimizer its true size, so the estimates of an iterative job do not compound.
     """
     folder = scratch_folder(rows.sparkSession)
+    _tables_of_job.get([]).append(folder)
     rows.write.options(**_SCRATCH_OPTIONS).parquet(folder.path)
     table = rows.sparkSession.read.schema(rows.schema).parquet(folder.path)
     _folder_of[table] = folder
@@ -92,6 +122,12 @@ def materialize_measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame
     return observing(rows, materialize, **measures)
 
 
+def is_stored(rows: DataFrame) -> bool:
+    """Whether ``rows`` are just some rows and columns of a Parquet table, and so as cheap to read again as a copy."""
+    plan = rows._jdf.queryExecution().analyzed()
+    return plan.deterministic() and bool(_PLAIN_SCAN.fullmatch(plan.toString()))
+
+
 def discard(*tables: DataFrame | None) -> None:
     """Remove the files of tables that :func:`materialize` returned. Any other DataFrame is left alone."""
     for table in tables:

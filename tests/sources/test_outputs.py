@@ -3,10 +3,12 @@ from __future__ import annotations
 from pathlib import Path
 from urllib.parse import urlparse
 
+import pytest
+
 from nearbite.sources.history import KeyedTable
 from nearbite.sources.outputs import Output
-from nearbite.workspace import discard, materialize, scratch_scope, side_by_side
-from tests.runs import report_in, settings
+from nearbite.workspace import discard, materialize, scratch_scope, side_by_side, tidy
+from tests.runs import files_in, report_in, settings
 
 
 def test_a_rerun_replaces_a_table_and_deletes_nothing(spark, tmp_path):
@@ -20,6 +22,41 @@ def test_a_rerun_replaces_a_table_and_deletes_nothing(spark, tmp_path):
     assert spark.read.parquet(str(earlier)).count() == 5
 
 
+def test_a_rerun_that_fails_leaves_the_earlier_tables_and_report_together(spark, tmp_path):
+    def run(n_rows: int, last_column: str = "id") -> None:
+        out, rows = Output(spark, tmp_path), spark.range(n_rows).selectExpr("id", "id % 2 AS part")
+        out.table("plain", rows)
+        out.json("documents", rows)
+        out.sift(rows, {"kept": "id >= 0"})
+        out.partitions("parted", rows, "part", [0, 1])
+        out.csv(last=rows.selectExpr(last_column))
+        out.report()
+
+    run(5)
+    before = files_in(tmp_path)
+    with pytest.raises(Exception, match="on purpose"), scratch_scope():
+        run(3, "string(raise_error('failed on purpose')) AS id")
+    assert files_in(tmp_path) == before
+
+    run(1)
+    (earlier,) = tmp_path.glob("_superseded/*")
+    for folder, n_rows in ((tmp_path, 1), (earlier, 5)):
+        out = Output(spark, folder)
+        assert all(out.read(name).count() == out.read_report()["rows"][name] == n_rows for name in ("kept", "parted"))
+
+
+def test_a_job_leaves_only_the_scratch_tables_that_its_result_reads(spark):
+    made = []
+
+    @tidy
+    def job():
+        made.extend(materialize(spark.range(3, numPartitions=1)) for _ in range(2))
+        return made[0].where("id > 0")
+
+    assert job().count() == 2
+    assert [Path(urlparse(table.inputFiles()[0]).path).exists() for table in made] == [True, False]
+
+
 def test_sifting_leaves_a_readable_table_on_a_side_without_rows(spark, tmp_path):
     out = Output(spark, tmp_path)
     assert out.sift(spark.range(3), {"kept": "id >= 0"}).count() == 3
