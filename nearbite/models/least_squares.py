@@ -1,7 +1,7 @@
 """One half of an ALS iteration: the best vector for each id of one side, given the vectors of the other.
 
-MLlib trains only from scratch and keeps all ratings of an id in one task. This step is what continues from given
-vectors, folds in new users, and solves for ids that are too hot for one task.
+MLlib's ALS keeps all ratings of an id in one task, has only 32 bits for codes, and cannot start from given vectors.
+This step solves the same equations without those limits.
 """
 
 from __future__ import annotations
@@ -18,6 +18,8 @@ from nearbite.models.settings import AlsSettings
 
 # Keys, each with one row of sums: the upper triangle of the Gram matrix, the right-hand side and the number of ratings.
 _Sums = Iterable[tuple[pa.Array, np.ndarray]]
+# Turns rows of sums into named columns.
+_Finish = Callable[[np.ndarray], dict]
 
 _BLOCK_EXCHANGES = 10
 
@@ -34,25 +36,18 @@ def solve_vectors(
     If keys may be ``hot``, each task first sums up its own share of their equations. Otherwise the observations are
     shuffled as they are, which moves less data when a key has few of them.
     """
-    key_type = observations.schema[key].dataType.simpleString()
-    observations = observations.select(key, "stars", "features")
+    solved = "features array<double>, n_ratings bigint, explained double"
+    return _by_key(observations, key, settings, hot, lambda sums: _solve(sums, settings, background), solved)
 
-    def terms(batch: pa.RecordBatch) -> np.ndarray:
-        return to_matrix(batch["sums"]).T if "sums" in batch.column_names else _terms(batch, settings)
 
-    def sum_up(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for keys, sums in _sum_by_key(batches, key, terms):
-            yield pa.record_batch({key: keys, "sums": from_matrix(sums)})
+def inverse_systems(observations: DataFrame, key: str, settings: AlsSettings) -> DataFrame:
+    """For each ``key``, the ``inverse`` of the matrix of its equations in :func:`solve_vectors`, row by row."""
 
-    def solve(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for keys, sums in _sum_by_key(batches, key, terms):
-            yield pa.record_batch({key: keys, **_solve(sums, settings, background)})
+    def invert(sums: np.ndarray) -> dict:
+        _, systems = _systems(sums, settings, 0.0)
+        return {"inverse": from_matrix(np.linalg.inv(systems).reshape(len(sums), -1))}
 
-    if hot:
-        partial_sums = f"{key} {key_type}, sums array<double>"
-        observations = observations.sortWithinPartitions(key).mapInArrow(sum_up, partial_sums)
-    solved = f"{key} {key_type}, features array<double>, n_ratings bigint, explained double"
-    return observations.repartition(key).sortWithinPartitions(key).mapInArrow(solve, solved)
+    return _by_key(observations, key, settings, True, invert, "inverse array<double>")
 
 
 def gram_matrix(vectors: DataFrame, rank: int) -> np.ndarray:
@@ -62,6 +57,28 @@ def gram_matrix(vectors: DataFrame, rank: int) -> np.ndarray:
     return np.array([sums for _, sums in sorted(rows.collect())])
 
 
+def _by_key(
+    observations: DataFrame, key: str, settings: AlsSettings, hot: bool, finish: _Finish, schema: str
+) -> DataFrame:
+    """Sum up each key's equations, and give the columns of ``schema`` that ``finish`` makes of the sums."""
+    key_column = f"{key} {observations.schema[key].dataType.simpleString()}"
+    observations = observations.select(key, "stars", "features")
+
+    def terms(batch: pa.RecordBatch) -> np.ndarray:
+        return to_matrix(batch["sums"]).T if "sums" in batch.column_names else _terms(batch, settings)
+
+    def summed(rows: DataFrame, results: _Finish, columns: str) -> DataFrame:
+        def sum_up(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for keys, sums in _sum_by_key(batches, key, terms):
+                yield pa.record_batch({key: keys, **results(sums)})
+
+        return rows.sortWithinPartitions(key).mapInArrow(sum_up, f"{key_column}, {columns}")
+
+    if hot:
+        observations = summed(observations, lambda sums: {"sums": from_matrix(sums)}, "sums array<double>")
+    return summed(observations.repartition(*filter(None, [settings.partitions, key])), finish, schema)
+
+
 def _terms(observations: pa.RecordBatch, settings: AlsSettings) -> np.ndarray:
     """One column of sums per observation."""
     vectors = np.ascontiguousarray(to_matrix(observations["features"]).T)
@@ -90,13 +107,19 @@ def _sum_by_key(batches: Iterable[pa.RecordBatch], key: str, terms: Callable[[pa
         yield open_key, open_sums
 
 
-def _solve(sums: np.ndarray, settings: AlsSettings, background: np.ndarray | float) -> dict:
+def _systems(sums: np.ndarray, settings: AlsSettings, background: np.ndarray | float) -> tuple[np.ndarray, np.ndarray]:
+    """Each key's Gram matrix, and the matrix of its equations."""
     rank = settings.rank
     rows, columns = np.triu_indices(rank)
     places = np.empty((rank, rank), int)
     places[rows, columns] = places[columns, rows] = np.arange(len(rows))
-    grams, targets, counts = sums[:, places], sums[:, -rank - 1 : -1, None], sums[:, -1]
-    systems = grams + background + settings.reg_param * counts[:, None, None] * np.eye(rank)
+    grams = sums[:, places]
+    return grams, grams + background + settings.reg_param * sums[:, -1, None, None] * np.eye(rank)
+
+
+def _solve(sums: np.ndarray, settings: AlsSettings, background: np.ndarray | float) -> dict:
+    grams, systems = _systems(sums, settings, background)
+    targets, counts = sums[:, -settings.rank - 1 : -1, None], sums[:, -1]
     vectors = (_solve_nonnegative if settings.nonnegative else np.linalg.solve)(systems, targets)
     return {
         "features": from_matrix(vectors[:, :, 0]),

@@ -11,7 +11,7 @@ class AlsSettings:
 
     ``reg_param`` weighs a vector's squared length once per rating that it has. With ``implicit``, a rating is the
     strength of an interaction, weighted by ``alpha``, and every unrated pair counts as weak disinterest. ``partitions``
-    is the number of blocks that the ratings are spread over; by default it follows their number.
+    is the number of tasks that solve for vectors, which Spark chooses by default; it never changes the model.
     """
 
     rank: int = 10

@@ -1,31 +1,29 @@
-"""Fitting factor models with MLlib's ALS, and continuing from the vectors that a fit has reached."""
+"""Fitting factor models by alternating least squares (ALS).
+
+There is one algorithm at every size. Each id's first vector follows from the id and the seed, and each half of an
+iteration solves exactly for all vectors of one side. Neither the layout of the ratings nor hot ids change the model.
+"""
 
 from __future__ import annotations
 
-import math
 from collections.abc import Mapping
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
-from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from nearbite.functions.vectors import dot
 from nearbite.models.factor_model import FactorModel
-from nearbite.models.least_squares import gram_matrix, solve_vectors
+from nearbite.models.least_squares import gram_matrix, inverse_systems, solve_vectors
 from nearbite.models.settings import AlsSettings
 from nearbite.operators.encoding import OTHER_SIDE, SIDES, Dictionaries, build_dictionaries
 from nearbite.operators.joins import skew_join
+from nearbite.operators.matrix import rating_cells
 from nearbite.workspace import concurrently, discard, materialize
 
 # An id with more ratings than this is hot: they are never brought together in one task.
 HOT_RATINGS = 2_000_000
 
-# MLlib's codes have 32 bits, and each of its tasks keeps a buffer for every pair of blocks.
-_MLLIB_MAX_IDS = 2**31 - 1
-MLLIB_MAX_RATINGS = 2 * 10**9
-# A block smaller than the first is not worth its tasks, and one larger than the second strains an executor's memory.
-_RATINGS_PER_BLOCK = (20_000, 4_000_000)
-
 # For each side, a table of its codes and ``features``.
 Factors = Mapping[str, DataFrame]
 
@@ -34,8 +32,7 @@ Factors = Mapping[str, DataFrame]
 class CodedRatings:
     """Ratings with integer codes, ready for any number of fits.
 
-    ``rows`` has ``stars`` and, for each side, the code and ``<side>_shards``: into how many parts the id's ratings must
-    be split, which is 1 unless the id is hot.
+    ``rows`` is a stored table with ``stars`` and, for each side, the code and whether the id ``<side>_is_hot``.
     """
 
     rows: DataFrame
@@ -48,44 +45,29 @@ class CodedRatings:
         dictionaries = build_dictionaries(ratings)
         rows = ratings.select("user_id", "business_id", "stars")
         for side in SIDES:
-            codes = dictionaries.of(side, f"ceil(n_rows / {hot_ratings}) AS {side}_shards")
+            codes = dictionaries.of(side, f"n_rows > {hot_ratings} AS {side}_is_hot")
             rows = skew_join(rows, codes, f"{side}_id").drop(f"{side}_id")
         hot_sides = frozenset(side for side in SIDES if dictionaries.most_rows[side] > hot_ratings)
-        return cls(rows, dictionaries, hot_sides)
-
-    def stored(self) -> CodedRatings:
-        """The same, for reading more than once."""
-        return replace(self, rows=materialize(self.rows))
+        return cls(materialize(rows), dictionaries, hot_sides)
 
     @property
     def count(self) -> int:
         return self.dictionaries.total_rows["user"]
 
-    def factorise(self, settings: AlsSettings) -> Factors:
-        """Run ALS from a random start.
-
-        MLlib sees each shard of a hot id as an id of its own. Shards are large random samples of the id's ratings, so
-        their vectors all but agree, and the last iteration then solves for the whole ids exactly. With more ratings
-        than MLlib can take, all iterations are of that second kind.
-        """
-        if self.count == 0:
-            return self._random_start(settings)
-        n_in_mllib = self.iterations_in_mllib(settings)
-        factors = self._fit_in_mllib(settings, n_in_mllib) if n_in_mllib else self._random_start(settings)
-        for _ in range(settings.max_iter - n_in_mllib):
-            earlier, factors = factors, self.iterate(factors, settings)
-            discard(*earlier.values())
-        return factors
-
-    def iterations_in_mllib(self, settings: AlsSettings) -> int:
-        return 0 if self.count > MLLIB_MAX_RATINGS else settings.max_iter - bool(self.hot_sides)
+    def starting_users(self, settings: AlsSettings) -> DataFrame:
+        """A random vector for each user, drawn from their id."""
+        draw = f"abs(xxhash64(entity_id, place, {settings.seed}) / pow(2, 63)) / sqrt({settings.rank})"
+        return self.dictionaries.of("user", f"transform(sequence(1, {settings.rank}), place -> {draw}) AS features")
 
-    def iterate(self, factors: Factors, settings: AlsSettings) -> Factors:
-        """One more iteration as MLlib does it: businesses first, then users, kept in single precision."""
-        factors = dict(factors)
-        for side in ("business", "user"):
+    def iterate(self, users: DataFrame, settings: AlsSettings, n_iterations: int) -> Factors:
+        """Go on from the vectors of ``users``: businesses first, then users, both kept in single precision."""
+        factors = {"user": users}
+        for side in ("business", "user") * n_iterations:
             vectors = self.solve(side, factors[OTHER_SIDE[side]], settings)
+            spent = factors.get(side)
             factors[side] = materialize(vectors.selectExpr(f"{side}_idx", "CAST(features AS array<float>)"))
+            if spent is not users:
+                discard(spent)
         return factors
 
     def solve(self, side: str, given: DataFrame, settings: AlsSettings) -> DataFrame:
@@ -93,7 +75,7 @@ class CodedRatings:
         key, other_key = f"{side}_idx", f"{OTHER_SIDE[side]}_idx"
         observations = skew_join(self.rows, given.select(other_key, "features"), other_key)
         background = gram_matrix(given, settings.rank) if settings.implicit else 0.0
-        is_hot = F.expr(f"{side}_shards > 1")
+        is_hot = F.col(f"{side}_is_hot")
         vectors = solve_vectors(observations.where(~is_hot), key, settings, hot=False, background=background)
         if side not in self.hot_sides:
             return vectors
@@ -108,53 +90,14 @@ class CodedRatings:
 
         return FactorModel(*concurrently(self.rows.sparkSession, with_ids, SIDES), settings.rank, settings)
 
-    def _fit_in_mllib(self, settings: AlsSettings, n_iterations: int) -> Factors:
-        # The first shard of an id keeps its code. The others get negative ones, and are dropped after the fit.
-        # Rows are drawn by their place in the stored table, so that copies part and a task that runs again agrees.
-        draw = F.xxhash64(F.monotonically_increasing_id()) if self.hot_sides else F.lit(0)
-        codes = (
-            f"int(if(pmod(draw, {side}_shards) = 0, {side}_idx,"
-            f" -1 - pmod(xxhash64({side}_idx, pmod(draw, {side}_shards)), {_MLLIB_MAX_IDS}))) AS {side}"
-            for side in SIDES
-        )
-        n_blocks = settings.partitions or self.block_count()
-        model = ALS(
-            rank=settings.rank,
-            maxIter=n_iterations,
-            regParam=settings.reg_param,
-            nonnegative=settings.nonnegative,
-            implicitPrefs=settings.implicit,
-            alpha=settings.alpha,
-            seed=settings.seed,
-            numUserBlocks=n_blocks,
-            numItemBlocks=n_blocks,
-            userCol="user",
-            itemCol="business",
-            ratingCol="stars",
-        ).fit(self.rows.withColumn("draw", draw).selectExpr(*codes, "stars"))
-        return {
-            side: vectors.where("id >= 0").selectExpr(f"bigint(id) AS {side}_idx", "features")
-            for side, vectors in zip(SIDES, (model.userFactors, model.itemFactors))
-        }
-
-    def block_count(self, concurrent_fits: int = 1) -> int:
-        """Enough blocks to bound each one's size and, if there is work for them, to keep the cluster's cores busy."""
-        at_most, at_least = (math.ceil(self.count / size) for size in _RATINGS_PER_BLOCK)
-        cores = math.ceil(self.rows.sparkSession.sparkContext.defaultParallelism / concurrent_fits)
-        return max(1, at_least, min(cores, at_most))
-
-    def _random_start(self, settings: AlsSettings) -> Factors:
-        draw = f"abs(xxhash64(idx, place, {settings.seed}) / pow(2, 63)) / sqrt({settings.rank})"
-        features = f"transform(sequence(1, {settings.rank}), place -> {draw}) AS features"
-        return {side: self.dictionaries.of(side, features) for side in SIDES}
-
 
 def fit(ratings: DataFrame, settings: AlsSettings, hot_ratings: int = HOT_RATINGS) -> FactorModel:
     """Train a model on every row of ``ratings``; a repeated rating is another observation."""
     coded = CodedRatings.of(ratings, hot_ratings)
-    if coded.iterations_in_mllib(settings) < settings.max_iter:
-        coded = coded.stored()
-    return coded.as_model(coded.factorise(settings), settings)
+    factors = coded.iterate(coded.starting_users(settings), settings, settings.max_iter)
+    model = coded.as_model(factors, settings)
+    discard(coded.rows, *factors.values())
+    return model
 
 
 def kept_apart_by(ratings: DataFrame, scope: str) -> DataFrame:
@@ -172,3 +115,20 @@ def fold_in(ratings: DataFrame, businesses: DataFrame, settings: AlsSettings) ->
     """``features`` and ``n_ratings`` for the users of ``ratings``, from the vectors of what they rated."""
     observations = skew_join(ratings, businesses.select("business_id", "features"), "business_id")
     return solve_vectors(observations, "user_id", settings, hot=True).drop("explained")
+
+
+def score_shares(ratings: DataFrame, lists: DataFrame, businesses: DataFrame, settings: AlsSettings) -> DataFrame:
+    """Split each score in the ``lists`` of folded-in users into the ``contribution`` of each business that they rated.
+
+    A user's vector is a matrix of their own times the sum of their stars times the rated vectors. A score is therefore
+    a sum over the rated businesses, which are returned as ``rated_business_id`` with their ``stars_sum``.
+    """
+    vectors, rank = businesses.select("business_id", "features"), settings.rank
+    inverses = inverse_systems(skew_join(ratings, vectors, "business_id"), "user_id", settings)
+    rows = (" + ".join(f"inverse[{i * rank + j}] * features[{j}]" for j in range(rank)) for i in range(rank))
+    listed = skew_join(lists, vectors, "business_id").join(inverses, "user_id")
+    listed = listed.selectExpr(*lists.columns, f"array({', '.join(rows)}) AS pull")
+    rated = skew_join(rating_cells(ratings), vectors, "business_id")
+    rated = rated.withColumnRenamed("business_id", "rated_business_id")
+    contribution = (F.col("stars_sum") * dot("pull", "features", rank)).alias("contribution")
+    return skew_join(rated, listed, "user_id").select(*lists.columns, "rated_business_id", "stars_sum", contribution)

@@ -26,9 +26,8 @@ def refresh(
     coded = CodedRatings.of(ratings)
     starting = coded.dictionaries.of("business").join(businesses.select("business_id", "features"), "business_id")
     n_done = steps.next_number()
-    coded, vectors, squared_stars = side_by_side(
+    vectors, squared_stars = side_by_side(
         ratings.sparkSession,
-        coded.stored,
         lambda: steps[n_done - 1].read("business") if n_done else materialize(starting),
         lambda: ratings.agg(F.expr("sum(pow(stars, 2))")).first()[0],
     )

@@ -5,12 +5,13 @@ from dataclasses import replace
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.ml import recommendation
 
-from nearbite.models import training
 from nearbite.models.biases import fit_biases
 from nearbite.models.settings import AlsSettings
 from nearbite.models.training import CodedRatings, fit
 from nearbite.models.tuning import Grid, cross_validate
+from nearbite.workspace import concurrently
 from tests.algebra import best_vectors, predictions, rmse
 from tests.runs import settings
 
@@ -34,27 +35,37 @@ def by_key(vectors, key: str) -> dict:
 
 @pytest.mark.parametrize("variant", [{}, {"nonnegative": True}, {"implicit": True, "alpha": 2}], ids=str)
 def test_an_iteration_that_splits_hot_ids_equals_one_of_mllib(spark, ratings, variant):
-    als = replace(ALS, **variant)
-    whole, split = (CodedRatings.of(spark.createDataFrame(ratings), limit) for limit in (10_000, 200))
-    assert split.hot_sides == {"user", "business"} and not whole.hot_sides
+    als, coded = replace(ALS, **variant), CodedRatings.of(spark.createDataFrame(ratings), 200)
+    assert coded.hot_sides == {"user", "business"}
+
+    def by_mllib(n_iterations: int) -> dict:
+        kind = {"nonnegative": als.nonnegative, "implicitPrefs": als.implicit, "alpha": als.alpha, "seed": 0}
+        mllib = recommendation.ALS(rank=als.rank, maxIter=n_iterations, regParam=als.reg_param, **kind).setNumBlocks(1)
+        model = mllib.fit(coded.rows.selectExpr("user_idx AS user", "business_idx AS item", "stars AS rating"))
+        sides = {"user": model.userFactors, "business": model.itemFactors}
+        return {side: vectors.selectExpr(f"bigint(id) AS {side}_idx", "features") for side, vectors in sides.items()}
 
     with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "37"}):
-        continued = split.iterate(whole.factorise(als), als)
+        continued = coded.iterate(by_mllib(2)["user"], als, 1)
 
-    for side, vectors in whole.factorise(replace(als, max_iter=3)).items():
+    for side, vectors in by_mllib(3).items():
         found, expected = by_key(continued[side], f"{side}_idx"), by_key(vectors, f"{side}_idx")
         assert found.keys() == expected.keys()
         assert max(np.abs(found[code] - expected[code]).max() for code in found) < 2e-3
 
 
-@pytest.mark.parametrize("mllib_max_ratings", [training.MLLIB_MAX_RATINGS, 100], ids=["in MLlib", "by joins"])
-def test_a_fit_with_hot_ids_uses_all_their_ratings(spark, ratings, monkeypatch, mllib_max_ratings):
-    monkeypatch.setattr(training, "MLLIB_MAX_RATINGS", mllib_max_ratings)
-    model = fit(spark.createDataFrame(ratings), replace(ALS, max_iter=6), hot_ratings=200)
-    users, businesses = by_key(model.users, "user_id"), by_key(model.businesses, "business_id")
-    for user, best in best_vectors(ratings, "user", businesses, ALS.reg_param).items():
-        assert np.allclose(users[user], best, atol=1e-5)
-    assert rmse(ratings.stars, predictions(ratings, users, businesses)) < 0.6 * ratings.stars.std()
+def test_the_model_is_the_same_for_any_hot_threshold_and_layout(spark, ratings):
+    def fitted(hot_ratings: int, partitions: int) -> np.ndarray:
+        shuffled = spark.createDataFrame(ratings.sample(frac=1, random_state=partitions))
+        model = fit(shuffled, replace(ALS, max_iter=6, partitions=partitions), hot_ratings)
+        users, businesses = by_key(model.users, "user_id"), by_key(model.businesses, "business_id")
+        for user, best in best_vectors(ratings, "user", businesses, ALS.reg_param).items():
+            assert np.allclose(users[user], best, atol=1e-5)
+        return predictions(ratings, users, businesses)
+
+    plain, *others = concurrently(spark, lambda case: fitted(*case), [(10_000, 1), (200, 2), (1, 5)])
+    assert all(np.allclose(plain, other, rtol=0, atol=1e-5) for other in others)
+    assert rmse(ratings.stars, plain) < 0.6 * ratings.stars.std()
 
 
 def test_no_ratings_give_a_model_that_recommends_nothing(spark, ratings):
@@ -64,7 +75,7 @@ def test_no_ratings_give_a_model_that_recommends_nothing(spark, ratings):
 def test_settings_that_share_a_run_score_as_they_would_alone(spark, ratings):
     grid = Grid(ranks=(2, 3), max_iters=(2, 4), reg_params=(0.05, 0.3), folds=2)
     shared = cross_validate(spark.createDataFrame(ratings), grid, ALS)
-    alone = cross_validate(spark.createDataFrame(ratings), replace(grid, max_iters=(4,)), ALS)
+    alone = cross_validate(spark.createDataFrame(ratings), Grid((2,), (4,), (0.3,), folds=2), ALS)
     assert len(set(shared.values())) == 8
     assert {als: shared[als] for als in alone} == pytest.approx(alone, abs=1e-5)
 
