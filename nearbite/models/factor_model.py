@@ -17,7 +17,7 @@ from nearbite.operators.search import DotProduct, top_matches
 from nearbite.sources.history import History
 from nearbite.sources.outputs import Output
 from nearbite.sources.tables import Data, Inputs, locate, read_tables
-from nearbite.workspace import materialize_measured
+from nearbite.workspace import materialize, materialize_measured
 
 
 class IncompleteModelError(ValueError):
@@ -46,9 +46,14 @@ class FactorModel:
     def save(self, folder: Output, number: int | None = None, **figures) -> None:
         """Store vectors, dictionaries and settings as the newest version in ``folder``, which loading then finds."""
         with History(folder).writing(number) as version:
-            version.tables(**self.tables())
+            version.store(**self.tables())
             version.figures.update(settings=self.settings and asdict(self.settings), **figures)
 
+    def published(self, folder: Output) -> FactorModel:
+        """:meth:`save` the model, and return it as the serving jobs will find it."""
+        self.save(folder)
+        return FactorModel.load(folder.spark, folder.location.path)
+
     def tables(self, *extras: str) -> dict[str, DataFrame]:
         """The four tables that a model is stored and handed over as, each with the further columns ``extras``."""
         tables = {}
@@ -90,22 +95,24 @@ class FactorModel:
         users, businesses = (as_vectors(self.sides()[side], side, with_codes) for side in SIDES)
         return top_matches(users, businesses, DotProduct(), k, exclude=exclude)
 
-    def shortlisted(self, k: int, hit_share: float, n_sampled: int = 100_000) -> FactorModel:
+    def shortlisted(self, k: int, hit_share: float, sample_share: float) -> FactorModel:
         """The model of only those businesses that fill about ``hit_share`` of the places in all users' top ``k``.
 
-        They are the businesses in the exact lists of a random sample of users. The share of those places that went to
-        a business with no other tells how often a further user would want one outside (Good 1953). The sample grows
-        until that share is small enough.
+        They are the businesses in the exact lists of ``sample_share`` of the users, chosen by a hash of their id. The
+        share of those places that went to a business with no other tells how often a further user would want one
+        outside (Good 1953). The sample doubles until that share is small enough.
         """
-        n_users = self.users.count()
-        while n_sampled < n_users:
-            sample = replace(self, users=self.users.sample(n_sampled / n_users, seed=0))
-            listed = sample.recommend(k).groupBy("business_id").count()
-            missed = F.expr("try_divide(count_if(count = 1), sum(count))")
-            listed, measured = materialize_measured(listed, missed=missed)
+        if not sample_share > 0:
+            raise ValueError(f"the sampled share of users must be positive, not {sample_share}")
+        draw = F.expr("shiftrightunsigned(xxhash64(user_id), 11) / pow(2, 53)")
+        missed, lists, covered = F.expr("try_divide(count_if(count = 1), sum(count))"), [], 0.0
+        while sample_share < 1:
+            further = replace(self, users=self.users.where((draw >= covered) & (draw < sample_share)))
+            lists.append(materialize(further.recommend(k).select("business_id")))
+            listed, measured = materialize_measured(stack(lists).groupBy("business_id").count(), missed=missed)
             if measured["missed"] is not None and measured["missed"] <= 1 - hit_share:
                 return self.for_businesses(listed)
-            n_sampled *= 4
+            covered, sample_share = sample_share, 2 * sample_share
         return self
 
     def audience(self, k: int) -> DataFrame:

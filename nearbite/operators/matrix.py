@@ -11,7 +11,9 @@ from nearbite.operators.encoding import Dictionaries
 from nearbite.operators.joins import skew_join
 from nearbite.workspace import materialize
 
-CELLS_PER_RECORD = 1_000_000
+CELLS_PER_CHUNK = 1_000_000
+# A row of Spark holds 2 GB at most.
+MAX_ROW_CELLS = 50_000_000
 
 
 def rating_cells(ratings: DataFrame) -> DataFrame:
@@ -19,23 +21,25 @@ def rating_cells(ratings: DataFrame) -> DataFrame:
     return ratings.groupBy("user_id", "business_id").agg(F.sum("stars").alias("stars_sum"))
 
 
-def sparse_rows(coded_cells: DataFrame, axes: Dictionaries, cells_per_record: int = CELLS_PER_RECORD) -> DataFrame:
-    """Each user's row as ``size``, ascending ``indices`` and ``values``, in one record whose ``segment`` is 0.
+def sparse_rows(
+    coded_cells: DataFrame, axes: Dictionaries, cells_per_chunk: int = CELLS_PER_CHUNK, max_cells: int = MAX_ROW_CELLS
+) -> DataFrame:
+    """One row per user, as ``size``, ascending ``indices`` and ``values``. Fails if one has more than ``max_cells``.
 
-    The row of a user with more than ``cells_per_record`` ratings is cut into numbered segments of that many columns.
+    The row of a prolific user is sorted in chunks of ``cells_per_chunk`` columns, by many tasks, and then put together.
     """
-    segment, size = "0L", axes.sizes["business"]
-    if axes.most_rows["user"] > cells_per_record:
-        prolific = axes.of("user", "n_rows").where(f"n_rows > {cells_per_record}").drop("user_id")
-        coded_cells = skew_join(coded_cells, materialize(prolific), "user_idx", "left")
-        segment = f"if(n_rows IS NULL, 0, business_idx DIV {cells_per_record})"
-    return (
-        coded_cells.groupBy("user_idx", F.expr(segment).alias("segment"))
-        .agg(F.expr("sort_array(collect_list(struct(business_idx, stars_sum)))").alias("cells"))
-        .selectExpr(
-            "user_idx", "segment", f"{size}L AS size", "cells.business_idx AS indices", "cells.stars_sum AS `values`"
-        )
-    )
+    cells = F.expr("sort_array(collect_list(struct(business_idx, stars_sum))) AS cells")
+    if axes.most_rows["user"] <= min(cells_per_chunk, max_cells):
+        rows = coded_cells.groupBy("user_idx").agg(cells)
+    else:
+        sizes = materialize(coded_cells.groupBy("user_idx").count().where(f"count > {min(cells_per_chunk, max_cells)}"))
+        if longest := sizes.where(f"count > {max_cells}").first():
+            raise ValueError(f"user {longest.user_idx} has {longest['count']} cells, but a row can hold {max_cells}")
+        chunk = F.expr(f"if(count IS NULL, 0, business_idx DIV {cells_per_chunk}) AS chunk")
+        chunks = skew_join(coded_cells, sizes, "user_idx", "left").groupBy("user_idx", chunk).agg(cells)
+        rows = chunks.groupBy("user_idx").agg(F.expr("flatten(sort_array(collect_list(cells))) AS cells"))
+    size = f"{axes.sizes['business']}L AS size"
+    return rows.selectExpr("user_idx", size, "cells.business_idx AS indices", "cells.stars_sum AS `values`")
 
 
 def wide_table(ratings: DataFrame, legend: Mapping[str, str | None]) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from nearbite.models.factor_model import FactorModel, as_vectors, load_vectors
 from nearbite.models.settings import QUICK, AlsSettings
-from nearbite.models.training import fold_in
+from nearbite.models.training import fold_in, score_shares
 from nearbite.operators.encoding import SIDES, decode
 from nearbite.operators.joins import skew_join
 from nearbite.operators.ratings import restaurant_ids
@@ -25,34 +25,42 @@ from nearbite.sources.recommendation_documents import (
 )
 from nearbite.sources.schemas import CODED_LIST
 from nearbite.sources.tables import Data, read_tables
-from nearbite.workspace import side_by_side
+from nearbite.workspace import materialize, side_by_side, tidy
 
 
+@tidy
 def recommend_all_users(spark: SparkSession, data: Data, *, k: int = 10) -> DataFrame:
     """Give every user of the model their ``k`` best businesses, rated ones included."""
     return FactorModel.load(spark, data).recommend(k)
 
 
-def approx_recommendations(spark: SparkSession, data: Data, *, k: int = 10, hit_share: float = 0.96) -> DataFrame:
+@tidy
+def approx_recommendations(
+    spark: SparkSession, data: Data, *, k: int = 10, hit_share: float = 0.96, sample_share: float = 0.1
+) -> DataFrame:
     """Give every user a top ``k`` in which about ``hit_share`` of the entries, or more, belong to the exact one.
 
-    The lists come from a shortlist of businesses, which in a large catalogue is a small part of it. Scores are exact.
+    The lists come from a shortlist: the businesses in the exact lists of ``sample_share`` of the users, or of more if
+    those prove too few. In a large catalogue that is a small part of it. Scores are exact.
     """
-    return FactorModel.load(spark, data).shortlisted(k, hit_share).recommend(k)
+    return FactorModel.load(spark, data).shortlisted(k, hit_share, sample_share).recommend(k)
 
 
+@tidy
 def recommend_unrated(spark: SparkSession, data: Data, *, k: int = 10) -> DataFrame:
     """Give every user the ``k`` best businesses that they have not reviewed yet."""
     model, reviews = read_model_with(spark, data, "reviews")
     return model.recommend(k, exclude=reviews)
 
 
+@tidy
 def restaurant_audience(spark: SparkSession, data: Data, *, k: int = 10) -> DataFrame:
     """Find for each restaurant the ``k`` users whom the model expects to like it most."""
     model, businesses = read_model_with(spark, data, "businesses")
     return model.for_businesses(restaurant_ids(businesses)).audience(k)
 
 
+@tidy
 def recommend_from_saved_model(
     spark: SparkSession, data: Data, *, output: Folder = None, user_id: str | None = None, k: int = 5
 ) -> DataFrame:
@@ -76,6 +84,7 @@ def recommend_from_saved_model(
     return lists
 
 
+@tidy
 def export_coded_lists(spark: SparkSession, data: Data, *, output: Folder = None, k: int = 5) -> DataFrame:
     """Write each user's code and coded top ``k`` to ``recommendations.csv``, and return the rows of that file."""
     out = Output(spark, output)
@@ -85,6 +94,7 @@ def export_coded_lists(spark: SparkSession, data: Data, *, output: Folder = None
     return read_csv(spark, path, CODED_LIST)
 
 
+@tidy
 def decode_exported_lists(spark: SparkSession, data: Data, *, exported: str) -> DataFrame:
     """Turn the coded lists in the file ``exported`` back into one row per entry, with the saved model's ids."""
     entries = flatten_lists(parse_coded_lists(read_csv(spark, exported, CODED_LIST)))
@@ -93,6 +103,7 @@ def decode_exported_lists(spark: SparkSession, data: Data, *, exported: str) ->
     return entries.select("user_id", "rank", "business_id", "score")
 
 
+@tidy
 def export_score_documents(spark: SparkSession, data: Data, *, output: Folder = None, k: int = 5) -> DataFrame:
     """Write every user's top ``k`` to ``recommendations.json``, and return the entries of those documents."""
     out = Output(spark, output)
@@ -101,12 +112,14 @@ def export_score_documents(spark: SparkSession, data: Data, *, output: Folder =
     return _entries(documents)
 
 
+@tidy
 def score_maps(spark: SparkSession, data: Data, *, k: int = 5) -> DataFrame:
     """Give every user their top ``k`` as the app takes it: the text of a JSON object from business id to score."""
     documents = score_documents(recommend_all_users(spark, data, k=k), ["user_id"])
     return documents.select("user_id", F.to_json("recommendations").alias("recommendations"))
 
 
+@tidy
 def recommend_for_users(spark: SparkSession, data: Data, *, output: Folder = None, k: int = 5) -> DataFrame:
     """Give only the users who made requests their top ``k``, as JSON documents for the app.
 
@@ -119,23 +132,32 @@ def recommend_for_users(spark: SparkSession, data: Data, *, output: Folder = Non
     documents, _ = side_by_side(
         spark,
         lambda: out.json("recommendations", score_documents(model.for_users(requests).recommend(k), ["user_id"])),
-        lambda: out.table("unknown_users", unknown),
+        lambda: out.store(unknown_users=unknown),
     )
     out.report()
     return _entries(documents)
 
 
+@tidy
 def fold_in_submitters(spark: SparkSession, data: Data, *, reg_param: float = QUICK.reg_param, k: int = 5) -> DataFrame:
     """Give submitters a top ``k`` without retraining: each gets the vector that best explains what they submitted."""
-    ((businesses,), rank), submissions = side_by_side(
-        spark, lambda: load_vectors(spark, data, ["business"]), lambda: read_submissions(spark, data)
-    )
-    users = fold_in(submissions.ratings(), businesses, AlsSettings(rank=rank, reg_param=reg_param))
-    seekers = users.selectExpr("user_id", "n_ratings", "features AS vector")
-    lists = top_matches(seekers, as_vectors(businesses, "business"), DotProduct(), k)
-    return lists.select("user_id", "rank", "business_id", "score", "n_ratings")
+    return _folded_in_lists(*_submitted_for_model(spark, data, reg_param), k)
+
+
+@tidy
+def explain_recommendations(
+    spark: SparkSession, data: Data, *, reg_param: float = QUICK.reg_param, k: int = 5
+) -> DataFrame:
+    """Tell submitters why they got their top ``k``: split each score into the parts owed to what they rated.
+
+    A part is the score that would remain if all their other ratings had 0 stars. It may be negative.
+    """
+    ratings, businesses, settings = _submitted_for_model(spark, data, reg_param)
+    lists = materialize(_folded_in_lists(ratings, businesses, settings, k).drop("n_ratings"))
+    return score_shares(ratings, lists, businesses, settings)
 
 
+@tidy
 def stale_recs_refresh(spark: SparkSession, data: Data, *, output: Folder = None, k: int = 5) -> DataFrame:
     """Repair the stored lists that name businesses which are gone or are no restaurants, and return the changes.
 
@@ -161,5 +183,18 @@ def stale_recs_refresh(spark: SparkSession, data: Data, *, output: Folder = None
     return changes
 
 
+def _submitted_for_model(spark: SparkSession, data: Data, reg_param: float) -> tuple[DataFrame, DataFrame, AlsSettings]:
+    ((businesses,), rank), submissions = side_by_side(
+        spark, lambda: load_vectors(spark, data, ["business"]), lambda: read_submissions(spark, data)
+    )
+    return submissions.ratings(), businesses, AlsSettings(rank=rank, reg_param=reg_param)
+
+
+def _folded_in_lists(ratings: DataFrame, businesses: DataFrame, settings: AlsSettings, k: int) -> DataFrame:
+    seekers = fold_in(ratings, businesses, settings).selectExpr("user_id", "n_ratings", "features AS vector")
+    lists = top_matches(seekers, as_vectors(businesses, "business"), DotProduct(), k)
+    return lists.select("user_id", "rank", "business_id", "score", "n_ratings")
+
+
 def _entries(documents: DataFrame) -> DataFrame:
     return document_entries(documents).select("user_id", "business_id", "score", "rank", "key_position")

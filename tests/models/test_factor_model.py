@@ -44,7 +44,7 @@ def test_a_model_of_two_ranks_is_refused(spark, tmp_path):
 
 def test_a_shortlist_is_small_and_fills_nearly_all_places(spark):
     model = random_model(spark, 6_000, 20_000, 4)
-    shortlisted = model.shortlisted(5, hit_share=0.95, n_sampled=400)
+    shortlisted = model.shortlisted(5, hit_share=0.95, sample_share=1 / 15)
     exact, estimated = (set(lists.recommend(5).drop("rank").collect()) for lists in (model, shortlisted))
     assert shortlisted.businesses.count() < 1_000
     assert len(estimated) == len(exact) and len(estimated & exact) >= 0.94 * len(exact)

@@ -56,12 +56,14 @@ def test_codes_from_many_partitions_equal_those_of_a_single_indexer(spark, facts
     assert dictionaries.encode(rows).where("user_idx IS NULL").count() == 40
 
 
-def test_only_the_row_of_a_prolific_user_is_cut_into_segments(facts):
-    ratings = facts.selectExpr("string(key) AS user_id", "string(id) AS business_id", "1 AS stars")
+def test_a_row_that_is_sorted_in_chunks_is_still_one_row(facts):
+    ratings = facts.selectExpr("string(key) AS user_id", "string(id) AS business_id", "pmod(id, 5) AS stars")
     axes = build_dictionaries(ratings)
-    rows = sparse_rows(axes.encode(rating_cells(ratings)), axes, cells_per_record=6_000).toPandas()
-    lengths = rows.indices.map(len)
-    assert len(rows) == 999 + 10 and lengths.sum() == 60_000 and lengths.max() <= 6_000
+    cells = axes.encode(rating_cells(ratings))
+    rows = sorted(sparse_rows(cells, axes, cells_per_chunk=6_000).collect())
+    assert len(rows) == 1_000 and rows == sorted(sparse_rows(cells, axes).collect())
+    with pytest.raises(ValueError, match="20040 cells"):
+        sparse_rows(cells, axes, max_cells=20_000)
 
 
 @pytest.mark.parametrize(("setting", "n_bytes"), [("-1", -1), ("10485760b", 10 * 2**20), ("64MB", 64 * 2**20)])
