@@ -29,16 +29,17 @@ class _Tally:
     furthest_point: Vector
 
 
-def cluster_locations(places: DataFrame, k: int, seed: int, tolerance: float, max_iter: int) -> DataFrame:
+def cluster_locations(places: DataFrame, k: int, seed: int, tolerance: float, max_iter: int) -> tuple[DataFrame, bool]:
     """Add ``cluster``, ``centre_latitude``, ``centre_longitude`` and ``distance_km`` to the rows with a valid point.
 
     MLlib finds the clusters. Its centres lie below the surface and it may leave a cluster empty, so they are then
     polished on the sphere, until at most the share ``tolerance`` of rows lie nearer to another centre. There are fewer
-    than ``k`` clusters only if there are fewer distinct points.
+    than ``k`` clusters only if there are fewer distinct points. Also returns whether that was reached in time.
     """
     located = places.where(is_valid_point()).withColumn("point", position(spherical=True))
     points, measured = materialize_measured(located, n_points=F.count("*"))
     assigned, centres = _assign(points, [[0.0, 0.0, 1.0]]), [[0.0, 0.0, 1.0]]
+    converged = True
     if measured["n_points"]:
         if k > 1:
             features = points.select(array_to_vector(F.col("point")).alias("features"))
@@ -47,15 +48,16 @@ def cluster_locations(places: DataFrame, k: int, seed: int, tolerance: float, ma
         for _ in range(max(max_iter, 1)):
             assigned, centres = _regroup(points, centres, k)
             misplaced = assigned.withColumn("gaps", _squared_gaps(centres)).where("gaps[cluster] > array_min(gaps)")
-            if misplaced.count() <= tolerance * measured["n_points"]:
+            if converged := misplaced.count() <= tolerance * measured["n_points"]:
                 break
-    return assigned.withColumn("centre", F.expr(f"{_literal(centres)}[cluster]")).select(
+    members = assigned.withColumn("centre", F.expr(f"{_literal(centres)}[cluster]")).select(
         *places.columns,
         "cluster",
         F.expr("degrees(atan2(centre[2], hypot(centre[0], centre[1])))").alias("centre_latitude"),
         F.expr("degrees(atan2(centre[1], centre[0]))").alias("centre_longitude"),
         great_circle_km("centre", "point").alias("distance_km"),
     )
+    return members, converged
 
 
 def _regroup(points: DataFrame, centres: list[Vector], k: int) -> tuple[DataFrame, list[Vector]]:

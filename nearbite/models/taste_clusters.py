@@ -22,11 +22,13 @@ _DECIMALS = 10
 class TasteClusters:
     """``members`` has ``user_id``, ``n_businesses``, ``cluster`` and the ``sq_distance`` to the cluster's mean.
 
-    ``centres`` has those means as ``cluster``, ``business_id`` and ``weight``, without the zeros.
+    ``centres`` has those means as ``cluster``, ``business_id`` and ``weight``, without the zeros. Unless the clusters
+    ``converged``, they are those of the last iteration allowed.
     """
 
     members: DataFrame
     centres: DataFrame
+    converged: bool
 
 
 def cluster_tastes(cells: DataFrame, k: int, tolerance: float, max_iter: int) -> TasteClusters:
@@ -50,13 +52,14 @@ def cluster_tastes(cells: DataFrame, k: int, tolerance: float, max_iter: int) ->
         centres = space.means(present, sizes)
         members, sizes, n_misplaced = space.assign(centres, present)
         discard(*spent)
-        if n_misplaced <= tolerance * sum(sizes):
+        if converged := n_misplaced <= tolerance * sum(sizes):
             break
 
     weights = centres.table.select("business_id", F.posexplode("weights").alias("cluster", "weight"))
     return TasteClusters(
         members.select("user_id", "n_businesses", "cluster", "sq_distance"),
         weights.where("weight != 0").select("cluster", "business_id", "weight"),
+        converged,
     )
 
 

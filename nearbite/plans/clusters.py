@@ -12,22 +12,26 @@ from nearbite.operators.ratings import restaurant_points
 from nearbite.plans.inputs import read_restaurant_ratings
 from nearbite.sources.outputs import Folder, Output
 from nearbite.sources.tables import Data, read_table
+from nearbite.workspace import tidy
 
 
+@tidy
 def user_taste_clusters(
     spark: SparkSession, data: Data, *, output: Folder = None, k: int = 8, tolerance: float = 0.01, max_iter: int = 20
 ) -> DataFrame:
     """Group users by k-means on their rows of the rating matrix, each scaled to length 1.
 
-    Stops when at most the share ``tolerance`` of users would change cluster. Writes ``centres.parquet``.
+    Stops when at most the share ``tolerance`` of users would change cluster. Writes ``centres.parquet``,
+    and reports whether that happened within ``max_iter`` iterations.
     """
     out = Output(spark, output)
     clusters = cluster_tastes(rating_cells(read_restaurant_ratings(spark, data)), k, tolerance, max_iter)
-    out.table("centres", clusters.centres)
-    out.report()
+    out.store(centres=clusters.centres)
+    out.report(converged=clusters.converged)
     return clusters.members
 
 
+@tidy
 def restaurant_location_clusters(
     spark: SparkSession,
     data: Data,
@@ -40,12 +44,13 @@ def restaurant_location_clusters(
 ) -> DataFrame:
     """Propose market centres by k-means on where the restaurants are.
 
-    Stops when at most the share ``tolerance`` of restaurants would change cluster. Writes ``centres.parquet``.
+    Stops when at most the share ``tolerance`` of restaurants would change cluster. Writes ``centres.parquet``,
+    and reports whether that happened within ``max_iter`` iterations.
     """
     out = Output(spark, output)
     places = restaurant_points(read_table(spark, data, "businesses"))
-    members = cluster_locations(places, k, seed, tolerance, max_iter).drop("latitude", "longitude")
+    members, converged = cluster_locations(places, k, seed, tolerance, max_iter)
     centres = members.groupBy("cluster", "centre_latitude", "centre_longitude")
-    out.table("centres", centres.agg(F.count("*").alias("n_restaurants")))
-    out.report()
-    return members
+    out.store(centres=centres.agg(F.count("*").alias("n_restaurants")))
+    out.report(converged=converged)
+    return members.drop("latitude", "longitude")

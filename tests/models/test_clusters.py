@@ -17,11 +17,12 @@ def test_there_are_as_many_taste_clusters_as_distinct_rows(spark):
     members = cluster_tastes(cells, k=5, tolerance=0, max_iter=5).members
     assert groups(members, "user_id") == set(map(frozenset, ["ab", "c", "d"]))
     assert members.toPandas().sq_distance.max() == pytest.approx(0)
+    assert not cluster_tastes(cells, k=2, tolerance=-1, max_iter=1).converged
 
 
 @pytest.mark.parametrize(("k", "expected"), [(2, ["abc", "de"]), (9, ["ab", "c", "de"])])
 def test_neither_the_antimeridian_nor_a_pole_divides_a_cluster(spark, k, expected):
     rows = [("a", 0.0, 179.9), ("b", 0.0, 179.9), ("c", 0.0, -179.9), ("d", 90.0, 0.0), ("e", 90.0, 77.0)]
     places = spark.createDataFrame(pd.DataFrame(rows, columns=["business_id", "latitude", "longitude"]))
-    members = cluster_locations(places, k, seed=1, tolerance=0, max_iter=5)
-    assert groups(members, "business_id") == set(map(frozenset, expected))
+    members, converged = cluster_locations(places, k, seed=1, tolerance=0, max_iter=5)
+    assert converged and groups(members, "business_id") == set(map(frozenset, expected))

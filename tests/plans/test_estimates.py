@@ -8,8 +8,8 @@ import pytest
 
 from nearbite.plans import clusters, markets, rating_matrix, serving
 from nearbite.plans.markets_sql import MARKET_LOCAL_RATINGS
-from nearbite.plans.shared_sql import RATINGS, RESTAURANT_POINTS
-from tests.comparison import assert_same_table, frame
+from nearbite.plans.shared_sql import ALL_SCORES, RATINGS, RESTAURANT_POINTS, top_lists
+from tests.comparison import frame
 
 
 def test_distinct_raters_are_within_five_percent(run_of, tables):
@@ -37,8 +37,12 @@ def test_radius_quantiles_are_within_one_point_of_rank(run_of, tables):
         assert 100 * (values <= distance + 1e-6).mean() >= percent - 1
 
 
-def test_few_users_get_exact_lists_even_when_an_estimate_would_do(run_of):
-    assert_same_table(run_of(serving.approx_recommendations).table, run_of(serving.recommend_all_users).table)
+def test_estimated_lists_are_full_truly_scored_and_mostly_hits(run_of, tables):
+    estimated, scores = run_of(serving.approx_recommendations).frame, frame(ALL_SCORES, tables)
+    tenth_best = frame(top_lists(10), tables).groupby("user_id").score.min()
+    both = estimated.merge(scores, on=["user_id", "business_id"], validate="1:1")
+    assert len(both) == 10 * len(tenth_best) and np.allclose(both.score_x, both.score_y)
+    assert 0.9 <= (both.score_y >= both.user_id.map(tenth_best)).mean() < 1
 
 
 def test_biases_solve_the_normal_equations(run_of, tables):
@@ -91,4 +95,4 @@ def test_location_clusters_are_stable_and_far_tighter_than_one(run_of, tables):
     assert np.allclose(members.distance_km, kilometres(points, unit_vectors(*members.filter(like="centre").T.values)))
     assert (members.distance_km <= to_each.min(axis=1) + 1e-6).mean() >= 0.95
     assert np.square(members.distance_km).sum() <= np.square(kilometres(points, points.mean(axis=0))).sum() / 10
-    assert run.parquet("centres").n_restaurants.sum() == len(members)
+    assert run.parquet("centres").n_restaurants.sum() == len(members) and run.report["converged"]
