@@ -13,12 +13,13 @@ from nearbite.sources.recommendation_documents import document_entries, score_do
 from nearbite.sources.submissions import Submissions
 from nearbite.sources.tables import Data
 from nearbite.streaming.runner import Pace, append_to_table, arrivals, parsed_submissions, store_batches
-from nearbite.workspace import materialize, side_by_side
+from nearbite.workspace import materialize, side_by_side, tidy
 
 _ANSWERS = "recommendations map<string, double>, request_id bigint, user_id string"
 _MICROSECONDS = 1_000_000
 
 
+@tidy
 def stream_request_recommendations(
     spark: SparkSession, data: Data, *, output: Folder = None, k: int = 5, pace: Pace = Pace()
 ) -> DataFrame:
@@ -49,6 +50,7 @@ def stream_request_recommendations(
     return entries.select("request_id", "rank", "user_id", "business_id", "score")
 
 
+@tidy
 def stream_requests_after_submission(
     spark: SparkSession, data: Data, *, output: Folder = None, within_seconds: int = 3_600, pace: Pace = Pace()
 ) -> DataFrame:

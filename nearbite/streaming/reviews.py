@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nearbite.models.factor_model import FactorModel
-from nearbite.operators.joins import broadcast_limit, key_bytes, skew_join
+from nearbite.operators.joins import broadcast_limit, key_bytes
 from nearbite.operators.ratings import LIKED, LOCAL, ON_THE_SCALE, complete_ratings, local_restaurants, restaurant_ids
 from nearbite.operators.spatial import Circle
 from nearbite.sources.history import History, KeyedTable
@@ -14,14 +14,18 @@ from nearbite.sources.outputs import Folder, Output
 from nearbite.sources.review_files import store_records
 from nearbite.sources.tables import Data, read_table
 from nearbite.streaming.runner import Pace, arrivals, store_batches
-from nearbite.workspace import materialize, materialize_measured
+from nearbite.workspace import materialize_measured, tidy
 
 _RATINGS = "review_id string, business_id string, user_id string, stars int, date date"
 _SCORES = "business_id string, n_ratings bigint, n_liked bigint, mean_stars double, last_date date"
 _MONTHS = "month_start date, n_scored bigint, n_dropped bigint, squared_error double, rmse double"
 _LEDGER = "file_id bigint, n_sound bigint, n_rejected bigint, stars_sum bigint, last_date date"
 
+# Streams run without adaptive execution, so a hot business is split over this many tasks by hand.
+_SALTS = 16
 
+
+@tidy
 def stream_local_ratings(
     spark: SparkSession, data: Data, *, output: Folder = None, area: Circle = LOCAL, pace: Pace = Pace()
 ) -> DataFrame:
@@ -29,22 +33,18 @@ def stream_local_ratings(
     out = Output(spark, output)
     batches = History(out / "batches")
     local = local_restaurants(read_table(spark, data, "businesses"), area).select("business_id").distinct()
-    local, measured = materialize_measured(local, n_bytes=F.zeroifnull(F.sum(key_bytes("business_id"))))
     ratings = complete_ratings(arrivals(spark, data, "reviews", pace))
-    ratings = ratings.select("review_id", "business_id", "user_id", "stars", "date")
-    # Filtering first keeps other areas out of the state. Without a broadcast, only the batch can split a hot key.
-    filters_first = measured["n_bytes"] <= broadcast_limit(spark)
-    if filters_first:
-        ratings = ratings.join(F.broadcast(local), "business_id", "left_semi")
+    ratings = _of_businesses(ratings.select("review_id", "business_id", "user_id", "stars", "date"), local)
 
     def store(batch: DataFrame, number: int) -> None:
         with batches.writing(number) as version:
-            version.table("ratings", batch if filters_first else skew_join(batch, local, "business_id", "left_semi"))
+            version.store(ratings=batch)
 
     store_batches(ratings.dropDuplicates(["review_id"]), batches, pace, store)
     return batches.read_all("ratings", _RATINGS)
 
 
+@tidy
 def stream_restaurant_scores(
     spark: SparkSession, data: Data, *, output: Folder = None, pace: Pace = Pace()
 ) -> DataFrame:
@@ -52,10 +52,9 @@ def stream_restaurant_scores(
     out = Output(spark, output)
     scores = KeyedTable(out / "scores", ["business_id"])
     restaurants = restaurant_ids(read_table(spark, data, "businesses"))
+    reviews = arrivals(spark, data, "reviews", pace).where(ON_THE_SCALE)
     totals = (
-        arrivals(spark, data, "reviews", pace)
-        .where(f"{ON_THE_SCALE} AND business_id IS NOT NULL")
-        .select("review_id", "business_id", "stars", "date")
+        _of_businesses(reviews.select("review_id", "business_id", "stars", "date"), restaurants)
         .dropDuplicates(["review_id"])
         .groupBy("business_id")
         .agg(
@@ -65,14 +64,11 @@ def stream_restaurant_scores(
             F.max("date").alias("last_date"),
         )
     )
-
-    def store(changed: DataFrame, number: int) -> None:
-        scores.upsert(materialize(changed).join(restaurants, "business_id", "left_semi"), number)
-
-    store_batches(totals, scores.history, pace, store, mode="update")
+    store_batches(totals, scores.history, pace, scores.upsert, mode="update")
     return scores.read(_SCORES)
 
 
+@tidy
 def stream_model_drift(spark: SparkSession, data: Data, *, output: Folder = None, pace: Pace = Pace()) -> DataFrame:
     """Track the saved model's error and its cold-start losses by month of writing, to tell when to retrain.
 
@@ -103,6 +99,7 @@ def stream_model_drift(spark: SparkSession, data: Data, *, output: Folder = None
     return months.drop("squared_error")
 
 
+@tidy
 def stream_review_files(spark: SparkSession, data: Data, *, output: Folder = None, pace: Pace = Pace()) -> DataFrame:
     """Load review CSV files as they land, each once, and return the ledger of what each file held.
 
@@ -124,3 +121,13 @@ def stream_review_files(spark: SparkSession, data: Data, *, output: Folder = Non
 
     store_batches(arrivals(spark, data, "review_files", pace), batches, pace, store)
     return batches.read_all("ledger", _LEDGER)
+
+
+def _of_businesses(reviews: DataFrame, ids: DataFrame) -> DataFrame:
+    """The streamed reviews of the businesses in ``ids``. Filtering first keeps all others out of the stream's state."""
+    ids, measured = materialize_measured(ids, n_bytes=F.zeroifnull(F.sum(key_bytes("business_id"))))
+    if measured["n_bytes"] <= broadcast_limit(ids.sparkSession):
+        return reviews.join(F.broadcast(ids), "business_id", "left_semi").select(reviews.columns)
+    salted = reviews.withColumn("salt", F.pmod(F.hash("review_id"), F.lit(_SALTS)))
+    copies = ids.withColumn("salt", F.explode(F.lit(list(range(_SALTS)))))
+    return salted.join(copies, ["business_id", "salt"], "left_semi").select(reviews.columns)

@@ -21,7 +21,7 @@ from nearbite.sources.outputs import Folder, Output
 from nearbite.sources.submissions import RECENCY, Submissions
 from nearbite.sources.tables import Data
 from nearbite.streaming.runner import Pace, parsed_submissions, store_batches
-from nearbite.workspace import materialize, side_by_side
+from nearbite.workspace import materialize, side_by_side, tidy
 
 _RATINGS = "user_id string, business_id string, stars int"
 _ANSWERS = (
@@ -30,6 +30,7 @@ _ANSWERS = (
 )
 
 
+@tidy
 def stream_submitted_ratings(
     spark: SparkSession, data: Data, *, output: Folder = None, pace: Pace = Pace()
 ) -> DataFrame:
@@ -49,6 +50,7 @@ def stream_submitted_ratings(
     return table.read(f"{_RATINGS}, submission_id bigint").select(*pair, "stars", "submission_id")
 
 
+@tidy
 def stream_retrain_on_submissions(
     spark: SparkSession,
     data: Data,
