@@ -36,10 +36,11 @@ def run(spark: SparkSession, job: Job, arguments: argparse.Namespace) -> None:
     result = job(spark, Inputs(arguments.data, {**model, **dict(arguments.table)}), **options)
     if arguments.output is None:
         result.show()
-    elif "output" not in options:
-        out = Output(spark, arguments.output)
-        out.table("result", result)
-        out.report()
+        return
+    out = Output(spark, arguments.output)
+    report = out.read_report() if "output" in options and out.is_finished() else {}
+    out.store(result=result)
+    out.report(**{**report, "rows": {**report.get("rows", {}), **out.row_counts}})
 
 
 def build_parser(jobs: dict[str, Job]) -> argparse.ArgumentParser:
@@ -66,17 +67,22 @@ def _parameters(job: Job) -> dict[str, inspect.Parameter]:
 
 
 def _options(job: Job) -> dict[str, tuple[Any, Any]]:
-    """Each option's type and default. Fields of the same name, such as ``seed``, share one option."""
+    """Each option's type and default. A field is named as its ``option`` says, if it has one."""
     options = {}
     for name, parameter in _parameters(job).items():
         if dataclasses.is_dataclass(parameter.default):
             types = typing.get_type_hints(type(parameter.default))
-            options.update({field: (types[field], value) for field, value in vars(parameter.default).items()})
+            for field in dataclasses.fields(parameter.default):
+                options[_option_name(field)] = types[field.name], getattr(parameter.default, field.name)
         elif name != "output":
             options[name] = parameter.annotation, parameter.default
     return options
 
 
+def _option_name(field: dataclasses.Field) -> str:
+    return field.metadata.get("option", field.name)
+
+
 def _parsing(annotation: Any, default: Any) -> dict[str, Any]:
     how = {"required": True} if default is inspect.Parameter.empty else {"default": default, "help": f"[{default}]"}
     if annotation is bool:
@@ -87,7 +93,8 @@ def _parsing(annotation: Any, default: Any) -> dict[str, Any]:
 
 def _value(name: str, default: Any, arguments: argparse.Namespace) -> Any:
     if dataclasses.is_dataclass(default):
-        return type(default)(**{field: _value(field, None, arguments) for field in vars(default)})
+        fields = dataclasses.fields(default)
+        return type(default)(**{field.name: _value(_option_name(field), None, arguments) for field in fields})
     given = getattr(arguments, name)
     return tuple(given) if isinstance(given, list) else given
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
@@ -28,7 +28,7 @@ class Split:
     """A repeatable split by a hash of ``review_id``, so a row's side depends on nothing but the row itself."""
 
     train_percent: int = 80
-    seed: int = 42
+    seed: int = field(default=42, metadata={"option": "split_seed"})
 
     def is_train(self) -> Column:
         digest = F.md5(F.concat(F.lit(f"{self.seed}:"), "review_id"))

@@ -42,3 +42,14 @@ def test_without_an_output_the_first_rows_are_shown(spark, tables, capsys):
 def test_an_unknown_table_is_refused():
     with pytest.raises(SystemExit, match="2"):
         cli.build_parser(all_jobs()).parse_args(["key_lookup", "--table", "revews=somewhere"])
+
+
+def test_a_job_with_files_of_its_own_stores_its_result_beside_them(spark, tables, tmp_path):
+    run(spark, "ratings_small_sample", "--data", tables, "--output", tmp_path, "--sample-size", 3)
+    assert report_in(tmp_path)["rows"] == {"ratings_small": 3, "result": 3}
+    assert spark.read.parquet(str(tmp_path / "result.parquet")).count() == 3
+
+
+def test_the_split_and_the_model_have_separate_seeds():
+    arguments = cli.build_parser(all_jobs()).parse_args(["als_train", "--seed", "1"])
+    assert (arguments.seed, arguments.split_seed) == (1, 42)
