@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from dataclasses import dataclass
+from dataclasses import dataclass, fields
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
@@ -40,6 +40,11 @@ class FitQuality:
     train_rmse: float | None
     test_rmse: float | None
 
+    @classmethod
+    def reported(cls, report: dict) -> FitQuality:
+        """The figures in the report of a job that trained."""
+        return cls(**{field.name: report[field.name] for field in fields(cls)})
+
     def columns(self, *names: str) -> list[Column]:
         """The named figures as constant columns."""
         return [

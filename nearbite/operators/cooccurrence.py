@@ -80,7 +80,7 @@ def _best_column_products(coded: DataFrame, k: int, min_common: int, prolific_ce
     ordinary = materialize(ordinary.selectExpr("user_id AS via", "item", "value", "length", f"{rest} AS rest"))
     connected = materialize(_products(ordinary, ordinary, k, min_common))
 
-    # The second part knows only the prolific users' terms. Pairs that those overstate take up places, and lose them here.
+    # The second part knows only prolific users' terms. Pairs that those overstate take up places, which they lose here.
     n_overstated = connected.where("rank = 0").groupBy("a").count().agg(F.zeroifnull(F.max("count"))).first()[0]
     others = _prolific_products(patterns.where(f"size(pattern) >= {min_common}"), k + n_overstated, min_common)
     return best_products(latest_per_key(connected.union(others).repartition("a"), ["a", "b"], ["n_common"]), k)
@@ -90,7 +90,8 @@ def _prolific_products(patterns: DataFrame, k: int, min_common: int) -> DataFram
     # The shortest columns of a pattern lead where its product is positive, the longest where it is negative, and the
     # first where it is zero. One of them may be the seeking column itself.
     orders = (["length", "item"], [F.desc("length"), "item"], ["item"])
-    leaders = materialize(stack(top_per_group(patterns, ["pattern"], by, k + 1) for by in orders).drop("rank").distinct())
+    leaders = stack(top_per_group(patterns, ["pattern"], order, k + 1) for order in orders)
+    leaders = materialize(leaders.drop("rank").distinct())
     left, right = (columns.selectExpr("item", "length", "inline(pattern)") for columns in (patterns, leaders))
     return _products(left, right, k, min_common)
 

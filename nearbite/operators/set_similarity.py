@@ -65,10 +65,11 @@ def _sets(visits: DataFrame, min_size: int, members_per_record: int) -> DataFram
 
     A huge set takes several records, each with the ``offset`` of its first member.
     """
+    sizes = visits.groupBy("user_id").count().where(f"count >= {min_size}")
     (items, _), (users, _) = side_by_side(
         visits.sparkSession,
         lambda: number_rows(visits.groupBy("business_id").count(), ["count", "business_id"], "item"),
-        lambda: number_rows(visits.groupBy("user_id").count().where(f"count >= {min_size}"), ["count", "user_id"], "serial"),
+        lambda: number_rows(sizes, ["count", "user_id"], "serial"),
     )
     code = f"shiftleft(least(count, {_LARGEST_CODED_SIZE}), {_SERIAL_BITS}) + serial AS code"
     cells = skew_join(visits, items.drop("count"), "business_id")

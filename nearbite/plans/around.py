@@ -14,8 +14,10 @@ from nearbite.operators.nearest import best_in_radius, nearest_in_radius, neares
 from nearbite.operators.ratings import LOCAL, NEARBY, restaurant_points, review_counts
 from nearbite.plans.inputs import read_model_with
 from nearbite.sources.tables import Data, read_table, read_tables
+from nearbite.workspace import tidy
 
 
+@tidy
 def request_nearby_restaurants(
     spark: SparkSession, data: Data, *, k: int = 10, default_radius_km: float = NEARBY.radius_km
 ) -> DataFrame:
@@ -25,11 +27,13 @@ def request_nearby_restaurants(
     return nearest.select("request_id", "business_id", "distance_km")
 
 
+@tidy
 def nearest_other_restaurants(spark: SparkSession, data: Data, *, k: int = 5) -> DataFrame:
     """Find each restaurant's ``k`` nearest others by great-circle distance, however far, as alternatives close by."""
     return nearest_others(restaurant_points(read_table(spark, data, "businesses")), k)
 
 
+@tidy
 def recommend_near_request(
     spark: SparkSession, data: Data, *, k: int = 5, default_radius_km: float = LOCAL.radius_km
 ) -> DataFrame:
@@ -44,6 +48,7 @@ def recommend_near_request(
     return best.select("request_id", "rank", "user_id", "business_id", "score", "distance_km")
 
 
+@tidy
 def cold_start_near_request(
     spark: SparkSession, data: Data, *, k: int = 5, default_radius_km: float = LOCAL.radius_km
 ) -> DataFrame:

@@ -5,22 +5,26 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from nearbite.models.evaluation import error_measures, mean_predictor_errors
+from nearbite.models.evaluation import error_measures, list_quality, mean_predictor_errors
+from nearbite.models.factor_model import FactorModel
 from nearbite.models.settings import REGULARISED, AlsSettings
 from nearbite.models.training import fit
-from nearbite.operators.ratings import LOCAL, Split, date_cutoff, distinct_reviews
+from nearbite.operators.joins import stack
+from nearbite.operators.ratings import LIKED, LOCAL, Split, date_cutoff, distinct_reviews
 from nearbite.operators.spatial import Circle
 from nearbite.plans.inputs import REVIEW_KEYS, read_local_ratings, read_restaurant_ratings, split_for_training
 from nearbite.sources.outputs import Folder, Output
 from nearbite.sources.tables import Data
-from nearbite.workspace import discard, materialize
+from nearbite.workspace import discard, materialize, side_by_side, tidy
 
 
+@tidy
 def baseline_rmse(spark: SparkSession, data: Data, *, area: Circle = LOCAL, split: Split = Split()) -> DataFrame:
     """Measure the global, user and business means on an area's held-out ratings: the bar for a trained model."""
     return mean_predictor_errors(split_for_training(read_local_ratings(spark, data, area), split))
 
 
+@tidy
 def holdout_predictions(
     spark: SparkSession, data: Data, *, output: Folder = None, split: Split = Split(), als: AlsSettings = REGULARISED
 ) -> DataFrame:
@@ -37,6 +41,7 @@ def holdout_predictions(
     return scored.where("prediction IS NOT NULL")
 
 
+@tidy
 def time_split_backtest(
     spark: SparkSession, data: Data, *, output: Folder = None, train_percent: int = 80, als: AlsSettings = REGULARISED
 ) -> DataFrame:
@@ -56,3 +61,49 @@ def time_split_backtest(
     discard(ratings)
     out.report(cutoff=cutoff)
     return stored
+
+
+@tidy
+def compare_recommenders(
+    spark: SparkSession,
+    data: Data,
+    *,
+    output: Folder = None,
+    area: Circle = LOCAL,
+    split: Split = Split(),
+    als: AlsSettings = REGULARISED,
+    k: int = 10,
+) -> DataFrame:
+    """Find out whether a trained model's top ``k`` holds more of what users went on to like than the most-rated do.
+
+    Both methods learn from an area's training ratings only, and list what a user has not rated there. An entry
+    ``is_hit`` if the user likes it in a held-out rating. Writes ``lists.parquet``, and reports each method's precision
+    and recall, averaged over the users who like some candidate.
+    """
+    out, pair = Output(spark, output), ["user_id", "business_id"]
+    ratings = split_for_training(read_local_ratings(spark, data, area), split)
+    training = ratings.where("is_train")
+    model = fit(training, als)
+    # Popularity is a model of rank 1, in which all users have the same taste.
+    popular = FactorModel(
+        model.users.selectExpr("user_id", "array(1D) AS features"),
+        model.businesses.selectExpr("business_id", "array(double(n_ratings)) AS features"),
+        rank=1,
+    )
+    liked = model.predict(ratings.where(f"NOT is_train AND {LIKED}")).select(*pair).distinct()
+    liked = materialize(liked.join(training, pair, "left_anti"))
+
+    def lists_of(method: str, ranker: FactorModel) -> DataFrame:
+        lists = materialize(ranker.recommend(k, exclude=training))
+        means = (F.avg(name).alias(name) for name in (f"precision_at_{k}", f"recall_at_{k}"))
+        out.figures[method] = list_quality(lists, liked, k).agg(*means).first().asDict()
+        return lists.withColumn("method", F.lit(method))
+
+    lists = stack(side_by_side(spark, lambda: lists_of("model", model), lambda: lists_of("popular", popular)))
+    lists = lists.join(liked.selectExpr("*", "true AS is_hit"), pair, "left")
+    lists = lists.join(liked.groupBy("user_id").count(), "user_id", "left").selectExpr(
+        "method", "user_id", "rank", "business_id", "score", "is_hit IS TRUE AS is_hit", "zeroifnull(count) AS n_liked"
+    )
+    lists = out.table("lists", lists)
+    out.report()
+    return lists

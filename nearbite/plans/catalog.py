@@ -8,16 +8,17 @@ from pyspark.sql import functions as F
 from nearbite.operators.encoding import build_dictionaries
 from nearbite.operators.ratings import HOME, LOCAL, NEARBY, RESTAURANTS, has_category, local_restaurants
 from nearbite.operators.spatial import Circle, Point, with_distance, within
+from nearbite.plans.inputs import read_coded_restaurants, read_restaurants
 from nearbite.sources.outputs import Folder, Output
+from nearbite.sources.schemas import CATALOG_ENTRY
 from nearbite.sources.tables import Data, read_table
-from nearbite.workspace import materialize, side_by_side
+from nearbite.workspace import materialize, side_by_side, tidy
 
 PLACE_COLUMNS = ("business_id", "name", "latitude", "longitude")
 NEAREST_FIRST = ("distance_km", "business_id")
 
-_CATALOG_COLUMNS = ("business_idx", "name", "latitude", "longitude", "business_id")
-
 
+@tidy
 def restaurant_catalog(
     spark: SparkSession, data: Data, *, output: Folder = None, category: str = RESTAURANTS
 ) -> DataFrame:
@@ -29,59 +30,71 @@ def restaurant_catalog(
     out = Output(spark, output)
     businesses = read_table(spark, data, "businesses")
     coded = materialize(build_dictionaries(businesses, ["business"]).encode(businesses))
-    restaurants = coded.where(has_category(category)).select(*_CATALOG_COLUMNS)
+    restaurants = coded.where(has_category(category)).select(*CATALOG_ENTRY)
     out.csv(coded_businesses=coded, restaurants=restaurants)
     out.report(column_types=dict(restaurants.dtypes))
     return restaurants
 
 
-def nearby_restaurants(spark: SparkSession, data: Data, *, output: Folder = None, area: Circle = NEARBY) -> DataFrame:
+@tidy
+def nearby_restaurants(
+    spark: SparkSession, data: Data, *, output: Folder = None, restaurants: str | None = None, area: Circle = NEARBY
+) -> DataFrame:
     """List the restaurants in an area with their catalogue codes and distances.
 
+    ``restaurants`` names the table that the catalogue job published, to use in place of the listing.
     Writes ``nearby_restaurants.csv``, nearest first.
     """
     out = Output(spark, output)
-    businesses = read_table(spark, data, "businesses")
-    codes, n_restaurants = side_by_side(
-        spark, lambda: build_dictionaries(businesses, ["business"]), businesses.where(has_category()).count
+    coded, n_restaurants = side_by_side(
+        spark,
+        lambda: read_coded_restaurants(spark, data, restaurants),
+        lambda: read_restaurants(spark, data, restaurants).count(),
     )
-    nearby = materialize(codes.encode(local_restaurants(businesses, area)).select(*_CATALOG_COLUMNS, "distance_km"))
+    nearby = materialize(within(coded, area).select(*CATALOG_ENTRY, "distance_km"))
     out.csv(nearby_restaurants=nearby.orderBy(*NEAREST_FIRST))
     out.report(n_before_radius=n_restaurants, n_after_radius=out.row_counts["nearby_restaurants"])
     return nearby
 
 
+@tidy
 def geodesic_distance(spark: SparkSession, data: Data, *, origin: Point = HOME) -> DataFrame:
     """Measure every business's distance from a point on the WGS-84 ellipsoid; null where its point is invalid."""
     return with_distance(read_table(spark, data, "businesses"), origin).select("business_id", "distance_km")
 
 
+@tidy
 def haversine_distance(spark: SparkSession, data: Data, *, origin: Point = HOME) -> DataFrame:
     """Measure every business's distance from a point on a sphere, which is cheaper and up to 0.6% off."""
     businesses = read_table(spark, data, "businesses")
     return with_distance(businesses, origin, spherical=True).select("business_id", "distance_km")
 
 
+@tidy
 def businesses_in_category(spark: SparkSession, data: Data, *, category: str = RESTAURANTS) -> DataFrame:
     """Keep the listing's rows whose categories hold a text, matching case."""
     return read_table(spark, data, "businesses").where(has_category(category))
 
 
+@tidy
 def businesses_in_area(spark: SparkSession, data: Data, *, area: Circle = LOCAL) -> DataFrame:
     """Keep the listing's rows, of any category, that lie strictly within an area."""
     return within(read_table(spark, data, "businesses"), area).select(*PLACE_COLUMNS, "distance_km")
 
 
+@tidy
 def restaurant_places(spark: SparkSession, data: Data, *, category: str = RESTAURANTS) -> DataFrame:
     """Reduce the restaurants to what a map needs: id, name and point."""
     return businesses_in_category(spark, data, category=category).select(*PLACE_COLUMNS)
 
 
+@tidy
 def unmeasured_restaurants(spark: SparkSession, data: Data) -> DataFrame:
     """List the restaurants with an empty ``distance_km``: the layout of a nearby list, for when no point is known."""
     return restaurant_places(spark, data).withColumn("distance_km", F.lit(None).cast("double"))
 
 
+@tidy
 def restaurants_by_distance(spark: SparkSession, data: Data, *, area: Circle = LOCAL) -> DataFrame:
     """Sort the restaurants of an area nearest first."""
     local = local_restaurants(read_table(spark, data, "businesses"), area)

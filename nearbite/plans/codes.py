@@ -10,11 +10,12 @@ from nearbite.plans.inputs import REVIEW_KEYS, read_submissions
 from nearbite.sources.outputs import Folder, Output
 from nearbite.sources.schemas import RATING, REVIEW
 from nearbite.sources.tables import Data, read_table, read_tables
-from nearbite.workspace import side_by_side
+from nearbite.workspace import materialize, side_by_side, tidy
 
 _CODES = ("user_idx", "business_idx")
 
 
+@tidy
 def encode_ids_sorted(spark: SparkSession, data: Data, *, output: Folder = None) -> DataFrame:
     """Code the users and businesses of all reviews from 0 in id order. A null id gets a null code.
 
@@ -23,12 +24,13 @@ def encode_ids_sorted(spark: SparkSession, data: Data, *, output: Folder = None)
     out = Output(spark, output)
     reviews = read_table(spark, data, "reviews")
     dictionaries = build_dictionaries(reviews)
-    coded = dictionaries.encode(reviews).select(*REVIEW, *_CODES)
-    side_by_side(spark, lambda: out.csv(coded_reviews=coded), lambda: out.tables(**dictionaries.tables()))
+    coded = materialize(dictionaries.encode(reviews).select(*REVIEW, *_CODES))
+    side_by_side(spark, lambda: out.csv(coded_reviews=coded), lambda: out.store(**dictionaries.tables()))
     out.report()
     return coded.select(*REVIEW_KEYS, *_CODES)
 
 
+@tidy
 def encode_ids_frequency(
     spark: SparkSession, data: Data, *, output: Folder = None, fail_on_null_ids: bool = False
 ) -> DataFrame:
@@ -49,11 +51,13 @@ def encode_ids_frequency(
     return coded
 
 
+@tidy
 def stacked_ratings(spark: SparkSession, data: Data) -> DataFrame:
     """Stack the rating of every review under the ratings submitted from the app, matching columns by name."""
     return stack([read_submissions(spark, data).ratings().select(*RATING), read_table(spark, data, "reviews")])
 
 
+@tidy
 def key_lookup(spark: SparkSession, data: Data) -> DataFrame:
     """Look up the saved codes of the users who made requests, and the ids of the businesses that have factors."""
     requests, user_keys, business_keys, factors = read_tables(

@@ -1,9 +1,9 @@
-"""The whole way from raw CSV text to recommendations."""
+"""The whole way from the inputs to recommendations, in stages that hand over through files."""
 
 from __future__ import annotations
 
 from collections.abc import Callable
-from dataclasses import asdict, fields
+from dataclasses import asdict
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,16 +12,22 @@ from nearbite.models.evaluation import FitQuality, measure_fit
 from nearbite.models.factor_model import FactorModel
 from nearbite.models.settings import QUICK, AlsSettings
 from nearbite.models.training import fit
+from nearbite.operators.joins import skew_join
 from nearbite.operators.ratings import LOCAL, Split, complete_ratings, local_restaurants, reviews_per_listing
 from nearbite.operators.spatial import Circle
-from nearbite.plans.inputs import REVIEW_KEYS
+from nearbite.plans.catalog import nearby_restaurants, restaurant_catalog
+from nearbite.plans.inputs import REVIEW_KEYS, read_local_ratings, read_submissions
+from nearbite.plans.preparation import local_ratings
+from nearbite.plans.serving import recommend_from_saved_model
+from nearbite.plans.training import recommend_new_users
 from nearbite.sources.business_lines import parse_business_lines, released_businesses, unsound_lines
 from nearbite.sources.outputs import Folder, Output
 from nearbite.sources.review_files import store_records
 from nearbite.sources.tables import Data, read_table, signatures
-from nearbite.workspace import discard, materialize, side_by_side, spread_out
+from nearbite.workspace import discard, materialize, side_by_side, spread_out, tidy
 
 
+@tidy
 def files_to_recommendations(
     spark: SparkSession,
     data: Data,
@@ -58,7 +64,7 @@ def files_to_recommendations(
     lists = stage("recommendations", _store_recommendations, model, k)
 
     reports = {folder.location.name: folder.read_report() for folder in (restaurants, reviews, ratings, model, lists)}
-    quality = FitQuality(**{field.name: reports["model"][field.name] for field in fields(FitQuality)})
+    quality = FitQuality.reported(reports["model"])
     out.report(rows={name: report["rows"] for name, report in reports.items()}, **asdict(quality))
     activity = ratings.read("ratings").groupBy("user_id")
     activity = activity.agg(F.count("*").alias("n_ratings"), F.count_if("is_train").alias("n_train"))
@@ -66,6 +72,48 @@ def files_to_recommendations(
     return ranked.select("*", *quality.columns("train_rmse", "test_rmse"))
 
 
+@tidy
+def catalog_to_serving(
+    spark: SparkSession,
+    data: Data,
+    *,
+    output: Folder = None,
+    area: Circle = LOCAL,
+    split: Split = Split(),
+    als: AlsSettings = QUICK,
+    k: int = 5,
+) -> DataFrame:
+    """Run the catalogue, nearby, local-ratings, new-user and serving jobs, each on the files of those before it.
+
+    Each job writes to a subfolder of its own, and can be run alone on the same files. Returns every user's top ``k``
+    from the stored model, with each local business's distance and each user's numbers of ratings.
+    """
+    out = Output(spark, output)
+
+    def path(name: str) -> str:
+        return (out.location / name).path
+
+    restaurants, ratings = path("catalog/restaurants.csv"), path("local/ratings.csv")
+    restaurant_catalog(spark, data, output=path("catalog"))
+    nearby, _ = side_by_side(
+        spark,
+        lambda: nearby_restaurants(spark, data, output=path("nearby"), restaurants=restaurants, area=area),
+        lambda: local_ratings(spark, data, output=path("local"), restaurants=restaurants, area=area),
+    )
+    recommend_new_users(spark, data, output=path("trained"), prepared_ratings=ratings, split=split, als=als, k=k)
+    lists = recommend_from_saved_model(spark, path("trained/model"), output=path("served"), k=k)
+    quality = FitQuality.reported((out / "trained").read_report())
+    out.report(**asdict(quality))
+
+    prepared = read_local_ratings(spark, data, area, ratings).withColumn("is_train", split.is_train())
+    submitted = read_submissions(spark, data).ratings().selectExpr("user_id", "true AS is_train")
+    activity = prepared.unionByName(submitted, allowMissingColumns=True).groupBy("user_id")
+    activity = activity.agg(F.count("review_id").alias("n_prepared"), F.count_if("is_train").alias("n_train"))
+    placed = skew_join(lists, nearby.select("business_id", "distance_km").distinct(), "business_id", "left")
+    served = placed.drop("user_idx", "business_idx").join(activity, "user_id")
+    return served.select("*", *quality.columns("train_rmse"))
+
+
 def _store_restaurants(folder: Output, data: Data, area: Circle) -> None:
     lines = materialize(parse_business_lines(spread_out(read_table(folder.spark, data, "business_lines"))))
     folder.tables(restaurants=local_restaurants(released_businesses(lines), area), quarantine=unsound_lines(lines))

@@ -12,9 +12,10 @@ from nearbite.sources.csv_files import read_csv
 from nearbite.sources.outputs import Folder, Output, counts_by
 from nearbite.sources.schemas import BUSINESS, REVIEW, SCHEMAS
 from nearbite.sources.tables import Data, read_table
-from nearbite.workspace import spread_out
+from nearbite.workspace import spread_out, tidy
 
 
+@tidy
 def business_csv_ingest(spark: SparkSession, data: Data, *, output: Folder = None) -> DataFrame:
     """Load a release of the business listing from CSV lines, with a status for each line.
 
@@ -28,6 +29,7 @@ def business_csv_ingest(spark: SparkSession, data: Data, *, output: Folder = Non
     return lines.select("line_id", "status", *BUSINESS)
 
 
+@tidy
 def review_csv_ingest(spark: SparkSession, data: Data, *, output: Folder = None) -> DataFrame:
     """Load review CSV files, whose texts span lines and whose headers drift, with a status for each record.
 
@@ -39,6 +41,7 @@ def review_csv_ingest(spark: SparkSession, data: Data, *, output: Folder = None)
     return records.where("record_no > 0").select("file_id", "record_no", "status", *REVIEW)
 
 
+@tidy
 def json_ratings_ingest(spark: SparkSession, data: Data, *, output: Folder = None) -> DataFrame:
     """Turn the JSON documents that users send into one row per rating, with whole stars.
 
@@ -51,16 +54,19 @@ def json_ratings_ingest(spark: SparkSession, data: Data, *, output: Folder = Non
     return ratings.drop("sent_at")
 
 
+@tidy
 def submitted_star_counts(spark: SparkSession, data: Data) -> DataFrame:
     """Count the submitted entries by the whole stars that they are cut to; null counts those that are no number."""
     return read_submissions(spark, data).entries().groupBy("stars").agg(F.count("*").alias("n_entries"))
 
 
+@tidy
 def csv_type_inference(spark: SparkSession, data: Data) -> DataFrame:
     """Infer the column types of each review file from its values, which shows the files that drift from the schema."""
     return review_files.infer_column_types(spread_out(read_table(spark, data, "review_files")))
 
 
+@tidy
 def quoted_line_fields(spark: SparkSession, data: Data) -> DataFrame:
     """Count the fields of each raw business line and join the second and third, quotes and all, for a quick look."""
     lines = read_table(spark, data, "business_lines").withColumn("fields", split_verbatim(F.col("line")))
@@ -69,6 +75,7 @@ def quoted_line_fields(spark: SparkSession, data: Data) -> DataFrame:
     )
 
 
+@tidy
 def reviews_csv_export(spark: SparkSession, data: Data, *, output: Folder = None) -> DataFrame:
     """Write all reviews to ``reviews.csv``, and return what reading those files gives.
 
@@ -77,6 +84,7 @@ def reviews_csv_export(spark: SparkSession, data: Data, *, output: Folder = None
     return _export(Output(spark, output), data, "reviews")
 
 
+@tidy
 def listing_csv_export(spark: SparkSession, data: Data, *, output: Folder = None) -> DataFrame:
     """Write the business listing to ``businesses.csv``, and return what reading those files gives."""
     return _export(Output(spark, output), data, "businesses")

@@ -4,26 +4,47 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from nearbite.location import Location
 from nearbite.models.factor_model import FactorModel
+from nearbite.operators.encoding import build_dictionaries
 from nearbite.operators.joins import stack
 from nearbite.operators.ratings import (
     Split,
     complete_ratings,
+    has_category,
     local_restaurants,
     restaurant_ratings,
     restaurant_visits,
     reviews_per_listing,
 )
 from nearbite.operators.spatial import Circle
+from nearbite.sources.schemas import CATALOG_ENTRY
 from nearbite.sources.submissions import Submissions
-from nearbite.sources.tables import Data, read_table, read_tables
+from nearbite.sources.tables import Data, read_columns, read_prepared_ratings, read_table, read_tables
 from nearbite.workspace import materialize, side_by_side
 
 REVIEW_KEYS = ("review_id", "user_id", "business_id")
 
 
-def read_restaurant_ratings(spark: SparkSession, data: Data) -> DataFrame:
-    """All reviews of restaurants that have a user and stars."""
+def read_restaurants(spark: SparkSession, data: Data, published: str | None = None) -> DataFrame:
+    """The restaurants of the listing, or those in the table that the catalogue job ``published``."""
+    if published:
+        return read_columns(Location(spark, published), CATALOG_ENTRY)
+    return read_table(spark, data, "businesses").where(has_category())
+
+
+def read_coded_restaurants(spark: SparkSession, data: Data, published: str | None = None) -> DataFrame:
+    """:func:`read_restaurants` with the catalogue's ``business_idx``, which numbers all businesses in id order."""
+    restaurants = read_restaurants(spark, data, published)
+    if published:
+        return restaurants
+    return build_dictionaries(read_table(spark, data, "businesses"), ["business"]).encode(restaurants)
+
+
+def read_restaurant_ratings(spark: SparkSession, data: Data, prepared: str | None = None) -> DataFrame:
+    """All reviews of restaurants that have a user and stars, or the complete ratings in the file ``prepared``."""
+    if prepared:
+        return complete_ratings(read_prepared_ratings(spark, prepared))
     return restaurant_ratings(*read_tables(spark, data, "reviews", "businesses"))
 
 
@@ -32,8 +53,13 @@ def read_restaurant_visits(spark: SparkSession, data: Data) -> DataFrame:
     return restaurant_visits(*read_tables(spark, data, "reviews", "businesses"))
 
 
-def read_local_ratings(spark: SparkSession, data: Data, area: Circle) -> DataFrame:
-    """The reviews with a user and stars, once for each listing of their restaurant in ``area``."""
+def read_local_ratings(spark: SparkSession, data: Data, area: Circle, prepared: str | None = None) -> DataFrame:
+    """The reviews with a user and stars, once for each listing of their restaurant in ``area``.
+
+    If a preparation job has written ratings already, those in its file ``prepared`` are taken instead.
+    """
+    if prepared:
+        return read_restaurant_ratings(spark, data, prepared)
     reviews, businesses = read_tables(spark, data, "reviews", "businesses")
     return reviews_per_listing(complete_ratings(reviews), local_restaurants(businesses, area))
 

@@ -16,11 +16,12 @@ from nearbite.plans.inputs import split_for_training
 from nearbite.plans.markets import MARKET_INPUTS
 from nearbite.sources.outputs import Folder, Output, write_apart
 from nearbite.sources.tables import Data, read_tables, signatures
-from nearbite.workspace import concurrently, discard, materialize, side_by_side
+from nearbite.workspace import concurrently, discard, materialize, side_by_side, tidy
 
 _PREDICTIONS = "market_id bigint, review_id string, stars int, prediction double"
 
 
+@tidy
 def market_models(
     spark: SparkSession,
     data: Data,

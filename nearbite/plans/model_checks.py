@@ -12,15 +12,17 @@ from nearbite.operators.ratings import LIKED, Split, complete_ratings, review_co
 from nearbite.plans.inputs import REVIEW_KEYS, read_model_with
 from nearbite.sources.outputs import Folder, Output
 from nearbite.sources.tables import Data
-from nearbite.workspace import materialize
+from nearbite.workspace import materialize, tidy
 
 
+@tidy
 def predict_ratings(spark: SparkSession, data: Data) -> DataFrame:
     """Score every review's user and business with the saved model, dropping the reviews that it cannot score."""
     model, reviews = read_model_with(spark, data, "reviews")
     return model.predict(reviews.select(*REVIEW_KEYS, "stars"))
 
 
+@tidy
 def sorted_predictions(spark: SparkSession, data: Data, *, n_rows: int = 5) -> DataFrame:
     """Spot-check the saved model: its first few predictions in the order of user, stars and review."""
     order = ("user_id", "stars", "review_id")
@@ -30,18 +32,21 @@ def sorted_predictions(spark: SparkSession, data: Data, *, n_rows: int = 5) -> D
     return numbered.select("row_no", *first.columns)
 
 
+@tidy
 def saved_model_rmse(spark: SparkSession, data: Data) -> DataFrame:
     """Measure the saved model's root mean squared error on all reviews with stars, and count those it cannot score."""
     model, reviews = read_model_with(spark, data, "reviews")
     return errors(model.score(reviews.where("stars IS NOT NULL"))).select("rmse", "n_scored", "n_dropped")
 
 
+@tidy
 def held_out_rmse(spark: SparkSession, data: Data, *, split: Split = Split()) -> DataFrame:
     """Measure the saved model's errors on the held-out reviews only: the fair test of one trained with this split."""
     model, reviews = read_model_with(spark, data, "reviews")
     return errors(model.score(reviews.where(F.isnotnull("stars") & ~split.is_train())))
 
 
+@tidy
 def error_by_activity(spark: SparkSession, data: Data) -> DataFrame:
     """Show how error and cold-start loss vary between rare and frequent users and businesses.
 
@@ -54,6 +59,7 @@ def error_by_activity(spark: SparkSession, data: Data) -> DataFrame:
     return errors(model.score(ratings, details=bands), "user_band", "business_band")
 
 
+@tidy
 def ranking_quality(spark: SparkSession, data: Data, *, output: Folder = None, k: int = 10) -> DataFrame:
     """Measure each user's top ``k`` against the businesses of the model that they gave four stars or more.
 
@@ -71,6 +77,7 @@ def ranking_quality(spark: SparkSession, data: Data, *, output: Folder = None, k
     return quality
 
 
+@tidy
 def recommendation_exposure(spark: SparkSession, data: Data, *, k: int = 5) -> DataFrame:
     """Show how often each business of the model is in a top ``k``, beside how often it is reviewed."""
     model, reviews = read_model_with(spark, data, "reviews")

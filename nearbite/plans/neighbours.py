@@ -14,8 +14,10 @@ from nearbite.operators.search import Cosine, top_matches
 from nearbite.operators.set_similarity import similar_users
 from nearbite.plans.inputs import read_restaurant_ratings, read_restaurant_visits
 from nearbite.sources.tables import Data, read_tables
+from nearbite.workspace import tidy
 
 
+@tidy
 def similar_restaurants(spark: SparkSession, data: Data, *, k: int = 10) -> DataFrame:
     """List for each business of the saved model the ``k`` others with the most similar vectors, by cosine."""
     (businesses,), rank = load_vectors(spark, data, ["business"])
@@ -28,12 +30,14 @@ def similar_restaurants(spark: SparkSession, data: Data, *, k: int = 10) -> Data
     return neighbours.withColumnRenamed("score", "similarity")
 
 
+@tidy
 def co_rated_restaurants(spark: SparkSession, data: Data, *, k: int = 10, min_common: int = 2) -> DataFrame:
     """List each restaurant's ``k`` nearest neighbours in the rating matrix, by cosine and with no trained model."""
     cells = rating_cells(read_restaurant_ratings(spark, data)).withColumnRenamed("stars_sum", "value")
     return cosine_neighbours(cells, k, min_common)
 
 
+@tidy
 def also_liked_recommendations(spark: SparkSession, data: Data, *, k: int = 5, n_neighbours: int = 20) -> DataFrame:
     """Recommend ``k`` unreviewed restaurants by "people who liked this also liked", with no trained model.
 
@@ -45,6 +49,7 @@ def also_liked_recommendations(spark: SparkSession, data: Data, *, k: int = 5, n
     return also_liked(pairs.agg(F.expr(f"bool_or({LIKED}) IS TRUE").alias("is_liked")), k, n_neighbours)
 
 
+@tidy
 def approx_similar_users(spark: SparkSession, data: Data, *, threshold: float = 0.5, min_size: int = 5) -> DataFrame:
     """Find the pairs of users who review largely the same restaurants, without comparing all pairs."""
     return similar_users(read_restaurant_visits(spark, data), threshold, min_size)

@@ -15,64 +15,77 @@ from nearbite.operators.ratings import (
     Split,
     complete_ratings,
     has_category,
-    local_restaurants,
     restaurant_reviews,
     reviews_per_listing,
 )
-from nearbite.operators.spatial import Circle
+from nearbite.operators.spatial import Circle, within
 from nearbite.plans.catalog import NEAREST_FIRST, PLACE_COLUMNS
-from nearbite.plans.inputs import REVIEW_KEYS
+from nearbite.plans.inputs import REVIEW_KEYS, read_coded_restaurants, read_restaurants
 from nearbite.sources.outputs import Folder, Output, counts_by
 from nearbite.sources.schemas import RATING
 from nearbite.sources.tables import Data, read_table, read_tables
-from nearbite.workspace import materialize, side_by_side
+from nearbite.workspace import materialize, side_by_side, tidy
 
 SAMPLE_SIZE = 10_000
 
 _VALIDATION_STATUSES = ("ok", "missing_user", "missing_business", "unknown_business", "bad_stars")
 
 
-def local_ratings(spark: SparkSession, data: Data, *, output: Folder = None, area: Circle = LOCAL) -> DataFrame:
+@tidy
+def local_ratings(
+    spark: SparkSession, data: Data, *, output: Folder = None, restaurants: str | None = None, area: Circle = LOCAL
+) -> DataFrame:
     """Extract the ratings of the restaurants in an area, as the input of a local model.
 
     Nothing is cleaned: a review comes once for each listing of its restaurant, whatever its user and stars.
+    ``restaurants`` names the table that the catalogue job published, to use in place of the listing.
     Writes ``local_restaurants.csv``, nearest first, and ``ratings.csv``.
     """
     out = Output(spark, output)
-    reviews, businesses = read_tables(spark, data, "reviews", "businesses")
-    restaurants = materialize(local_restaurants(businesses, area).select(*PLACE_COLUMNS, "distance_km"))
-    ratings = reviews_per_listing(reviews, restaurants).select(*RATING)
-    out.csv(local_restaurants=restaurants.orderBy(*NEAREST_FIRST), ratings=ratings)
+    reviews, listed = side_by_side(
+        spark, lambda: read_table(spark, data, "reviews"), lambda: read_restaurants(spark, data, restaurants)
+    )
+    local = materialize(within(listed, area).select(*PLACE_COLUMNS, "distance_km"))
+    ratings = materialize(reviews_per_listing(reviews, local).select(*RATING))
+    out.csv(local_restaurants=local.orderBy(*NEAREST_FIRST), ratings=ratings)
     out.report()
     return ratings
 
 
+@tidy
 def indexed_local_ratings(
-    spark: SparkSession, data: Data, *, output: Folder = None, area: Circle = NEARBY, review_limit: int | None = None
+    spark: SparkSession,
+    data: Data,
+    *,
+    output: Folder = None,
+    restaurants: str | None = None,
+    area: Circle = NEARBY,
+    review_limit: int | None = None,
 ) -> DataFrame:
     """Extract the ratings of the restaurants in an area with integer codes in place of ids.
 
     Users are numbered over all reviews, most active first, and businesses as in the catalogue, so that codes mean the
-    same in every area. For a trial run, ``review_limit`` keeps only the first reviews by id. Writes ``ratings.csv``.
+    same in every area. ``restaurants`` names a published catalogue to take them from. For a trial run, ``review_limit``
+    keeps only the first reviews by id. Writes ``ratings.csv``.
     """
     out = Output(spark, output)
-    reviews, businesses = read_tables(spark, data, "reviews", "businesses")
+    reviews = read_table(spark, data, "reviews")
     if review_limit is not None:
         reviews = materialize(first_reviews(spark, data, sample_size=review_limit))
     reviews = reviews.where("user_id IS NOT NULL")
-    user_codes, business_codes = side_by_side(
+    user_codes, coded = side_by_side(
         spark,
         lambda: build_dictionaries(reviews, ["user"], by_frequency=True),
-        lambda: build_dictionaries(businesses, ["business"]),
+        lambda: read_coded_restaurants(spark, data, restaurants),
     )
-    restaurants = business_codes.encode(local_restaurants(businesses, area))
-    ratings = user_codes.encode(reviews_per_listing(reviews, restaurants, "business_idx", "name"))
-    ratings = ratings.select("business_idx", "name", "user_idx", "stars")
+    ratings = user_codes.encode(reviews_per_listing(reviews, within(coded, area), "business_idx", "name"))
+    ratings = materialize(ratings.select("business_idx", "name", "user_idx", "stars"))
     out.csv(ratings=ratings)
     out.report()
     return ratings
 
 
+@tidy
 def restaurant_ratings_prep(
     spark: SparkSession,
     data: Data,
@@ -99,6 +112,7 @@ def restaurant_ratings_prep(
     return coded.select(*columns)
 
 
+@tidy
 def ratings_small_sample(
     spark: SparkSession, data: Data, *, output: Folder = None, sample_size: int = SAMPLE_SIZE
 ) -> DataFrame:
@@ -111,6 +125,7 @@ def ratings_small_sample(
     return sample
 
 
+@tidy
 def train_test_split(spark: SparkSession, data: Data, *, output: Folder = None, split: Split = Split()) -> DataFrame:
     """Split all reviews repeatably, and flag the test rows that a model trained on the rest could not score.
 
@@ -132,6 +147,7 @@ def train_test_split(spark: SparkSession, data: Data, *, output: Folder = None,
     )
 
 
+@tidy
 def review_validation(spark: SparkSession, data: Data, *, output: Folder = None) -> DataFrame:
     """Check each review once: is it fit for training and, if not, what is the first thing wrong with it.
 
@@ -154,22 +170,26 @@ def review_validation(spark: SparkSession, data: Data, *, output: Folder = None)
     return judged
 
 
+@tidy
 def first_reviews(spark: SparkSession, data: Data, *, sample_size: int = SAMPLE_SIZE) -> DataFrame:
     """Take the ids and stars of the first reviews by id, of any business, as the input of a trial run."""
     return read_table(spark, data, "reviews").select(*REVIEW_KEYS, "stars").orderBy("review_id").limit(sample_size)
 
 
+@tidy
 def rating_triples(spark: SparkSession, data: Data) -> DataFrame:
     """Strip all reviews of their id, date, text and votes, which leaves user, business and stars."""
     return read_table(spark, data, "reviews").drop("review_id", "date", "text", "useful", "funny", "cool")
 
 
+@tidy
 def restaurant_review_stars(spark: SparkSession, data: Data, *, category: str = RESTAURANTS) -> DataFrame:
     """Keep the ids and stars of the reviews of restaurants, each as often as it was delivered."""
     reviews, businesses = read_tables(spark, data, "reviews", "businesses")
     return restaurant_reviews(reviews, businesses, category).select(*REVIEW_KEYS, "stars")
 
 
+@tidy
 def reviews_with_restaurants(spark: SparkSession, data: Data, *, category: str = RESTAURANTS) -> DataFrame:
     """Put the name and point of each listing of a restaurant beside each of its reviews."""
     reviews, businesses = read_tables(spark, data, "reviews", "businesses")

@@ -10,16 +10,19 @@ from nearbite.operators.profiling import filled_counts, profile
 from nearbite.operators.ratings import LOCAL, NEARBY, ON_THE_SCALE, distinct_reviews, has_category, restaurant_reviews
 from nearbite.operators.spatial import with_distance
 from nearbite.sources.tables import Data, read_tables
+from nearbite.workspace import tidy
 
 _FUNNEL_STAGES = ("all", "restaurants", f"within_{LOCAL.radius_km:g}_km", f"within_{NEARBY.radius_km:g}_km")
 
 
+@tidy
 def table_profile(spark: SparkSession, data: Data, *, tables: tuple[str, ...] = ("businesses", "reviews")) -> DataFrame:
     """Report each column's type, and exactly how many rows, filled values and distinct values it has."""
     profiles = (profile(table) for table in read_tables(spark, data, *tables))
     return stack(columns.select(F.lit(name).alias("table_name"), "*") for name, columns in zip(tables, profiles))
 
 
+@tidy
 def filled_review_counts(spark: SparkSession, data: Data) -> DataFrame:
     """Count the filled values of each review column, before and after the restaurant filter."""
     reviews, businesses = read_tables(spark, data, "reviews", "businesses")
@@ -27,12 +30,14 @@ def filled_review_counts(spark: SparkSession, data: Data) -> DataFrame:
     return stack(filled_counts(rows).select(F.lit(stage).alias("stage"), "*") for stage, rows in stages.items())
 
 
+@tidy
 def rater_count(spark: SparkSession, data: Data) -> DataFrame:
     """Count exactly how many different users wrote the reviews of restaurants, and how many reviews have a user."""
     reviews = restaurant_reviews(*read_tables(spark, data, "reviews", "businesses"))
     return reviews.agg(F.count("user_id").alias("n_reviews"), F.count_distinct("user_id").alias("n_users"))
 
 
+@tidy
 def filter_funnel(spark: SparkSession, data: Data) -> DataFrame:
     """Show how many businesses, reviews and users survive each filter, and how dense the rating matrix then is.
 
@@ -69,6 +74,7 @@ def filter_funnel(spark: SparkSession, data: Data) -> DataFrame:
     return tallies.withColumn("density", F.expr("try_divide(n_pairs, double(n_users) * n_businesses)"))
 
 
+@tidy
 def category_ratings(spark: SparkSession, data: Data) -> DataFrame:
     """Summarise businesses and ratings per category tag, to show which categories could carry a recommender."""
     reviews, businesses = read_tables(spark, data, "reviews", "businesses")

@@ -14,33 +14,39 @@ from nearbite.operators.matrix import rating_cells, sparse_rows, wide_table
 from nearbite.operators.ratings import complete_ratings, restaurant_ratings, restaurant_reviews
 from nearbite.plans.inputs import read_restaurant_ratings, read_restaurant_visits
 from nearbite.sources.outputs import Folder, Output
+from nearbite.sources.schemas import RATING
 from nearbite.sources.tables import Data, read_tables
-from nearbite.workspace import discard, materialize
+from nearbite.workspace import discard, materialize, tidy
 
 
-def sparse_rating_matrix(spark: SparkSession, data: Data, *, output: Folder = None) -> DataFrame:
+@tidy
+def sparse_rating_matrix(
+    spark: SparkSession, data: Data, *, output: Folder = None, prepared_ratings: str | None = None
+) -> DataFrame:
     """Build the matrix as one row per rated cell, on axes in id order. Repeated ratings of a cell add up.
 
     Writes ``cells.parquet``, the axes ``user_keys.parquet`` and ``business_keys.parquet``, and ``user_rows.parquet``
-    with each user's sparse row.
+    with each user's sparse row. ``prepared_ratings`` names ratings that a preparation job wrote, to use as the input.
     """
     out = Output(spark, output)
-    ratings = materialize(read_restaurant_ratings(spark, data).select("user_id", "business_id", "stars"))
+    ratings = materialize(read_restaurant_ratings(spark, data, prepared_ratings).select(*RATING))
     axes = build_dictionaries(ratings)
     n_users, n_businesses = axes.sizes["user"], axes.sizes["business"]
     cells = axes.encode(rating_cells(ratings)).select("user_idx", "business_idx", "user_id", "business_id", "stars_sum")
     cells = out.table("cells", cells)
     discard(ratings)
-    out.tables(user_rows=sparse_rows(cells, axes), **axes.tables())
+    out.store(user_rows=sparse_rows(cells, axes), **axes.tables())
     out.report(n_ratings=axes.total_rows["user"], n_users=n_users, n_businesses=n_businesses)
     return cells.selectExpr("*", f"{n_users}L AS n_users", f"{n_businesses}L AS n_businesses")
 
 
+@tidy
 def matrix_axes(spark: SparkSession, data: Data) -> DataFrame:
     """List the distinct businesses and users of the matrix, each side sorted by id."""
     return count_ids(read_restaurant_ratings(spark, data)).select("side", "entity_id").orderBy("side", "entity_id")
 
 
+@tidy
 def rating_pivot(
     spark: SparkSession, data: Data, *, output: Folder = None, n_columns: int = 10, business_ids: tuple[str, ...] = ()
 ) -> DataFrame:
@@ -64,17 +70,20 @@ def rating_pivot(
     return pivot
 
 
+@tidy
 def rating_core(spark: SparkSession, data: Data, *, min_degree: int = 5) -> DataFrame:
     """Find the dense core of the matrix, where every user and restaurant has enough visits to be factorised well."""
     return dense_core(read_restaurant_visits(spark, data), min_degree)
 
 
+@tidy
 def rating_components(spark: SparkSession, data: Data) -> DataFrame:
     """Find the islands of users and restaurants that share no reviews; scores across two of them mean nothing."""
     reviews = restaurant_reviews(*read_tables(spark, data, "reviews", "businesses"))
     return connected_components(reviews.where("user_id IS NOT NULL"))
 
 
+@tidy
 def rating_biases(spark: SparkSession, data: Data, *, damping: float = 10.0) -> DataFrame:
     """Separate the quality of restaurants from the harshness of their raters, as adjusted stars for both."""
     return fit_biases(read_restaurant_ratings(spark, data), damping)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nearbite.models.evaluation import measure_fit
-from nearbite.models.factor_model import FactorModel, load_vectors
+from nearbite.models.factor_model import load_vectors
 from nearbite.models.settings import IMPLICIT, QUICK, REGULARISED, AlsSettings
 from nearbite.models.training import fit
 from nearbite.models.warm_start import refresh
@@ -27,10 +27,11 @@ from nearbite.sources.history import History
 from nearbite.sources.outputs import Folder, Output
 from nearbite.sources.recommendation_documents import score_documents
 from nearbite.sources.schemas import RATING
-from nearbite.sources.tables import Data, read_prepared_ratings, read_table, signatures
-from nearbite.workspace import materialize, side_by_side
+from nearbite.sources.tables import Data, read_table, signatures
+from nearbite.workspace import materialize, side_by_side, tidy
 
 
+@tidy
 def als_train(
     spark: SparkSession,
     data: Data,
@@ -42,16 +43,17 @@ def als_train(
 ) -> DataFrame:
     """Factorise the training share of an area's ratings, and return every value of every vector.
 
-    Writes ``user_factors.parquet`` and ``business_factors.parquet``, each vector beside its id.
+    The vectors and their ids become the newest version in ``model``, which the serving jobs can load.
     """
     out = Output(spark, output)
-    sides = fit(_training_share(spark, data, area, split), als).sides()
-    stored = out.tables(**{f"{side}_factors": vectors for side, vectors in sides.items()})
+    model = fit(_training_share(spark, data, area, split), als)
+    model.save(out / "model")
     out.report(settings=asdict(als))
     values = "posexplode(CAST(features AS array<double>)) AS (dim, value)"
-    return stack(as_entities(vectors, side, values, "n_ratings") for side, vectors in zip(sides, stored))
+    return stack(as_entities(vectors, side, values, "n_ratings") for side, vectors in model.sides().items())
 
 
+@tidy
 def als_nonnegative(
     spark: SparkSession, data: Data, *, output: Folder = None, area: Circle = LOCAL, split: Split = Split()
 ) -> DataFrame:
@@ -59,12 +61,14 @@ def als_nonnegative(
     return als_train(spark, data, output=output, area=area, split=split, als=REGULARISED)
 
 
+@tidy
 def evenly_spread_ratings(spark: SparkSession, data: Data, *, area: Circle = LOCAL, partitions: int = 0) -> DataFrame:
     """Deal an area's ratings out over equally large partitions, by default one per core, for a trainer of your own."""
     ratings = read_local_ratings(spark, data, area).select("business_id", "user_id", "stars")
     return ratings.repartition(partitions or spark.sparkContext.defaultParallelism)
 
 
+@tidy
 def model_save_load(
     spark: SparkSession,
     data: Data,
@@ -78,13 +82,13 @@ def model_save_load(
     out = Output(spark, output)
     training = _training_share(spark, data, area, split)
     fitted = fit(training, als)
-    fitted.save(out / "model")
-    loaded = FactorModel.load(spark, (out / "model").location.path)
+    loaded = fitted.published(out / "model")
     out.report(settings=asdict(als))
     pairs = training.groupBy("user_id", "business_id").agg(F.avg("stars").alias("mean_stars"))
     return loaded.score(fitted.score(pairs), "reloaded_prediction")
 
 
+@tidy
 def train_and_evaluate(
     spark: SparkSession,
     data: Data,
@@ -99,27 +103,26 @@ def train_and_evaluate(
     """Train on most of an area's ratings, measure the error on the rest and give every training user a top ``k``.
 
     ``prepared_ratings`` names ratings that a preparation job wrote, to use in place of the area's.
-    Writes ``recommendations.parquet``.
+    Writes ``recommendations.parquet``, and the model as the newest version in ``model``.
     """
     out = Output(spark, output)
-    if prepared_ratings:
-        ratings = complete_ratings(read_prepared_ratings(spark, prepared_ratings))
-    else:
-        ratings = read_local_ratings(spark, data, area)
-    ratings = split_for_training(ratings, split)
+    ratings = split_for_training(read_local_ratings(spark, data, area, prepared_ratings), split)
     model = fit(ratings.where("is_train"), als)
     quality, lists = side_by_side(
         spark, lambda: measure_fit(model, ratings), lambda: out.table("recommendations", model.recommend(k))
     )
+    model.save(out / "model", **asdict(quality))
     out.report(settings=asdict(als), **asdict(quality))
     return lists.select("*", *quality.columns("n_train", "n_scored", "n_dropped", "train_rmse", "test_rmse"))
 
 
+@tidy
 def recommend_new_users(
     spark: SparkSession,
     data: Data,
     *,
     output: Folder = None,
+    prepared_ratings: str | None = None,
     area: Circle = LOCAL,
     split: Split = Split(),
     als: AlsSettings = QUICK,
@@ -127,30 +130,33 @@ def recommend_new_users(
 ) -> DataFrame:
     """Add the ratings that app users submitted to an area's, train once and give every submitter a top ``k``.
 
-    Writes a document per submitter to ``recommendations.json``, and sets aside ``malformed_payloads.parquet`` and
-    ``unusable_entries.parquet``.
+    ``prepared_ratings`` names ratings that a preparation job wrote, to use in place of the area's. Writes a document
+    per submitter to ``recommendations.json`` and the model as the newest version in ``model``, and sets aside
+    ``malformed_payloads.parquet`` and ``unusable_entries.parquet``.
     """
     out = Output(spark, output)
     past, submissions = side_by_side(
         spark,
-        lambda: split_for_training(read_local_ratings(spark, data, area), split),
+        lambda: split_for_training(read_local_ratings(spark, data, area, prepared_ratings), split),
         lambda: read_submissions(spark, data),
     )
     ratings = with_submitted(past, submissions.ratings())
     model, _ = side_by_side(
         spark,
         lambda: fit(ratings.where("is_train"), als),
-        lambda: out.tables(malformed_payloads=submissions.malformed(), unusable_entries=submissions.unusable_entries()),
+        lambda: out.store(malformed_payloads=submissions.malformed(), unusable_entries=submissions.unusable_entries()),
     )
     submitters = submissions.ratings().groupBy("user_id").agg(F.count("*").alias("n_submitted"))
     quality, lists = side_by_side(
         spark, lambda: measure_fit(model, ratings), lambda: materialize(model.for_users(submitters).recommend(k))
     )
     out.json("recommendations", score_documents(lists, ["user_id"]))
+    model.save(out / "model", **asdict(quality))
     out.report(settings=asdict(als), **asdict(quality))
     return lists.join(submitters, "user_id").select("*", *quality.columns("n_train", "train_rmse", "test_rmse"))
 
 
+@tidy
 def implicit_recommendations(
     spark: SparkSession,
     data: Data,
@@ -176,6 +182,7 @@ def implicit_recommendations(
     return lists
 
 
+@tidy
 def als_warm_start(
     spark: SparkSession, data: Data, *, output: Folder = None, iterations: int = 5, reg_param: float = 0.18
 ) -> DataFrame:

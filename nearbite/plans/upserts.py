@@ -21,7 +21,7 @@ from nearbite.sources.review_files import parse_review_files, sound_records, uns
 from nearbite.sources.schemas import BUSINESS
 from nearbite.sources.submissions import RECENCY, Submissions
 from nearbite.sources.tables import Data, read_tables
-from nearbite.workspace import discard, materialize, side_by_side, spread_out
+from nearbite.workspace import discard, materialize, side_by_side, spread_out, tidy
 
 _LISTING_ACTIONS = ("inserted", "updated", "unchanged", "absent")
 _RECORD_RECENCY = ("landed_at", "file_id", "record_no")
@@ -30,6 +30,7 @@ _PAIR = ["user_id", "business_id"]
 _RATING_RECENCY = (*RECENCY, "date", "review_id")
 
 
+@tidy
 def business_catalog_upsert(spark: SparkSession, data: Data, *, output: Folder = None) -> DataFrame:
     """Merge the next release of the business listing into the stored one, and tell what happened to each business.
 
@@ -61,6 +62,7 @@ def business_catalog_upsert(spark: SparkSession, data: Data, *, output: Folder =
     return merged
 
 
+@tidy
 def review_files_merge(spark: SparkSession, data: Data, *, output: Folder = None) -> DataFrame:
     """Merge newly landed review files into the stored reviews, so that each review has its latest version.
 
@@ -87,6 +89,7 @@ def review_files_merge(spark: SparkSession, data: Data, *, output: Folder = None
     return table.read().select(*REVIEW_KEYS, "stars", "date", "action", "file_id")
 
 
+@tidy
 def current_ratings_upsert(spark: SparkSession, data: Data, *, output: Folder = None) -> DataFrame:
     """Keep one current rating per user and business: the newest submitted one or, failing that, the newest review.
 
@@ -118,6 +121,7 @@ def current_ratings_upsert(spark: SparkSession, data: Data, *, output: Folder =
     return table.read().selectExpr(*_PAIR, "stars", source, "n_versions")
 
 
+@tidy
 def id_dictionary_extend(spark: SparkSession, data: Data, *, output: Folder = None) -> DataFrame:
     """Give codes to the users and businesses that the saved model lacks, keeping every code that it relies on.
 

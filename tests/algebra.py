@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+
 import numpy as np
 import pandas as pd
 
@@ -35,3 +37,23 @@ def best_of(scores: np.ndarray, k: int) -> list[tuple]:
     """Each row's ``k`` greatest finite entries as (row, rank, column). Ties go to the earlier column."""
     order = np.argsort(-scores, axis=1, kind="stable")[:, :k]
     return [(s, rank + 1, c) for s, row in enumerate(order) for rank, c in enumerate(row) if scores[s, c] > -np.inf]
+
+
+def stored_vectors(output: Path) -> tuple[Vectors, Vectors]:
+    """The users and businesses of the newest model that a job published."""
+    version = max((output / "model").glob("v*"))
+
+    def vectors(side: str) -> Vectors:
+        keys, factors = (pd.read_parquet(version / f"saved_{side}_{part}.parquet") for part in ("keys", "factors"))
+        both = keys.merge(factors)
+        return {entity: features.astype(float) for entity, features in zip(both[f"{side}_id"], both.features)}
+
+    return vectors("user"), vectors("business")
+
+
+def assert_best_lists(lists: pd.DataFrame, users: Vectors, businesses: Vectors, k: int) -> None:
+    """Each listed user has their ``k`` highest scores in order, and each is the score of the business beside it."""
+    scores = lists.pivot(index="user_id", columns="rank", values="score")
+    everything = np.array([users[user] for user in scores.index]) @ np.array(list(businesses.values())).T
+    assert np.allclose(scores, -np.sort(-everything, axis=1)[:, :k])
+    assert np.allclose(lists.score, predictions(lists, users, businesses))

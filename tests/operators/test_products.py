@@ -55,7 +55,8 @@ def test_sharded_rows_and_tiny_batches_change_no_product(spark, matrix, k):
 
 def test_a_task_adds_up_a_bounded_number_of_terms_at_a_time(monkeypatch):
     entries = [{"b": b, "value": 2.0, "n": 1} for b in range(50)]
-    rows = pa.RecordBatch.from_pylist([{"a": n // 400, "shard": 0, "value": 1.0, "entries": entries} for n in range(800)])
+    rows = pa.record_batch({"a": np.repeat([0, 1], 400), "shard": [0] * 800, "value": [1.0] * 800})
+    rows = rows.append_column("entries", pa.array([entries] * 800))
     sizes, summed = [], product_module._summed
     monkeypatch.setattr(product_module, "_summed", lambda part: sizes.append(50 * len(part)) or summed(part))
     found = pa.concat_batches(list(summed_rows([rows], terms_at_once=1_000)))["entries"].to_pylist()

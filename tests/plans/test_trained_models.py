@@ -13,9 +13,9 @@ from nearbite.plans import backtests, end_to_end, market_models, preparation, se
 from nearbite.plans.ingest_sql import BUSINESS_CSV_INGEST, REVIEW_CSV_INGEST, SUBMITTED_RATINGS
 from nearbite.plans.markets_sql import MARKET_LOCAL_RATINGS
 from nearbite.plans.shared_sql import IS_TRAIN, MODEL_BUSINESSES, RATINGS, SPLIT_LOCAL_RATINGS
-from tests.algebra import best_vectors, predictions, rmse, scorable
+from tests.algebra import assert_best_lists, best_vectors, predictions, rmse, scorable, stored_vectors
 from tests.comparison import assert_same_table, frame
-from tests.runs import files_in, report_in, stopped_before_finishing
+from tests.runs import Run, files_in, report_in, stopped_before_finishing
 
 PAIR = ["user_id", "business_id"]
 
@@ -50,6 +50,12 @@ def assert_full_lists(lists: pd.DataFrame, users, businesses, k: int) -> None:
     assert (lists.sort_values("rank").groupby("user_id").score.diff().dropna() <= 0).all()
 
 
+def assert_made_by_the_stored_model(run: Run, lists: pd.DataFrame, warm: pd.DataFrame, k: int) -> None:
+    model = stored_vectors(run.folder)
+    assert_best_lists(lists, *model, k)
+    assert run.report["test_rmse"] == pytest.approx(rmse(warm.stars, predictions(warm, *model)))
+
+
 def test_als_ends_with_the_best_user_vectors(run_of, local):
     values, (train, _) = run_of(training.als_train).frame, halves(local)
     users, businesses = vectors_of(values, "user"), vectors_of(values, "business")
@@ -59,7 +65,7 @@ def test_als_ends_with_the_best_user_vectors(run_of, local):
     assert rmse(train.stars, predictions(train, users, businesses)) < train.stars.std()
     counts = values[(values.side == "business") & (values.dim == 9)].set_index("entity_id").n_ratings
     assert counts.to_dict() == train.business_id.value_counts().to_dict()
-    assert set(run_of(training.als_train).parquet("user_factors").user_id) == set(users)
+    assert set(stored_vectors(run_of(training.als_train).folder)[0]) == set(users)
 
 
 def test_nonnegative_factors_beat_the_mean(run_of, local):
@@ -83,6 +89,7 @@ def test_train_and_evaluate(run_of, local):
     totals, n_scored = run.frame.iloc[0], len(scorable(held_out, train))
     assert (totals.n_train, totals.n_scored, totals.n_dropped) == (len(train), n_scored, len(held_out) - n_scored)
     assert totals.train_rmse < min(train.stars.std(), totals.test_rmse) and run.report["test_rmse"] == totals.test_rmse
+    assert_made_by_the_stored_model(run, run.frame, scorable(held_out, train), 10)
 
 
 @pytest.mark.parametrize("prepare", [preparation.local_ratings, preparation.indexed_local_ratings])
@@ -95,8 +102,9 @@ def test_training_takes_the_files_that_preparation_wrote(spark, run_of, tmp_path
 
 
 def test_every_submitter_is_served(run_of, tables, local):
-    run, submitted, (train, _) = run_of(training.recommend_new_users), frame(SUBMITTED_RATINGS, tables), halves(local)
-    lists = run.frame
+    run, submitted = run_of(training.recommend_new_users), frame(SUBMITTED_RATINGS, tables)
+    lists, (train, held_out) = run.frame, halves(local)
+    assert_made_by_the_stored_model(run, lists, scorable(held_out, pd.concat([train, submitted])), 5)
     assert_full_lists(lists, submitted.user_id, [*train.business_id, *submitted.business_id], 5)
     assert dict(zip(lists.user_id, lists.n_submitted)) == submitted.user_id.value_counts().to_dict()
     assert set(lists.n_train) == {len(train) + len(submitted)} and lists.train_rmse.max() < train.stars.std()
@@ -144,6 +152,38 @@ def test_folded_in_submitters_get_their_exact_lists(run_of, tables, saved_busine
         assert list(lists[user].business_id) == list(ids[best]) and np.allclose(lists[user].score, scores[best])
 
 
+def test_a_contribution_is_the_score_with_all_other_stars_at_zero(run_of, tables, saved_businesses):
+    ratings = frame(f"FROM {SUBMITTED_RATINGS} SEMI JOIN {MODEL_BUSINESSES} USING (business_id)", tables)
+    parts, lists = run_of(serving.explain_recommendations).frame, run_of(serving.fold_in_submitters).frame
+    totals = parts.groupby([*PAIR, "rank"]).contribution.sum().reset_index().merge(lists, "outer")
+    assert len(parts) == 5 * len(ratings.drop_duplicates(PAIR)) and np.allclose(totals.contribution, totals.score)
+    for part in parts.sample(100, random_state=0).itertuples():
+        own = ratings[ratings.user_id == part.user_id]
+        own = own.assign(stars=own.stars * (own.business_id == part.rated_business_id))
+        vector = best_vectors(own, "user", saved_businesses, 0.01)[part.user_id]
+        assert part.stars_sum == own.stars.sum()
+        assert part.contribution == pytest.approx(vector @ saved_businesses[part.business_id])
+
+
+def test_both_recommenders_list_new_businesses_and_count_their_hits(run_of, local):
+    run, (train, held_out) = run_of(backtests.compare_recommenders), halves(local)
+    rated, counts = set(zip(train.user_id, train.business_id)), train.business_id.value_counts().sort_index()
+    liked = set(scorable(held_out[held_out.stars > 3], train)[PAIR].itertuples(index=False)) - rated
+    n_liked = pd.Series([user for user, _ in liked]).value_counts()
+    (_, model), (_, popular) = by_method = run.frame.sort_values("rank").groupby("method")
+    for method, lists in by_method:
+        assert_full_lists(lists, train.user_id, train.business_id, 10)
+        pairs = list(zip(lists.user_id, lists.business_id))
+        assert rated.isdisjoint(pairs) and list(lists.is_hit) == [pair in liked for pair in pairs]
+        assert (lists.n_liked == lists.user_id.map(n_liked).fillna(0)).all()
+        recalls = lists.groupby("user_id").is_hit.sum() / n_liked
+        assert run.report[method]["recall_at_10"] == pytest.approx(recalls.mean())
+    most_rated = counts.sort_values(ascending=False, kind="stable").index
+    for user, listed in popular.groupby("user_id").business_id:
+        assert list(listed) == [business for business in most_rated if (user, business) not in rated][:10]
+    assert model.business_id.map(train.groupby("business_id").stars.mean()).mean() > train.stars.mean() + 0.3
+
+
 def test_tuning_picks_the_lowest_error_and_recommends_with_it(run_of, local):
     run, (train, held_out) = run_of(tuning.tune_and_recommend), halves(local[local.distance_km < 5])
     grid, warm = run.frame, scorable(held_out, train)
@@ -153,6 +193,8 @@ def test_tuning_picks_the_lowest_error_and_recommends_with_it(run_of, local):
     assert best.n_scored == len(warm) and best.baseline_rmse == pytest.approx(rmse(warm.stars, train.stars.mean()))
     assert all(run.report[name] == best[name] for name in ("rank", "max_iter", "reg_param", "test_rmse"))
     assert_full_lists(run.parquet("recommendations"), train.user_id, train.business_id, 10)
+    assert_made_by_the_stored_model(run, run.parquet("recommendations"), warm, 10)
+    assert best.test_rmse < 1.1 * best.baseline_rmse
 
 
 def test_a_search_and_its_report_prefer_the_setting_that_does_not_overfit(spark, tables):
