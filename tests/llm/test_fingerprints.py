@@ -47,7 +47,8 @@ def test_likeness_follows_the_share_of_common_text(spark):
     text, other = prose(1, 2_000), prose(2, 2_000)
     variants = [text, "Moved. " + text, other[: len(text) // 2] + text[: len(text) // 2], other, "", None]
     rows = with_fingerprint(table(spark, list(enumerate(variants))).selectExpr("*", f"'{text}' AS base"), "base", "a")
-    same, moved, half, *unrelated = (row[0] for row in with_fingerprint(rows).select(likeness("a", "fingerprint")).collect())
+    found = with_fingerprint(rows).select(likeness("a", "fingerprint")).collect()
+    same, moved, half, *unrelated = (row[0] for row in found)
     assert same == 1 and moved > 0.9 and 0.2 < half < 0.5 and max(unrelated) < 0.12
 
 

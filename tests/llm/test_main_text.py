@@ -14,8 +14,9 @@ BLOCKS = ["The title", prose(1, 36), "Yes.", prose(2, 30), prose(3, 27)]
 TITLE, *PARAGRAPHS = f"<h1>{BLOCKS[0]}</h1>", *(f"<p>{block}</p>" for block in BLOCKS[1:])
 BODY = "".join(PARAGRAPHS)
 LINKS = "<ul>" + "".join(f'<li><a href="/{n}">Section {n}</a></li>' for n in range(8)) + "</ul>"
-CHATTER = "".join(f'<div><a href="/u">Reader {n}</a><p>{prose(n, 12)}</p><a href="#">Answer</a></div>' for n in range(3))
+CHATTER = "".join(f'<div><a href="/u">Reader</a><p>{prose(n, 12)}</p><a href="#">Answer</a></div>' for n in range(3))
 LONG = f"<p>{prose(9, 400)}</p>"
+FRAGMENTS = "<p> </p> <div> </div> <a> <td> <li> <article> <svg> <![ <!-- --> < > & &# x é".split()
 
 LAYOUTS = {
     "semantic": f"<header>Site</header><nav>{LINKS}</nav><article>{TITLE}{BODY}</article><footer>{LONG}</footer>",
@@ -55,7 +56,7 @@ def test_links_lower_the_density():
 
 
 @settings(deadline=None, max_examples=500)
-@given(st.lists(st.sampled_from("<p> </p> <div> </div> <a> <td> <li> <article> <svg> <![ <!-- --> < > & &# x é".split())))
+@given(st.lists(st.sampled_from(FRAGMENTS)))
 def test_any_soup_of_markup_gives_a_text(parts):
     assert main_text("".join(parts)) == main_text("".join(parts)).strip()
 

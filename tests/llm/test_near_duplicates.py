@@ -74,7 +74,7 @@ def test_classes_equal_those_of_comparing_all_pairs(spark, similarity):
 
 
 def test_one_document_of_each_class_stays(spark):
-    rows = [(3, prose(1, 99)), (2, edited(prose(1, 99), 1, 0)), (4, None), (5, ""), (None, ""), (6, "Own."), (6, "Own.")]
+    rows = [(3, prose(1, 99)), (2, edited(prose(1, 99), 1, 0)), (4, None), (5, ""), (None, ""), *[(6, "Own.")] * 2]
     kept = drop_near_duplicates(with_columns(table(spark, rows), "key", "class_id")).collect()
     assert Counter(row.doc_id for row in kept) == {2: 1, 4: 1, None: 1, 6: 2}
     assert {row[2:] for row in kept} == {("mine", "mine")}

@@ -53,7 +53,8 @@ def test_bitmaps_hold_only_the_words_with_a_dropped_line(spark):
 
 def test_lines_that_are_split_over_ranges_are_judged_as_a_whole(spark):
     chorus = "\n".join(["sung by just two documents"] * 3_000)
-    rows = [*((n, f"{prose(n, 9)}\n{NOTICE}\n{NOTICE}") for n in range(4_000)), (-1, chorus), (-2, chorus + "\n" + chorus)]
+    rows = [(n, f"{prose(n, 9)}\n{NOTICE}\n{NOTICE}") for n in range(4_000)]
+    rows += [(-1, chorus), (-2, chorus + "\n" + chorus)]
     assert in_order(drop_repeated_lines(table(spark, rows)).collect()) == in_order(without_repeats(rows))
 
 

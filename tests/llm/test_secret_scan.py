@@ -47,7 +47,8 @@ def test_viterbi_and_posteriors_agree_with_trying_every_path(transitions):
 def test_skipping_certain_tokens_changes_no_tag(transitions):
     emissions = np.random.default_rng(2).normal(-12, 9, size=(20_000, 3)) * [0, 1, 1]
     lengths = np.array([1, 999, 19_000])
-    assert (Crf(np.zeros((0, 2)), transitions).decode(emissions, lengths) == viterbi(emissions, transitions, lengths)).all()
+    tags = Crf(np.zeros((0, 2)), transitions).decode(emissions, lengths)
+    assert (tags == viterbi(emissions, transitions, lengths)).all()
 
 
 def test_patterns_give_spans_in_code_points():
