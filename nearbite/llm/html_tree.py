@@ -52,6 +52,8 @@ class Node:
     is_furniture: bool = False
     # Only its name speaks against it, and pages sometimes wrap their whole content in such an element.
     is_suspect: bool = False
+    holds_title: bool = False
+    holds_content: bool = False
     children: list[Node] = field(default_factory=list, repr=False)
 
 
@@ -71,6 +73,13 @@ def parse_page(html: str) -> list[Node]:
         node.parent.link_chars += node.link_chars
         node.parent.tags += node.tags + bool(node.tag)
         node.parent.link_tags += node.link_tags
+        node.holds_content |= node.tag == "main" or node.tag == "article" and node.holds_title
+        node.parent.holds_title |= node.holds_title or node.tag == "h1"
+        node.parent.holds_content |= node.holds_content
+    body = builder.nodes[0]
+    for node in builder.nodes:
+        wraps_page = (node.holds_title or node.tag == "form") and 2 * node.chars > body.chars
+        node.is_furniture |= node.is_suspect and not (node.holds_content or wraps_page and not body.holds_content)
     return builder.nodes
 
 
@@ -149,9 +158,6 @@ class _TreeBuilder(HTMLParser):
         node.is_furniture = tag in _FURNITURE or attributes.get("role") in _FURNITURE_ROLES or _is_hidden(attributes)
         is_page_header = (tag == "header" or "header" in names) and not (self._open["article"] or self._open["main"])
         node.is_suspect = tag == "form" or is_page_header or bool(_FURNITURE_NAME.search(names))
-        if tag == "main" or tag == "h1" and self._open["article"]:
-            while node:
-                node.is_suspect, node = False, node.parent
 
     def _close_block(self) -> str:
         closed, self._current = self._current, self._current.parent

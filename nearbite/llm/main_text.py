@@ -40,7 +40,7 @@ def main_text(html: str) -> str:
     body, *_ = nodes = parse_page(html)
     density = {node: composite_density(node, body) for node in nodes}
     for node in nodes:
-        node.children = [child for child in node.children if not (child.is_furniture or child.is_suspect)]
+        node.children = [child for child in node.children if not child.is_furniture]
     density_sum = {node: sum(map(density.get, node.children)) for node in _descend(body)}
 
     containers = _containers(body)
@@ -86,12 +86,13 @@ def composite_density(node: Node, body: Node) -> float:
 def _containers(body: Node) -> dict[Node, Node]:
     """The nodes that may be the article, each with the subtree to take if it is.
 
-    Where the page marks articles, or else its main part, only nodes within those compete. An article is taken whole.
+    Where the page marks an article with a title, or else any articles or its main part, only nodes within those
+    compete. An article is taken whole.
     """
-    for mark in ("article", "main", "body"):
+    for mark, needs_title in (("article", True), ("article", False), ("main", False), ("body", False)):
         marked_by: dict[Node, Node] = {}
         for node in _descend(body):
-            if node.parent in marked_by or node.tag == mark:
+            if node.parent in marked_by or node.tag == mark and (node.holds_title or not needs_title):
                 marked_by[node] = marked_by.get(node.parent, node)
         if marked_by:
             break

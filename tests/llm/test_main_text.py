@@ -28,6 +28,8 @@ LAYOUTS = {
     "split": f"<div><div>{TITLE}{''.join(PARAGRAPHS[:2])}</div>{LINKS}</div><div>{LINKS}<div>{''.join(PARAGRAPHS[2:])}",
     "interrupted": f'<article>{TITLE}<div class="ad">Buy</div>{LINKS}{BODY}<form><p>Join</p></form><aside>See</aside>',
     "wrapped": f'<form><div class="sidebar-left"><main><header>{TITLE}</header>{BODY}</main><div>{LINKS}</div></form>',
+    "misnamed": f'<div class="sidebar-wrap"><div>{TITLE}{BODY}</div><div class="sidebar">{prose(8, 30)}</div></div>',
+    "discussed": f"<main><article>{TITLE}{BODY}</article><section><article>{LONG}{LONG}</article></section></main>",
     "scripts": f'<title>T</title><div>{TITLE}<script>s = "</p><p>x"</script><!-- <p>y --><p hidden>z</p>{BODY}</div>',
     "divisions": f"<div>{LINKS}</div><div>{''.join(f'<div>{block}</div>' for block in BLOCKS)}</div>",
     "unclosed": f"<nav>{LINKS}</nav><article>{TITLE}{''.join(f'<p><b>{block}<br>' for block in BLOCKS[1:])}<div cla",
