@@ -25,18 +25,18 @@ def fit_biases(
     if not damping > 0:
         raise ValueError("the biases are unique only with a positive damping")
     coded = CodedRatings.of(ratings, hot_ratings)
-    rows, overall = materialize_measured(coded.rows, mean=F.expr("zeroifnull(avg(stars))"))
-    mean, damping = f"{overall['mean']!r}D", f"{float(damping)!r}D"
+    rows, overall = coded.rows, coded.rows.agg(F.expr("zeroifnull(avg(stars))")).first()[0]
+    mean, damping = f"{overall!r}D", f"{float(damping)!r}D"
 
     def left_by_users(rated: DataFrame, value: str, name: str) -> DataFrame:
         """For each business, the sum of ``value`` over its ratings, less what their users' biases take up."""
-        rated = rated.selectExpr("user_idx", "business_idx", "user_shards", f"{value} AS value")
+        rated = rated.selectExpr("user_idx", "business_idx", "user_is_hot", f"{value} AS value")
         # A window gives ordinary users their totals in one shuffle. Hot ones are summed in parts and joined back.
         whole_user = Window.partitionBy("user_idx")
         totals = {"total": F.sum("value"), "n": F.count("*")}
-        summed = rated.where("user_shards = 1").withColumns({key: agg.over(whole_user) for key, agg in totals.items()})
+        summed = rated.where("NOT user_is_hot").withColumns({key: agg.over(whole_user) for key, agg in totals.items()})
         if "user" in coded.hot_sides:
-            hot = rated.where("user_shards > 1")
+            hot = rated.where("user_is_hot")
             sums = hot.groupBy("user_idx").agg(*(agg.alias(key) for key, agg in totals.items()))
             summed = summed.union(skew_join(hot, sums, "user_idx"))
         left = F.expr(f"sum(value - total / (n + {damping})) AS {name}")

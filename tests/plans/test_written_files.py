@@ -43,7 +43,7 @@ def test_sorted_results_come_in_order(run_of):
 
 
 def test_local_ratings_never_read_review_texts(run_of):
-    scans = re.findall(r"ReadSchema: (.*)", run_of(preparation.local_ratings).plan)
+    scans = re.findall(r"ReadSchema: (.*)", "".join(run_of(preparation.local_ratings).plans))
     assert "struct<user_id:string,business_id:string,stars:int>" in scans
     assert not any("text" in scan for scan in scans)
 
