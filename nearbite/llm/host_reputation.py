@@ -108,8 +108,7 @@ def host_reputations(
         tables[level] = materialize(evidence.groupBy(keys).agg(F.sum("n").alias("n"), F.sum("bad").alias("bad")))
         correlation = _correlation(tables[level], parent)
         strengths[level] = 1 / correlation - 1
-        worth = 1 / (1 + (F.col("n") - 1) * correlation)
-        evidence = tables[level].withColumns({"n": F.col("n") * worth, "bad": F.col("bad") * worth})
+        evidence = tables[level].withColumns({"n": _worth(correlation), "bad": _worth(correlation) * F.expr("bad / n")})
     n, bad = evidence.agg(F.zeroifnull(F.sum("n")) + 1, F.zeroifnull(F.sum("bad")) + 0.5).first()
 
     # Downwards. The posterior mean of each level is the prior mean of the next, which inherits a part of its ``doubt``:
@@ -143,16 +142,23 @@ def _with_ancestors(hosts: DataFrame, suffixes: Collection[str]) -> DataFrame:
     return hosts.withColumn("site", F.regexp_replace("host", r"^.*@|\.?(:[0-9]*)?$", "")).withColumns(ancestors)
 
 
+def _worth(correlation: float) -> Column:
+    """How many independent pages tell as much as ``n`` that resemble each other."""
+    return F.col("n") / (1 + (F.col("n") - 1) * correlation)
+
+
 def _correlation(children: DataFrame, parent: str) -> float:
-    """The moment estimate of how alike a child's pages are: how much more siblings differ than chance would have it."""
-    families = children.groupBy(parent).agg(
-        F.expr("count(*) - 1 AS freedom"),
-        F.expr("sum(bad) / sum(n) * (1 - sum(bad) / sum(n)) AS variance"),
-        F.expr("sum(pow(bad, 2) / n) - pow(sum(bad), 2) / sum(n) AS scatter"),
-        F.expr("sum(n) - sum(pow(n, 2)) / sum(n) AS size"),
+    """How alike a child's pages are, from how much more siblings differ than chance would have it (Kleinman 1973)."""
+    weighted = children.withColumns({"w": _worth(_DEFAULT_CORRELATION), "rate": F.expr("bad / n")})
+    families = weighted.groupBy(parent).agg(
+        F.expr("count(*) AS n_children"),
+        F.expr("sum(w * rate) / sum(w) * (1 - sum(w * rate) / sum(w)) AS variance"),
+        F.expr("sum(w * rate * rate) - pow(sum(w * rate), 2) / sum(w) AS scatter"),
+        F.expr("sum(w / n) - sum(w * w / n) / sum(w) AS if_unrelated"),
+        F.expr("sum(w) - sum(w * w) / sum(w) AS if_identical"),
     )
-    sums = F.expr("sum(scatter - variance * freedom)"), F.expr("sum(variance * (size - freedom))")
-    excess, possible = families.where("freedom > 0").agg(*sums).first()
+    sums = F.expr("sum(scatter - variance * if_unrelated)"), F.expr("sum(variance * (if_identical - if_unrelated))")
+    excess, possible = families.where("n_children > 1").agg(*sums).first()
     if not possible:
         return _DEFAULT_CORRELATION
     return min(_MAX_CORRELATION, max(_MIN_CORRELATION, excess / possible))

@@ -40,7 +40,7 @@ def test_the_longest_fitting_rule_decides(spark):
 
 
 def test_thin_records_shrink_towards_domain_and_suffix(spark):
-    records = {f"h{n}.{name}": (bad, 40) for n in range(6) for name, bad in (("junk.co.uk", 38), ("clean.test", 1))}
+    records = {f"h{n}.{name}": (bad, 40) for n in range(99) for name, bad in (("junk.co.uk", 38), ("clean.test", 1))}
     records |= {f"site{n}.shady": (29, 30) for n in range(8)} | {f"site{n}.co.uk": (1, 30) for n in range(8)}
     records |= {"unlucky.clean.test": (1, 1), "rogue.clean.test": (2_900, 3_000)}
     verdicts = {
