@@ -80,22 +80,28 @@ def tidy(job: Callable[Options, DataFrame]) -> Callable[Options, DataFrame]:
 
     @wraps(job)
     def run(*arguments: Options.args, **options: Options.kwargs) -> DataFrame:
-        token, needed = _tables_of_job.set(tables := []), set()
+        token, needed = _tables_of_job.set(tables := []), []
         try:
             result = job(*arguments, **options)
-            needed = {path.split("/")[-2] for path in result.inputFiles()} if tables else needed
+            needed = _read_by(result, tables)
             return result
         finally:
             _tables_of_job.reset(token)
-            for folder in tables:
-                if folder.name in needed:
-                    _tables_of_job.get([]).append(folder)
-                else:
-                    folder.remove()
+            _tables_of_job.get([]).extend(needed)
+            for folder in set(tables).difference(needed):
+                folder.remove()
 
     return run
 
 
+def _read_by(rows: DataFrame, folders: list[ScratchLocation]) -> list[ScratchLocation]:
+    # Spark does not list the files that subqueries read.
+    if not folders or rows._jdf.queryExecution().analyzed().subqueriesAll().nonEmpty():
+        return folders
+    names = {path.split("/")[-2] for path in rows.inputFiles()}
+    return [folder for folder in folders if folder.name in names]
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into a scratch table in the shared folder, and read that.
 
