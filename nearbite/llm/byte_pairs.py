@@ -13,12 +13,13 @@ from __future__ import annotations
 import base64
 import heapq
 import os
-from array import array
-from collections.abc import Callable, Iterator
+import pickle
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from pathlib import Path
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
@@ -26,23 +27,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from nearbite.arrow import as_lists, offsets_of, portions
-from nearbite.llm.corpus import valid_text
-from nearbite.llm.text_arrays import as_binary, ranges, text_slices, utf8_bytes
+from nearbite.llm.corpus import share, valid_text
+from nearbite.llm.text_arrays import Ragged, as_binary, ranges, text_slices, utf8_bytes
 
 # The pattern that byte-level vocabularies of the GPT-2 family split a text by before merging.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 # A leaf of the tree has at most this many bytes when encoding, and this many ids when decoding.
-_LEAF_BYTES = 4
+_LEAF_BYTES = 6
 _LEAF_IDS = 512
 # Large slices repeat more of their words.
 _SLICE_BYTES = 1 << 22
 _SLICE_IDS = 1 << 19
-# A worker remembers at most this many encodings of each kind, and only those of short strings.
-_MEMO_ENTRIES = 200_000
-_MEMO_KEY_LENGTH = 48
-
-Tokens = tuple[int, ...]
+_WIDEST_MATRIX = 48
+_NO_MERGE = 2**31 - 1
 
 
 @dataclass(frozen=True)
@@ -65,29 +63,29 @@ class Vocabulary:
         entries = (line.split() for line in Path(path).read_bytes().splitlines() if line.strip())
         return cls({base64.b64decode(token): int(rank) for token, rank in entries}, pattern)
 
+    def tokens(self) -> pa.Array:
+        """The bytes of each id; null for an id that is not used."""
+        token_of = {rank: token for token, rank in self.ranks.items()}
+        return pa.array([token_of.get(rank) for rank in range(max(token_of) + 1)], pa.binary())
+
 
 def encode(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Add ``token_ids``. There are no special tokens, and a null or empty text has no ids."""
-    shared = documents.sparkSession.sparkContext.broadcast({"ranks": vocabulary.ranks})
-    pattern = vocabulary.pattern
+    shared = share(documents.sparkSession, TreeEncoder(vocabulary))
 
     @F.arrow_udf("array<int>")
     def token_ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        # A worker keeps a broadcast from task to task, and with it all that the encoder has remembered.
-        if "encoder" not in shared.value:
-            shared.value["encoder"] = TreeEncoder(Vocabulary(shared.value["ranks"], pattern))
+        encoder = pickle.loads(shared.value)
         for texts in batches:
             for part in text_slices(texts, _SLICE_BYTES):
-                yield shared.value["encoder"].encode_texts(texts[part])
+                yield encoder.encode_texts(texts[part])
 
     return documents.withColumn("token_ids", token_ids(valid_text()))
 
 
 def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Add ``decoded``, the bytes of ``token_ids``. A null list gives no bytes; a null or unknown id gives null."""
-    token_of = {rank: token for token, rank in vocabulary.ranks.items()}
-    tokens = pa.array([token_of.get(rank) for rank in range(max(token_of) + 1)], pa.binary())
-    shared = encoded.sparkSession.sparkContext.broadcast(tokens)
+    shared = encoded.sparkSession.sparkContext.broadcast(vocabulary.tokens())
 
     @F.arrow_udf("binary")
     def decoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -102,47 +100,89 @@ def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
 
 class TreeEncoder:
-    """Encodes texts within a task. Words, their halves and the windows between those recur, and are remembered."""
+    """Encodes within a task. Each step handles the nodes of one level of many trees at once, equal nodes only once."""
 
     def __init__(self, vocabulary: Vocabulary):
-        self._ranks = vocabulary.ranks
-        self._token_of = {rank: token for token, rank in vocabulary.ranks.items()}
-        self._split = regex.compile(vocabulary.pattern).findall
-        self._pieces = _Memo(self._packed_piece)
-        self._subtrees = _Memo(self._reduce)
-        self._windows = _Memo(self.merge_by_rank)
+        self._ranks, self._pattern, self._tokens = vocabulary.ranks, vocabulary.pattern, vocabulary.tokens()
+        self._bytes_of = utf8_bytes(self._tokens)
+        self._byte_ids = np.array([self._ranks[bytes([byte])] for byte in range(256)])
+        merges = {
+            self._ranks[token[:cut]] * len(self._tokens) + self._ranks[token[cut:]]: rank
+            for token, rank in self._ranks.items()
+            for cut in range(1, len(token))
+            if token[:cut] in self._ranks and token[cut:] in self._ranks
+        }
+        self._pairs, self._merged = pd.Index(list(merges), np.int64), np.array([*merges.values(), _NO_MERGE])
 
     def encode_texts(self, texts: pa.Array) -> pa.ListArray:
-        """The ids of each text. Texts are cut before spaces, where matches end anyway; equal cuts are encoded once."""
+        """The ids of each text. Texts are first cut before spaces, where matches end anyway, to find repeated words."""
         text = utf8_bytes(texts)
         data = text.values
         is_cut = np.zeros(len(data) + 1, bool)
         is_cut[1:-1] = (data[1:] == ord(" ")) & (data[:-1] >= ord("!")) & (data[:-1] <= ord("~"))
         is_cut[text.offsets] = True
         cuts = np.flatnonzero(is_cut)
-        words = as_binary(data, np.diff(cuts)).dictionary_encode()
-        distinct = words.dictionary.cast(pa.large_string()).to_numpy(zero_copy_only=False)
-        packed = [b"".join(map(self._pieces.__getitem__, self._split(word))) for word in distinct]
-        ids = utf8_bytes(pa.array(packed, pa.large_binary()).take(words.indices))
-        return as_lists(ids.values.view(np.int32), np.diff(ids.offsets[np.searchsorted(cuts, text.offsets)]) // 4)
-
-    def join(self, left: Tokens, right: Tokens) -> Tokens:
-        """The encoding of the bytes of two encodings. The window doubles on each side whose outer token changed."""
-        if not left or not right:
-            return left + right
-        n_left = n_right = 1
-        while True:
-            old = left[-n_left:] + right[:n_right]
-            new = self._windows[b"".join(map(self._token_of.__getitem__, old))]
-            left_holds = n_left >= len(left) or new[0] == old[0]
-            right_holds = n_right >= len(right) or new[-1] == old[-1]
-            if left_holds and right_holds:
-                return left[:-n_left] + new + right[n_right:]
-            n_left *= 1 if left_holds else 2
-            n_right *= 1 if right_holds else 2
-
-    def merge_by_rank(self, data: bytes) -> Tokens:
-        """Encode a leaf or window: merge the neighbours that form the lowest rank, leftmost first, while any can."""
+        ids = _once_each(self._encode_words, Ragged(data, cuts)).grouped(np.searchsorted(cuts, text.offsets))
+        return as_lists(ids.values, ids.lengths)
+
+    def reduce(self, strings: Ragged) -> Ragged:
+        """Encode short strings directly, and longer ones by joining the encodings of their halves."""
+        leaves, inner = np.flatnonzero(strings.lengths <= _LEAF_BYTES), np.flatnonzero(strings.lengths > _LEAF_BYTES)
+        parts = [(leaves, self.merge_by_rank(strings.take(leaves)))]
+        if len(inner):
+            wholes = strings.take(inner)
+            middles = wholes.offsets[:-1] + wholes.lengths // 2
+            halves = Ragged(wholes.values, np.sort(np.append(wholes.offsets, middles)))
+            parts.append((inner, self.join(_once_each(self.reduce, halves))))
+        return _reassembled(parts)
+
+    def join(self, halves: Ragged) -> Ragged:
+        """Join non-empty encodings ``2i`` and ``2i + 1``. A window doubles on each side whose outer token moved."""
+        ids, starts, middles, ends = halves.values, halves.offsets[:-1:2], halves.offsets[1::2], halves.offsets[2::2]
+        lows, highs, unstable, parts = middles - 1, middles + 1, np.arange(len(middles)), []
+        while len(unstable):
+            low, high = lows[unstable], highs[unstable]
+            old = Ragged.of_spans(ids, low, high - low)
+            new = _once_each(self.merge_by_rank, self._bytes_of.take(old.values).grouped(old.offsets))
+            left_moved = (low > starts[unstable]) & (new.values[new.offsets[:-1]] != ids[low])
+            right_moved = (high < ends[unstable]) & (new.values[new.offsets[1:] - 1] != ids[high - 1])
+            stable = np.flatnonzero(~left_moved & ~right_moved)
+            parts.append((unstable[stable], new.take(stable)))
+            lows[unstable] = np.maximum(starts[unstable], low - left_moved * (middles[unstable] - low))
+            highs[unstable] = np.minimum(ends[unstable], high + right_moved * (high - middles[unstable]))
+            unstable = unstable[left_moved | right_moved]
+        windows = _reassembled(parts)
+        firsts = np.column_stack([starts, len(ids) + windows.offsets[:-1], highs]).ravel()
+        lengths = np.column_stack([lows - starts, windows.lengths, ends - highs]).ravel()
+        thirds = Ragged.of_spans(np.append(ids, windows.values), firsts, lengths)
+        return thirds.grouped(np.arange(0, len(thirds) + 1, 3))
+
+    def merge_by_rank(self, strings: Ragged) -> Ragged:
+        """Encode leaves or windows: merge the neighbours that form the lowest rank, leftmost first, while any can.
+
+        Strings of equally many tokens form a matrix, which loses one column with each merge.
+        """
+        starts, lengths = strings.offsets[:-1], strings.lengths
+        encoded, counts = np.empty(len(strings.values), np.int32), np.zeros(len(strings), np.int64)
+        for row in np.flatnonzero(lengths > _WIDEST_MATRIX):
+            ids = self._merge_long(strings[row].tobytes())
+            encoded[starts[row] : starts[row] + len(ids)], counts[row] = ids, len(ids)
+        rows = ids = np.empty(0, np.int64)
+        for width in range(min(_WIDEST_MATRIX, lengths.max(initial=0)), 0, -1):
+            entering, columns = np.flatnonzero(lengths == width), np.arange(width)
+            rows = np.append(rows, entering)
+            ids = np.append(ids, self._byte_ids[strings.values[starts[entering, None] + columns]]).reshape(-1, width)
+            pairs, ranks = ids[:, :-1] * len(self._tokens) + ids[:, 1:], np.full(ids.shape, _NO_MERGE)
+            ranks[:, :-1] = self._merged[self._pairs.get_indexer(pairs.ravel())].reshape(pairs.shape)
+            lowest = np.arange(len(ids)), ranks.argmin(axis=1)
+            is_done = ranks[lowest] == _NO_MERGE
+            encoded[starts[rows[is_done], None] + columns], counts[rows[is_done]] = ids[is_done], width
+            ids[lowest] = ranks[lowest]
+            rows, ids = rows[~is_done], ids[~is_done[:, None] & (columns != lowest[1][:, None] + 1)]
+        return Ragged.of_spans(encoded, starts, counts)
+
+    def _merge_long(self, data: bytes) -> list[int]:
+        """:meth:`merge_by_rank` with a heap, for the long windows that runs of one character can need."""
         rank_of, size = self._ranks.get, len(data)
         # The tokens are a linked list by their first byte. One that was merged away ends at 0.
         ends, before = list(range(1, size + 1)), list(range(-1, size))
@@ -158,33 +198,33 @@ class TreeEncoder:
                 heapq.heappush(merges, (rank, before[start], end))
             if end < size and (rank := rank_of(data[start : ends[end]])) is not None:
                 heapq.heappush(merges, (rank, start, ends[end]))
-        return tuple([rank_of(data[start:end]) for start, end in enumerate(ends) if end])
+        return [rank_of(data[start:end]) for start, end in enumerate(ends) if end]
 
-    def _reduce(self, data: bytes) -> Tokens:
-        if len(data) <= _LEAF_BYTES:
-            return self._windows[data]
-        middle = len(data) // 2
-        return self.join(self._subtrees[data[:middle]], self._subtrees[data[middle:]])
+    def _encode_words(self, words: Ragged) -> Ragged:
+        strings = as_binary(words.values, words.lengths).cast(pa.large_string()).to_numpy(zero_copy_only=False)
+        split, matches, bounds = regex.compile(self._pattern).findall, [], [0]
+        for word in strings:
+            matches += split(word)
+            bounds.append(len(matches))
+        return _once_each(self._encode_matches, utf8_bytes(pa.array(matches, pa.large_string()))).grouped(bounds)
 
-    def _packed_piece(self, piece: str) -> bytes:
+    def _encode_matches(self, matches: Ragged) -> Ragged:
         # A match that is a token as a whole becomes that token, whether or not merges lead to it.
-        data = piece.encode()
-        return array("i", (self._ranks[data],) if data in self._ranks else self._reduce(data)).tobytes()
+        ids = pc.index_in(as_binary(matches.values, matches.lengths), self._tokens).fill_null(-1).to_numpy()
+        known, others = np.flatnonzero(ids >= 0), np.flatnonzero(ids < 0)
+        singles = Ragged(ids[known], np.arange(len(known) + 1))
+        return _reassembled([(known, singles), (others, self.reduce(matches.take(others)))])
 
 
-class _Memo(dict):
-    """The values of a function of strings. It starts afresh when it is full."""
+def _once_each(encode_all: Callable[[Ragged], Ragged], strings: Ragged) -> Ragged:
+    distinct = as_binary(strings.values, strings.lengths).dictionary_encode()
+    return encode_all(utf8_bytes(distinct.dictionary)).take(distinct.indices.to_numpy())
 
-    def __init__(self, function: Callable):
-        self._function = function
 
-    def __missing__(self, key):
-        value = self._function(key)
-        if len(key) <= _MEMO_KEY_LENGTH:
-            if len(self) >= _MEMO_ENTRIES:
-                self.clear()
-            self[key] = value
-        return value
+def _reassembled(parts: Sequence[tuple[np.ndarray, Ragged]]) -> Ragged:
+    """Put together parts that each have the numbers of some rows, and those rows."""
+    numbers, values, lengths = (np.concatenate(column) for column in zip(*((n, r.values, r.lengths) for n, r in parts)))
+    return Ragged(values, offsets_of(lengths)).take(np.argsort(numbers, kind="stable"))
 
 
 def _concatenate(nodes: pa.Array, counts: np.ndarray) -> pa.Array:

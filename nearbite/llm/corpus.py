@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
+from pyspark import Broadcast, cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -59,6 +60,11 @@ def over_texts(kernel: Callable[[pa.Array], pa.Array], result_type: str, name: s
     return apply(valid_text(name))
 
 
+def share(spark: SparkSession, value: object) -> Broadcast[bytes]:
+    """Broadcast an object of bounded size, pickled with its class so that executors need no copy of the package."""
+    return spark.sparkContext.broadcast(cloudpickle.dumps(value))
+
+
 def filter_by_keys(rows: DataFrame, key: Column, keys: DataFrame, how: str) -> DataFrame:
     """A ``left_semi`` or ``left_anti`` join of ``rows`` on ``key`` with a stored table of one bigint column.
 

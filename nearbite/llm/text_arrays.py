@@ -46,6 +46,17 @@ class Ragged:
         """The row of each value."""
         return np.repeat(np.arange(len(self)), self.lengths)
 
+    def grouped(self, bounds: np.ndarray) -> Ragged:
+        """One row for each run of rows between two neighbouring ``bounds``."""
+        return Ragged(self.values, self.offsets[bounds])
+
+    def take(self, rows: np.ndarray) -> Ragged:
+        return Ragged.of_spans(self.values, self.offsets[rows], self.lengths[rows])
+
+    @classmethod
+    def of_spans(cls, values: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> Ragged:
+        return cls(values[ranges(starts, lengths)], offsets_of(lengths))
+
 
 def ranges(starts: np.ndarray | int, lengths: np.ndarray) -> np.ndarray:
     """``lengths[i]`` consecutive numbers from ``starts[i]``, for each ``i`` in turn."""

@@ -3,14 +3,17 @@ from __future__ import annotations
 import os
 from pathlib import Path
 
+import numpy as np
 import pyarrow as pa
 import pytest
 import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from nearbite.arrow import offsets_of
 from nearbite.llm.byte_pairs import SPLIT_PATTERN, TreeEncoder, Vocabulary, decode, encode
 from nearbite.llm.jobs import RANK_FILE
+from nearbite.llm.text_arrays import Ragged, utf8_bytes
 from tests.llm.texts import ODD_ROWS, table, with_columns
 
 VOCABULARY = Vocabulary.load(Path(os.environ["TOKENIZER_DIR"]) / RANK_FILE)
@@ -33,10 +36,13 @@ def test_long_matches_whose_halves_disagree_far_from_their_boundary():
 
 
 @settings(deadline=None, max_examples=300)
-@given(*[st.text("aentsh ", max_size=24).map(str.encode)] * 3)
+@given(*[st.text("aentsh ", min_size=1, max_size=24)] * 3)
 def test_joining_is_associative_and_gives_the_encoding_of_the_whole(a, b, c):
-    x, y, z = map(ENCODER.merge_by_rank, (a, b, c))
-    assert ENCODER.join(ENCODER.join(x, y), z) == ENCODER.join(x, ENCODER.join(y, z)) == ENCODER.merge_by_rank(a + b + c)
+    def joined(left: list[int], right: list[int]) -> list[int]:
+        return ENCODER.join(Ragged(np.array(left + right), offsets_of([len(left), len(right)]))).values.tolist()
+
+    x, y, z, whole = (ENCODER.merge_by_rank(utf8_bytes(pa.array([t]))).values.tolist() for t in (a, b, c, a + b + c))
+    assert joined(joined(x, y), z) == joined(x, joined(y, z)) == whole
 
 
 def test_odd_rows_survive_the_round_trip(spark):
