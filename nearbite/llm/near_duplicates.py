@@ -26,7 +26,7 @@ from nearbite.llm.corpus import filter_by_keys, over_texts, valid_text
 from nearbite.llm.text_arrays import Ragged
 from nearbite.operators.graph import component_labels, component_roots
 from nearbite.operators.joins import skew_join
-from nearbite.workspace import discard, materialize, materialize_measured
+from nearbite.workspace import materialize, materialize_measured, tidy
 
 # What a text counts for besides its bytes, so that a tile of short texts has a small matrix of overlaps too.
 _TEXT_OVERHEAD = 2048
@@ -65,6 +65,7 @@ def drop_near_duplicates(documents: DataFrame, similarity: Similarity = Similari
     return filter_by_keys(documents, F.col("doc_id"), later, "left_anti")
 
 
+@tidy
 def _linked_classes(documents: DataFrame, similarity: Similarity) -> DataFrame:
     """A stored table of ``doc_id`` and ``class_id`` for the documents that have a near duplicate."""
     texts = documents.select(F.col("doc_id").cast("bigint"), valid_text().alias("text")).dropna()
@@ -90,7 +91,6 @@ def _linked_classes(documents: DataFrame, similarity: Similarity) -> DataFrame:
         if not unsettled.isEmpty():
             links = _similar_within_tiles(_crossing_tiles(unsettled, similarity), candidates, similarity)
             classes = _classes(links.union(classes))
-    discard(sketches, originals, members, candidates)
     return classes
 
 
@@ -120,9 +120,7 @@ def _unsettled(members: DataFrame, candidates: DataFrame, classes: DataFrame, si
     open_texts = shares.where(F.col("count") / F.col("size") >= similarity.threshold)
     led = skew_join(members, classes.selectExpr("doc_id AS leader", "class_id AS leading_class"), "leader", "left")
     is_loose = "class_id != coalesce(leading_class, leader) AS is_loose"
-    unsettled = materialize(led.join(open_texts, "doc_id").selectExpr("doc_id", "leader", "cost", is_loose))
-    discard(texts)
-    return unsettled
+    return materialize(led.join(open_texts, "doc_id").selectExpr("doc_id", "leader", "cost", is_loose))
 
 
 def _crossing_tiles(unsettled: DataFrame, similarity: Similarity) -> DataFrame:
@@ -151,9 +149,7 @@ def _similar_within_tiles(tiles: DataFrame, candidates: DataFrame, similarity: S
 def _classes(links: DataFrame) -> DataFrame:
     labels = materialize(component_labels(materialize(links)))
     smallest = labels.groupBy("label").agg(F.min("node").alias("class_id"))
-    classes = materialize(skew_join(labels, smallest, "label").selectExpr("node AS doc_id", "class_id"))
-    discard(labels)
-    return classes
+    return materialize(skew_join(labels, smallest, "label").selectExpr("node AS doc_id", "class_id"))
 
 
 def weighted_jaccard(texts: pa.Array, similarity: Similarity = Similarity()) -> np.ndarray:
