@@ -54,7 +54,8 @@ def remove_repeated_spans(
     take nothing from each other, and rows without one neither lose nor take anything. Other columns are not returned.
 
     ``block_bytes`` and ``frequent``, the count from which an anchor is very frequent, never alter the result.
-    A task needs about twenty times ``block_bytes`` of memory, and larger blocks make for fewer, fuller messages.
+    A task needs about twenty times ``block_bytes`` of memory. Messages stay well filled as long as it is at least 25
+    times the root of the corpus's size in bytes: the default suits up to 60 GB of text, and 250 MB suits 100 TB.
     """
     if min_length < 1:
         raise ValueError("min_length must be positive")
