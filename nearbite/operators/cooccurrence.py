@@ -89,7 +89,9 @@ def _best_column_products(coded: DataFrame, k: int, min_common: int, prolific_ce
 def _prolific_products(patterns: DataFrame, k: int, min_common: int) -> DataFrame:
     # The shortest columns of a pattern lead where its product is positive, the longest where it is negative, and the
     # first where it is zero. One of them may be the seeking column itself.
-    orders = (["length", "item"], [F.desc("length"), "item"], ["item"])
+    orders = [["length", "item"]]
+    if not patterns.where("array_min(pattern.value) <= 0").isEmpty():
+        orders += [[F.desc("length"), "item"], ["item"]]
     leaders = stack(top_per_group(patterns, ["pattern"], order, k + 1) for order in orders)
     leaders = materialize(leaders.drop("rank").distinct())
     left, right = (columns.selectExpr("item", "length", "inline(pattern)") for columns in (patterns, leaders))
