@@ -14,7 +14,7 @@ import base64
 import heapq
 import os
 import pickle
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from pathlib import Path
 
@@ -23,11 +23,11 @@ import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from nearbite.arrow import as_lists, offsets_of, portions
-from nearbite.llm.corpus import share, valid_text
+from nearbite.arrow import as_lists, offsets_of
+from nearbite.llm.corpus import share, unused_name, valid_text
 from nearbite.llm.text_arrays import Ragged, as_binary, ranges, text_slices, utf8_bytes
 
 # The pattern that byte-level vocabularies of the GPT-2 family split a text by before merging.
@@ -38,7 +38,6 @@ _LEAF_BYTES = 6
 _LEAF_IDS = 512
 # Large slices repeat more of their words.
 _SLICE_BYTES = 1 << 22
-_SLICE_IDS = 1 << 19
 _WIDEST_MATRIX = 48
 _NO_MERGE = 2**31 - 1
 
@@ -71,36 +70,45 @@ class Vocabulary:
 
 def encode(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Add ``token_ids``. There are no special tokens, and a null or empty text has no ids."""
-    shared = share(documents.sparkSession, TreeEncoder(vocabulary))
-
-    @F.arrow_udf("array<int>")
-    def token_ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encoder = pickle.loads(shared.value)
-        for texts in batches:
-            for part in text_slices(texts, _SLICE_BYTES):
-                yield encoder.encode_texts(texts[part])
-
+    token_ids = _coded(documents, vocabulary, "array<int>", TreeCoder.encode_slices)
     return documents.withColumn("token_ids", token_ids(valid_text()))
 
 
 def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Add ``decoded``, the bytes of ``token_ids``. A null list gives no bytes; a null or unknown id gives null."""
-    shared = encoded.sparkSession.sparkContext.broadcast(vocabulary.tokens())
+    decoded = _coded(encoded, vocabulary, "binary", lambda coder, lists: [coder.decode_lists(lists)])
+    return encoded.withColumn("decoded", decoded("token_ids"))
 
-    @F.arrow_udf("binary")
-    def decoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for lists in batches:
-            counts = pc.list_value_length(lists).fill_null(0).to_numpy()
-            for part in portions(counts, _SLICE_IDS):
-                ids = lists[part].flatten()
-                is_known = pc.and_(pc.greater_equal(ids, 0), pc.less(ids, len(shared.value)))
-                yield _concatenate(shared.value.take(pc.if_else(is_known, ids, None)), counts[part])
 
-    return encoded.withColumn("decoded", decoded("token_ids"))
+def encode_and_decode(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """:func:`encode` and then :func:`decode`, with one Python worker for each task in place of two."""
+
+    def both(coder: TreeCoder, texts: pa.Array) -> Iterator[pa.Array]:
+        for lists in coder.encode_slices(texts):
+            yield pa.StructArray.from_arrays([lists, coder.decode_lists(lists)], ["token_ids", "decoded"])
+
+    coded = _coded(documents, vocabulary, "struct<token_ids: array<int>, decoded: binary>", both)(valid_text())
+    name = unused_name(documents, "coded")
+    fields = {field: F.col(name)[field] for field in ("token_ids", "decoded")}
+    return documents.withColumn(name, coded).withColumns(fields).drop(name)
 
 
-class TreeEncoder:
-    """Encodes within a task. Each step handles the nodes of one level of many trees at once, equal nodes only once."""
+def _coded(
+    rows: DataFrame, vocabulary: Vocabulary, result_type: str, step: Callable[[TreeCoder, pa.Array], Iterable[pa.Array]]
+) -> Callable[[Column | str], Column]:
+    shared = share(rows.sparkSession, TreeCoder(vocabulary))
+
+    @F.arrow_udf(result_type)
+    def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        coder = pickle.loads(shared.value)
+        for batch in batches:
+            yield from step(coder, batch)
+
+    return apply
+
+
+class TreeCoder:
+    """The work of a task. Each step handles the nodes of one level of many trees at once, equal nodes only once."""
 
     def __init__(self, vocabulary: Vocabulary):
         self._ranks, self._pattern, self._tokens = vocabulary.ranks, vocabulary.pattern, vocabulary.tokens()
@@ -114,6 +122,14 @@ class TreeEncoder:
         }
         self._pairs, self._merged = pd.Index(list(merges), np.int64), np.array([*merges.values(), _NO_MERGE])
 
+    def encode_slices(self, texts: pa.Array) -> Iterator[pa.ListArray]:
+        return (self.encode_texts(texts[part]) for part in text_slices(texts, _SLICE_BYTES))
+
+    def decode_lists(self, lists: pa.Array) -> pa.Array:
+        ids = lists.flatten()
+        known = pc.if_else(pc.and_(pc.greater_equal(ids, 0), pc.less(ids, len(self._tokens))), ids, None)
+        return _concatenate(self._tokens.take(known), pc.list_value_length(lists).fill_null(0).to_numpy())
+
     def encode_texts(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each text. Texts are first cut before spaces, where matches end anyway, to find repeated words."""
         text = utf8_bytes(texts)

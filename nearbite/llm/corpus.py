@@ -23,6 +23,8 @@ SCHEMAS = {
 # Up to this many 64-bit keys are broadcast, which spares the texts a shuffle.
 BROADCAST_KEYS = 1_000_000
 
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 3 << 20
+
 
 def read_corpus_table(spark: SparkSession, data: Data, name: str) -> DataFrame:
     """Read the declared columns of one corpus table. Fails if the table or one of its columns is missing."""
@@ -30,8 +32,19 @@ def read_corpus_table(spark: SparkSession, data: Data, name: str) -> DataFrame:
 
 
 def read_texts(spark: SparkSession, data: Data, name: str = "documents") -> DataFrame:
-    """:func:`read_corpus_table`, spread over all cores even if the table is a single file."""
-    return spread_out(read_corpus_table(spark, data, name))
+    """:func:`read_corpus_table`, made :func:`ready_for_python`."""
+    return ready_for_python(read_corpus_table(spark, data, name))
+
+
+def ready_for_python(texts: DataFrame) -> DataFrame:
+    """Spread a table over all cores even if it is a single file, and bound the batches that Python is sent.
+
+    Spark's own bound suits narrow rows. With texts it costs each task some hundred MB outside the heap, so a lower one
+    is set for the session, unless its owner has chosen one.
+    """
+    if texts.sparkSession.conf.get(_BATCH_SETTING, None) is None:
+        texts.sparkSession.conf.set(_BATCH_SETTING, _BATCH_BYTES)
+    return spread_out(texts)
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

@@ -130,7 +130,7 @@ def near_duplicate_report(spark: SparkSession, data: Data) -> DataFrame:
 def round_trip(documents: DataFrame, rank_file: str | None = None) -> DataFrame:
     """Add ``token_ids`` and ``decoded``. The default ranks are :data:`RANK_FILE` in the folder ``TOKENIZER_DIR``."""
     vocabulary = byte_pairs.Vocabulary.load(rank_file or os.path.join(os.environ["TOKENIZER_DIR"], RANK_FILE))
-    return byte_pairs.decode(byte_pairs.encode(documents, vocabulary), vocabulary)
+    return byte_pairs.encode_and_decode(documents, vocabulary)
 
 
 def training_labels(spark: SparkSession, data: Data) -> DataFrame:

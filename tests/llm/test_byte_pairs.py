@@ -11,13 +11,13 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from nearbite.arrow import offsets_of
-from nearbite.llm.byte_pairs import SPLIT_PATTERN, TreeEncoder, Vocabulary, decode, encode
+from nearbite.llm.byte_pairs import SPLIT_PATTERN, TreeCoder, Vocabulary, decode, encode, encode_and_decode
 from nearbite.llm.jobs import RANK_FILE
 from nearbite.llm.text_arrays import Ragged, utf8_bytes
 from tests.llm.texts import ODD_ROWS, table, with_columns
 
 VOCABULARY = Vocabulary.load(Path(os.environ["TOKENIZER_DIR"]) / RANK_FILE)
-ENCODER = TreeEncoder(VOCABULARY)
+ENCODER = TreeCoder(VOCABULARY)
 TIKTOKEN = tiktoken.Encoding("test", pat_str=SPLIT_PATTERN, mergeable_ranks=VOCABULARY.ranks, special_tokens={})
 
 
@@ -48,7 +48,7 @@ def test_joining_is_associative_and_gives_the_encoding_of_the_whole(a, b, c):
 def test_odd_rows_survive_the_round_trip(spark):
     documents = with_columns(table(spark, ODD_ROWS), "token_ids", "decoded", "ranks")
     rows = decode(encode(documents, VOCABULARY), VOCABULARY).collect()
-    assert len(rows) == len(ODD_ROWS)
+    assert len(rows) == len(ODD_ROWS) and rows == encode_and_decode(documents, VOCABULARY).collect()
     for row in rows:
         text = row.text or ""
         assert (row.token_ids, row.decoded, row.ranks) == (TIKTOKEN.encode_ordinary(text), text.encode(), "mine")
