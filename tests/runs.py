@@ -55,7 +55,7 @@ def files_in(folder: Path) -> dict[Path, int]:
 
 
 def plan_of(rows: DataFrame) -> str:
-    return rows._jdf.queryExecution().executedPlan().toString()
+    return rows.sparkSession._jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), "formatted")
 
 
 def watch_actions(patch: pytest.MonkeyPatch, frame_type: type[DataFrame]) -> None:
