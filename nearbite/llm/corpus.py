@@ -73,6 +73,15 @@ def over_texts(kernel: Callable[[pa.Array], pa.Array], result_type: str, name: s
     return apply(valid_text(name))
 
 
+def bounded_sample(rows: DataFrame, draw: Column, limit: int) -> DataFrame:
+    """At most ``limit`` rows, and all if there are no more, chosen by the hash ``draw``.
+
+    A limit alone would gather that many rows from every partition, so the rows are thinned out first.
+    """
+    n_rows = max(1, rows.count())
+    return rows.where(F.pmod(draw, F.lit(n_rows)) < 2 * limit).orderBy(draw).limit(limit)
+
+
 def share(spark: SparkSession, value: object) -> Broadcast[bytes]:
     """Broadcast an object of bounded size, pickled with its class so that executors need no copy of the package."""
     return spark.sparkContext.broadcast(cloudpickle.dumps(value))

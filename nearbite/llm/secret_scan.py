@@ -12,7 +12,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from nearbite.llm.corpus import over_texts, valid_text
+from nearbite.llm.corpus import bounded_sample, over_texts, row_key, valid_text
 from nearbite.llm.crf import BEGIN, INSIDE, OUTSIDE, Crf, fit_crf
 from nearbite.llm.secret_examples import Example, planted_examples
 from nearbite.llm.secret_tokens import N_FEATURES, Tokens
@@ -50,11 +50,12 @@ def train_secret_tagger(
     One short passage is taken from each of at most ``max_passages`` texts, chosen by a hash. Each is an example as the
     patterns label it, and those without a secret also get made-up secrets and look-alikes planted in them.
     """
-    texts = documents.select(valid_text().alias("text")).withColumn("draw", F.xxhash64("text"))
+    texts = documents.select(row_key().alias("draw"), valid_text().alias("text"))
     start = f"int(1 + pmod(draw, greatest(1, length(text) - {_PASSAGE_CHARS})))"
     drawn = texts.selectExpr("draw", f"substring(text, {start}, {_PASSAGE_CHARS}) AS passage")
+    drawn = bounded_sample(drawn, F.col("draw"), max_passages)
     # The first and last word may be cut, and a part of a secret would be labelled as none.
-    passages = [" ".join(row.passage.split(" ")[1:-1]) for row in drawn.orderBy("draw").limit(max_passages).collect()]
+    passages = [" ".join(row.passage.split(" ")[1:-1]) for row in drawn.collect()]
     matches = pattern_spans(pa.array(passages, pa.string()))
     found = [Example(text, [(start, end) for _, start, end in spans]) for text, spans in zip(passages, matches)]
     clean = [example.text for example in found if not example.spans]
