@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from nearbite.arrow import changes, from_matrix, to_matrix
 from nearbite.llm import text_arrays as arrays
 from nearbite.llm.boosted_trees import BoostedTrees, BoostingSettings, fit_trees
-from nearbite.llm.corpus import over_texts
+from nearbite.llm.corpus import bounded_sample, over_texts
 from nearbite.llm.text_arrays import Ragged
 
 MAX_TRAINING_ROWS = 50_000
@@ -34,7 +34,7 @@ def train_quality_model(
     """
     draw = F.xxhash64("doc_id")
     known = labels.where("doc_id IS NOT NULL AND quality IS NOT NULL").groupBy("doc_id")
-    chosen = known.agg(F.avg("quality").alias("label")).orderBy(draw, "doc_id").limit(max_training_rows)
+    chosen = bounded_sample(known.agg(F.avg("quality").alias("label")), draw, max_training_rows)
     features = over_texts(lambda texts: from_matrix(_feature_matrix(texts)), "array<double>").alias("features")
     labelled = documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
     examples = labelled.select("doc_id", "label", features).distinct()
