@@ -33,6 +33,16 @@ from nearbite.llm.text_arrays import Ragged, as_binary, ranges, text_slices, utf
 # The pattern that byte-level vocabularies of the GPT-2 family split a text by before merging.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# The letters and numbers that are newer than Unicode 16. tiktoken does not know them, and splits them off as symbols.
+_NEWER_RANGES = """
+    558 58B-58C 88F C5C CDC 208F 209D-209F A7CE-A7CF A7D2 A7D4 A7DD A7E2 A7F1 AB6C-AB6D 107BB-107BF 10940-10959
+    10EC5-10EC7 10ED9-10EEE 11B0A 11DB0-11DDB 11DE0-11DE9 11DF1 1246F 12475-1247F 12550-12686 16EA0-16EB8 16EBB-16ED3
+    16FF2-16FF6 187F8-187FF 18CD6-18CDA 18D09-18D20 18D80-18DF2 18E00-19191 191A0-191D2 1B123-1B128 1B168 1D6A6
+    1DF1F-1DF24 1DF2B-1DF81 1DF90-1DF96 1DFCD-1DFFF 1E6C0-1E6DE 1E6E0-1E6E2 1E6E4-1E6E5 1E6E7-1E6ED 1E6F0-1E6F4
+    1E6FE-1E6FF 2B73A-2B73F 2B81E 2CEA2-2CEAD 323B0-33479 3D000-3FC3F
+"""
+_NEWER = "[" + regex.sub(r"\s*(\w+)\s*", lambda point: chr(int(point[1], 16)), _NEWER_RANGES) + "]"
+
 # A leaf of the tree has at most this many bytes when encoding, and this many ids when decoding.
 _LEAF_BYTES = 6
 _LEAF_IDS = 512
@@ -218,12 +228,18 @@ class TreeCoder:
 
     def _encode_words(self, words: Ragged) -> Ragged:
         strings = as_binary(words.values, words.lengths).cast(pa.large_string()).to_numpy(zero_copy_only=False)
-        split, matches, bounds = regex.compile(self._pattern).findall, [], [0]
+        split, matches, bounds = self._pattern_for(words).findall, [], [0]
         for word in strings:
             matches += split(word)
             bounds.append(len(matches))
         return _once_each(self._encode_matches, utf8_bytes(pa.array(matches, pa.large_string()))).grouped(bounds)
 
+    def _pattern_for(self, words: Ragged) -> regex.Pattern:
+        """The split pattern as Unicode 16 reads it. Spelling that out is slower, and matters for few slices."""
+        if not pc.match_substring_regex(as_binary(words.values, [len(words.values)]).cast("string"), _NEWER)[0].as_py():
+            return regex.compile(self._pattern)
+        return regex.compile(regex.sub(r"\\p\{[LN]\w?\}", rf"[\g<0>--{_NEWER}]", self._pattern), regex.VERSION1)
+
     def _encode_matches(self, matches: Ragged) -> Ragged:
         # A match that is a token as a whole becomes that token, whether or not merges lead to it.
         ids = pc.index_in(as_binary(matches.values, matches.lengths), self._tokens).fill_null(-1).to_numpy()

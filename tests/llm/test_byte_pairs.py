@@ -31,6 +31,13 @@ def test_any_text_is_encoded_like_tiktoken(texts):
     assert_encoded_like_tiktoken(texts)
 
 
+def test_every_code_point_is_split_like_tiktoken():
+    # The apostrophe joins a symbol before it, but starts a match of its own after a letter or a number.
+    points = [*range(0xD800), *range(0xE000, 0x40000)]
+    for start in range(0, len(points), 1024):
+        assert_encoded_like_tiktoken([" ".join(f"{chr(point)}'s" for point in points[start : start + 1024])])
+
+
 def test_long_matches_whose_halves_disagree_far_from_their_boundary():
     assert_encoded_like_tiktoken(["a" * 20_001, "ab" * 3_333 + "a", " " * 999 + "x", "1" * 777, "<|endoftext|>"])
 
