@@ -116,9 +116,15 @@ def word_spans(kinds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def word_hashes(texts: pa.Array) -> Ragged:
-    """A 64-bit hash for each word of each text. A word is a run of letters and digits, whatever their case."""
+    """A 64-bit hash for each word of each text. A word is a run of letters and digits, whatever their case.
+
+    Chinese and Japanese are written without spaces, so each kana and each common ideograph is a word of its own.
+    """
     text = utf8_bytes(pc.utf8_lower(texts), b"\n")
-    starts, ends = word_spans(byte_kinds(text.values))
+    kinds = byte_kinds(text.values)
+    starts, ends = word_spans(kinds)
+    if len(cuts := _cuts_within_words(text.values, kinds)):
+        starts, ends = np.sort(np.append(starts, cuts)), np.sort(np.append(ends, cuts))
     return Ragged(span_hashes(text.values, starts, ends), np.searchsorted(starts, text.offsets))
 
 
@@ -144,6 +150,14 @@ def mix(values: np.ndarray) -> np.ndarray:
     return mixed
 
 
+def _cuts_within_words(data: np.ndarray, kinds: np.ndarray) -> np.ndarray:
+    """The places within runs of letters that lie next to one of U+3000 to U+9FFF, whose first byte is E3 to E9."""
+    signs = np.flatnonzero(data >= 0xE3)
+    signs = signs[data[signs] <= 0xE9]
+    places = np.union1d(signs, signs + 3)
+    return places[(kinds[places - 1] <= DIGIT) & (kinds[places] <= DIGIT)]
+
+
 def _powers(count: int, width: int = 1024) -> np.ndarray:
     low = np.uint64(ODD_MULTIPLIER) ** np.arange(width + 1, dtype=np.uint64)
     high = low[width] ** np.arange(count // width + 1, dtype=np.uint64)

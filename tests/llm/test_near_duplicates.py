@@ -11,7 +11,7 @@ from nearbite.arrow import offsets_of
 from nearbite.llm.bag_minhash import shingle_bags, signatures
 from nearbite.llm.near_duplicates import Similarity, drop_near_duplicates, near_duplicate_classes, weighted_jaccard
 from nearbite.llm.text_arrays import Ragged, mix
-from tests.llm.texts import ODD_ROWS, Rows, edited, prose, table, with_columns, words_of
+from tests.llm.texts import ODD_ROWS, Rows, edited, ideographs, prose, table, with_columns, words_of
 
 
 def bag_of(text: str | None) -> Counter:
@@ -52,6 +52,14 @@ def test_signatures_and_overlaps_do_not_depend_on_the_other_texts():
     assert weighted_jaccard(pa.array(texts)).tolist() == [[jaccard(bag_of(a), bag_of(b)) for a in texts] for b in texts]
 
 
+def test_texts_without_spaces_are_compared_by_their_characters():
+    text = ideographs(1, 200)
+    texts = [text, f"{text[:100]}x1の。한국{text[101:]}😀", ideographs(2, 200), "字"]
+    similarities = weighted_jaccard(pa.array(texts))
+    assert similarities.tolist() == [[jaccard(bag_of(a), bag_of(b)) for a in texts] for b in texts]
+    assert similarities[0, 1] > 0.9 and similarities[0, 2] == 0
+
+
 @pytest.mark.parametrize("similarity", [Similarity(), Similarity(tile_bytes=20_000)], ids=["one tile", "many tiles"])
 def test_classes_equal_those_of_comparing_all_pairs(spark, similarity):
     chain = [prose(1, 200)]

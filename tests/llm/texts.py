@@ -36,8 +36,13 @@ def junk(seed: int, n_words: int) -> str:
     )
 
 
+def ideographs(seed: int, count: int) -> str:
+    """Made-up text without any spaces."""
+    return "".join(chr(0x4E00 + place) for place in random.Random(seed).choices(range(3_000), k=count))
+
+
 def words_of(text: str | None) -> list[str]:
-    return re.findall(r"[^\W_]+", (text or "").lower())
+    return re.findall(r"[^\W_]+", re.sub("[\u3000-\u9fff]", r" \g<0> ", (text or "").lower()))
 
 
 def edited(text: str, n_edits: int, seed: int) -> str:
