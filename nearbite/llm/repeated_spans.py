@@ -33,11 +33,13 @@ from nearbite.llm.corpus import row_key, shuffle_partitions
 from nearbite.llm.suffix_order import longest_previous_factors, sort_suffixes
 from nearbite.llm.text_arrays import Ragged, ranges
 
-BLOCK_BYTES = 6 << 20
+MIN_BLOCK_BYTES = 6 << 20
 FREQUENT_ANCHOR = 10_000
 
 _SINGLE, _REPEATED, _FREQUENT = range(3)
 _MAX_SEGMENT_SUFFIXES = 64
+# A message about less text than this is mostly overhead.
+_TEXT_PER_MESSAGE = 625
 # Suffixes are hashed and sorted in parts that fit the CPU's caches.
 _SUFFIXES_AT_ONCE = 1 << 15
 _MESSAGE = "block int, bucket int, round int, fields array<binary>"
@@ -45,7 +47,7 @@ _RESULT = "doc_id bigint, n_bytes bigint, removed array<struct<start: bigint, en
 
 
 def remove_repeated_spans(
-    documents: DataFrame, *, min_length: int = 50, block_bytes: int = BLOCK_BYTES, frequent: int = FREQUENT_ANCHOR
+    documents: DataFrame, *, min_length: int = 50, block_bytes: int | None = None, frequent: int = FREQUENT_ANCHOR
 ) -> DataFrame:
     """For each row: ``doc_id``, ``n_bytes``, the maximal ``removed`` runs (end exclusive) and the ``kept`` bytes.
 
@@ -54,13 +56,13 @@ def remove_repeated_spans(
     take nothing from each other, and rows without one neither lose nor take anything. Other columns are not returned.
 
     ``block_bytes`` and ``frequent``, the count from which an anchor is very frequent, never alter the result.
-    A task needs about twenty times ``block_bytes`` of memory. Messages stay well filled as long as it is at least 25
-    times the root of the corpus's size in bytes: the default suits up to 60 GB of text, and 250 MB suits 100 TB.
+    A task needs about twenty times ``block_bytes`` of memory; the default is :func:`suitable_block_bytes`.
     """
     if min_length < 1:
         raise ValueError("min_length must be positive")
     texts = documents.select(F.col("doc_id").cast("bigint"), F.col("text").cast("binary"))
     n_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    block_bytes = block_bytes or suitable_block_bytes(n_bytes)
     n_blocks = max(math.ceil(n_bytes / block_bytes), shuffle_partitions(documents.sparkSession))
     blocks = texts.withColumn("block", F.pmod(row_key(), F.lit(n_blocks)).cast("int")).groupBy("block")
 
@@ -80,6 +82,11 @@ def remove_repeated_spans(
     return blocks.cogroup(counted.union(matched).groupBy("block")).applyInArrow(cut, _RESULT)
 
 
+def suitable_block_bytes(corpus_bytes: int) -> int:
+    """The smallest blocks that still fill a message to every bucket: 6 MB up to 60 GB of text, and 250 MB at 100 TB."""
+    return max(MIN_BLOCK_BYTES, math.isqrt(corpus_bytes * _TEXT_PER_MESSAGE))
+
+
 @dataclass(frozen=True)
 class _Segments:
     """Runs of ``counts`` consecutive suffixes from ``starts`` in a block's bytes, and the hash that routes each run."""

@@ -9,7 +9,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from nearbite.llm.repeated_spans import remove_repeated_spans
+from nearbite.llm.repeated_spans import remove_repeated_spans, suitable_block_bytes
 from nearbite.llm.suffix_order import longest_previous_factors, sort_suffixes
 from tests.llm.texts import ODD_ROWS, Rows, edited, in_order, prose, table, with_columns
 
@@ -75,3 +75,9 @@ def test_matches_overlap_and_never_cross_documents(spark, length):
 @pytest.mark.parametrize("rows", [[], [(1, None), (2, "short")]], ids=["no rows", "no suffixes"])
 def test_tables_without_anything_to_match(spark, rows):
     assert found(spark, rows) == by_brute_force(rows, 50)
+
+
+@pytest.mark.parametrize("corpus_bytes", [10**9, 10**12, 10**14])
+def test_messages_never_grow_faster_than_the_corpus(corpus_bytes):
+    block_bytes = suitable_block_bytes(corpus_bytes)
+    assert (corpus_bytes / block_bytes) ** 2 < corpus_bytes / 600 and block_bytes <= 250_000_000
