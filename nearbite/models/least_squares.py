@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from nearbite.arrow import from_matrix, starts_group, to_matrix
+from nearbite.arrow import from_matrix, offsets_of, starts_group, to_matrix
 from nearbite.models.settings import AlsSettings
 
 # Keys, each with one row of sums: the upper triangle of the Gram matrix, the right-hand side and the number of ratings.
@@ -44,8 +44,7 @@ def inverse_systems(observations: DataFrame, key: str, settings: AlsSettings) ->
     """For each ``key``, the ``inverse`` of the matrix of its equations in :func:`solve_vectors`, row by row."""
 
     def invert(sums: np.ndarray) -> dict:
-        _, systems = _systems(sums, settings, 0.0)
-        return {"inverse": from_matrix(np.linalg.inv(systems).reshape(len(sums), -1))}
+        return {"inverse": from_matrix(np.linalg.inv(_systems(sums, settings, 0.0)).reshape(len(sums), -1))}
 
     return _by_key(observations, key, settings, True, invert, "inverse array<double>")
 
@@ -87,7 +86,12 @@ def _terms(observations: pa.RecordBatch, settings: AlsSettings) -> np.ndarray:
     if settings.implicit:
         confidence, counts = settings.alpha * np.abs(stars), stars > 0
         weighted, target = confidence * vectors, counts * (1 + confidence)
-    return np.vstack([*(weighted[row] * vectors[row:] for row in range(settings.rank)), target * vectors, counts])
+    starts = offsets_of(np.arange(settings.rank, 0, -1))
+    terms = np.empty((starts[-1] + settings.rank + 1, len(stars)))
+    for row in range(settings.rank):
+        np.multiply(weighted[row], vectors[row:], out=terms[starts[row] : starts[row + 1]])
+    terms[starts[-1] : -1], terms[-1] = target * vectors, counts
+    return terms
 
 
 def _sum_by_key(batches: Iterable[pa.RecordBatch], key: str, terms: Callable[[pa.RecordBatch], np.ndarray]) -> _Sums:
@@ -107,24 +111,28 @@ def _sum_by_key(batches: Iterable[pa.RecordBatch], key: str, terms: Callable[[pa
         yield open_key, open_sums
 
 
-def _systems(sums: np.ndarray, settings: AlsSettings, background: np.ndarray | float) -> tuple[np.ndarray, np.ndarray]:
-    """Each key's Gram matrix, and the matrix of its equations."""
+def _systems(sums: np.ndarray, settings: AlsSettings, background: np.ndarray | float) -> np.ndarray:
+    """The matrix of each key's equations."""
     rank = settings.rank
     rows, columns = np.triu_indices(rank)
     places = np.empty((rank, rank), int)
     places[rows, columns] = places[columns, rows] = np.arange(len(rows))
-    grams = sums[:, places]
-    return grams, grams + background + settings.reg_param * sums[:, -1, None, None] * np.eye(rank)
+    systems = sums[:, places]
+    systems += background
+    systems[:, range(rank), range(rank)] += settings.reg_param * sums[:, -1:]
+    return systems
 
 
 def _solve(sums: np.ndarray, settings: AlsSettings, background: np.ndarray | float) -> dict:
-    grams, systems = _systems(sums, settings, background)
-    targets, counts = sums[:, -settings.rank - 1 : -1, None], sums[:, -1]
-    vectors = (_solve_nonnegative if settings.nonnegative else np.linalg.solve)(systems, targets)
+    targets, counts = sums[:, -settings.rank - 1 : -1], sums[:, -1]
+    solve = _solve_nonnegative if settings.nonnegative else np.linalg.solve
+    vectors = solve(_systems(sums, settings, background), targets[:, :, None])[:, :, 0]
+    # Wherever a vector is not zero, its Gram matrix takes it to the target less this restraint.
+    restraint = np.dot(vectors, background) + settings.reg_param * counts[:, None] * vectors
     return {
-        "features": from_matrix(vectors[:, :, 0]),
+        "features": from_matrix(vectors),
         "n_ratings": counts.astype(np.int64),
-        "explained": (vectors * (2 * targets - grams @ vectors)).sum(axis=(1, 2)),
+        "explained": (vectors * (targets + restraint)).sum(axis=1),
     }
 
 
