@@ -141,10 +141,13 @@ def discard(*tables: DataFrame | None) -> None:
             folder.remove()
 
 
-def spread_out(rows: DataFrame) -> DataFrame:
-    """Share out the rows of a scan before costly work on each, unless it has enough files to keep all cores busy."""
+def spread_out(rows: DataFrame, by: str | None = None) -> DataFrame:
+    """Share out the rows of a scan before costly work on each, unless it has enough files to keep all cores busy.
+
+    They are dealt ``by`` a column with many values, which is the first unless another is named.
+    """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows if len(rows.inputFiles()) >= cores else rows.repartition(cores, rows.columns[0])
+    return rows if len(rows.inputFiles()) >= cores else rows.repartition(cores, by or rows.columns[0])
 
 
 def concurrently(spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
