@@ -33,18 +33,19 @@ def read_corpus_table(spark: SparkSession, data: Data, name: str) -> DataFrame:
 
 def read_texts(spark: SparkSession, data: Data, name: str = "documents") -> DataFrame:
     """:func:`read_corpus_table`, made :func:`ready_for_python`."""
-    return ready_for_python(read_corpus_table(spark, data, name))
+    texts = read_corpus_table(spark, data, name)
+    return ready_for_python(texts, texts.columns[0])
 
 
-def ready_for_python(texts: DataFrame) -> DataFrame:
-    """Spread a table over all cores even if it is a single file, and bound the batches that Python is sent.
+def ready_for_python(texts: DataFrame, key: str = "doc_id") -> DataFrame:
+    """Spread a table over all cores by ``key`` even if it is a single file, and bound the batches that Python is sent.
 
     Spark's own bound suits narrow rows. With texts it costs each task some hundred MB outside the heap, so a lower one
     is set for the session, unless its owner has chosen one.
     """
     if texts.sparkSession.conf.get(_BATCH_SETTING, None) is None:
         texts.sparkSession.conf.set(_BATCH_SETTING, _BATCH_BYTES)
-    return spread_out(texts)
+    return spread_out(texts, key)
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
