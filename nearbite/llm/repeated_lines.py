@@ -69,8 +69,11 @@ def with_kept_lines(documents: DataFrame, bitmaps: DataFrame, name: str = "kept"
 
     A null or empty text is one empty line. A document that loses all its lines stays, with an empty text.
     """
-    key, keep, lines, kept = (unused_name(documents, stem) for stem in ("row_key", "keep", "lines", "kept_lines"))
-    bitmaps = bitmaps.select(F.col("row_key").alias(key), F.col("keep").alias(keep))
+    stems = ("owner", "row_key", "keep", "lines", "kept_lines")
+    owner, key, keep, lines, kept = (unused_name(documents, stem) for stem in stems)
+    bitmaps = bitmaps.select("doc_id", "row_key", "keep").toDF(owner, key, keep)
+    # Among billions of documents some share a hash, so it only tells apart the rows of one id.
+    is_own = (F.col("doc_id") == F.col(owner)) & (row_key() == F.col(key))
 
     def stays(_: Column, position: Column) -> Column:
         bits = F.try_element_at(keep, (position / _WORD_BITS).cast("int"))
@@ -82,11 +85,11 @@ def with_kept_lines(documents: DataFrame, bitmaps: DataFrame, name: str = "kept"
         (F.size(lines) - F.size(kept)).cast("bigint").alias("n_dropped"),
     )
     return (
-        documents.join(bitmaps, row_key() == F.col(key), "left")
+        documents.join(bitmaps, is_own, "left")
         .withColumn(lines, _lines())
         .withColumn(kept, F.filter(lines, stays))
         .withColumn(name, result)
-        .drop(key, keep, lines, kept)
+        .drop(owner, key, keep, lines, kept)
     )
 
 

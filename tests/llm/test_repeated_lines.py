@@ -51,6 +51,14 @@ def test_bitmaps_hold_only_the_words_with_a_dropped_line(spark):
     assert sorted(counts.collect()) == [(1, 131, 1), (2, 1, 1), (3, 1, 0), (4, 1, 0)]
 
 
+def test_the_bitmap_of_another_document_with_the_same_hash_is_not_applied(spark):
+    documents = table(spark, [(1, f"{NOTICE}\nmine"), (2, NOTICE), (3, NOTICE)])
+    bitmaps = keep_bitmaps(documents)
+    colliding = bitmaps.selectExpr("doc_id + 100", "row_key", "map(0, 0L)")
+    cut = with_kept_lines(documents, bitmaps.union(colliding)).select("doc_id", "kept.text")
+    assert sorted(cut.collect()) == [(1, "mine"), (2, ""), (3, NOTICE)]
+
+
 def test_lines_that_are_split_over_ranges_are_judged_as_a_whole(spark):
     chorus = "\n".join(["sung by just two documents"] * 3_000)
     rows = [(n, f"{prose(n, 9)}\n{NOTICE}\n{NOTICE}") for n in range(4_000)]
