@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from nearbite.arrow import as_lists, changes, offsets_of
 from nearbite.llm import text_arrays as arrays
 from nearbite.llm.bag_minhash import shingle_bags, signatures
-from nearbite.llm.corpus import filter_by_keys, over_texts, valid_text
+from nearbite.llm.corpus import filter_by_keys, over_texts, shuffle_partitions, valid_text
 from nearbite.llm.text_arrays import Ragged
 from nearbite.operators.graph import component_labels, component_roots
 from nearbite.operators.joins import skew_join
@@ -72,9 +72,8 @@ def _linked_classes(documents: DataFrame, similarity: Similarity) -> DataFrame:
     bands = over_texts(lambda part: _band_hashes(part, similarity), "array<bigint>")
     sketches = materialize(texts.select("doc_id", F.unhex(F.sha2("text", 256)).alias("digest"), bands.alias("bands")))
     # Equal texts have equal bands, so any copy's will do.
-    originals = sketches.groupBy("digest").agg(F.min("doc_id").alias("original"), F.first("bands").alias("bands"))
-    originals = materialize(originals)
-    copies = skew_join(sketches.drop("bands"), originals, "digest").select("doc_id", "original")
+    summaries = map(F.expr, ("min(doc_id) AS original", "count(*) AS n_copies", "first(bands) AS bands"))
+    originals = materialize(sketches.groupBy("digest").agg(*summaries))
 
     members = materialize(_neighbourhoods(originals))
     candidates = filter_by_keys(texts, F.col("doc_id"), members.select("doc_id"), "left_semi").distinct()
@@ -84,7 +83,7 @@ def _linked_classes(documents: DataFrame, similarity: Similarity) -> DataFrame:
     members, measured = materialize_measured(skew_join(members, sizes, "leader"), most_tiles=F.max("n_tiles"))
     tile = "explode(if(doc_id = leader, sequence(0, n_tiles - 1), array(pmod(xxhash64(doc_id), n_tiles)))) AS tile"
     links = _similar_within_tiles(members.selectExpr("doc_id", "leader", tile), candidates, similarity)
-    classes = _classes(links.union(copies.where("doc_id != original")))
+    classes = _classes(links.union(_later_copies(sketches, originals)))
 
     if (measured["most_tiles"] or 0) > 1:
         unsettled = _unsettled(members.where("n_tiles > 1"), candidates, classes, similarity)
@@ -94,6 +93,17 @@ def _linked_classes(documents: DataFrame, similarity: Similarity) -> DataFrame:
     return classes
 
 
+def _later_copies(sketches: DataFrame, originals: DataFrame) -> DataFrame:
+    """The ``doc_id`` of each exact copy, with its ``original``.
+
+    The copies of a text are salted over all partitions, and its original is sent once to each salt that has any.
+    """
+    salt = f"int(pmod(xxhash64(doc_id), {shuffle_partitions(sketches.sparkSession)})) AS salt"
+    salted = sketches.selectExpr("doc_id", "digest", salt)
+    offers = salted.select("digest", "salt").distinct().join(originals.where("n_copies > 1"), "digest")
+    return salted.join(offers, ["digest", "salt"]).select("doc_id", "original").where("doc_id != original")
+
+
 def _neighbourhoods(originals: DataFrame) -> DataFrame:
     """Distinct pairs of ``leader`` and ``doc_id``, where a leader is also a member of its own neighbourhood."""
     entries = originals.selectExpr("original AS doc_id", "explode(bands) AS bucket")

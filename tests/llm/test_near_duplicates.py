@@ -12,6 +12,7 @@ from nearbite.llm.bag_minhash import shingle_bags, signatures
 from nearbite.llm.near_duplicates import Similarity, drop_near_duplicates, near_duplicate_classes, weighted_jaccard
 from nearbite.llm.text_arrays import Ragged, mix
 from tests.llm.texts import ODD_ROWS, Rows, edited, ideographs, prose, table, with_columns, words_of
+from tests.runs import settings
 
 
 def bag_of(text: str | None) -> Counter:
@@ -81,6 +82,14 @@ def test_classes_equal_those_of_comparing_all_pairs(spark, similarity):
     assert sorted(found) == sorted(by_brute_force(rows).items())
 
 
+def test_thousands_of_exact_copies_form_one_class_with_their_near_copy(spark):
+    text = prose(1, 99)
+    rows = [(n, text if n % 3 else prose(n + 10, 12)) for n in range(6_000)] + [(-1, edited(text, 1, 0))]
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        found = near_duplicate_classes(table(spark, rows)).collect()
+    assert sorted(found) == [(n, -1 if n % 3 else n) for n in range(-1, 6_000)]
+
+
 def test_one_document_of_each_class_stays(spark):
     rows = [(3, prose(1, 99)), (2, edited(prose(1, 99), 1, 0)), (4, None), (5, ""), (None, ""), *[(6, "Own.")] * 2]
     kept = drop_near_duplicates(with_columns(table(spark, rows), "key", "class_id")).collect()
