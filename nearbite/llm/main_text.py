@@ -43,27 +43,33 @@ def main_text(html: str) -> str:
         node.children = [child for child in node.children if not child.is_furniture]
     density_sum = {node: sum(map(density.get, node.children)) for node in _descend(body)}
 
-    containers = _containers(body)
+    containers = _containers(_titled_article(body) or body)
     best = max(containers, key=density_sum.get)
     threshold = min(map(density.get, _path_to_body(best)))
     around_best = set(_path_to_body(best.parent))
+    # A text does not go on beyond the main part that it lies in, nor in a list of separate articles.
+    in_reach = set(_descend(next((node for node in _path_to_body(best) if node.tag == "main"), body)))
     parts = {
         part
         for node, part in containers.items()
         if node is best
         or node not in around_best
-        and len(node.children) > 1
+        and node in in_reach
+        and sum(child.tag != "article" for child in node.children) > 1
         and density[node] >= threshold
         and density_sum[node] >= _FURTHER_PART_SHARE * density_sum[best]
     }
+    # A main part with a title stays even if something beside it, such as a long comment, has the larger sum.
+    main_parts = {node for node in containers if node.tag == "main" and node.holds_title} - around_best
+    around_main = {node for part in main_parts for node in _path_to_body(part)}
 
     def is_wanted(node: Node) -> bool:
         if not node.tag or node.tag == "p" or node.tag in HEADINGS or density[node] >= threshold:
             return True
         is_beside_article = best is body and node.parent is body and node.tag not in TEXT_PARTS
-        return not is_beside_article and node.link_chars <= _MENU_LINK_SHARE * node.chars
+        return node in around_main or not is_beside_article and node.link_chars <= _MENU_LINK_SHARE * node.chars
 
-    kept = _with_headings(parts)
+    kept = _with_headings(parts | main_parts)
     blocks = []
     for node in _descend(body, is_wanted):
         if node.parent in kept:
@@ -77,27 +83,38 @@ def composite_density(node: Node, body: Node) -> float:
     if not node.chars:
         return 0.0
     tags = max(1, node.tags)
+    if not body.link_chars:
+        # The logarithm would have the base 1, and near that base a few words weigh as much as a long paragraph.
+        return node.chars / tags
     plain_share = node.chars / max(1, node.link_chars) * tags / max(1, node.link_tags)
     link_weight = node.chars * node.link_chars / max(1, node.chars - node.link_chars)
-    base = math.log(link_weight + node.chars * max(1, body.link_chars) / body.chars + math.e)
+    base = math.log(link_weight + node.chars * body.link_chars / body.chars + math.e)
     return node.chars / tags * math.log(plain_share) / math.log(base)
 
 
-def _containers(body: Node) -> dict[Node, Node]:
-    """The nodes that may be the article, each with the subtree to take if it is.
+def _titled_article(body: Node) -> Node | None:
+    """The ``<article>`` with the page's title: it holds every ``<h1>``, and they are not just a teaser's links."""
+    article_of = _articles(body)
+    titles = [node for node in _descend(body) if node.tag == "h1"]
+    holders = {article_of.get(title) for title in titles}
+    is_teaser = all(title.link_chars > _MENU_LINK_SHARE * title.chars for title in titles)
+    return holders.pop() if len(holders) == 1 and not is_teaser else None
 
-    Where the page marks an article with a title, or else any articles or its main part, only nodes within those
-    compete. An article is taken whole.
-    """
-    for mark, needs_title in (("article", True), ("article", False), ("main", False), ("body", False)):
-        marked_by: dict[Node, Node] = {}
-        for node in _descend(body):
-            if node.parent in marked_by or node.tag == mark and (node.holds_title or not needs_title):
-                marked_by[node] = marked_by.get(node.parent, node)
-        if marked_by:
-            break
-    containers = (node for node in marked_by if node.tag and node.tag not in TEXT_PARTS)
-    return {node: marked_by[node] if mark == "article" else _whole(node) for node in containers}
+
+def _containers(root: Node) -> dict[Node, Node]:
+    """The nodes that may be the article, each with the subtree to take if it is. An ``<article>`` is taken whole."""
+    article_of = _articles(root)
+    containers = (node for node in _descend(root) if node.tag and node.tag not in TEXT_PARTS)
+    return {node: article_of.get(node) or _whole(node) for node in containers}
+
+
+def _articles(root: Node) -> dict[Node, Node]:
+    """For each node that is or lies in an ``<article>``, the outermost such element."""
+    article_of: dict[Node, Node] = {}
+    for node in _descend(root):
+        if node.parent in article_of or node.tag == "article":
+            article_of[node] = article_of.get(node.parent, node)
+    return article_of
 
 
 def _whole(node: Node) -> Node:

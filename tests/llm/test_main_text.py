@@ -16,6 +16,7 @@ BODY = "".join(PARAGRAPHS)
 LINKS = "<ul>" + "".join(f'<li><a href="/{n}">Section {n}</a></li>' for n in range(8)) + "</ul>"
 CHATTER = "".join(f'<div><a href="/u">Reader</a><p>{prose(n, 12)}</p><a href="#">Answer</a></div>' for n in range(3))
 LONG = f"<p>{prose(9, 400)}</p>"
+LONG_TEXT = " ".join(prose(9, 400).split())
 FRAGMENTS = "<p> </p> <div> </div> <a> <td> <li> <article> <svg> <![ <!-- --> < > & &# x é".split()
 
 LAYOUTS = {
@@ -30,6 +31,8 @@ LAYOUTS = {
     "wrapped": f'<form><div class="sidebar-left"><main><header>{TITLE}</header>{BODY}</main><div>{LINKS}</div></form>',
     "misnamed": f'<div class="sidebar-wrap"><div>{TITLE}{BODY}</div><div class="sidebar">{prose(8, 30)}</div></div>',
     "discussed": f"<main><article>{TITLE}{BODY}</article><section><article>{LONG}{LONG}</article></section></main>",
+    "commented": f"<nav>{LINKS}</nav><div>{TITLE}{BODY}</div><div>{f'<article><p>{prose(7, 12)}</p></article>' * 4}",
+    "followed": f"<main>{TITLE}{BODY}</main><div><p>{prose(7, 25)}</p><p>{prose(8, 25)}</p></div>",
     "scripts": f'<title>T</title><div>{TITLE}<script>s = "</p><p>x"</script><!-- <p>y --><p hidden>z</p>{BODY}</div>',
     "divisions": f"<div>{LINKS}</div><div>{''.join(f'<div>{block}</div>' for block in BLOCKS)}</div>",
     "unclosed": f"<nav>{LINKS}</nav><article>{TITLE}{''.join(f'<p><b>{block}<br>' for block in BLOCKS[1:])}<div cla",
@@ -48,7 +51,31 @@ def test_references_white_space_and_inline_markup():
 
 def test_a_tiny_or_empty_article_is_not_replaced_by_its_surroundings():
     for text in ("Hi.", ""):
-        assert main_text(f"<div>{LONG}</div><article><p>{text}</p></article>") == text
+        assert main_text(f"<div>{LONG}</div><article>{TITLE}<p>{text}</p></article>") == f"The title\n\n{text}".strip()
+        assert main_text(f"<div>{LONG}</div><article><h1>{text}</h1></article>") == text
+
+
+def test_a_tiny_or_empty_article_without_the_title_does_not_replace_the_story():
+    for text in ("Hi.", ""):
+        assert main_text(f"<div>{LONG}</div><article><p>{text}</p></article>") == LONG_TEXT
+
+
+@pytest.mark.parametrize("tag", ["main", "div"])
+@pytest.mark.parametrize("heading", ["", '<h2><a href="/next">Read this next</a></h2>', "<h1>Read this next</h1>"])
+@pytest.mark.parametrize("count", [1, 30])
+def test_a_story_is_found_beside_teasers_marked_as_articles(tag, heading, count):
+    story = f"<{tag}>{TITLE}{LONG}</{tag}>"
+    teasers = "<section>" + f"<article>{heading}<p>Nice post</p></article>" * count + "</section>"
+    assert main_text(story + teasers) == main_text(teasers + story) == f"The title\n\n{LONG_TEXT}"
+
+
+def test_a_heading_that_links_elsewhere_is_not_the_title():
+    assert main_text(f'<div>{LONG}</div><article><h1><a href="/next">Next</a></h1><p>Hi.</p></article>') == LONG_TEXT
+
+
+def test_a_main_part_with_the_title_is_not_lost_to_a_longer_comment():
+    page = f"<main>{TITLE}{BODY}</main><section><article>{LONG}{LONG}</article></section>"
+    assert main_text(page).startswith("\n\n".join(BLOCKS))
 
 
 def test_links_lower_the_density():
