@@ -3,11 +3,19 @@
 _TEXTS = "(SELECT doc_id, coalesce(text, '') AS text FROM documents)"
 _WORDS = r"regexp_extract_all(lower(text), '[\pL\pM\pN]+')"
 _CASES = "'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'"
+_NO_WORD = r"[^\pL\pM\pN]"
+_SENTENCE_BREAK = r'[\n.?!:;"“”。？！：；]'
 
 VERBATIM_CONTAMINATION = f"""
-WITH texts AS (SELECT doc_id, ' ' || array_to_string({_WORDS}, ' ') || ' ' AS words FROM {_TEXTS}),
-items AS (SELECT ' ' || array_to_string({_WORDS}, ' ') || ' ' AS item FROM benchmark WHERE len({_WORDS}) >= 8)
-SELECT doc_id, EXISTS (FROM items WHERE contains(words, item)) AS contaminated FROM texts"""
+WITH texts AS (SELECT doc_id, text, ' ' || array_to_string({_WORDS}, ' ') || ' ' AS words FROM {_TEXTS}),
+items AS (SELECT ' ' || array_to_string({_WORDS}, ' ') || ' ' AS item FROM benchmark WHERE len({_WORDS}) >= 5),
+sentences AS (
+    SELECT '(^|{_SENTENCE_BREAK}){_NO_WORD}*' || array_to_string({_WORDS}, '{_NO_WORD}+')
+        || '{_NO_WORD}*($|{_SENTENCE_BREAK})' AS sentence
+    FROM benchmark WHERE len({_WORDS}) BETWEEN 1 AND 4)
+SELECT doc_id, EXISTS (FROM items WHERE contains(words, item))
+    OR EXISTS (FROM sentences WHERE regexp_matches(lower(text), sentence)) AS contaminated
+FROM texts"""
 
 URL_RULE_MATCHES = f"""
 WITH rules(rule_host, rule_path) AS (
