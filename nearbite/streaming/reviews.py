@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nearbite.models.factor_model import FactorModel
-from nearbite.operators.joins import broadcast_limit, key_bytes
+from nearbite.operators.joins import broadcast_limit, key_bytes, skew_join
 from nearbite.operators.ratings import LIKED, LOCAL, ON_THE_SCALE, complete_ratings, local_restaurants, restaurant_ids
 from nearbite.operators.spatial import Circle
 from nearbite.sources.history import History, KeyedTable
@@ -21,9 +21,6 @@ _SCORES = "business_id string, n_ratings bigint, n_liked bigint, mean_stars doub
 _MONTHS = "month_start date, n_scored bigint, n_dropped bigint, squared_error double, rmse double"
 _LEDGER = "file_id bigint, n_sound bigint, n_rejected bigint, stars_sum bigint, last_date date"
 
-# Streams run without adaptive execution, so a hot business is split over this many tasks by hand.
-_SALTS = 16
-
 
 @tidy
 def stream_local_ratings(
@@ -34,11 +31,12 @@ def stream_local_ratings(
     batches = History(out / "batches")
     local = local_restaurants(read_table(spark, data, "businesses"), area).select("business_id").distinct()
     ratings = complete_ratings(arrivals(spark, data, "reviews", pace))
-    ratings = _of_businesses(ratings.select("review_id", "business_id", "user_id", "stars", "date"), local)
+    wanted = _Businesses(local)
+    ratings = wanted.in_stream(ratings.select("review_id", "business_id", "user_id", "stars", "date"))
 
     def store(batch: DataFrame, number: int) -> None:
         with batches.writing(number) as version:
-            version.store(ratings=batch)
+            version.store(ratings=wanted.in_batch(batch))
 
     store_batches(ratings.dropDuplicates(["review_id"]), batches, pace, store)
     return batches.read_all("ratings", _RATINGS)
@@ -51,10 +49,10 @@ def stream_restaurant_scores(
     """Keep every restaurant's rating count, mean stars and latest review date current in the table ``scores``."""
     out = Output(spark, output)
     scores = KeyedTable(out / "scores", ["business_id"])
-    restaurants = restaurant_ids(read_table(spark, data, "businesses"))
+    restaurants = _Businesses(restaurant_ids(read_table(spark, data, "businesses")))
     reviews = arrivals(spark, data, "reviews", pace).where(ON_THE_SCALE)
     totals = (
-        _of_businesses(reviews.select("review_id", "business_id", "stars", "date"), restaurants)
+        restaurants.in_stream(reviews.select("review_id", "business_id", "stars", "date"))
         .dropDuplicates(["review_id"])
         .groupBy("business_id")
         .agg(
@@ -64,7 +62,11 @@ def stream_restaurant_scores(
             F.max("date").alias("last_date"),
         )
     )
-    store_batches(totals, scores.history, pace, scores.upsert, mode="update")
+
+    def store(batch: DataFrame, number: int) -> None:
+        scores.upsert(restaurants.in_batch(batch), number)
+
+    store_batches(totals, scores.history, pace, store, mode="update")
     return scores.read(_SCORES)
 
 
@@ -123,11 +125,21 @@ def stream_review_files(spark: SparkSession, data: Data, *, output: Folder = Non
     return batches.read_all("ledger", _LEDGER)
 
 
-def _of_businesses(reviews: DataFrame, ids: DataFrame) -> DataFrame:
-    """The streamed reviews of the businesses in ``ids``. Filtering first keeps all others out of the stream's state."""
-    ids, measured = materialize_measured(ids, n_bytes=F.zeroifnull(F.sum(key_bytes("business_id"))))
-    if measured["n_bytes"] <= broadcast_limit(ids.sparkSession):
-        return reviews.join(F.broadcast(ids), "business_id", "left_semi").select(reviews.columns)
-    salted = reviews.withColumn("salt", F.pmod(F.hash("review_id"), F.lit(_SALTS)))
-    copies = ids.withColumn("salt", F.explode(F.lit(list(range(_SALTS)))))
-    return salted.join(copies, ["business_id", "salt"], "left_semi").select(reviews.columns)
+class _Businesses:
+    """Keeps the rows of the businesses in ``ids``, when applied to both a stream and its batches.
+
+    Ids that can be broadcast filter the stream, which keeps all others out of its state. More of them filter each
+    batch instead, where adaptive execution splits a hot business and so the ids need not be copied.
+    """
+
+    def __init__(self, ids: DataFrame):
+        self._ids, measured = materialize_measured(ids, n_bytes=F.zeroifnull(F.sum(key_bytes("business_id"))))
+        self._are_few = measured["n_bytes"] <= max(0, broadcast_limit(ids.sparkSession))
+
+    def in_stream(self, rows: DataFrame) -> DataFrame:
+        if not self._are_few:
+            return rows
+        return rows.join(F.broadcast(self._ids), "business_id", "left_semi").select(rows.columns)
+
+    def in_batch(self, rows: DataFrame) -> DataFrame:
+        return rows if self._are_few else skew_join(rows, self._ids.hint("merge"), "business_id", "left_semi")

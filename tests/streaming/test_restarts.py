@@ -13,6 +13,7 @@ from nearbite.models.factor_model import FactorModel
 from nearbite.models.settings import AlsSettings
 from nearbite.plans.ingest_sql import SUBMITTED_RATINGS, WELL_FORMED_SUBMISSIONS
 from nearbite.plans.shared_sql import SPLIT_LOCAL_RATINGS
+from nearbite.sources.schemas import SCHEMAS
 from nearbite.sources.tables import Inputs
 from nearbite.streaming import requests, reviews, submissions
 from nearbite.streaming.runner import Pace
@@ -75,6 +76,25 @@ def test_local_ratings_need_no_broadcast(spark, run_of, tables):
         assert_same_table(reviews.stream_local_ratings(spark, tables).toArrow(), expected)
 
 
+def test_scores_neither_copy_nor_broadcast_a_large_list_of_restaurants(spark, tmp_path, monkeypatch):
+    businesses = spark.range(6).selectExpr("id AS business_id", "if(id < 4, 'Restaurants', 'Bars') AS categories")
+    rated = spark.range(140).selectExpr("id % 70 AS review_id", "id % 7 AS business_id", "1 + id % 5 AS stars")
+    for name, rows in {"businesses": businesses, "reviews": rated}.items():
+        typed = (f"CAST({c if c in rows.columns else 'NULL'} AS {kind}) AS {c}" for c, kind in SCHEMAS[name].items())
+        rows.selectExpr(*typed).write.parquet(str(tmp_path / f"{name}.parquet"))
+    streams, store_batches = [], reviews.store_batches
+
+    def watched(rows, *arguments, **options) -> None:
+        streams.append(rows._jdf.queryExecution().analyzed().toString())
+        store_batches(rows, *arguments, **options)
+
+    monkeypatch.setattr(reviews, "store_batches", watched)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "20"}):
+        scores = reviews.stream_restaurant_scores(spark, tmp_path).collect()
+    assert sorted(scores) == [(str(n), 10, 4, 3.0, None) for n in range(4)]
+    assert "Join" not in streams[0]
+
+
 def test_every_request_is_answered_or_set_aside(run_of, tables):
     run = run_of(requests.stream_request_recommendations)
     answers = run.documents("outbox/v000000/answers")
