@@ -16,6 +16,9 @@ _SEEKERS_AT_ONCE = 512
 _CANDIDATES_AT_ONCE = 512
 # Some of a box's leaders may turn out to be excluded or out of reach.
 _SPARE_LEADERS = 4
+# Vectors and list entries that are worked on together, so that no temporary array grows with the block.
+_VECTORS_AT_ONCE = 8192
+_ENTRIES_AT_ONCE = 1 << 17
 
 _VACANT = 2**53
 _LOWEST_SCORE = np.finfo(np.float64).min
@@ -26,56 +29,91 @@ def search_block(seekers: pa.Table, candidates: pa.Table, ranking: Ranking, k: i
 
     A seeker never gets the ids in its ``excluded`` list, nor candidates whose sort key is below its ``floor``.
     """
-    candidates = candidates.sort_by(candidates.column_names[0])
-    lists = _Lists(seekers, candidates, ranking, k)
-    lists.fill()
+    catalogue, step = _Catalogue(candidates, ranking), max(1, _ENTRIES_AT_ONCE // k)
+    return pa.concat_tables(_matches(seekers.slice(at, step), catalogue, k) for at in range(0, len(seekers), step))
+
+
+def _matches(seekers: pa.Table, catalogue: _Catalogue, k: int) -> pa.Table:
+    lists = _Lists(seekers, catalogue, k)
+    lists.fill(catalogue.whole)
     rows, ranks = np.nonzero(lists.picks != _VACANT)
-    picks = lists.picks[rows, ranks]
+    picks, scores = lists.picks[rows, ranks], np.empty(len(rows))
+    for part in _slices(len(rows)):
+        scores[part] = catalogue.ranking.score(lists.seekers[rows[part]], catalogue.vectors[picks[part]])
     asking = seekers.drop_columns(["vector", "excluded", "floor"]).take(rows)
-    found = candidates.drop_columns("vector").take(picks)
+    found = catalogue.columns.take(picks)
     return pa.table(
         {
             **dict(zip(asking.column_names, asking.columns)),
             "rank": (ranks + 1).astype(np.int32),
             **dict(zip(found.column_names, found.columns)),
-            "score": ranking.score(lists.seekers[rows], lists.candidates[picks]),
+            "score": scores,
             "sort_key": lists.keys[rows, ranks],
         }
     )
 
 
+def _slices(n_rows: int) -> Iterator[slice]:
+    return (slice(start, start + _VECTORS_AT_ONCE) for start in range(0, n_rows, _VECTORS_AT_ONCE))
+
+
+class _Catalogue:
+    """The candidates in id order: their ``vectors``, their other ``columns``, and the ``whole`` tree of boxes."""
+
+    def __init__(self, candidates: pa.Table, ranking: Ranking):
+        order = pc.sort_indices(candidates.column(0).combine_chunks()).to_numpy()
+        self.columns, places = candidates.drop_columns("vector").take(order), np.argsort(order)
+        self.vectors = np.empty((len(order), len(candidates["vector"][0])))
+        for part in _slices(len(order)):
+            self.vectors[places[part]] = to_matrix(candidates["vector"][part])
+        self.ranking = ranking.fitted_to(self.vectors)
+        points = np.empty((self.ranking.coordinates(self.vectors[:1]).shape[1], len(order)))
+        for part in _slices(len(order)):
+            points[:, part] = self.ranking.coordinates(self.vectors[part]).T
+        self.whole = _Box(np.arange(len(order), dtype=np.int32), points, self.ranking.tiered)
+
+    def places_of(self, ids: pa.Array) -> np.ndarray:
+        """The place of each id, or -1. Only these ids are hashed, as they are usually far fewer than the candidates."""
+        wanted = pc.unique(ids)
+        numbers = pc.index_in(self.columns.column(0), value_set=wanted).fill_null(-1).to_numpy()
+        places = np.full(len(wanted), -1)
+        places[numbers[numbers >= 0]] = np.flatnonzero(numbers >= 0)
+        return places[pc.index_in(ids, value_set=wanted).to_numpy()]
+
+
 class _Box:
     """Some candidates, by their ascending places in id order, and the corners of the box around their coordinates."""
 
     def __init__(self, members: np.ndarray, points: np.ndarray, tiered: bool):
-        self.members, self.low, self.high, self.parts = members, points.min(axis=1), points.max(axis=1), []
+        self.members, self.parts = members, []
         if len(members) > _CANDIDATES_AT_ONCE:
-            axis = 0 if tiered else 1 + points[1:].var(axis=1).argmax()
-            first = np.zeros(len(members), bool)
-            first[np.argsort(-points[axis], kind="stable")[: len(members) // (4 if tiered else 2)]] = True
-            for part, stays_tiered in ((first, tiered), (~first, False)):
-                self.parts.append(_Box(members[part], points.compress(part, axis=1), stays_tiered))
+            axis = 0 if tiered else 1 + np.argmax([values.take(members).var() for values in points[1:]])
+            first, n_first = np.zeros(len(members), bool), len(members) // (4 if tiered else 2)
+            first[np.argsort(-points[axis].take(members), kind="stable")[:n_first]] = True
+            self.parts = [_Box(members[first], points, tiered), _Box(members[~first], points, False)]
+            corners = np.column_stack([corner for part in self.parts for corner in (part.low, part.high)])
+        else:
+            corners = points.take(members, axis=1)
+        self.low, self.high = corners.min(axis=1), corners.max(axis=1)
 
 
 class _Lists:
     """The best candidates so far for each seeker: their sort ``keys``, and as ``picks`` their places in id order."""
 
-    def __init__(self, seekers: pa.Table, candidates: pa.Table, ranking: Ranking, k: int):
-        self.seekers, self.candidates = to_matrix(seekers["vector"]), to_matrix(candidates["vector"])
-        self.ranking, self.k = ranking.fitted_to(self.candidates), k
+    def __init__(self, seekers: pa.Table, catalogue: _Catalogue, k: int):
+        self.seekers, self.candidates = to_matrix(seekers["vector"]), catalogue.vectors
+        self.ranking, self.k = catalogue.ranking, k
         self.probes = self.ranking.probes(self.seekers)
         self.keys = np.repeat(seekers["floor"].fill_null(NO_MATCH).to_numpy()[:, None], k, axis=1)
         self.picks = np.full((len(seekers), k), _VACANT)
         # Each excluded pair as one number, ascending, and closed by a number that is no pair.
         excluded = seekers["excluded"].combine_chunks()
-        picks = pc.index_in(pc.list_flatten(excluded), value_set=candidates.column(0)).fill_null(-1).to_numpy()
-        pairs = pc.list_parent_indices(excluded).to_numpy() * len(candidates) + picks
+        picks = catalogue.places_of(pc.list_flatten(excluded))
+        pairs = pc.list_parent_indices(excluded).to_numpy() * len(self.candidates) + picks
         self.excluded = np.append(np.sort(pairs[picks >= 0]), _VACANT)
 
-    def fill(self) -> None:
+    def fill(self, whole: _Box) -> None:
         """Start each list from its most promising box, then score only the boxes that could still improve it."""
-        points = np.ascontiguousarray(self.ranking.coordinates(self.candidates).T)
-        whole = _Box(np.arange(len(self.candidates)), points, self.ranking.tiered)
         everyone, started_at = np.arange(len(self.seekers)), np.empty(len(self.seekers), int)
         for box, rows in self._most_promising(whole, everyone):
             started_at[rows] = box.members[0]

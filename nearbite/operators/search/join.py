@@ -41,6 +41,7 @@ class SearchLimits:
 
     candidates_per_task: int = 400_000
     seekers_per_task: int = 200_000
+    matches_per_task: int = 500_000
 
 
 def top_matches(
@@ -139,7 +140,8 @@ class _Search:
 
     def _party_size(self, seekers: DataFrame, n_seekers: int) -> int:
         even_share = math.ceil(n_seekers / seekers.sparkSession.sparkContext.defaultParallelism)
-        return min(self.limits.seekers_per_task, max(_SMALLEST_PARTY, even_share))
+        size = min(even_share, self.limits.matches_per_task // self.k)
+        return min(self.limits.seekers_per_task, max(_SMALLEST_PARTY, size))
 
     def _with_excluded(self, seekers: DataFrame, candidates: DataFrame, *cell: str) -> DataFrame:
         """Add each seeker's ``excluded`` ids. A list names only candidates of one cell, which bounds it."""

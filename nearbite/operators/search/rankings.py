@@ -19,6 +19,8 @@ NO_MATCH = -np.inf
 # OFFSET and REACH go into the ceiling, and the point takes up the rest.
 SLACK, RADIUS, OFFSET, REACH, POINT = range(5)
 
+_CENTRED_AT_ONCE = 8192
+
 
 class Ranking(ABC):
     """A score for a seeker and a candidate, higher being better."""
@@ -94,7 +96,8 @@ class DotProduct(Cosine):
 
     def fitted_to(self, candidates):
         centre = candidates.mean(axis=0)
-        variances, axes = np.linalg.eigh((candidates - centre).T @ (candidates - centre) / len(candidates))
+        parts = (part - centre for part in np.array_split(candidates, 1 + len(candidates) // _CENTRED_AT_ONCE))
+        variances, axes = np.linalg.eigh(sum(part.T @ part for part in parts) / len(candidates))
         return DotProduct(centre, axes * np.sqrt(np.maximum(variances, 1e-4 * (variances.max() or 1.0))))
 
     def coordinates(self, candidates):

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import tracemalloc
+
 import numpy as np
 import pandas as pd
 import pyarrow as pa
@@ -47,6 +49,35 @@ def test_a_block_is_searched_exactly_however_many_scores_tie(seed, n_candidates,
     assert list(zip(found["seeker"], found["rank"], found["candidate"])) == best_of(scores, k)
 
 
+def test_a_block_needs_little_memory_beyond_its_vectors_and_their_coordinates():
+    random = np.random.default_rng(0)
+    seekers, candidates = random.normal(size=(50, 10)), random.normal(size=(100_000, 10))
+    party = table("seeker", seekers).append_column("excluded", from_matrix(np.full((50, 1), -1)))
+    party, cell = party.append_column("floor", pa.nulls(50, pa.float64())), table("candidate", candidates)
+    tracemalloc.start()
+    try:
+        found = search_block(party, cell, DotProduct(), 1)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert found["candidate"].to_pylist() == (seekers @ candidates.T).argmax(axis=1).tolist()
+    assert peak < 3 * candidates.nbytes
+
+
+def test_a_party_that_is_searched_in_slices_gets_the_same_lists(monkeypatch):
+    monkeypatch.setattr("nearbite.operators.search.block._ENTRIES_AT_ONCE", 21)
+    monkeypatch.setattr("nearbite.operators.search.block._VECTORS_AT_ONCE", 16)
+    random = np.random.default_rng(0)
+    seekers, candidates = random.integers(-9, 10, (40, 3)), random.integers(-9, 10, (900, 3))
+    scores = (seekers @ candidates.T).astype(float)
+    excluded = scores.argmax(axis=1)[:, None]
+    np.put_along_axis(scores, excluded, -np.inf, axis=1)
+    party = table("seeker", seekers).append_column("excluded", from_matrix(excluded))
+    party = party.append_column("floor", pa.nulls(40, pa.float64()))
+    found = search_block(party, table("candidate", candidates).take(random.permutation(900)), DotProduct(), 3)
+    assert list(zip(*found.select(["seeker", "rank", "candidate"]).to_pydict().values())) == best_of(scores, 3)
+
+
 @both_ways
 def test_dot_products_with_copies_zero_vectors_and_exclusions(spark, limits):
     random = np.random.default_rng(1)
