@@ -66,6 +66,17 @@ def test_the_search_finds_what_checking_every_passage_finds(spark, settings):
     assert {row.doc_id for row in found if row.lcs_share == 1 and row.has_answer} == set(range(0, 150, 4))
 
 
+def test_the_corpus_product_is_that_of_all_passages(spark):
+    texts = [edited(prose(n % 12, 5 + 3 * n), 2, n) for n in range(60)] + [""]
+    documents, passages = table(spark, list(enumerate(texts))), latent_space.Passages.of(word_hashes(pa.array(texts)))
+    idf, _ = latent_space.inverse_frequencies(documents)
+    matrix = np.array([np.bincount(terms, minlength=latent_space.N_TERMS) for terms in passages.terms]) * idf
+    matrix /= np.linalg.norm(matrix, axis=1, keepdims=True)
+    basis = np.random.default_rng(0).normal(size=(latent_space.N_TERMS, 5)).astype(np.float32)
+    found = latent_space.corpus_product(documents, idf, 0.5, basis)
+    assert np.allclose(found, 0.5 * matrix.T @ (matrix @ basis), atol=1e-3)
+
+
 def test_a_loose_paraphrase_counts_only_with_its_answer(spark):
     question, answer = prose(1, 36), "forty two geese"
     loose = edited(question, 18, 0)
