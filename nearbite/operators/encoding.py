@@ -12,12 +12,16 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from nearbite.operators.joins import skew_join
+from nearbite.operators.joins import broadcast_limit, skew_join
 from nearbite.operators.numbering import number_rows
 
 SIDES = ("user", "business")
 OTHER_SIDE = {"user": "business", "business": "user"}
 
+# About what an id and its code take up, and how many of them a task may hold in a hash table.
+_ENTRY_BYTES = 40
+_HASHED_PER_TASK = 1_000_000
+
 
 @dataclass(frozen=True)
 class Dictionaries:
@@ -44,9 +48,16 @@ class Dictionaries:
     def encode(self, rows: DataFrame) -> DataFrame:
         """Add each side's code to ``rows``. A null or unknown id gets a null code."""
         for side in self.sizes:
-            rows = skew_join(rows, self.of(side), f"{side}_id", "left")
+            rows = skew_join(rows, self._for_lookups(side), f"{side}_id", "left")
         return rows
 
+    def _for_lookups(self, side: str) -> DataFrame:
+        """A dictionary too large to broadcast is hashed in parts, so that wide rows are not sorted and spilled."""
+        spark, size = self.entries.sparkSession, self.sizes[side]
+        fits = size <= _HASHED_PER_TASK * int(spark.conf.get("spark.sql.shuffle.partitions"))
+        is_large = size * _ENTRY_BYTES > broadcast_limit(spark)
+        return self.of(side).hint("shuffle_hash") if is_large and fits else self.of(side)
+
 
 def build_dictionaries(rows: DataFrame, sides: Sequence[str] = SIDES, *, by_frequency: bool = False) -> Dictionaries:
     """Number each side's distinct non-null ids from 0, all sides in one pass over ``rows``.
