@@ -1,7 +1,11 @@
 from __future__ import annotations
 
+import re
+
 from nearbite.models.settings import AlsSettings
+from nearbite.models.training import CodedRatings, kept_apart_by
 from nearbite.models.tuning import Grid, cross_validate
+from nearbite.workspace import materialize
 from tests.runs import recorded_plans
 
 
@@ -13,3 +17,12 @@ def test_the_copies_of_the_validation_ratings_never_pass_through_the_driver(spar
         scores = cross_validate(ratings, Grid((2,), (1,), (0.1, 0.2), folds=2), AlsSettings())
     (measuring,) = (plan for plan in plans if "rmse" in plan)
     assert "BroadcastExchange" not in measuring and all(scores.values())
+
+
+def test_the_copies_of_the_training_ratings_never_pass_through_the_driver(spark):
+    ratings = spark.range(0, 300, 1, 1).selectExpr("id AS user_id", "id % 7 AS business_id", "int(1 + id % 5) AS stars")
+    copies = materialize(ratings).selectExpr("*", "explode(sequence(1, 50)) AS fold")
+    with recorded_plans() as plans:
+        coded = CodedRatings.of(kept_apart_by(copies, "fold"))
+    assert not re.search(r"BroadcastExchange\nInput .*stars", "".join(plans))
+    assert coded.rows.dropna().count() == coded.count == 300 * 50
