@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -39,9 +39,9 @@ def _matches(seekers: pa.Table, catalogue: _Catalogue, k: int) -> pa.Table:
     rows, ranks = np.nonzero(lists.picks != _VACANT)
     picks, scores = lists.picks[rows, ranks], np.empty(len(rows))
     for part in _slices(len(rows)):
-        scores[part] = catalogue.ranking.score(lists.seekers[rows[part]], catalogue.vectors[picks[part]])
+        scores[part] = catalogue.ranking.score(lists.seekers[rows[part]], catalogue.vectors_at(picks[part]))
     asking = seekers.drop_columns(["vector", "excluded", "floor"]).take(rows)
-    found = catalogue.columns.take(picks)
+    found = catalogue.columns_at(picks)
     return pa.table(
         {
             **dict(zip(asking.column_names, asking.columns)),
@@ -58,42 +58,59 @@ def _slices(n_rows: int) -> Iterator[slice]:
 
 
 class _Catalogue:
-    """The candidates in id order: their ``vectors``, their other ``columns``, and the ``whole`` tree of boxes."""
+    """The candidates by their places in id order, and the ``whole`` tree of boxes.
+
+    Their ``vectors`` keep the precision in which they came, and are widened a few at a time.
+    """
 
     def __init__(self, candidates: pa.Table, ranking: Ranking):
-        order = pc.sort_indices(candidates.column(0).combine_chunks()).to_numpy()
-        self.columns, places = candidates.drop_columns("vector").take(order), np.argsort(order)
-        self.vectors = np.empty((len(order), len(candidates["vector"][0])))
-        for part in _slices(len(order)):
-            self.vectors[places[part]] = to_matrix(candidates["vector"][part])
+        self._columns, size = candidates.drop_columns("vector").combine_chunks(), len(candidates)
+        self._rows = pc.sort_indices(self._columns.column(0)).to_numpy().astype(np.int32)
+        self._places = np.argsort(self._rows).astype(np.int32)
+        is_single = pa.types.is_float32(candidates["vector"].type.value_type)
+        self.vectors = np.empty((size, len(candidates["vector"][0])), np.float32 if is_single else np.float64)
+        for part in _slices(size):
+            self.vectors[self._places[part]] = to_matrix(candidates["vector"][part])
         self.ranking = ranking.fitted_to(self.vectors)
-        points = np.empty((self.ranking.coordinates(self.vectors[:1]).shape[1], len(order)))
-        for part in _slices(len(order)):
-            points[:, part] = self.ranking.coordinates(self.vectors[part]).T
-        self.whole = _Box(np.arange(len(order), dtype=np.int32), points, self.ranking.tiered)
+        points = np.empty((self._coordinates(slice(1)).shape[0], size), np.float32)
+        for part in _slices(size):
+            points[:, part] = self._coordinates(part)
+        self.whole = _Box(np.arange(size, dtype=np.int32), points, self._coordinates, self.ranking.tiered)
+
+    def _coordinates(self, places: np.ndarray | slice) -> np.ndarray:
+        return self.ranking.coordinates(self.vectors_at(places)).T
+
+    def vectors_at(self, places: np.ndarray | slice) -> np.ndarray:
+        return np.asarray(self.vectors[places], np.float64)
+
+    def columns_at(self, places: np.ndarray) -> pa.Table:
+        return self._columns.take(self._rows[places])
 
     def places_of(self, ids: pa.Array) -> np.ndarray:
         """The place of each id, or -1. Only these ids are hashed, as they are usually far fewer than the candidates."""
         wanted = pc.unique(ids)
-        numbers = pc.index_in(self.columns.column(0), value_set=wanted).fill_null(-1).to_numpy()
+        numbers = pc.index_in(self._columns.column(0), value_set=wanted).fill_null(-1).to_numpy()
         places = np.full(len(wanted), -1)
-        places[numbers[numbers >= 0]] = np.flatnonzero(numbers >= 0)
+        places[numbers[numbers >= 0]] = self._places[numbers >= 0]
         return places[pc.index_in(ids, value_set=wanted).to_numpy()]
 
 
 class _Box:
-    """Some candidates, by their ascending places in id order, and the corners of the box around their coordinates."""
+    """Some candidates, by their ascending places in id order, and the corners of the box around their coordinates.
+
+    Rounded ``points`` only decide where to split. The corners, which bound scores, come from the ``exact`` ones.
+    """
 
-    def __init__(self, members: np.ndarray, points: np.ndarray, tiered: bool):
+    def __init__(self, members: np.ndarray, points: np.ndarray, exact: Callable[..., np.ndarray], tiered: bool):
         self.members, self.parts = members, []
         if len(members) > _CANDIDATES_AT_ONCE:
             axis = 0 if tiered else 1 + np.argmax([values.take(members).var() for values in points[1:]])
             first, n_first = np.zeros(len(members), bool), len(members) // (4 if tiered else 2)
             first[np.argsort(-points[axis].take(members), kind="stable")[:n_first]] = True
-            self.parts = [_Box(members[first], points, tiered), _Box(members[~first], points, False)]
+            self.parts = [_Box(members[first], points, exact, tiered), _Box(members[~first], points, exact, False)]
             corners = np.column_stack([corner for part in self.parts for corner in (part.low, part.high)])
         else:
-            corners = points.take(members, axis=1)
+            corners = exact(members)
         self.low, self.high = corners.min(axis=1), corners.max(axis=1)
 
 
@@ -101,15 +118,15 @@ class _Lists:
     """The best candidates so far for each seeker: their sort ``keys``, and as ``picks`` their places in id order."""
 
     def __init__(self, seekers: pa.Table, catalogue: _Catalogue, k: int):
-        self.seekers, self.candidates = to_matrix(seekers["vector"]), catalogue.vectors
-        self.ranking, self.k = catalogue.ranking, k
+        self.seekers, self.candidates_at = to_matrix(seekers["vector"]), catalogue.vectors_at
+        self.ranking, self.k, self.n_candidates = catalogue.ranking, k, len(catalogue.vectors)
         self.probes = self.ranking.probes(self.seekers)
         self.keys = np.repeat(seekers["floor"].fill_null(NO_MATCH).to_numpy()[:, None], k, axis=1)
         self.picks = np.full((len(seekers), k), _VACANT)
         # Each excluded pair as one number, ascending, and closed by a number that is no pair.
         excluded = seekers["excluded"].combine_chunks()
         picks = catalogue.places_of(pc.list_flatten(excluded))
-        pairs = pc.list_parent_indices(excluded).to_numpy() * len(self.candidates) + picks
+        pairs = pc.list_parent_indices(excluded).to_numpy() * self.n_candidates + picks
         self.excluded = np.append(np.sort(pairs[picks >= 0]), _VACANT)
 
     def fill(self, whole: _Box) -> None:
@@ -155,7 +172,7 @@ class _Lists:
     def _visit(self, members: np.ndarray, visitors: np.ndarray) -> None:
         for start in range(0, len(visitors), _SEEKERS_AT_ONCE):
             rows = visitors[start : start + _SEEKERS_AT_ONCE]
-            bounds = self.ranking.screen(self.seekers[rows], self.candidates[members])
+            bounds = self.ranking.screen(self.seekers[rows], self.candidates_at(members))
             if (could_gain := self._could_enter(rows, bounds.max(axis=1), members[0])).any():
                 rows, bounds = rows[could_gain], bounds[could_gain]
                 self._merge(rows, members, self._contenders(rows, members, bounds))
@@ -171,8 +188,8 @@ class _Lists:
         return contenders
 
     def _sort_keys(self, rows: np.ndarray, picks: np.ndarray) -> np.ndarray:
-        keys = self.ranking.sort_key(self.ranking.score(self.seekers[rows], self.candidates[picks]))
-        pairs = rows * len(self.candidates) + picks
+        keys = self.ranking.sort_key(self.ranking.score(self.seekers[rows], self.candidates_at(picks)))
+        pairs = rows * self.n_candidates + picks
         return np.where(self.excluded[np.searchsorted(self.excluded, pairs)] == pairs, NO_MATCH, keys)
 
     def _merge(self, rows: np.ndarray, members: np.ndarray, contenders: np.ndarray) -> None:

@@ -167,7 +167,7 @@ class _Search:
 
     def _in_id_order(self, seekers: DataFrame, candidates: DataFrame) -> DataFrame:
         """The lists of seekers who score everything 0: a search in which a smaller id is worth more."""
-        leading = f"slice(vector, 1, {self.ranking.n_leading})"
+        leading = f"slice(CAST(vector AS array<double>), 1, {self.ranking.n_leading})"
         numbered, _ = number_rows(candidates, [self.candidate], "_number")
         found = self.run(
             seekers.withColumn("vector", F.expr(f"array_append({leading}, 1D)")),
@@ -177,8 +177,10 @@ class _Search:
 
 
 def _measure(rows: DataFrame, **measures) -> tuple[DataFrame, dict]:
-    as_doubles = rows.withColumn("vector", F.expr("CAST(vector AS array<double>)"))
+    """Vectors in single precision stay so until they are scored, which halves what a task holds of them."""
+    precision = "float" if dict(rows.dtypes)["vector"] == "array<float>" else "double"
+    typed = rows.withColumn("vector", F.expr(f"CAST(vector AS array<{precision}>)"))
     measures = {"n": F.count("*"), **measures}
     if not is_stored(rows):
-        return materialize_measured(as_doubles, **measures)
-    return as_doubles, as_doubles.agg(*(measure.alias(name) for name, measure in measures.items())).first().asDict()
+        return materialize_measured(typed, **measures)
+    return typed, typed.agg(*(measure.alias(name) for name, measure in measures.items())).first().asDict()

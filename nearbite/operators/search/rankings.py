@@ -95,7 +95,7 @@ class DotProduct(Cosine):
         self.centre, self.spread = centre, spread
 
     def fitted_to(self, candidates):
-        centre = candidates.mean(axis=0)
+        centre = candidates.mean(axis=0, dtype=np.float64)
         parts = (part - centre for part in np.array_split(candidates, 1 + len(candidates) // _CENTRED_AT_ONCE))
         variances, axes = np.linalg.eigh(sum(part.T @ part for part in parts) / len(candidates))
         return DotProduct(centre, axes * np.sqrt(np.maximum(variances, 1e-4 * (variances.max() or 1.0))))

@@ -64,6 +64,34 @@ def test_a_block_needs_little_memory_beyond_its_vectors_and_their_coordinates():
     assert peak < 3 * candidates.nbytes
 
 
+def test_single_precision_vectors_take_less_memory_and_get_the_scores_of_doubles():
+    random = np.random.default_rng(0)
+    seekers, candidates = (random.normal(size=(n, 10)).astype(np.float32) for n in (50, 100_000))
+    party = table("seeker", seekers).append_column("excluded", from_matrix(np.full((50, 1), -1)))
+    party, doubles = party.append_column("floor", pa.nulls(50, pa.float64())), table("candidate", candidates)
+    singles = doubles.set_column(1, "vector", from_matrix(candidates)).take(random.permutation(len(candidates)))
+    tracemalloc.start()
+    try:
+        found = search_block(party, singles, DotProduct(), 3)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert found.equals(search_block(party, doubles, DotProduct(), 3))
+    assert peak < 4 * candidates.nbytes
+
+
+@both_ways
+def test_single_precision_vectors_are_searched_exactly(spark, limits):
+    random = np.random.default_rng(0)
+    seekers, candidates = (random.normal(size=(n, 4)).astype(np.float32).astype(float) for n in (60, 1_100))
+    seekers[:30] = 0
+    asking, offered = (
+        spark.createDataFrame(table(name, vectors)).selectExpr(name, "CAST(vector AS array<float>) AS vector")
+        for name, vectors in (("seeker", seekers), ("candidate", candidates))
+    )
+    assert places_in(top_matches(asking, offered, DotProduct(), 5, limits=limits)) == best_of(seekers @ candidates.T, 5)
+
+
 def test_a_party_that_is_searched_in_slices_gets_the_same_lists(monkeypatch):
     monkeypatch.setattr("nearbite.operators.search.block._ENTRIES_AT_ONCE", 21)
     monkeypatch.setattr("nearbite.operators.search.block._VECTORS_AT_ONCE", 16)
