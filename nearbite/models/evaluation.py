@@ -80,19 +80,25 @@ def mean_predictor_errors(ratings: DataFrame) -> DataFrame:
     return held_out.agg(F.expr(f"array({', '.join(rows)})").alias("rows")).select(F.inline("rows"))
 
 
-def list_quality(ranked: DataFrame, liked: DataFrame, k: int) -> DataFrame:
+def list_quality(ranked: DataFrame, liked: DataFrame, k: int, *, with_hits: bool = False) -> DataFrame:
     """Precision, recall and normalised discounted gain of each user's top ``k``, for the users who like something.
 
-    ``liked`` has each pair of ``user_id`` and ``business_id`` once.
+    ``liked`` has each pair of ``user_id`` and ``business_id`` once. ``with_hits`` adds ``hit_ranks``, the places in
+    the list that its user likes.
     """
+    # A list travels as one row. Joined by pair, its entries would be scattered, each with a copy of the user's id.
+    lists = ranked.groupBy("user_id").agg(F.expr("collect_list(struct(business_id, rank)) AS _entries"))
+    ranks = F.expr("transform(filter(_entries, entry -> entry.business_id = business_id), entry -> entry.rank)")
     ideal_gains = F.lit(list(accumulate(1 / math.log2(rank + 1) for rank in range(1, k + 1))))
     return (
-        liked.join(ranked, ["user_id", "business_id"], "left")
+        liked.join(lists, "user_id", "left")
+        .withColumn("rank", F.explode_outer(ranks))
         .groupBy("user_id")
         .agg(
             F.count("*").alias("n_liked"),
             F.count("rank").alias("n_hits"),
             F.expr("zeroifnull(sum(1 / log2(rank + 1)))").alias("gain"),
+            F.collect_list("rank").alias("hit_ranks"),
         )
         .withColumn("ideal_gain", F.get(ideal_gains, F.expr(f"int(least(n_liked, {k})) - 1")))
         .selectExpr(
@@ -102,5 +108,6 @@ def list_quality(ranked: DataFrame, liked: DataFrame, k: int) -> DataFrame:
             f"n_hits / {k} AS precision_at_{k}",
             f"n_hits / n_liked AS recall_at_{k}",
             f"gain / ideal_gain AS ndcg_at_{k}",
+            *(["sort_array(hit_ranks) AS hit_ranks"] if with_hits else []),
         )
     )

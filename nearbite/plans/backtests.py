@@ -96,14 +96,13 @@ def compare_recommenders(
     def lists_of(method: str, ranker: FactorModel) -> DataFrame:
         lists = materialize(ranker.recommend(k, exclude=training))
         means = (F.avg(name).alias(name) for name in (f"precision_at_{k}", f"recall_at_{k}"))
-        out.figures[method] = list_quality(lists, liked, k).agg(*means).first().asDict()
-        return lists.withColumn("method", F.lit(method))
+        quality = materialize(list_quality(lists, liked, k, with_hits=True))
+        out.figures[method] = quality.agg(*means).first().asDict()
+        marks = "array_contains(hit_ranks, rank) IS TRUE AS is_hit", "zeroifnull(n_liked) AS n_liked"
+        marked = lists.join(quality, "user_id", "left").withColumn("method", F.lit(method))
+        return marked.selectExpr("method", "user_id", "rank", "business_id", "score", *marks)
 
     lists = stack(side_by_side(spark, lambda: lists_of("model", model), lambda: lists_of("popular", popular)))
-    lists = lists.join(liked.selectExpr("*", "true AS is_hit"), pair, "left")
-    lists = lists.join(liked.groupBy("user_id").count(), "user_id", "left").selectExpr(
-        "method", "user_id", "rank", "business_id", "score", "is_hit IS TRUE AS is_hit", "zeroifnull(count) AS n_liked"
-    )
     lists = out.table("lists", lists)
     out.report()
     return lists
