@@ -3,10 +3,10 @@ from __future__ import annotations
 import re
 
 from nearbite.models.settings import AlsSettings
-from nearbite.models.training import CodedRatings, kept_apart_by
+from nearbite.models.training import CodedRatings, fit, kept_apart_by
 from nearbite.models.tuning import Grid, cross_validate
 from nearbite.workspace import materialize
-from tests.runs import recorded_plans
+from tests.runs import recorded_plans, settings
 
 
 def test_the_copies_of_the_validation_ratings_never_pass_through_the_driver(spark):
@@ -26,3 +26,11 @@ def test_the_copies_of_the_training_ratings_never_pass_through_the_driver(spark)
         coded = CodedRatings.of(kept_apart_by(copies, "fold"))
     assert not re.search(r"BroadcastExchange\nInput .*stars", "".join(plans))
     assert coded.rows.dropna().count() == coded.count == 300 * 50
+
+
+def test_a_large_dictionary_that_is_small_on_disk_never_passes_through_the_driver(spark):
+    ratings = spark.range(30_000).selectExpr("string(id) AS user_id", "string(id % 7) AS business_id", "3 AS stars")
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1m"}), recorded_plans() as plans:
+        model = fit(ratings, AlsSettings(rank=2, max_iter=1))
+    assert not re.search(r"BroadcastExchange\nInput .*user_id", "".join(plans))
+    assert model.users.count() == 30_000
