@@ -65,6 +65,12 @@ def is_valid_point(latitude: str = "latitude", longitude: str = "longitude") ->
     return F.expr(f"{latitude} BETWEEN -90 AND 90 AND abs({longitude}) < double('inf')")
 
 
+def site() -> Column:
+    """The number of a point's square of a hundredth of a degree, counted row by row; 0 if the point is invalid."""
+    square = F.expr("int((latitude + 90) * 100) * 36000 + int(pmod(longitude + 180, 360) * 100)")
+    return F.when(is_valid_point(), square).otherwise(0)
+
+
 def position(
     latitude: str | float = "latitude", longitude: str | float = "longitude", *, spherical: bool = False
 ) -> Column:

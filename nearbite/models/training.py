@@ -49,9 +49,9 @@ class CodedRatings:
     _layouts: dict[int | None, RatingBlocks] = field(default_factory=dict, init=False, repr=False, compare=False)
 
     @classmethod
-    def of(cls, ratings: DataFrame, hot_ratings: int = SUMMED_RATINGS) -> CodedRatings:
+    def of(cls, ratings: DataFrame, hot_ratings: int = SUMMED_RATINGS, *, by_site: bool = False) -> CodedRatings:
         """Code ``ratings``, whose ``user_id``, ``business_id`` and ``stars`` are never null. They are read twice."""
-        dictionaries = build_dictionaries(ratings)
+        dictionaries = build_dictionaries(ratings, by_site=by_site)
         rows = ratings.select("user_id", "business_id", "stars").where("isnotnull(user_id) AND isnotnull(business_id)")
         for side in SIDES:
             codes = dictionaries.for_lookups(side, f"n_rows > {hot_ratings} AS {side}_is_hot")
@@ -118,9 +118,15 @@ class CodedRatings:
         return FactorModel(*concurrently(self.rows.sparkSession, with_ids, SIDES), settings.rank, settings)
 
 
-def fit(ratings: DataFrame, settings: AlsSettings, hot_ratings: int = SUMMED_RATINGS) -> FactorModel:
-    """Train a model on every row of ``ratings``; a repeated rating is another observation."""
-    coded = CodedRatings.of(ratings, hot_ratings)
+def fit(
+    ratings: DataFrame, settings: AlsSettings, hot_ratings: int = SUMMED_RATINGS, *, by_site: bool = False
+) -> FactorModel:
+    """Train a model on every row of ``ratings``; a repeated rating is another observation.
+
+    With ``by_site``, codes follow the ratings' ``site`` instead of the ids, so that neighbours share a block. People
+    mostly rate near home, so each vector is then sent to fewer blocks. The vectors are the same either way.
+    """
+    coded = CodedRatings.of(ratings, hot_ratings, by_site=by_site)
     factors = coded.iterate(coded.starting_users(settings), settings, settings.max_iter)
     model = coded.as_model(factors, settings)
     coded.discard()
@@ -132,8 +138,11 @@ def kept_apart_by(ratings: DataFrame, scope: str) -> DataFrame:
     """Qualify both ids by the column ``scope``, as a struct of ``scope`` and ``id``.
 
     Ratings that share no id do not affect each other in explicit ALS. One fit on the result therefore trains a separate
-    model for each value of ``scope``, spread over the whole cluster however unequal their sizes.
+    model for each value of ``scope``, spread over the whole cluster however unequal their sizes. A ``site`` is
+    qualified too, so that scopes which overlap on the map do not share their blocks.
     """
+    if "site" in ratings.columns:
+        ratings = ratings.withColumn("site", F.expr(f"shiftleft(bigint(hash({scope})), 32) ^ site"))
     return ratings.withColumns(
         {f"{side}_id": F.expr(f"named_struct('scope', {scope}, 'id', {side}_id)") for side in SIDES}
     )

@@ -62,19 +62,23 @@ class Dictionaries:
         return codes.hint("shuffle_hash" if fits else "merge") if is_large else codes
 
 
-def build_dictionaries(rows: DataFrame, sides: Sequence[str] = SIDES, *, by_frequency: bool = False) -> Dictionaries:
+def build_dictionaries(
+    rows: DataFrame, sides: Sequence[str] = SIDES, *, by_frequency: bool = False, by_site: bool = False
+) -> Dictionaries:
     """Number each side's distinct non-null ids from 0, all sides in one pass over ``rows``.
 
     Codes follow the code-point order of the ids or, ``by_frequency``, put the most frequent first and break ties so.
+    ``by_site`` orders them before all else by the ``site`` of one of each id's rows.
     """
-    order = ["side", F.desc("n_rows"), "entity_id"] if by_frequency else ["side", "entity_id"]
+    order = [F.desc("n_rows"), "entity_id"] if by_frequency else ["entity_id"]
+    order = ["side", "site", *order] if by_site else ["side", *order]
     statistics = ("count", "sum", "max")
     measures = {
         f"{side}_{statistic}": F.expr(f"coalesce({statistic}(if(side = '{side}', n_rows, NULL)), 0)")
         for side in sides
         for statistic in statistics
     }
-    numbered, measured = number_rows(count_ids(rows, sides), order, "idx", **measures)
+    numbered, measured = number_rows(count_ids(rows, sides, with_site=by_site), order, "idx", **measures)
     sizes, total_rows, most_rows = ({side: measured[f"{side}_{name}"] for side in sides} for name in statistics)
     return Dictionaries(_restart(numbered, sizes, dict.fromkeys(sides, 0)), sizes, total_rows, most_rows)
 
@@ -91,11 +95,15 @@ def new_entries(entries: DataFrame, rows: DataFrame) -> DataFrame:
     return _restart(numbered, sizes, {side: greatest.get(side, -1) + 1 for side in SIDES})
 
 
-def count_ids(rows: DataFrame, sides: Sequence[str] = SIDES) -> DataFrame:
-    """``side``, ``entity_id`` and ``n_rows`` for every distinct non-null id."""
+def count_ids(rows: DataFrame, sides: Sequence[str] = SIDES, *, with_site: bool = False) -> DataFrame:
+    """``side``, ``entity_id`` and ``n_rows`` for every distinct non-null id.
+
+    ``with_site`` adds the ``site`` of one of its rows, drawn by a hash, and so most likely from where it has many.
+    """
     both = ", ".join(f"'{side}', {side}_id" for side in sides)
-    ids = rows.selectExpr(f"stack({len(sides)}, {both}) AS (side, entity_id)").where("entity_id IS NOT NULL")
-    return ids.groupBy("side", "entity_id").agg(F.count("*").alias("n_rows"))
+    ids = rows.selectExpr(f"stack({len(sides)}, {both}) AS (side, entity_id)", *(["site"] if with_site else []))
+    drawn = [F.expr("min_by(site, hash(entity_id, site)) AS site")] if with_site else []
+    return ids.where("entity_id IS NOT NULL").groupBy("side", "entity_id").agg(F.count("*").alias("n_rows"), *drawn)
 
 
 def as_entities(rows: DataFrame, side: str, *extras: str) -> DataFrame:

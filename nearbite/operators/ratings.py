@@ -83,9 +83,9 @@ def market_members(businesses: DataFrame, markets: DataFrame, *columns: str) ->
     return join_circles(points, markets.select("market_id", "latitude", "longitude", "radius_km"))
 
 
-def market_reviews(reviews: DataFrame, businesses: DataFrame, markets: DataFrame) -> DataFrame:
-    """Each review of a restaurant once for every market that the restaurant lies in."""
-    return skew_join(reviews, market_members(businesses.where(has_category()), markets), "business_id")
+def market_reviews(reviews: DataFrame, businesses: DataFrame, markets: DataFrame, *columns: str) -> DataFrame:
+    """Each review of a restaurant, with the restaurant's ``columns``, once for every market that it lies in."""
+    return skew_join(reviews, market_members(businesses.where(has_category()), markets, *columns), "business_id")
 
 
 def complete_ratings(reviews: DataFrame) -> DataFrame:

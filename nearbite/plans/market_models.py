@@ -7,14 +7,16 @@ from dataclasses import asdict
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from nearbite.functions.geo import site
 from nearbite.models.evaluation import errors
 from nearbite.models.factor_model import FactorModel
 from nearbite.models.settings import REGULARISED, AlsSettings
 from nearbite.models.training import fit, kept_apart_by
 from nearbite.operators.ratings import Split, complete_ratings, market_reviews
-from nearbite.plans.inputs import split_for_training
+from nearbite.plans.inputs import REVIEW_KEYS
 from nearbite.plans.markets import MARKET_INPUTS
 from nearbite.sources.outputs import Folder, Output, write_apart
+from nearbite.sources.schemas import RATING
 from nearbite.sources.tables import Data, read_tables, signatures
 from nearbite.workspace import concurrently, discard, materialize, side_by_side, tidy
 
@@ -47,10 +49,13 @@ def market_models(
     unfinished = [market_id for market_id, folder in folders.items() if not folder.is_finished()]
     for start in range(0, len(unfinished), markets_per_fit):
         wave = unfinished[start : start + markets_per_fit]
-        ratings = complete_ratings(market_reviews(reviews, businesses, markets.where(F.col("market_id").isin(*wave))))
-        ratings = split_for_training(ratings, split, "market_id")
-        _train_together(ratings, {market_id: folders[market_id] for market_id in wave}, als)
-        discard(ratings)
+        chosen = markets.where(F.col("market_id").isin(*wave))
+        ratings = complete_ratings(market_reviews(reviews, businesses.withColumn("site", site()), chosen, "site"))
+        # Each share is joined on its own, so that only the held-out ratings carry their review ids along.
+        training = materialize(ratings.where(split.is_train()).select(*RATING, "market_id", "site"))
+        held_out = ratings.where(~split.is_train()).select(*REVIEW_KEYS, "stars", "market_id")
+        _train_together(training, held_out, {market_id: folders[market_id] for market_id in wave}, als)
+        discard(training)
 
     reports = {market_id: folder.read_report() for market_id, folder in folders.items()}
     trained = [market_id for market_id, report in reports.items() if report["n_train"]]
@@ -62,14 +67,14 @@ def market_models(
     return spark.read.schema(_PREDICTIONS).parquet(*paths).where("prediction IS NOT NULL")
 
 
-def _train_together(ratings: DataFrame, folders: dict[int, Output], als: AlsSettings) -> None:
-    spark, scoped = ratings.sparkSession, kept_apart_by(ratings, "market_id")
+def _train_together(training: DataFrame, held_out: DataFrame, folders: dict[int, Output], als: AlsSettings) -> None:
+    spark = training.sparkSession
     model, n_train = side_by_side(
         spark,
-        lambda: fit(scoped.where("is_train"), als),
-        lambda: dict(ratings.where("is_train").groupBy("market_id").count().collect()),
+        lambda: fit(kept_apart_by(training, "market_id"), als, by_site=True),
+        lambda: dict(training.groupBy("market_id").count().collect()),
     )
-    scored = model.score(scoped.where("NOT is_train").distinct())
+    scored = model.score(kept_apart_by(held_out.distinct(), "market_id"))
     scored = materialize(scored.select("market_id", "review_id", "stars", "prediction"))
     tables = {**_tables_by_scope(model), "predictions": scored.withColumn("scope", F.col("market_id"))}
 

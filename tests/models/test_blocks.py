@@ -8,7 +8,7 @@ import pytest
 
 from nearbite.models.least_squares import observation_terms, solve_equally_rated, solve_sums
 from nearbite.models.settings import AlsSettings
-from nearbite.models.training import CodedRatings
+from nearbite.models.training import CodedRatings, fit, kept_apart_by
 
 
 def shuffled_bytes(spark) -> int:
@@ -28,6 +28,21 @@ def test_an_iteration_shuffles_far_less_than_a_vector_per_rating(spark):
     assert 0 < shuffled_bytes(spark) - before < 0.5 * len(ratings) * 4 * als.rank
 
 
+def test_ratings_near_home_train_the_same_vectors_with_less_traffic_by_site(spark):
+    als = AlsSettings(rank=13, max_iter=3, partitions=6)
+    ratings = spark.range(40_000).selectExpr("id", "id % 3000 AS user_id", "int(id % 6) AS site", "1 AS market_id")
+    ratings = ratings.selectExpr("*", "pmod(hash(id), 300) * 6L + site AS business_id", "pmod(hash(-id), 5) AS stars")
+
+    def fitted(by_site: bool) -> tuple[list, int]:
+        before = shuffled_bytes(spark)
+        users = fit(kept_apart_by(ratings, "market_id"), als, by_site=by_site).users.select("user_id", "features")
+        return [features for _, features in sorted(users.collect())], shuffled_bytes(spark) - before
+
+    (plain, plain_bytes), (sited, sited_bytes) = fitted(False), fitted(True)
+    assert np.allclose(plain, sited, rtol=0, atol=1e-5)
+    assert sited_bytes < 0.6 * plain_bytes
+
+
 @pytest.mark.parametrize("variant", [{}, {"nonnegative": True}, {"implicit": True}], ids=str)
 @pytest.mark.parametrize("count", [1, 2, 5, 6, 40])
 def test_ids_with_few_and_many_ratings_get_the_vectors_of_their_summed_equations(variant, count):
