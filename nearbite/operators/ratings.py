@@ -8,7 +8,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from nearbite.functions.geo import is_valid_point
+from nearbite.functions.geo import is_valid_point, site
 from nearbite.operators.joins import skew_join
 from nearbite.operators.spatial import Circle, Point, join_circles, within
 
@@ -56,9 +56,14 @@ def restaurant_reviews(reviews: DataFrame, businesses: DataFrame, category: str
     return skew_join(reviews, restaurant_ids(businesses, category), "business_id", "left_semi")
 
 
-def restaurant_ratings(reviews: DataFrame, businesses: DataFrame, category: str = RESTAURANTS) -> DataFrame:
-    """Those of :func:`restaurant_reviews` that have a user and stars."""
-    return complete_ratings(restaurant_reviews(reviews, businesses, category))
+def restaurant_ratings(
+    reviews: DataFrame, businesses: DataFrame, category: str = RESTAURANTS, *, with_site: bool = False
+) -> DataFrame:
+    """Those of :func:`restaurant_reviews` that have a user and stars. ``with_site`` adds the restaurant's ``site``."""
+    if not with_site:
+        return complete_ratings(restaurant_reviews(reviews, businesses, category))
+    sites = businesses.where(has_category(category)).groupBy("business_id").agg(F.min(site()).alias("site"))
+    return complete_ratings(reviews_per_listing(reviews, sites, "site"))
 
 
 def restaurant_visits(reviews: DataFrame, businesses: DataFrame, category: str = RESTAURANTS) -> DataFrame:

@@ -12,8 +12,15 @@ from nearbite.models.training import fit
 from nearbite.operators.joins import stack
 from nearbite.operators.ratings import LIKED, LOCAL, Split, date_cutoff, distinct_reviews
 from nearbite.operators.spatial import Circle
-from nearbite.plans.inputs import REVIEW_KEYS, read_local_ratings, read_restaurant_ratings, split_for_training
+from nearbite.plans.inputs import (
+    REVIEW_KEYS,
+    read_local_ratings,
+    read_restaurant_ratings,
+    read_sited_ratings,
+    split_for_training,
+)
 from nearbite.sources.outputs import Folder, Output
+from nearbite.sources.schemas import RATING
 from nearbite.sources.tables import Data
 from nearbite.workspace import discard, materialize, side_by_side, tidy
 
@@ -33,10 +40,11 @@ def holdout_predictions(
     Writes all held-out reviews to ``predictions.parquet``, and reports the error with the scored and dropped counts.
     """
     out = Output(spark, output)
-    ratings = split_for_training(read_restaurant_ratings(spark, data), split)
-    held_out = distinct_reviews(ratings.where("NOT is_train"), "user_id", "business_id", "stars")
-    scored = out.table("predictions", fit(ratings.where("is_train"), als).score(held_out), **error_measures())
-    discard(ratings)
+    ratings = read_sited_ratings(spark, data)
+    training = materialize(ratings.where(split.is_train()).select(*RATING, "site"))
+    held_out = distinct_reviews(ratings.where(~split.is_train()), "user_id", "business_id", "stars")
+    scored = out.table("predictions", fit(training, als, by_site=True).score(held_out), **error_measures())
+    discard(training)
     out.report()
     return scored.where("prediction IS NOT NULL")
 

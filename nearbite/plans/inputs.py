@@ -48,6 +48,11 @@ def read_restaurant_ratings(spark: SparkSession, data: Data, prepared: str | Non
     return restaurant_ratings(*read_tables(spark, data, "reviews", "businesses"))
 
 
+def read_sited_ratings(spark: SparkSession, data: Data) -> DataFrame:
+    """All reviews of restaurants that have a user and stars, each with its restaurant's ``site``."""
+    return restaurant_ratings(*read_tables(spark, data, "reviews", "businesses"), with_site=True)
+
+
 def read_restaurant_visits(spark: SparkSession, data: Data) -> DataFrame:
     """Each pair of a user and a restaurant that they reviewed."""
     return restaurant_visits(*read_tables(spark, data, "reviews", "businesses"))

@@ -12,12 +12,12 @@ from nearbite.models.training import fit
 from nearbite.operators.encoding import SIDES, as_entities
 from nearbite.operators.joins import stack
 from nearbite.operators.ratings import Split, distinct_reviews
-from nearbite.plans.inputs import read_restaurant_ratings, split_for_training
+from nearbite.plans.inputs import read_sited_ratings
 from nearbite.sources.csv_files import read_csv
 from nearbite.sources.outputs import Folder, Output
-from nearbite.sources.schemas import INDEXED_RATING
+from nearbite.sources.schemas import INDEXED_RATING, RATING
 from nearbite.sources.tables import Data
-from nearbite.workspace import materialize_measured, tidy
+from nearbite.workspace import materialize, materialize_measured, tidy
 
 
 @tidy
@@ -30,9 +30,10 @@ def retrain_and_promote(
     ``contenders``, the saved one first. The winner becomes the newest version in ``model``, whole or not at all.
     """
     out = Output(spark, output)
-    ratings = split_for_training(read_restaurant_ratings(spark, data), split)
-    models = {"saved": FactorModel.load(spark, data), "candidate": fit(ratings.where("is_train"), als)}
-    scored = distinct_reviews(ratings.where("NOT is_train"), "user_id", "business_id", "stars")
+    ratings = read_sited_ratings(spark, data)
+    training = materialize(ratings.where(split.is_train()).select(*RATING, "site"))
+    models = {"saved": FactorModel.load(spark, data), "candidate": fit(training, als, by_site=True)}
+    scored = distinct_reviews(ratings.where(~split.is_train()), "user_id", "business_id", "stars")
     is_shared, measures = "saved_score IS NOT NULL AND candidate_score IS NOT NULL", {}
     for name, model in models.items():
         model.save(out / "contenders", role=name)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 
 from nearbite.models.settings import AlsSettings
+from nearbite.plans import backtests, releases
 from nearbite.plans.market_models import market_models
 from tests.runs import recorded_plans
 
@@ -20,3 +21,8 @@ def test_markets_train_by_site_without_storing_review_ids(spark, tables, tmp_pat
     with recorded_plans() as plans:
         market_models(spark, tables, output=tmp_path, als=AlsSettings(rank=2, max_iter=1))
     assert_trains_by_site_without_storing_review_ids(plans)
+
+
+def test_worldwide_models_train_by_site_without_storing_review_ids(run_of):
+    assert_trains_by_site_without_storing_review_ids(run_of(releases.retrain_and_promote).plans)
+    assert_trains_by_site_without_storing_review_ids(run_of(backtests.holdout_predictions).plans)
