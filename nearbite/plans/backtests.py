@@ -12,13 +12,7 @@ from nearbite.models.training import fit
 from nearbite.operators.joins import stack
 from nearbite.operators.ratings import LIKED, LOCAL, Split, date_cutoff, distinct_reviews
 from nearbite.operators.spatial import Circle
-from nearbite.plans.inputs import (
-    REVIEW_KEYS,
-    read_local_ratings,
-    read_restaurant_ratings,
-    read_sited_ratings,
-    split_for_training,
-)
+from nearbite.plans.inputs import REVIEW_KEYS, read_local_ratings, read_sited_ratings, split_for_training
 from nearbite.sources.outputs import Folder, Output
 from nearbite.sources.schemas import RATING
 from nearbite.sources.tables import Data
@@ -59,12 +53,14 @@ def time_split_backtest(
     and reports the cutoff date, the error and the share of cold reviews.
     """
     out = Output(spark, output)
-    dated = read_restaurant_ratings(spark, data).where("date IS NOT NULL")
-    ratings = materialize(dated.select(*REVIEW_KEYS, "stars", "date"))
+    dated = read_sited_ratings(spark, data).where("date IS NOT NULL")
+    ratings = materialize(dated.select(*RATING, "site", "date"))
     cutoff = date_cutoff(ratings, train_percent)
     is_early = F.col("date") <= F.lit(cutoff)
-    scored = fit(ratings.where(is_early), als).score(ratings.where(~is_early).distinct())
-    flagged = scored.selectExpr(*ratings.columns, "prediction IS NULL AS is_cold", "prediction")
+    # Only the later ratings need their review ids, so they are read again instead of storing the ids of all.
+    later = distinct_reviews(dated.where(~is_early), "user_id", "business_id", "stars", "date")
+    scored = fit(ratings.where(is_early), als, by_site=True).score(later)
+    flagged = scored.selectExpr(*later.columns, "prediction IS NULL AS is_cold", "prediction")
     stored = out.table("predictions", flagged, cold_share=F.expr("avg(int(is_cold))"), **error_measures())
     discard(ratings)
     out.report(cutoff=cutoff)

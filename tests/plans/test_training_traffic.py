@@ -26,3 +26,7 @@ def test_markets_train_by_site_without_storing_review_ids(spark, tables, tmp_pat
 def test_worldwide_models_train_by_site_without_storing_review_ids(run_of):
     assert_trains_by_site_without_storing_review_ids(run_of(releases.retrain_and_promote).plans)
     assert_trains_by_site_without_storing_review_ids(run_of(backtests.holdout_predictions).plans)
+
+
+def test_a_backtest_trains_by_site_without_storing_review_ids(run_of):
+    assert_trains_by_site_without_storing_review_ids(run_of(backtests.time_split_backtest).plans)
