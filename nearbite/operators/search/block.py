@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from nearbite.arrow import to_matrix
+from nearbite.arrow import in_tables_of, to_matrix
 from nearbite.operators.search.rankings import NO_MATCH, OFFSET, POINT, RADIUS, REACH, SLACK, Ranking
 
 # Seekers and candidates that are screened in one matrix operation, sized to stay in the processor's cache.
@@ -24,13 +24,22 @@ _VACANT = 2**53
 _LOWEST_SCORE = np.finfo(np.float64).min
 
 
-def search_block(seekers: pa.Table, candidates: pa.Table, ranking: Ranking, k: int) -> pa.Table:
+def search_batches(
+    seekers: Iterable[pa.RecordBatch], candidates: Iterable[pa.RecordBatch], ranking: Ranking, k: int
+) -> Iterator[pa.Table]:
     """Each seeker's best ``k``: its columns, ``rank``, the candidate's columns, ``score`` and ``sort_key``.
 
     A seeker never gets the ids in its ``excluded`` list, nor candidates whose sort key is below its ``floor``.
+    The candidates are read first. Seekers and their lists then pass through a few at a time.
     """
-    catalogue, step = _Catalogue(candidates, ranking), max(1, _ENTRIES_AT_ONCE // k)
-    return pa.concat_tables(_matches(seekers.slice(at, step), catalogue, k) for at in range(0, len(seekers), step))
+    catalogue = _Catalogue(pa.Table.from_batches(candidates), ranking)
+    for some in in_tables_of(max(1, _ENTRIES_AT_ONCE // k), seekers):
+        yield _matches(some, catalogue, k)
+
+
+def search_block(seekers: pa.Table, candidates: pa.Table, ranking: Ranking, k: int) -> pa.Table:
+    """:func:`search_batches` for whole tables."""
+    return pa.concat_tables(search_batches(seekers.to_batches(), candidates.to_batches(), ranking, k))
 
 
 def _matches(seekers: pa.Table, catalogue: _Catalogue, k: int) -> pa.Table:

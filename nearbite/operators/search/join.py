@@ -1,8 +1,8 @@
 """The top-k join as a Spark operator.
 
-Seekers meet candidates in a cogroup. Each group is one cell of candidates and one party of seekers, both of bounded
-size; a cell with many visitors is copied to as many parties as it needs. A catalogue that fits one cell needs no more.
-A larger one is partitioned, and searched in two passes:
+Seekers meet candidates in groups. Each is one cell of candidates, which a task holds, and one party of seekers, which
+streams past it. Both are of bounded size; a cell with many visitors is copied to as many parties as it needs.
+A catalogue that fits one cell needs no more. A larger one is partitioned, and searched in two passes:
 
 1. Each seeker visits its most promising cell. The last place of what it finds there becomes its floor.
 2. It then visits only those other cells whose ceiling reaches its floor.
@@ -11,18 +11,20 @@ A larger one is partitioned, and searched in two passes:
 from __future__ import annotations
 
 import math
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
+from itertools import groupby
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import DoubleType, IntegerType, StructField, StructType
+from pyspark.sql.types import ArrayType, DoubleType, IntegerType, StructField, StructType
 
+from nearbite.arrow import keyed_parts
 from nearbite.operators.joins import skew_join
 from nearbite.operators.numbering import number_rows
 from nearbite.operators.ranking import top_per_group
-from nearbite.operators.search.block import search_block
+from nearbite.operators.search.block import search_batches
 from nearbite.operators.search.cells import Cells
 from nearbite.operators.search.rankings import Ranking
 from nearbite.workspace import is_stored, materialize, materialize_measured, side_by_side
@@ -103,7 +105,7 @@ class _Search:
         party = F.expr(f"pmod(hash({self.seeker}), {n_parties})")
         visitors = self._with_excluded(seekers, candidates).withColumn("_party", party)
         copies = candidates.withColumn("_party", F.expr(f"explode(sequence(0, {n_parties - 1}))"))
-        return self._meet(*(rows.repartitionById(n_parties, "_party") for rows in (visitors, copies)), "_party")
+        return self._meet(visitors, copies, lambda rows: rows.repartitionById(n_parties, "_party"), "_party")
 
     def _in_two_passes(self, seekers: DataFrame, cells: Cells, party_size: int) -> DataFrame:
         first_stops = materialize(cells.most_promising(seekers))
@@ -123,20 +125,33 @@ class _Search:
         copies = skew_join(candidates, parties, "_cell")
         copies = copies.withColumn("_party", F.expr("explode(sequence(0L, _parties - 1))"))
         n_tasks, keys = 2 * measured["n"] + 1, ("_cell", "_party")
-        return self._meet(*(rows.drop("_parties").repartition(n_tasks, *keys) for rows in (visitors, copies)), *keys)
+        visitors, copies = visitors.drop("_parties"), copies.drop("_parties")
+        return self._meet(visitors, copies, lambda rows: rows.repartition(n_tasks, *keys), *keys)
 
-    def _meet(self, visitors: DataFrame, copies: DataFrame, *keys: str) -> DataFrame:
+    def _meet(
+        self, visitors: DataFrame, copies: DataFrame, deal: Callable[[DataFrame], DataFrame], *keys: str
+    ) -> DataFrame:
+        """Search each group of equal ``keys``, which ``deal`` brings to one task. A cogroup would load it whole."""
         asking, found = ([field for field in rows.schema if field.name not in _INTERNAL] for rows in (visitors, copies))
         scores = [StructField("score", DoubleType()), StructField("sort_key", DoubleType())]
         schema = StructType([*asking, StructField("rank", IntegerType()), *found, *scores]).toNullable()
-        ranking, k, nothing = self.ranking, self.k, to_arrow_schema(schema).empty_table()
-
-        def search(party: pa.Table, cell: pa.Table) -> pa.Table:
-            if len(party) == 0 or len(cell) == 0:
-                return nothing
-            return search_block(party.drop_columns(keys), cell.drop_columns(keys), ranking, k)
-
-        return visitors.groupBy(*keys).cogroup(copies.groupBy(*keys)).applyInArrow(search, schema)
+        seeking, offered = (rows.drop(*keys).columns for rows in (visitors, copies))
+        sent = ["_offer" if name == "vector" else name for name in offered]
+        ranking, k = self.ranking, self.k
+
+        def search(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for _, group in groupby(keyed_parts(batches, [*keys, "_seeks"]), lambda part: part[0][:-1]):
+                roles = groupby(group, lambda part: part[0][-1])
+                lacks_candidates, first = next(roles)
+                if not lacks_candidates:
+                    cell = (batch.select(sent).rename_columns(offered) for _, batch in first)
+                    party = (batch.select(seeking) for _, parts in roles for _, batch in parts)
+                    for matches in search_batches(party, cell, ranking, k):
+                        yield from matches.to_batches()
+
+        cells = copies.withColumnRenamed("vector", "_offer").withColumn("_seeks", F.lit(False))
+        both = _padded_union(cells, visitors.withColumn("_seeks", F.lit(True)))
+        return deal(both).sortWithinPartitions(*keys, "_seeks").mapInArrow(search, schema)
 
     def _party_size(self, seekers: DataFrame, n_seekers: int) -> int:
         even_share = math.ceil(n_seekers / seekers.sparkSession.sparkContext.defaultParallelism)
@@ -176,6 +191,16 @@ class _Search:
         return found.withColumn("score", F.lit(0.0))
 
 
+def _padded_union(first: DataFrame, second: DataFrame) -> DataFrame:
+    """All rows in all columns. Arrays that a table lacks are empty, as long runs of null ones reach Python slowly."""
+
+    def padded(rows: DataFrame, other: DataFrame) -> DataFrame:
+        arrays = (field for field in other.drop(*rows.columns).schema if isinstance(field.dataType, ArrayType))
+        return rows.withColumns({field.name: F.array().cast(field.dataType) for field in arrays})
+
+    return padded(first, second).unionByName(padded(second, first), allowMissingColumns=True)
+
+
 def _measure(rows: DataFrame, **measures) -> tuple[DataFrame, dict]:
     """Vectors in single precision stay so until they are scored, which halves what a task holds of them."""
     precision = "float" if dict(rows.dtypes)["vector"] == "array<float>" else "double"

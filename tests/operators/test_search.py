@@ -16,9 +16,11 @@ from nearbite.arrow import from_matrix
 from nearbite.functions.geo import geodesic_km, great_circle_km, position
 from nearbite.operators.nearest import best_in_radius, nearest_in_radius, nearest_others
 from nearbite.operators.search import Cosine, DotProduct, SearchLimits, top_matches
-from nearbite.operators.search.block import search_block
+from nearbite.operators.search.block import search_batches, search_block
 from nearbite.operators.search.cells import Cells
 from tests.algebra import best_of
+from tests.runs import plan_of
+from tests.runs import settings as session_settings
 
 ONE_CELL = SearchLimits()
 MANY_CELLS = SearchLimits(candidates_per_task=300, seekers_per_task=150)
@@ -220,3 +222,27 @@ def test_nearest_others(globe, limits):
     distances = all_distances(origins, places, spherical=True)
     np.fill_diagonal(distances, np.inf)
     assert places_in(nearest_others(origins, 5, limits), "neighbour_id") == best_of(-distances, 5)
+
+
+def party_of(seekers: np.ndarray) -> pa.Table:
+    party = table("seeker", seekers).append_column("excluded", from_matrix(np.full((len(seekers), 1), -1)))
+    return party.append_column("floor", pa.nulls(len(seekers), pa.float64()))
+
+
+def test_the_first_lists_are_given_before_the_last_seekers_are_read(monkeypatch):
+    monkeypatch.setattr("nearbite.operators.search.block._ENTRIES_AT_ONCE", 30)
+    vectors = np.random.default_rng(0).normal(size=(70, 3))
+    waiting = iter(party_of(vectors).to_batches(7))
+    found = search_batches(waiting, table("candidate", vectors).to_batches(9), DotProduct(), 3)
+    assert len(next(found)) == 30 and sum(map(len, waiting)) == 70 - 2 * 7
+
+
+@both_ways
+def test_groups_stream_through_a_task_in_batches_that_end_anywhere(spark, limits):
+    random = np.random.default_rng(0)
+    seekers, candidates = random.integers(-9, 10, (320, 3)), random.integers(-9, 10, (400, 3))
+    asking, offered = map(spark.createDataFrame, (table("seeker", seekers), table("candidate", candidates)))
+    with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "7"}):
+        matches = top_matches(asking, offered, DotProduct(), 3, limits=limits)
+        assert "CoGroups" not in plan_of(matches)
+        assert places_in(matches) == best_of((seekers @ candidates.T).astype(float), 3)
