@@ -34,7 +34,7 @@ def search_batches(
     """
     catalogue = _Catalogue(pa.Table.from_batches(candidates), ranking)
     for some in in_tables_of(max(1, _ENTRIES_AT_ONCE // k), seekers):
-        yield _matches(some, catalogue, k)
+        yield from _matches(some, catalogue, k)
 
 
 def search_block(seekers: pa.Table, candidates: pa.Table, ranking: Ranking, k: int) -> pa.Table:
@@ -42,22 +42,26 @@ def search_block(seekers: pa.Table, candidates: pa.Table, ranking: Ranking, k: i
     return pa.concat_tables(search_batches(seekers.to_batches(), candidates.to_batches(), ranking, k))
 
 
-def _matches(seekers: pa.Table, catalogue: _Catalogue, k: int) -> pa.Table:
-    lists = _Lists(seekers, catalogue, k)
+def _matches(seekers: pa.Table, catalogue: _Catalogue, k: int) -> Iterator[pa.Table]:
+    """Many lists are filled together, which saves walks through the tree. Only a few at a time get their ids."""
+    lists, step = _Lists(seekers, catalogue, k), max(1, _VECTORS_AT_ONCE // k)
     lists.fill(catalogue.whole)
-    rows, ranks = np.nonzero(lists.picks != _VACANT)
-    picks, scores = lists.picks[rows, ranks], np.empty(len(rows))
-    for part in _slices(len(rows)):
-        scores[part] = catalogue.ranking.score(lists.seekers[rows[part]], catalogue.vectors_at(picks[part]))
-    asking = seekers.drop_columns(["vector", "excluded", "floor"]).take(rows)
+    for start in range(0, len(seekers), step):
+        yield _entries(seekers, catalogue, lists, slice(start, start + step))
+
+
+def _entries(seekers: pa.Table, catalogue: _Catalogue, lists: _Lists, part: slice) -> pa.Table:
+    rows, ranks = np.nonzero(lists.picks[part] != _VACANT)
+    picks = lists.picks[part][rows, ranks]
+    asking = seekers[part].drop_columns(["vector", "excluded", "floor"]).take(rows)
     found = catalogue.columns_at(picks)
     return pa.table(
         {
             **dict(zip(asking.column_names, asking.columns)),
             "rank": (ranks + 1).astype(np.int32),
             **dict(zip(found.column_names, found.columns)),
-            "score": scores,
-            "sort_key": lists.keys[rows, ranks],
+            "score": catalogue.ranking.score(lists.seekers[part][rows], catalogue.vectors_at(picks)),
+            "sort_key": lists.keys[part][rows, ranks],
         }
     )
 
@@ -164,6 +168,8 @@ class _Lists:
                 yield from self._worth_a_visit(part, rows)
 
     def _ceiling(self, box: _Box, rows: np.ndarray) -> np.ndarray:
+        if len(rows) > _VECTORS_AT_ONCE:
+            return np.concatenate([self._ceiling(box, rows[part]) for part in _slices(len(rows))])
         probes = self.probes[rows]
         outside = probes[:, POINT:] - np.minimum(np.maximum(probes[:, POINT:], box.low[1:]), box.high[1:])
         gap, strengths = np.sqrt(np.einsum("ij,ij->i", outside, outside)), np.array([box.low[:1], box.high[:1]])

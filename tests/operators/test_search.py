@@ -246,3 +246,12 @@ def test_groups_stream_through_a_task_in_batches_that_end_anywhere(spark, limits
         matches = top_matches(asking, offered, DotProduct(), 3, limits=limits)
         assert "CoGroups" not in plan_of(matches)
         assert places_in(matches) == best_of((seekers @ candidates.T).astype(float), 3)
+
+
+def test_the_entries_of_many_lists_are_put_together_a_few_at_a_time():
+    random = np.random.default_rng(0)
+    seekers, candidates = random.normal(size=(20_000, 3)), random.normal(size=(20, 3))
+    party, cell = party_of(seekers).to_batches(3_000), table("candidate", candidates).to_batches()
+    parts = list(search_batches(party, cell, DotProduct(), 5))
+    assert max(map(len, parts)) < 10_000
+    assert np.array_equal(pa.concat_tables(parts)["candidate"], np.argsort(-seekers @ candidates.T)[:, :5].ravel())
