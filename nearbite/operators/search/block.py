@@ -32,7 +32,7 @@ def search_batches(
     A seeker never gets the ids in its ``excluded`` list, nor candidates whose sort key is below its ``floor``.
     The candidates are read first. Seekers and their lists then pass through a few at a time.
     """
-    catalogue = _Catalogue(pa.Table.from_batches(candidates), ranking)
+    catalogue = _Catalogue(candidates, ranking)
     for some in in_tables_of(max(1, _ENTRIES_AT_ONCE // k), seekers):
         yield from _matches(some, catalogue, k)
 
@@ -70,20 +70,31 @@ def _slices(n_rows: int) -> Iterator[slice]:
     return (slice(start, start + _VECTORS_AT_ONCE) for start in range(0, n_rows, _VECTORS_AT_ONCE))
 
 
+def _gather(candidates: Iterable[pa.RecordBatch]) -> tuple[pa.Table, np.ndarray]:
+    """The other columns and the vectors. Both are copied, as a view of one column would keep its whole batch alive."""
+    # What this pool frees can be used again by numpy, whereas Arrow's own would keep it.
+    columns, numbers, pool = [], bytearray(), pa.system_memory_pool()
+    for batch in filter(len, candidates):
+        columns.append(pa.concat_batches([batch.drop_columns("vector")], pool))
+        values = np.asarray(batch["vector"].flatten())
+        numbers.extend(values.data)
+    table = pa.Table.from_batches(columns).combine_chunks(pool)
+    return table, np.frombuffer(numbers, values.dtype).reshape(len(table), -1)
+
+
 class _Catalogue:
     """The candidates by their places in id order, and the ``whole`` tree of boxes.
 
     Their ``vectors`` keep the precision in which they came, and are widened a few at a time.
     """
 
-    def __init__(self, candidates: pa.Table, ranking: Ranking):
-        self._columns, size = candidates.drop_columns("vector").combine_chunks(), len(candidates)
+    def __init__(self, candidates: Iterable[pa.RecordBatch], ranking: Ranking):
+        self._columns, self.vectors = _gather(candidates)
+        size = len(self.vectors)
         self._rows = pc.sort_indices(self._columns.column(0)).to_numpy().astype(np.int32)
         self._places = np.argsort(self._rows).astype(np.int32)
-        is_single = pa.types.is_float32(candidates["vector"].type.value_type)
-        self.vectors = np.empty((size, len(candidates["vector"][0])), np.float32 if is_single else np.float64)
-        for part in _slices(size):
-            self.vectors[self._places[part]] = to_matrix(candidates["vector"][part])
+        for values in self.vectors.T:
+            values[:] = values[self._rows]
         self.ranking = ranking.fitted_to(self.vectors)
         points = np.empty((self._coordinates(slice(1)).shape[0], size), np.float32)
         for part in _slices(size):
@@ -112,6 +123,7 @@ class _Box:
     """Some candidates, by their ascending places in id order, and the corners of the box around their coordinates.
 
     Rounded ``points`` only decide where to split. The corners, which bound scores, come from the ``exact`` ones.
+    A box with ``parts`` leaves its ``members`` to them, and keeps only the first, which settles ties.
     """
 
     def __init__(self, members: np.ndarray, points: np.ndarray, exact: Callable[..., np.ndarray], tiered: bool):
@@ -120,6 +132,7 @@ class _Box:
             axis = 0 if tiered else 1 + np.argmax([values.take(members).var() for values in points[1:]])
             first, n_first = np.zeros(len(members), bool), len(members) // (4 if tiered else 2)
             first[np.argsort(-points[axis].take(members), kind="stable")[:n_first]] = True
+            self.members = members[:1].copy()
             self.parts = [_Box(members[first], points, exact, tiered), _Box(members[~first], points, exact, False)]
             corners = np.column_stack([corner for part in self.parts for corner in (part.low, part.high)])
         else:

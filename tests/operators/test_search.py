@@ -255,3 +255,19 @@ def test_the_entries_of_many_lists_are_put_together_a_few_at_a_time():
     parts = list(search_batches(party, cell, DotProduct(), 5))
     assert max(map(len, parts)) < 10_000
     assert np.array_equal(pa.concat_tables(parts)["candidate"], np.argsort(-seekers @ candidates.T)[:, :5].ravel())
+
+
+def test_a_cell_is_held_once_however_deep_its_tree_is():
+    candidates = np.random.default_rng(0).normal(size=(100_000, 4))
+    cell, party = table("candidate", candidates), party_of(candidates[:5]).to_batches()
+    arriving = (pa.ipc.read_record_batch(batch.serialize(), cell.schema) for batch in cell.to_batches(10_000))
+    before = pa.total_allocated_bytes() + pa.system_memory_pool().bytes_allocated()
+    tracemalloc.start()
+    try:
+        search = search_batches(party, arriving, DotProduct(), 1)
+        found, (held, _) = next(search), tracemalloc.get_traced_memory()
+        held += pa.total_allocated_bytes() + pa.system_memory_pool().bytes_allocated() - before
+    finally:
+        tracemalloc.stop()
+    assert found["candidate"].to_pylist() == (candidates[:5] @ candidates.T).argmax(axis=1).tolist()
+    assert held < 2 * candidates.nbytes
