@@ -83,6 +83,18 @@ class FactorModel:
         """
         return self._scored(pairs, name, "left", details)
 
+    def score_coded(self, pairs: DataFrame) -> DataFrame:
+        """:meth:`score` for rows that hold the model's codes, which are far shorter. They are returned with ids."""
+        kept = pairs.drop("user_idx", "business_idx").columns
+        users, businesses = (
+            vectors.selectExpr(f"{side}_idx", f"{side}_id", f"features AS _{side}")
+            for side, vectors in self.sides().items()
+        )
+        # A merge leaves the copies of a business's vector next to each other, where the next shuffle compresses them.
+        scored = skew_join(pairs, businesses.hint("merge"), "business_idx", "left")
+        scored = skew_join(scored, users, "user_idx", "left")
+        return scored.select("user_id", "business_id", *kept, dot("_user", "_business", self.rank).alias("prediction"))
+
     def predict(self, pairs: DataFrame) -> DataFrame:
         """The rows of ``pairs`` that the model can score, with their ``prediction``."""
         return self._scored(pairs, "prediction", "inner", None)

@@ -16,20 +16,19 @@ from nearbite.workspace import materialize, side_by_side
 
 
 def refresh(
-    ratings: DataFrame, businesses: DataFrame, settings: AlsSettings, steps: History
+    coded: CodedRatings, businesses: DataFrame, settings: AlsSettings, steps: History
 ) -> tuple[FactorModel, list[float | None]]:
     """The model after ``max_iter`` iterations, and the training RMSE after each.
 
     ``businesses`` has ``features`` for every rated ``business_id``. An iteration solves exactly for the users and then
     for the businesses, and is stored as a version in ``steps``. Those that are already there are not run again.
     """
-    coded = CodedRatings.of(ratings)
     starting = coded.dictionaries.of("business").join(businesses.select("business_id", "features"), "business_id")
     n_done = steps.next_number()
     vectors, squared_stars = side_by_side(
-        ratings.sparkSession,
+        businesses.sparkSession,
         lambda: steps[n_done - 1].read("business") if n_done else materialize(starting),
-        lambda: ratings.agg(F.expr("sum(pow(stars, 2))")).first()[0],
+        lambda: coded.rows.agg(F.expr("sum(pow(stars, 2))")).first()[0],
     )
     for number in range(n_done, settings.max_iter):
         with steps.writing(number) as step:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from nearbite.models.evaluation import measure_fit
 from nearbite.models.factor_model import load_vectors
 from nearbite.models.settings import IMPLICIT, QUICK, REGULARISED, AlsSettings
-from nearbite.models.training import fit
+from nearbite.models.training import CodedRatings, fit
 from nearbite.models.warm_start import refresh
 from nearbite.operators.encoding import as_entities
 from nearbite.operators.joins import skew_join, stack
@@ -194,13 +194,13 @@ def als_warm_start(
     out = Output(spark, output)
     (saved,), rank = load_vectors(spark, data, ["business"])
     ratings = complete_ratings(read_table(spark, data, "reviews")).select(*RATING)
-    ratings = materialize(skew_join(ratings, saved, "business_id", "left_semi"))
+    coded = CodedRatings.of(materialize(skew_join(ratings, saved, "business_id", "left_semi")))
     inputs = signatures(spark, data, "reviews", "saved_business_keys", "saved_business_factors")
     steps = History(out.resumed("iterations", inputs=inputs, reg_param=reg_param))
-    model, train_rmse = refresh(ratings, saved, AlsSettings(rank, iterations, reg_param), steps)
+    model, train_rmse = refresh(coded, saved, AlsSettings(rank, iterations, reg_param), steps)
     model.save(out / "model", train_rmse=train_rmse[-1])
     out.report(train_rmse=train_rmse)
-    return model.score(ratings.groupBy("user_id", "business_id").agg(F.count("*").alias("n_ratings")))
+    return model.score_coded(coded.rows.groupBy("user_idx", "business_idx").agg(F.count("*").alias("n_ratings")))
 
 
 def _training_share(spark: SparkSession, data: Data, area: Circle, split: Split) -> DataFrame:

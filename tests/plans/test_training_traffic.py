@@ -5,7 +5,7 @@ from __future__ import annotations
 import re
 
 from nearbite.models.settings import AlsSettings
-from nearbite.plans import backtests, releases
+from nearbite.plans import backtests, releases, training
 from nearbite.plans.market_models import market_models
 from tests.runs import recorded_plans
 
@@ -30,3 +30,10 @@ def test_worldwide_models_train_by_site_without_storing_review_ids(run_of):
 
 def test_a_backtest_trains_by_site_without_storing_review_ids(run_of):
     assert_trains_by_site_without_storing_review_ids(run_of(backtests.time_split_backtest).plans)
+
+
+def test_a_warm_start_counts_and_scores_pairs_by_their_codes(run_of):
+    scoring = run_of(training.als_warm_start).plans[-1]
+    dealt_by = re.findall(r"hashpartitioning\(.*", scoring)
+    assert "prediction" in scoring and dealt_by
+    assert not any(re.search(r"(user|business)_id#", keys) for keys in dealt_by)
