@@ -93,4 +93,4 @@ def listing_csv_export(spark: SparkSession, data: Data, *, output: Folder = None
 def _export(out: Output, data: Data, name: str) -> DataFrame:
     (path,) = out.csv(**{name: read_table(out.spark, data, name)})
     out.report()
-    return read_csv(out.spark, path, SCHEMAS[name])
+    return read_csv(out.spark, path, SCHEMAS[name], same_header=True)

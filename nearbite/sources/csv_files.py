@@ -64,14 +64,19 @@ class Header:
         return self.names[-1] + "\r" * (not self.line.endswith('"\r'))
 
 
-def read_csv(spark: SparkSession, path: str, schema: Mapping[str, str] | None = None) -> DataFrame:
+def read_csv(
+    spark: SparkSession, path: str, schema: Mapping[str, str] | None = None, *, same_header: bool = False
+) -> DataFrame:
     """Read the columns of ``schema`` by the names in each file's own header, or all columns with inferred types.
 
     Types can be inferred only if all files have their columns in the same order. A file whose records may span lines is
     read by one task, so large inputs should come as many files.
+
+    Finding each file's header takes a pass over all the text. Files known to have the ``same_header``, such as those of
+    one write, are spared that pass; one whose columns differ after all fails when it is read.
     """
     usual = first_header(spark, path)
-    others = _other_headers(spark, path, usual, list(schema or usual.names))
+    others = {} if same_header else _other_headers(spark, path, usual, list(schema or usual.names))
     if schema is None:
         if any(header.names != usual.names for header in others):
             raise ValueError(f"the files in {path} have different headers, so their types must be declared")

@@ -32,3 +32,10 @@ def test_line_breaks_within_quotes_survive_crlf_line_ends(spark, tmp_path, heade
     (tmp_path / "a.csv").write_bytes(f'{header}\r\n"a\r\nb\nc\r",1.5,"2.5"\r\n\r\n"",,\r\nlast,1,2'.encode())
     rows = read_csv(spark, str(tmp_path), schema).select(*SCHEMA).collect()
     assert rows == [(1.5, 2.5, "a\r\nb\nc\r"), (None, None, None), (1, 2, "last")]
+
+
+def test_files_wrongly_said_to_have_the_same_header_are_refused(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("name,latitude,longitude\na,1,2\n")
+    (tmp_path / "b.csv").write_text("name,longitude,latitude\nb,2,1\n")
+    with pytest.raises(Exception, match="header does not conform"):
+        read_csv(spark, str(tmp_path), SCHEMA, same_header=True).collect()
