@@ -83,7 +83,7 @@ def stream_model_drift(spark: SparkSession, data: Data, *, output: Folder = None
 
     def store(batch: DataFrame, number: int) -> None:
         sums = model.score(batch).selectExpr(
-            "trunc(date, 'month') AS month_start",
+            "month_start",
             "bigint(prediction IS NOT NULL) AS n_scored",
             "bigint(prediction IS NULL) AS n_dropped",
             "pow(stars - prediction, 2) AS squared_error",
@@ -95,7 +95,9 @@ def stream_model_drift(spark: SparkSession, data: Data, *, output: Folder = None
             version.table("months", months.withColumn("rmse", F.expr("sqrt(try_divide(squared_error, n_scored))")))
 
     rated = reviews.select("review_id", "user_id", "business_id", "stars", "date")
-    store_batches(rated.dropDuplicates(["review_id"]), versions, pace, store)
+    # Months repeat far more often than days, and so take up less in the shuffles that follow.
+    by_month = rated.withColumn("month_start", F.trunc("date", "month")).drop("date")
+    store_batches(by_month.dropDuplicates(["review_id"]), versions, pace, store)
     newest = versions.latest()
     months = newest.read("months") if newest else versions.read_all("months", _MONTHS)
     return months.drop("squared_error")
