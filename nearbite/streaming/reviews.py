@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,7 +16,7 @@ from nearbite.sources.outputs import Folder, Output
 from nearbite.sources.review_files import store_records
 from nearbite.sources.tables import Data, read_table
 from nearbite.streaming.runner import Pace, arrivals, store_batches
-from nearbite.workspace import materialize_measured, tidy
+from nearbite.workspace import concurrently, materialize, materialize_measured, tidy
 
 _RATINGS = "review_id string, business_id string, user_id string, stars int, date date"
 _SCORES = "business_id string, n_ratings bigint, n_liked bigint, mean_stars double, last_date date"
@@ -79,6 +81,9 @@ def stream_model_drift(spark: SparkSession, data: Data, *, output: Folder = None
     out = Output(spark, output)
     versions = History(out / "monthly_errors")
     model = FactorModel.load(spark, data)
+    # Otherwise every batch would join keys to factors anew, and be shuffled before Spark knew the model's size.
+    users, businesses = concurrently(spark, materialize, [model.users, model.businesses])
+    model = replace(model, users=users, businesses=businesses)
     reviews = arrivals(spark, data, "reviews", pace).where("stars IS NOT NULL AND date IS NOT NULL")
 
     def store(batch: DataFrame, number: int) -> None:

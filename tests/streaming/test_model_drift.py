@@ -3,14 +3,17 @@
 from __future__ import annotations
 
 import math
+import re
 from datetime import date
 from pathlib import Path
 
 import pytest
 
+from nearbite.models.factor_model import FactorModel
 from nearbite.sources.schemas import REVIEW, SCHEMAS, as_ddl
 from nearbite.streaming import reviews
 from nearbite.streaming.runner import Pace
+from tests.runs import plan_of, settings
 
 MODEL = {
     "saved_user_keys": [(7, "ann"), (8, "only-a-key")],
@@ -31,6 +34,7 @@ DELIVERIES = [
     [],
     [REPEATED, ("r6", "ann", "", 1, date(2024, 1, 15)), ("r7", "only-a-key", "cafe", 2, date(2024, 2, 1))],
 ]
+MONTHS = [(date(2024, 1, 1), 2, 1, math.sqrt(2.5)), (date(2024, 2, 1), 0, 2, None)]
 
 
 def store(spark, folder: Path, name: str, rows: list[tuple]) -> None:
@@ -52,7 +56,7 @@ def data(spark, tmp_path_factory) -> Path:
 def test_null_repeated_and_late_reviews_count_alike_in_any_batches(spark, data, files_per_batch):
     months = reviews.stream_model_drift(spark, data, pace=Pace(files_per_batch))
     assert months.columns == ["month_start", "n_scored", "n_dropped", "rmse"]
-    assert sorted(months.collect()) == [(date(2024, 1, 1), 2, 1, math.sqrt(2.5)), (date(2024, 2, 1), 0, 2, None)]
+    assert sorted(months.collect()) == MONTHS
 
 
 def test_reviews_are_shuffled_with_their_month_and_not_their_day(spark, data, monkeypatch):
@@ -60,3 +64,18 @@ def test_reviews_are_shuffled_with_their_month_and_not_their_day(spark, data, mo
     monkeypatch.setattr(reviews, "store_batches", lambda rows, *_: streams.append(rows))
     reviews.stream_model_drift(spark, data)
     assert streams[0].columns == ["review_id", "user_id", "business_id", "stars", "month_start"]
+
+
+@pytest.mark.parametrize(("broadcast_limit", "shuffled_by"), [("5k", set()), ("1", {"user_id", "business_id"})])
+def test_batches_find_the_model_joined_and_its_size_known(spark, data, monkeypatch, broadcast_limit, shuffled_by):
+    plans, score = [], FactorModel.score
+
+    def watched(model: FactorModel, batch):
+        plans.append(plan_of(scored := score(model, batch)))
+        return scored
+
+    monkeypatch.setattr(FactorModel, "score", watched)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_limit}):
+        assert sorted(reviews.stream_model_drift(spark, data, pace=Pace(2)).collect()) == MONTHS
+    keys = [set(re.findall(r"Arguments: hashpartitioning\((?:_other_)?(\w+)", plan)) for plan in plans]
+    assert keys == [shuffled_by, shuffled_by]
