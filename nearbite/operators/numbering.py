@@ -13,6 +13,8 @@ from nearbite.workspace import materialize_measured
 
 # monotonically_increasing_id() holds the partition above this many bits, and the row within it below.
 _ROW_BITS = 33
+# A histogram merges values only when it runs out of bins, so with one for every possible partition it counts exactly.
+_MAX_PARTITIONS = 2**31 - 1
 
 
 def number_rows(
@@ -21,17 +23,17 @@ def number_rows(
     """Add the column ``name``: each row's place from 0 in the given order. Also returns the aggregate ``measures``.
 
     Rows are sorted into ranges and numbered within each, and then shifted by the sizes of the ranges before. The
-    sorted rows are stored first, because Spark samples the range bounds and could choose others on a second pass.
+    sorted rows are stored first, because Spark samples the range bounds and could choose others on a second pass. The
+    ranges are counted as they are stored.
     """
     partition = f"int(shiftright(_place, {_ROW_BITS}))"
     placed, measured = materialize_measured(
         rows.orderBy(*order).withColumn("_place", F.monotonically_increasing_id()),
-        last_partition=F.expr(f"coalesce(max({partition}), 0)"),
+        range_sizes=F.expr(f"histogram_numeric({partition}, {_MAX_PARTITIONS})"),
         **measures,
     )
-    earlier = range(measured.pop("last_partition"))
-    # One row per partition.
-    sizes = dict(placed.groupBy(F.expr(partition)).count().collect()) if earlier else {}
+    sizes = {number: int(size) for number, size in measured.pop("range_sizes") or []}
+    earlier = range(max(sizes, default=0))
     starts = ", ".join(f"{start}L" for start in accumulate((sizes.get(number, 0) for number in earlier), initial=0))
     number = F.expr(f"array({starts})[{partition}] + (_place & {2**_ROW_BITS - 1})")
     return placed.withColumn(name, number).drop("_place"), measured
